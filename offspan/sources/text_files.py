@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "file_name string, arrived_at timestamp, line_text string"
 
+# What Spark puts in a folder's name for an empty value.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def watch_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of every file in a folder, those that are there already included, each file once."""
@@ -29,20 +32,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_origin(lines: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
+    path, own_name, stated_name = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("_stated_name")
 
     def subfolder(name: str) -> Column:
         marker = f"/{name}="
         return F.when(path.contains(marker), F.substring_index(F.substring_index(path, marker, -1), "/", 1))
 
-    def from_uri(text: Column) -> Column:
+    def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # A subfolder's name is escaped once by the writer of the folder and once more in the path's URI.
-    name_of_parts = F.url_decode(from_uri(from_uri(subfolder("file_name"))))
+    # A stated name is escaped again by the writer of its folder, and every name once more in the path's URI.
+    # Decoding costs more than reading the line, so plain names skip it.
+    file_name = (
+        F.when(stated_name.isNull(), F.when(own_name.contains("%"), unescaped(own_name)).otherwise(own_name))
+        .when(stated_name.contains("%") | stated_name.contains("+"), F.url_decode(unescaped(unescaped(stated_name))))
+        .when(stated_name == _EMPTY_FOLDER_VALUE, "")
+        .otherwise(stated_name)
+    )
     stated_time = F.timestamp_seconds(subfolder("arrived_at").cast("long"))
-    return lines.select(
-        F.coalesce(name_of_parts, from_uri(F.col("_metadata.file_name"))).alias("file_name"),
+    return lines.withColumn("_stated_name", subfolder("file_name")).select(
+        file_name.alias("file_name"),
         F.coalesce(stated_time, "_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line_text"),
     )
