@@ -55,8 +55,8 @@ def unit_length(rows: np.ndarray) -> np.ndarray:
 def coordinates(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Each row's dot products with the rows of ``basis``, which is shared (k, m) or given per row (n, k, m).
 
-    Rows are multiplied one by one. A blocked matrix product rounds a row differently depending on its
-    place in the block, and equal vectors would no longer get equal scores.
+    Rows are multiplied one by one. In a blocked matrix product a row's last digits depend on its place in
+    the block, and equal vectors would no longer get equal scores.
     """
     return (basis @ rows[:, :, None])[:, :, 0]
 

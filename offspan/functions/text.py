@@ -22,6 +22,9 @@ _PADDING = "".join(map(chr, range(0x21)))
 # Magnitudes in this range are written without an exponent.
 _PLAIN_RANGE = (1e-3, 1e7)
 
+_EXPONENTS = np.arange(-324, 309)
+_POWERS_OF_TEN = np.array([float(f"1e{exponent}") for exponent in _EXPONENTS])
+
 
 def _only(token: str) -> str:
     return rf"\A{token}(?: {token})*+\z"
@@ -98,7 +101,13 @@ def number_texts(numbers: pa.Array) -> pa.Array:
     scientific = (magnitudes >= _PLAIN_RANGE[1]) | ((magnitudes < _PLAIN_RANGE[0]) & (values != 0))
     if not scientific.any():
         return texts
-    distinct, inverse = np.unique(values[scientific], return_inverse=True)
-    spelled = pa.array([np.format_float_scientific(value, trim="0", exp_digits=1) for value in distinct])
-    spelled = pc.replace_substring_regex(spelled, r"e\+?", "E")
-    return pc.replace_with_mask(texts, scientific, spelled.take(inverse))
+    return pc.replace_with_mask(texts, scientific, _scientific_texts(values[scientific]))
+
+
+def _scientific_texts(values: np.ndarray) -> pa.Array:
+    magnitudes = np.abs(values)
+    digits = pc.ascii_trim(pc.replace_substring_regex(pc.cast(magnitudes, pa.string()), r"\.|e.*", ""), "0")
+    first, rest = pc.utf8_slice_codeunits(digits, 0, 1), pc.ascii_rpad(pc.utf8_slice_codeunits(digits, 1), 1, "0")
+    exponents = _EXPONENTS[np.searchsorted(_POWERS_OF_TEN, magnitudes, side="right") - 1]
+    sign = pc.if_else(values < 0, "-", "")
+    return pc.binary_join_element_wise(sign, first, ".", rest, "E", pc.cast(exponents, pa.string()), "")

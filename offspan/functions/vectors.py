@@ -88,13 +88,14 @@ class Sparse:
     def defect(self) -> Column:
         """The first reason why a vector cannot be used, or null if it can."""
         indices, entries = F.col(self.indices), F.col(self.entries)
+        out_of_order = F.filter(indices, lambda index, place: index <= F.get(indices, place - 1))
         return (
             F.when(indices.isNull() | entries.isNull(), "missing")
             .when(~F.col(self.declared_width).eqNullSafe(self.width), "wrong_width")
             .when(F.size(indices) != F.size(entries), "uneven_lists")
             .when(_has_null(indices) | _has_null(entries), "null_element")
             .when((F.array_min(indices) < 0) | (F.array_max(indices) >= self.width), "index_out_of_range")
-            .when(F.sort_array(F.array_distinct(indices)) != indices, "indices_not_ascending")
+            .when(F.size(out_of_order) > 0, "indices_not_ascending")
             .when(~all_finite(entries), "non_finite")
         )
 

@@ -70,21 +70,42 @@ def _model_in(rows: pa.RecordBatch | pa.Table, shape: Shape) -> Model:
 
 
 def score_by_key(
-    rows: DataFrame, models: DataFrame, key: str, row_id: str, shape: Shape, carry: Sequence[str] = ()
+    rows: DataFrame, stored_models: DataFrame, key: str, row_id: str, shape: Shape, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the ``score`` under the model of each row's key, and that model's columns ``carry``; null without one."""
-    layout, rank, width = Dense(shape.width), shape.rank, shape.width
-
-    def score(vectors: pa.Array, bases: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(bases).fill_null(0).to_numpy()
-        padded = np.zeros((len(vectors), rank * width))
-        padded[np.arange(rank * width) < lengths[:, None]] = bases.flatten().to_numpy()
-        scores = layout.distances(layout.unit_rows(vectors), padded.reshape(-1, rank, width))
+    """Add the ``score`` under the model of each row's key, and that model's columns ``carry``; null without one.
+
+    Bases that are few enough travel with the tasks. Otherwise the join brings each row its own.
+    """
+    layout = Dense(shape.width)
+    basis = F.flatten(F.slice("directions", 1, F.col("basis_size"))).alias("_basis")
+    models = Lookup.of_stored(stored_models.select(key, *carry, basis), row_bytes=8 * shape.rank * shape.width)
+
+    def score_with_own_basis(vectors: pa.Array, bases: pa.Array) -> pa.Array:
+        scores = layout.distances(layout.unit_rows(vectors), _stacked_bases(bases, shape))
         return pa.array(scores, mask=bases.is_null().to_numpy(False))
 
-    bases = models.select(key, *carry, F.flatten(F.slice("directions", 1, F.col("basis_size"))).alias("_basis"))
-    joined = Lookup.of(bases, row_bytes=8 * rank * width).attach(rows, [key], spread_by=[row_id])
-    return joined.withColumn("score", arrow_column(score, DoubleType(), layout.column, "_basis")).drop("_basis")
+    if not models.is_small:
+        score = arrow_column(score_with_own_basis, DoubleType(), layout.column, "_basis")
+        return models.attach(rows, [key], spread_by=[row_id]).withColumn("score", score).drop("_basis")
+
+    known = models.table.select(key, "_basis").toArrow()
+    known_keys, known_bases = (column.combine_chunks() for column in known.columns)
+
+    def score_with_known_basis(vectors: pa.Array, keys: pa.Array) -> pa.Array:
+        return score_with_own_basis(vectors, known_bases.take(pc.index_in(keys, known_keys, skip_nulls=True)))
+
+    scored = rows.withColumn("score", arrow_column(score_with_known_basis, DoubleType(), layout.column, key))
+    return models.attach(scored, [key], spread_by=[row_id]).drop("_basis")
+
+
+def _stacked_bases(bases: pa.Array, shape: Shape) -> np.ndarray:
+    """Flattened bases as an array (rows, rank, width), with zeros for the directions that one lacks."""
+    values, n_cells = bases.flatten().to_numpy(), shape.rank * shape.width
+    if len(values) < len(bases) * n_cells:
+        filled = np.arange(n_cells) < pc.list_value_length(bases).fill_null(0).to_numpy()[:, None]
+        values, given = np.zeros(filled.shape), values
+        values[filled] = given
+    return values.reshape(-1, shape.rank, shape.width)
 
 
 @dataclass(frozen=True)
@@ -192,18 +213,17 @@ class KeyedModels:
                     distances = layout.distances(unit_rows[judged], model.basis)
                     scores[judged] = np.where(distances >= SCORE_FLOOR, distances, 0.0)
                     model = rule.fold(model, Moments.of(unit_rows[judged[~threshold.flags(scores[judged])]]))
-            results = own.select([row_id, batch]).append_column("score", pa.array(scores, from_pandas=True))
-            results = results.filter(monitored).to_struct_array().combine_chunks()
-            packed = kernels.group_values(results, 1, len(results))
-            return pa.table({key: pa.repeat(group[0], 1), **model_columns(model), "results": packed})
+            results = own.select([row_id, key, batch]).append_column("score", pa.array(scores, from_pandas=True))
+            final = pa.table({key: pa.repeat(group[0], 1), **model_columns(model)})
+            return pa.concat_tables([results.filter(monitored), final], promote_options="default")
 
+        # One table takes both outputs: a row for each monitored row, and a row for each key's model.
         result_schema, model_schema = self.result_schema(rows, batch), self.schema(rows)
-        result = StructType([result_schema[name] for name in (row_id, batch, "score")]).simpleString()
-        runs = rows.groupBy(key).cogroup(models.groupBy(key))
-        runs = runs.applyInArrow(run, f"{model_schema.toDDL()}, results array<{result}>")
-        runs = storage.write_table(runs, folder)
-        results = runs.select(key, F.inline("results")).withColumn("is_outlier", threshold.is_outlier())
-        return results.select(*result_schema.names), runs.select(*model_schema.names)
+        both = StructType(result_schema.fields[:-1] + model_schema.fields[1:])
+        runs = storage.write_table(rows.groupBy(key).cogroup(models.groupBy(key)).applyInArrow(run, both), folder)
+        is_model = F.col("n_updates").isNotNull()
+        results = runs.where(~is_model).withColumn("is_outlier", threshold.is_outlier())
+        return results.select(*result_schema.names), runs.where(is_model).select(*model_schema.names)
 
     def _replay_by_batch(
         self, rows: DataFrame, models: DataFrame, batch: str, threshold: Threshold, folder: str

@@ -25,13 +25,18 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, row_bytes: int = 128, *, stored: bool = False) -> Lookup:
-        """Fetch the table if it fits ``MAX_SMALL_BYTES``, else write it out unless it is ``stored`` already."""
+    def of(cls, table: DataFrame, row_bytes: int = 128) -> Lookup:
+        """Compute a table: into memory if it fits ``MAX_SMALL_BYTES``, else into a scratch table."""
         max_rows = MAX_SMALL_BYTES // row_bytes
         head = table.limit(max_rows + 1).toArrow()
         if head.num_rows <= max_rows:
             return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
-        return cls(table if stored else storage.materialize(table, "lookup"), is_small=False)
+        return cls(storage.materialize(table, "lookup"), is_small=False)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, row_bytes: int = 128) -> Lookup:
+        """Use a table that is stored already, and so is cheap to count."""
+        return cls(table, is_small=table.count() * row_bytes <= MAX_SMALL_BYTES)
 
     def attach(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Left-join the table to ``rows``: by broadcast if it is small, else by a shuffle with hot keys salted.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from offspan import storage
-from offspan.functions.scores import arrow_column
+from offspan.functions.scores import SCORE_STEPS, arrow_column
 from offspan.functions.times import quotient
 from offspan.operators.lookup import Lookup
 from offspan.runtime import cached
@@ -78,14 +78,14 @@ def keys_at_position(
 ) -> Lookup:
     """For each group of n rows, the sort key at ``position(n)`` from 0. A position past the end gives no row.
 
-    This selects instead of sorting. The ``order`` columns must be whole numbers. Histograms, aggregated
-    before the shuffle, narrow each group to the range of keys that holds the position until the rest is
-    small. A known ``largest_group`` saves the pass that would find out that nothing needs narrowing.
+    The key is a score step followed by any whole-number columns. It is selected, not sorted for: histograms,
+    aggregated before the shuffle, narrow each group to the range of keys that holds the position until few
+    rows are left. A ``largest_group`` that is known to be small saves the histograms.
     """
-    keys = rows.select(group, *order)
+    keys, whole_group = rows.select(group, *order), Window.partitionBy(group)
     if largest_group is not None and largest_group <= MAX_SORTED_KEYS:
-        skip = position(F.count("*").over(Window.partitionBy(group)))
-        return Lookup.of(_after_skipping(keys.withColumn("_skip", skip), group, order))
+        keys = keys.withColumn("_skip", position(F.count("*").over(whole_group)))
+        return Lookup.of(_after_skipping(keys, group, order))
 
     extent = [F.count("*").alias("_rows")]
     for name in order:
@@ -93,20 +93,21 @@ def keys_at_position(
     limits = [(F.col(name), F.col(f"_low_{name}"), F.col(f"_high_{name}")) for name in order]
     in_range = reduce(and_, (key.between(low, high) for key, low, high in limits))
     varies = reduce(or_, (low < high for _, low, high in limits))
-    bucket = F.coalesce(*(F.when(low < high, _bucket(key, low, high)) for key, low, high in limits))
-    earlier = F.sum("_rows").over(Window.partitionBy(group).orderBy("_bucket")) - F.col("_rows")
-    holds_position = F.col("_skip").between(0, F.col("_rows") - 1)
+    first_bucket = _bucket(F.col(order[0]), F.lit(0), F.lit(SCORE_STEPS))
+    finer_bucket = F.coalesce(*(F.when(low < high, _bucket(key, low, high)) for key, low, high in limits))
+    earlier = F.sum("_rows").over(whole_group.orderBy("_bucket")) - F.col("_rows")
 
     with cached(keys):
-        buckets = keys.groupBy(group).agg(*extent).withColumn("_skip", position(F.col("_rows")))
+        buckets = keys.groupBy(group, first_bucket.alias("_bucket")).agg(*extent)
+        buckets = buckets.withColumn("_skip", position(F.sum("_rows").over(whole_group)))
         while True:
-            ranges = Lookup.of(buckets.where(holds_position))
+            buckets = buckets.withColumn("_skip", F.col("_skip") - earlier).drop("_bucket")
+            ranges = Lookup.of(buckets.where("_skip >= 0 AND _skip < _rows"))
             candidates = ranges.attach(keys, [group], spread_by=order).where(in_range)
             if ranges.table.where(varies & (F.col("_rows") > MAX_SORTED_KEYS)).isEmpty():
                 break
-            buckets = candidates.groupBy(group, "_skip", bucket.alias("_bucket")).agg(*extent)
-            buckets = buckets.withColumn("_skip", F.col("_skip") - earlier).drop("_bucket")
-        all_equal = ranges.table.where(~varies).select(group, *(f"_low_{name}" for name in order))
+            buckets = candidates.groupBy(group, "_skip", finer_bucket.alias("_bucket")).agg(*extent)
+        all_equal = ranges.table.where(~varies).select(group, *(low for _, low, _ in limits))
         return Lookup.of(_after_skipping(candidates.where(varies), group, order).union(all_equal))
 
 

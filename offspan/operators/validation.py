@@ -11,6 +11,7 @@ from offspan.operators.lookup import Lookup
 
 FILE_KEY = ("feed", "file_name")
 
+_MAX_FILE_NAME_BYTES = 255
 _SHOWN_CHARACTERS = 300
 
 
@@ -37,7 +38,7 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 def with_file_status(lines: DataFrame, stored_report: DataFrame) -> DataFrame:
     """Add to every line whether its file is ``accepted``."""
-    files = Lookup.of(stored_report.select(*FILE_KEY, "accepted"), row_bytes=256, stored=True)
+    files = Lookup.of_stored(stored_report.select(*FILE_KEY, "accepted"), row_bytes=_MAX_FILE_NAME_BYTES)
     return files.attach(lines, FILE_KEY, spread_by=["line_id"])
 
 

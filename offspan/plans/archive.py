@@ -118,8 +118,9 @@ def rescore_outliers_upsert(
     def scores(rows: DataFrame, model: Model, name: str) -> DataFrame:
         return flag_outliers(with_score(rows, model, POINTS), split).withColumn("model_name", F.lit(name)).select(columns)
 
-    earlier, latest = points.where(F.col("batch_no") < newest), points.where(F.col("batch_no") == newest)
-    table.create(scores(earlier, saved, "saved"))
-    alarms = earlier.join(table.read(spark).where("is_outlier"), "point_id", "left_semi")
-    table.upsert(scores(alarms.unionByName(latest), refit, "refit"), keys=["point_id"])
+    table.create(scores(points.where(F.col("batch_no") < newest), saved, "saved"))
+    # Scoring a point costs less than shuffling its vector, so the points to update are picked afterwards.
+    alarms = table.read(spark).where("is_outlier").select("point_id", F.lit(True).alias("was_alarm"))
+    fresh = scores(points, refit, "refit").join(alarms, "point_id", "left")
+    table.upsert(fresh.where(F.col("was_alarm") | (F.col("batch_no") == newest)).select(columns), keys=["point_id"])
     return table.read(spark).select(columns)

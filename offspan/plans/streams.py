@@ -6,8 +6,9 @@ with that run's model and batch counter, and reads only the files that were adde
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from offspan import storage
 from offspan.functions.times import MINUTE, floor_to, interval_start
 from offspan.model import Model
-from offspan.operators.batches import batches_of
+from offspan.operators.batches import TRAIN, batches_of, in_feed
 from offspan.operators.lookup import in_key_order
 from offspan.operators.matrix import cell_table
+from offspan.operators.moments import moments_in_order
 from offspan.operators.split import Fraction, Split, Threshold
 from offspan.operators.updates import Deterministic, Distributed, Global, Randomized, UpdateRule
 from offspan.plans.fleet import FRACTION, LINE_SHAPE, LINES, THRESHOLD, all_lines, output_folder, saved_sketch
@@ -26,7 +28,7 @@ from offspan.runtime import together
 from offspan.sinks.results import OutlierTable, PrintedOutliers, ResultFolders
 from offspan.sources.sketches import load_sketch
 from offspan.sources.tables import read_table, stream_table
-from offspan.streaming.detector import StreamingDetector
+from offspan.streaming.detector import StreamingDetector, monitor_batch
 from offspan.streaming.intake import BATCH_KEY, admitted
 from offspan.streaming.launch import Launch, LaunchError
 from offspan.streaming.options import DetectorOptions
@@ -131,26 +133,35 @@ def compare_detection_latency(
 ) -> DataFrame:
     """Time every update rule with both splits on the same batches, and tell which keep up with the stream.
 
-    The setups run one after the other, so that none slows another. Saving the sets costs all of them the
-    same, and is timed only with ``save_sets``.
+    The setups take turns on each batch, so that none slows another and a cold start weighs on none in
+    particular. Saving the sets costs all of them about the same, and is timed only with ``save_sets``.
     """
-    folder, timings = output_folder(spark, out_dir, "latency"), []
-    minute = interval_start("arrived_at", MINUTE)
-    with admitted(all_lines(spark, data_dir), LINES, minute, f"{folder}/quarantine") as valid:
-        batches = list(batches_of(valid, F.col(BATCH_KEY)))
-        for rule in Deterministic(), Randomized(), Distributed(), Global():
-            for split in Threshold(THRESHOLD), Fraction(FRACTION):
-                own = f"{folder}/{rule.name}-{split.name}"
-                sinks = [ResultFolders.under(f"{own}/sets")] if save_sets else []
-                detector = StreamingDetector(spark, own, line_options(split, rule), sinks)
-                detector.advance(batches)
-                timings.append(detector.metrics().withColumns({"rule_name": F.lit(rule.name), "split_name": F.lit(split.name)}))
-    return reduce(DataFrame.union, timings).groupBy("rule_name", "split_name").agg(
+    folder, reports = output_folder(spark, out_dir, "latency"), []
+    rules, splits = (Deterministic(), Randomized(), Distributed(), Global()), (Threshold(THRESHOLD), Fraction(FRACTION))
+    models = {line_options(split, rule): Model.untrained(LINE_SHAPE) for rule in rules for split in splits}
+    turns, batch_no = deque(models), 0
+    with admitted(all_lines(spark, data_dir), LINES, turns[0].batch_key(), f"{folder}/quarantine") as valid:
+        training = dict(moments_in_order(valid.where(in_feed(TRAIN)), BATCH_KEY, LINES))
+        for batch in batches_of(valid, F.col(BATCH_KEY)):
+            if batch.n_training:
+                models = {setup: setup.rule.fold(model, training[batch.key]) for setup, model in models.items()}
+            if not batch.n_monitored:
+                continue
+            batch_no += 1
+            turns.rotate()
+            for setup in turns:
+                names = setup.rule.name, setup.split.name
+                sinks = [ResultFolders.under(f"{folder}/{'-'.join(names)}")] if save_sets else []
+                models[setup], report = monitor_batch(batch, batch_no, models[setup], setup, sinks)
+                reports.append((*names, report.n_rows, report.n_outliers, report.seconds))
+
+    schema = "rule_name string, split_name string, n_rows long, n_outliers long, seconds double"
+    return storage.local_table(spark, reports, schema).groupBy("rule_name", "split_name").agg(
         F.count("*").alias("n_batches"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_outliers").alias("n_outliers"),
         F.avg("seconds").alias("mean_seconds"),
-        F.percentile_approx("seconds", 0.5).alias("median_seconds"),
+        F.median("seconds").alias("median_seconds"),
         F.max("seconds").alias("max_seconds"),
         (F.sum("n_rows") / F.sum("seconds")).alias("rows_per_second"),
         (F.max("seconds") <= MINUTE).alias("keeps_up"),

@@ -20,6 +20,7 @@ import time
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,8 @@ METRICS_SCHEMA = (
     "seconds double, mean_seconds double"
 )
 
+_METRICS_LINE = "Batch %(batch_no)d: %(n_outliers)d of %(n_rows)d flagged in %(seconds).3f s, mean %(mean_seconds).3f s"
+
 _log = logging.getLogger(__name__)
 
 
@@ -59,6 +62,38 @@ class Progress:
     total_seconds: float = 0.0
 
 
+class BatchReport(NamedTuple):
+    """What one monitored batch held, and how long it took to score, emit and learn from."""
+
+    batch_no: int
+    batch_key: int
+    n_rows: int
+    n_outliers: int
+    score_sum: float
+    seconds: float
+
+
+def monitor_batch(
+    batch: Batch, batch_no: int, model: Model, options: DetectorOptions, sinks: Sequence[Sink]
+) -> tuple[Model, BatchReport]:
+    """Judge a batch by the model as it stands, emit it, and only then learn from its normal rows."""
+    started, rows = time.perf_counter(), batch.monitored.drop(BATCH_KEY)
+    if isinstance(options.split, Fraction) and options.row_id is None:
+        rows = rows.withColumn("_row", F.monotonically_increasing_id())
+
+    with cached(with_score(rows, model.require_trained(), options.layout)) as scored:
+        tie_break = [options.row_id or "_row"]
+        flagged = flag_outliers(scored, options.split, tie_break, n_rows=batch.n_monitored).drop("_row")
+        totals = flagged.agg(F.count_if("is_outlier"), F.sum("score"))
+        emits = [partial(sink.write, batch_no, flagged) for sink in sinks]
+        *_, [(n_outliers, score_sum)] = together(rows.sparkSession, [*emits, totals.collect])
+        if n_outliers < batch.n_monitored:
+            model = options.rule.update(model, flagged.where(~F.col("is_outlier")), options.layout)
+
+    seconds = time.perf_counter() - started
+    return model, BatchReport(batch_no, batch.key, batch.n_monitored, n_outliers, score_sum, seconds)
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> SavedModel | None:
     """The newest completely saved model in a detector's folder."""
     names = storage.list_names(spark, f"{folder}/models")
@@ -74,7 +109,7 @@ class StreamingDetector:
     """Learns from a trusted feed, judges a monitored feed and keeps learning from the rows it finds normal.
 
     If ``folder`` holds an earlier run, the detector goes on from there, and only the split and strictness may
-    differ from the stored options. Otherwise it begins with the model ``start``, or untrained.
+    differ from the stored options. As long as it has learned nothing itself, it begins with the model ``start``.
     """
 
     def __init__(
@@ -91,9 +126,11 @@ class StreamingDetector:
             stored = DetectorOptions.from_json(snapshot.notes["options"])
             if replace(stored, split=options.split, strict=options.strict) != options:
                 raise ValueError(f"{folder} belongs to a detector with other options: {stored}")
-            self.model, self.progress = snapshot.model, Progress(**snapshot.notes["progress"])
-        elif options.layout is not None:
-            self.model = start or Model.untrained(options.shape(options.layout.width))
+            self.progress = Progress(**snapshot.notes["progress"])
+            if snapshot.model.is_trained or start is None:
+                self.model = snapshot.model
+        if options.layout is not None:
+            self.model = self.model or Model.untrained(options.shape(options.layout.width))
             if self.model.shape.width != options.layout.width:
                 raise ValueError(f"The model has width {self.model.shape.width}, not {options.layout.width}")
 
@@ -153,40 +190,14 @@ class StreamingDetector:
             self.model, self.progress = model, progress
 
     def _monitor(self, batch: Batch, model: Model | None, progress: Progress) -> tuple[Model, Progress]:
-        """Judge a batch by the model as it stands, emit it, and only then learn from its normal rows."""
-        if model is None or not model.is_trained:
+        if model is None:
             raise UntrainedModelError
-        started, batch_no, split = time.perf_counter(), progress.batch_no + 1, self.options.split
-        rows, row_id = batch.monitored.drop(BATCH_KEY), self.options.row_id or "_place"
-        if isinstance(split, Fraction) and self.options.row_id is None:
-            rows = rows.withColumn("_place", F.monotonically_increasing_id())
-
-        with cached(with_score(rows, model, self.layout)) as scored:
-            flagged = flag_outliers(scored, split, [row_id], n_rows=batch.n_monitored).drop("_place")
-            totals = flagged.agg(F.count_if("is_outlier"), F.sum("score"))
-            emits = [partial(sink.write, batch_no, flagged) for sink in self.sinks]
-            *_, [(n_outliers, score_sum)] = together(self.spark, [*emits, totals.collect])
-            if n_outliers < batch.n_monitored:
-                model = self.options.rule.update(model, flagged.where(~F.col("is_outlier")), self.layout)
-
-        seconds = time.perf_counter() - started
-        progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + seconds)
-        self._report(
-            batch_no=batch_no,
-            batch_key=batch.key,
-            n_rows=batch.n_monitored,
-            n_outliers=n_outliers,
-            score_sum=score_sum,
-            seconds=seconds,
-            mean_seconds=progress.total_seconds / batch_no,
-        )
-        return model, progress
+        batch_no, options = progress.batch_no + 1, replace(self.options, layout=self.layout)
+        model, report = monitor_batch(batch, batch_no, model, options, self.sinks)
+        progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + report.seconds)
 
-    def _report(self, **metrics: float) -> None:
-        path = f"{self.folder}/metrics/batch-{metrics['batch_no']}.parquet"
+        metrics = {**report._asdict(), "mean_seconds": progress.total_seconds / batch_no}
+        path = f"{self.folder}/metrics/batch-{batch_no}.parquet"
         storage.write_small_parquet(self.spark, path, pa.Table.from_pylist([metrics]))
-        _log.info(
-            "Batch %(batch_no)d: %(n_outliers)d outliers in %(n_rows)d rows, "
-            "%(seconds).3f s, mean %(mean_seconds).3f s",
-            metrics,
-        )
+        _log.info(_METRICS_LINE, metrics)
+        return model, progress

@@ -17,6 +17,7 @@ from offspan.functions.text import NUMBER
 from offspan.operators.split import Fraction, Split, Threshold
 from offspan.operators.updates import Deterministic, Distributed, Global, Randomized, UpdateRule
 from offspan.runtime import build_session
+from offspan.sinks.models import load_model
 from offspan.sinks.results import PrintedOutliers, ResultFolders, Sink
 from offspan.streaming.detector import StreamingDetector
 from offspan.streaming.folders import watch_folders
@@ -24,6 +25,8 @@ from offspan.streaming.options import DetectorOptions
 from offspan.streaming.running import RunningStream
 
 STATE_SETTING = "spark.offspan.stateDir"
+START_SETTING = "spark.offspan.startModel"
+STRICT_SETTING = "spark.offspan.strict"
 
 USAGE = f"""\
 usage: offspan TRAIN_DIR MONITOR_DIR NORMAL_DIR OUTLIER_DIR SECONDS VALUE METHOD RULE FILE_SYSTEM SINK
@@ -37,7 +40,10 @@ usage: offspan TRAIN_DIR MONITOR_DIR NORMAL_DIR OUTLIER_DIR SECONDS VALUE METHOD
   FILE_SYSTEM              put in front of all four folders, such as file:// or hdfs://host:8020
   SINK                     P (print the outliers) or S (save both sets)
 
-Set {STATE_SETTING} to a folder of its own to let the detector resume after a stop."""
+Spark settings:
+  {STATE_SETTING}     a folder of the detector's own, from which it resumes after a stop
+  {START_SETTING}   a saved model to begin with, instead of waiting for training data
+  {STRICT_SETTING}       true to fail on an invalid line instead of quarantining it"""
 
 # The codes that the command line accepts.
 METHOD_CODES = {"T": Threshold, "P": Fraction}
@@ -89,14 +95,21 @@ class Launch:
         paths = (file_system + folder for folder in folders)
         return cls(*paths, int(digits[1]), METHOD_CODES[method](number), RULE_CODES[rule](), saves=sink == "S")
 
-    def sink(self) -> Sink:
-        return ResultFolders(self.normal_dir, self.outlier_dir, "text") if self.saves else PrintedOutliers()
+    def sink(self, to_console: bool = False) -> Sink:
+        return ResultFolders(self.normal_dir, self.outlier_dir, "text") if self.saves else PrintedOutliers(to_console)
 
     def start(self, spark: SparkSession) -> RunningStream:
         """Start the service. Each batch is whatever files are new, and the width comes from the training data."""
         folder = spark.conf.get(STATE_SETTING, None) or storage.scratch_folder(spark, "detector")
         _log.info("Keeping models, metrics and quarantined lines in %s", folder)
-        detector = StreamingDetector(spark, folder, DetectorOptions(self.split, self.rule), [self.sink()])
+        start_path = spark.conf.get(START_SETTING, None)
+        detector = StreamingDetector(
+            spark,
+            folder,
+            DetectorOptions(self.split, self.rule, strict=spark.conf.get(STRICT_SETTING, "false").lower() == "true"),
+            sinks=[self.sink(to_console=spark.sparkContext.master.startswith("local"))],
+            start=load_model(spark, start_path).model if start_path else None,
+        )
         return watch_folders(detector, self.train_dir, self.monitor_dir, self.seconds)
 
 

@@ -14,7 +14,8 @@ from tests.support.brute_force import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # An odd offset from UTC, so that any reliance on the session's time zone shows.
@@ -40,6 +41,24 @@ def tables(request) -> Tables:
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of a test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path that does not exist yet."""

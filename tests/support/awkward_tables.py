@@ -28,9 +28,9 @@ ODD_LINES = [
     f"{GOOD_LINE}\n1",
     f"{GOOD_LINE} 1\r\n",
     f"\x00\x1f{GOOD_LINE} +.5e+0 ",
-    f"﻿{GOOD_LINE} 1",
-    f"{GOOD_LINE} 1 ",
-    f"{GOOD_LINE} 1 ",
+    f"\ufeff{GOOD_LINE} 1",
+    f"{GOOD_LINE} 1\u2028",
+    f"{GOOD_LINE} 1\u00a0",
     *(f"{GOOD_LINE} {token}" for token in "NaN -NaN +Infinity nan inf 1e999 1e-999 1. . 1e 0x1 1d 1_0 --1 ١ 😀".split()),
     GOOD_LINE,
     " ".join(["0"] * 16),
@@ -127,7 +127,7 @@ def _lines(random: np.random.Generator, plane: np.ndarray, minutes: dict[int, in
     return [
         (
             line_id,
-            "marked.txt" if text.startswith("﻿") else FILE_NAMES[random.integers(len(FILE_NAMES))] if minute else f"{len(text) % 3}.txt",
+            "marked.txt" if text.startswith("\ufeff") else FILE_NAMES[random.integers(len(FILE_NAMES))] if minute else f"{len(text) % 3}.txt",
             int(random.integers(1, 6)),
             START + timedelta(minutes=minute, microseconds=int(random.choice([0, 30_000_000, 59_999_999]))),
             text,

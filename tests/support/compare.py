@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
+import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -50,3 +52,12 @@ def assert_same(actual: Iterable[Sequence], expected: Iterable[Sequence], tolera
 
 def assert_result(result: DataFrame, columns: str, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     assert_same(rows_of(result, columns), expected, tolerance)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+        expected = connection.sql(statement)
+        assert result.columns == expected.columns
+        assert_same(rows_of(result), expected.fetchall())
