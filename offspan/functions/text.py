@@ -66,14 +66,12 @@ def saved_line(features: str | Column = "features", score: str | Column = "score
 
 def parse_saved_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Replace a column of saved lines with their ``features`` and ``score``. A damaged line is an error."""
-    parts = F.split(F.trim(column), "  ")
     damaged = F.raise_error(F.concat(F.lit("Not a saved line: "), column))
-    return (
-        lines.withColumn("_parts", parts)
-        .withColumn("_parts", F.when(F.size("_parts") == 2, F.col("_parts")).otherwise(damaged))
-        .withColumn("features", F.split(F.col("_parts")[0], " ").cast("array<double>"))
-        .withColumn("score", F.col("_parts")[1].cast("double"))
-        .drop(column, "_parts")
+    parts = F.when(F.size("_parts") == 2, F.col("_parts")).otherwise(damaged)
+    return lines.withColumn("_parts", F.split(F.trim(column), "  ")).select(
+        F.split(parts[0], " ").cast("array<double>").alias("features"),
+        parts[1].cast("double").alias("score"),
+        *lines.drop(column).columns,
     )
 
 
