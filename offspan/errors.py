@@ -8,6 +8,10 @@ class UntrainedModelError(RuntimeError):
         return "There are no training rows to judge by. Send training data first, or start from a saved model."
 
 
+class MissingModelError(FileNotFoundError):
+    """A folder holds no model, or only a half-written one."""
+
+
 class InvalidInputError(ValueError):
     """A strict run met a line or a vector that cannot be used."""
 

@@ -33,7 +33,8 @@ def main_features(outliers: DataFrame, model: Model, layout: Dense, count: int)
     return (
         outliers.withColumn("_residual", residual_vector(layout, model.basis))
         .select(*outliers.columns, F.posexplode(parts).alias("_index", "_part"))
-        .select(*outliers.columns, (F.col("_index") + 1).alias("place"), "_part.feature_no", "_part.residual", "_part.share")
+        .withColumn("place", F.col("_index") + 1)
+        .select(*outliers.columns, "place", "_part.feature_no", "_part.residual", "_part.share")
     )
 
 

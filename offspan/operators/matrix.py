@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -120,7 +121,7 @@ def subspace_drift(rows: DataFrame, batch: str, layout: Dense, rank: int) -> Dat
     def basis(grams: pa.Array) -> pa.Array:
         values, vectors = np.linalg.eigh(kernels.to_matrix(grams, width * width).reshape(-1, width, width))
         bases = kernels.to_lists(vectors[:, :, -rank:].reshape(len(grams), -1))
-        return bases.take(pa.array(np.arange(len(grams)), mask=values[:, -rank] <= MIN_SUBSPACE_STRENGTH * values[:, -1]))
+        return pc.if_else(values[:, -rank] > MIN_SUBSPACE_STRENGTH * values[:, -1], bases, None)
 
     def sine(own: pa.Array, other: pa.Array) -> pa.Array:
         a, b = (kernels.to_matrix(bases, width * rank).reshape(-1, width, rank) for bases in (own, other))

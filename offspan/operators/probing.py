@@ -8,7 +8,7 @@ that they meet the tolerance, so the accuracy does not depend on how fast the sp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -82,53 +82,62 @@ def probed_spectrum(
     width, probes = layout.width, probe_count(layout.width, count, probes)
     appended = np.zeros((0, width)) if appended is None else appended
     block = min(probes, count + OVERSAMPLING)
+    max_space = max(2 * block, min(MAX_SEARCH_BLOCKS * block, MAX_PROBE_CELLS // width))
 
     with cached(rows.select(*layout.columns)) as vectors:
-        # Tasks draw the probes themselves. Single precision is enough to find where to look.
-        _, image = _gram_product(vectors, layout, lambda: gaussian_probes(width, probes, seed), probes, np.float32)
-        if len(appended):
-            extra = appended.astype(np.float32)
-            image += extra.T @ (extra @ gaussian_probes(width, probes, seed))
-        fresh = _strongest_directions(image, block)
-
-        space, products = np.zeros((width, 0)), np.zeros((width, 0))
+        n_tasks, image = _image_of_probes(vectors, layout, appended, probes, seed)
+        fresh, space, products = _strongest_directions(image, block), np.zeros((width, 0)), np.zeros((width, 0))
         for _ in range(MAX_PASSES):
-            n_rows, product = _broadcast_gram_product(vectors, layout, fresh)
+            n_rows, product = _gram_product(vectors, layout, fresh, n_tasks)
             space = np.hstack([space, fresh])
             products = np.hstack([products, product + appended.T @ (appended @ fresh)])
-            values, space, products = _best_estimates(space, products, MAX_SEARCH_BLOCKS * block)
+            values, space, products = _best_estimates(space, products, max_space)
+
             residuals = products[:, :block] - space[:, :block] * values[:block]
             allowed = tolerance * np.abs(values[:block]) + 0.1 * kernels.ZERO_EIGENVALUE * abs(values[0])
             unsettled = np.linalg.norm(residuals, axis=0) > allowed
-            if not unsettled[:count].any() or space.shape[1] == width:
-                return Spectrum(n_rows, *kernels.canonical(values[:count], space[:, :count].T))
             fresh = _new_directions(residuals[:, unsettled], space)
+            if not unsettled[:count].any() or fresh.size == 0:
+                return Spectrum(n_rows, *kernels.canonical(values[:count], space[:, :count].T))
     raise NotConvergedError(f"The leading directions did not reach {tolerance} in {MAX_PASSES} passes")
 
 
-def _gram_product(
-    vectors: DataFrame, layout: Layout, get_factor: Callable[[], np.ndarray], n_columns: int, dtype: type
+def _image_of_probes(
+    vectors: DataFrame, layout: Layout, appended: np.ndarray, probes: int, seed: Seed
 ) -> tuple[int, np.ndarray]:
-    """The row count and Nᵀ(N·factor). Each task gets the factor once, and only if it has rows."""
-    factor = None
+    """How many tasks have rows, and Nᵀ(N·probes) in single precision, which is enough to find where to look.
 
-    def summands(*arrays: pa.Array) -> tuple[int, np.ndarray]:
-        nonlocal factor
-        factor = get_factor() if factor is None else factor
+    The probes are not shipped: each task draws them from the seed when it meets its first row.
+    """
+    drawn = None
+
+    def summands(*arrays: pa.Array) -> tuple[bool, np.ndarray]:
+        nonlocal drawn
+        if is_first := drawn is None:
+            drawn = gaussian_probes(layout.width, probes, seed)
         unit_rows = layout.unit_rows(*arrays)
-        return len(unit_rows), unit_rows.T @ (unit_rows @ factor)
+        return is_first, unit_rows.T @ (unit_rows @ drawn)
 
-    n_rows, product = sum_over_rows(vectors, summands, [(), (layout.width, n_columns)], dtype)
-    return int(n_rows), product
+    n_tasks, image = sum_over_rows(vectors, summands, [(), (layout.width, probes)], np.float32)
+    if len(appended):
+        extra = appended.astype(np.float32)
+        image += extra.T @ (extra @ gaussian_probes(layout.width, probes, seed))
+    return int(n_tasks), image
 
 
-def _broadcast_gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray) -> tuple[int, np.ndarray]:
-    """The same for a given factor, which has no more columns than there are probes and so is bounded."""
+def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray, n_tasks: int) -> tuple[int, np.ndarray]:
+    """The row count and Nᵀ(N·factor). The broadcast factor is no larger than the probes, whose size is checked."""
     shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(factor))
+
+    def summands(*arrays: pa.Array) -> tuple[int, np.ndarray]:
+        unit_rows = layout.unit_rows(*arrays)
+        return len(unit_rows), unit_rows.T @ (unit_rows @ shared.value)
+
     try:
-        return _gram_product(vectors, layout, lambda: shared.value, factor.shape[1], np.float64)
+        n_rows, product = sum_over_rows(vectors, summands, [(), factor.shape], n_tasks=n_tasks)
     finally:
         shared.destroy()
+    return int(n_rows), product
 
 
 def _strongest_directions(image: np.ndarray, count: int) -> np.ndarray:

@@ -24,12 +24,13 @@ def sum_over_rows(
     summands: Callable[..., Sequence[np.ndarray | int]],
     shapes: Sequence[tuple[int, ...]],
     dtype: type = np.float64,
+    n_tasks: int | None = None,
 ) -> list[np.ndarray]:
     """Call ``summands`` with the columns of every Arrow batch and add up what it returns, array by array.
 
-    Each task emits one partial sum. Where the budget holds a partial for as many tasks as the cluster can
-    use, the task count is capped there and the partials are collected. Otherwise a shuffle merges them slab
-    by slab, and only the total is collected.
+    Each task emits one partial sum. Where the budget holds a partial for as many tasks as the cluster can use,
+    or for the ``n_tasks`` that the rows are known to fill, the task count is capped there and the partials are
+    collected. Otherwise a shuffle merges them slab by slab, and only the total is collected.
     """
     n_slabs = max(1, math.ceil(sum(map(math.prod, shapes)) / SLAB_CELLS))
 
@@ -45,7 +46,7 @@ def sum_over_rows(
         yield _encode(_merge(batches, dtype))
 
     max_partials = MAX_COLLECTED_BYTES // (n_slabs * SLAB_CELLS * np.dtype(dtype).itemsize)
-    if max_partials >= max(MIN_TASKS, 4 * rows.sparkSession.sparkContext.defaultParallelism):
+    if max_partials >= (n_tasks or max(MIN_TASKS, 4 * rows.sparkSession.sparkContext.defaultParallelism)):
         partials = rows.coalesce(max_partials).mapInArrow(add_rows, _SLABS)
     else:
         partials = rows.mapInArrow(add_rows, _SLABS).repartition("slab").mapInArrow(add_slabs, _SLABS)

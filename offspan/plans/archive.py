@@ -20,7 +20,7 @@ from offspan.plans.fleet import (
     trusted_model,
     valid_points,
 )
-from offspan.runtime import cached, together
+from offspan.runtime import cached
 from offspan.sinks.merge import MergeTable
 from offspan.sinks.results import NORMAL, OUTLIER, ResultFolders, set_name
 
@@ -90,11 +90,12 @@ def rerun_overwrite_batches(
 ) -> DataFrame:
     """Save all batches, rerun the one with the most outliers under a corrected threshold, and count the sets."""
     corrected, model = Threshold(corrected_threshold), trusted_model(spark, data_dir)
-    sets = ResultFolders.create(flagged_points(spark, data_dir, threshold, model), output_folder(spark, out_dir, "sets"))
+    flagged = flagged_points(spark, data_dir, threshold, model)
+    sets = ResultFolders.create(flagged, output_folder(spark, out_dir, "sets"))
 
     def stored_counts() -> DataFrame:
-        batches = sets.read(spark).groupBy("batch_no")
-        return batches.agg(F.count_if(~F.col("is_outlier")).alias("n_normal"), F.count_if("is_outlier").alias("n_outliers"))
+        sizes = F.count_if(~F.col("is_outlier")).alias("n_normal"), F.count_if("is_outlier").alias("n_outliers")
+        return sets.read(spark).groupBy("batch_no").agg(*sizes)
 
     noisiest = stored_counts().orderBy(F.desc("n_outliers"), "batch_no").first()
     if noisiest is None:
@@ -109,14 +110,13 @@ def rescore_outliers_upsert(
     """Store the saved model's scores, then merge in a refit model's for its alarms and for the newest batch."""
     split, points = Threshold(threshold), valid_points(spark, data_dir, MONITOR)
     table = MergeTable(f"{output_folder(spark, out_dir, 'rescore')}/scores", _SCORE_TABLE, partition="batch_no")
-    saved, refit, (newest,) = together(
-        spark,
-        [lambda: saved_model(spark, data_dir), lambda: trusted_model(spark, data_dir), points.agg(F.max("batch_no")).first],
-    )
+    saved, refit = saved_model(spark, data_dir), trusted_model(spark, data_dir)
+    (newest,) = points.agg(F.max("batch_no")).first()
     columns = ["point_id", "batch_no", "model_name", "score", "is_outlier"]
 
     def scores(rows: DataFrame, model: Model, name: str) -> DataFrame:
-        return flag_outliers(with_score(rows, model, POINTS), split).withColumn("model_name", F.lit(name)).select(columns)
+        flagged = flag_outliers(with_score(rows, model, POINTS), split)
+        return flagged.withColumn("model_name", F.lit(name)).select(columns)
 
     table.create(scores(points.where(F.col("batch_no") < newest), saved, "saved"))
     # Scoring a point costs less than shuffling its vector, so the points to update are picked afterwards.

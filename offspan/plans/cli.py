@@ -27,7 +27,20 @@ from offspan.plans import (
 )
 from offspan.runtime import build_session
 
-_MODULES = (streams, intake, detection, alerts, archive, matrices, sketching, wide, devices, experiments, tuning, screening)
+_MODULES = (
+    streams,
+    intake,
+    detection,
+    alerts,
+    archive,
+    matrices,
+    sketching,
+    wide,
+    devices,
+    experiments,
+    tuning,
+    screening,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,7 +78,7 @@ def main(args: Sequence[str] | None = None) -> int:
     job, settings = known[given.job], dict(given.set)
     accepted = inspect.getfullargspec(job).kwonlyargs
     if unknown := settings.keys() - accepted:
-        parser.error(f"{given.job} has no setting {', '.join(sorted(unknown))}; it has: {', '.join(accepted) or 'none'}")
+        parser.error(f"{given.job} has no setting {min(unknown)}; it has: {', '.join(accepted) or 'none'}")
     if given.out and "out_dir" in accepted:
         settings.setdefault("out_dir", f"{given.out}/output")
 

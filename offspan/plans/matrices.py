@@ -30,8 +30,8 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix that a warm start decomposes: the training unit vectors and the saved sketch's weighted rows."""
     sketch = sketch_table(spark, load_sketch(saved_sketch(spark, data_dir, "points"), POINT_SHAPE))
-    rows = with_unit_vector(valid_points(spark, data_dir, TRAIN)).select("point_id", F.col("unit_vector").alias("entries"))
-    return append_sketch(rows, sketch, Dense(POINTS.width, "entries"))
+    rows = with_unit_vector(valid_points(spark, data_dir, TRAIN)).withColumnRenamed("unit_vector", "entries")
+    return append_sketch(rows.select("point_id", "entries"), sketch, Dense(POINTS.width, "entries"))
 
 
 def truncated_svd(spark: SparkSession, data_dir: str, *, count: int = POINT_SHAPE.sketch_size) -> DataFrame:
@@ -43,7 +43,8 @@ def truncated_svd(spark: SparkSession, data_dir: str, *, count: int = POINT_SHAP
 
 def svd_row_factors(spark: SparkSession, data_dir: str, *, count: int = POINT_SHAPE.sketch_size) -> DataFrame:
     """Every point's coordinates on the leading singular directions, and its leverage on them."""
-    return matrix.with_row_factors(valid_points(spark, data_dir), POINTS, count).select("point_id", "factors", "leverage")
+    factored = matrix.with_row_factors(valid_points(spark, data_dir), POINTS, count)
+    return factored.select("point_id", "factors", "leverage")
 
 
 def residual_projector(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,9 @@ def matrix_transpose(spark: SparkSession, data_dir: str, *, block_size: int = 10
     return matrix.transpose(valid_points(spark, data_dir), POINTS, "point_id", block_size)
 
 
-def assemble_matrix_rows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, width: int = 12) -> DataFrame:
+def assemble_matrix_rows(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, width: int = 12
+) -> DataFrame:
     """Build a vector table from the log of single cells, with corrections applied and zeros in the gaps."""
     rows = matrix.assemble_rows(read_table(spark, data_dir, "matrix_cells"), width)
     return storage.write_table(rows, output_folder(spark, out_dir, "rows"))

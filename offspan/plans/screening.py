@@ -18,7 +18,13 @@ from offspan.plans.fleet import FRACTION
 from offspan.sources.tables import read_table
 
 # The usual maximum of each column. Unscaled, the price alone would decide every vector's direction.
-LINEITEM_SCALES = {"l_quantity": 50.0, "l_extendedprice": 105000.0, "l_discount": 0.1, "l_tax": 0.08, "l_linenumber": 7.0}
+LINEITEM_SCALES = {
+    "l_quantity": 50.0,
+    "l_extendedprice": 105000.0,
+    "l_discount": 0.1,
+    "l_tax": 0.08,
+    "l_linenumber": 7.0,
+}
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 

@@ -87,7 +87,8 @@ def stream_detect_update(
 ) -> DataFrame:
     """Monitor without a training stream, starting from the saved sketch, which itself stays as it is."""
     options = line_options(Threshold(threshold))
-    detector = _saving_detector(spark, out_dir, options, load_sketch(saved_sketch(spark, data_dir, "lines"), LINE_SHAPE))
+    start = load_sketch(saved_sketch(spark, data_dir, "lines"), LINE_SHAPE)
+    detector = _saving_detector(spark, out_dir, options, start)
     return _saved_flags(detector.run(None, stream_table(spark, data_dir, "monitor_lines")))
 
 
@@ -105,7 +106,8 @@ def stream_print_outliers_randomized(
     options = line_options(Threshold(threshold), Randomized(seed=seed, probes=probes))
     folder = output_folder(spark, out_dir, "detector")
     outliers = OutlierTable(f"{folder}/outliers")
-    StreamingDetector(spark, folder, options, [PrintedOutliers(to_console), outliers]).run(*_line_streams(spark, data_dir))
+    detector = StreamingDetector(spark, folder, options, [PrintedOutliers(to_console), outliers])
+    detector.run(*_line_streams(spark, data_dir))
     found = outliers.read(spark, "line_id long, features array<double>, score double")
     return found.select("line_id", "batch_no", "features", "score")
 
@@ -140,7 +142,7 @@ def compare_detection_latency(
     rules, splits = (Deterministic(), Randomized(), Distributed(), Global()), (Threshold(THRESHOLD), Fraction(FRACTION))
     models = {line_options(split, rule): Model.untrained(LINE_SHAPE) for rule in rules for split in splits}
     turns, batch_no = deque(models), 0
-    with admitted(all_lines(spark, data_dir), LINES, turns[0].batch_key(), f"{folder}/quarantine") as valid:
+    with admitted(all_lines(spark, data_dir), LINES, interval_start("arrived_at", MINUTE)) as valid:
         training = dict(moments_in_order(valid.where(in_feed(TRAIN)), BATCH_KEY, LINES))
         for batch in batches_of(valid, F.col(BATCH_KEY)):
             if batch.n_training:
@@ -185,13 +187,17 @@ def launch_detector_runs(spark: SparkSession, data_dir: str, *, out_dir: str | N
         sink = replace(launch, normal_dir=f"{own}/normal", outlier_dir=f"{own}/outliers").sink()
         detector = StreamingDetector(spark, own, line_options(launch.split, launch.rule, launch.seconds), [sink])
         detector.advance(batches_of(valid, floor_to(F.col(BATCH_KEY), launch.seconds)))
-        n_batches, n_outliers, score_sum = detector.metrics().agg(F.count("*"), F.sum("n_outliers"), F.sum("score_sum")).first()
+        totals = detector.metrics().agg(F.count("*"), F.sum("n_outliers"), F.sum("score_sum"))
+        n_batches, n_outliers, score_sum = totals.first()
         return run_id, "ok", n_batches, n_outliers or 0, score_sum or 0.0
 
+    def quarantine(invalid: DataFrame) -> None:
+        invalid.write.mode("ignore").parquet(f"{folder}/quarantine")
+
     for group in batched(launches, LAUNCHES_PER_PARSE):
         # Lines are staged by the latest start of any of the intervals, which no launch's batches cut across.
-        starts = F.array(*(interval_start("arrived_at", seconds) for seconds in {launch.seconds for _, launch in group}))
-        with admitted(all_lines(spark, data_dir), LINES, F.array_max(starts), f"{folder}/quarantine") as valid:
+        starts = F.array(*(interval_start("arrived_at", launch.seconds) for _, launch in group))
+        with admitted(all_lines(spark, data_dir), LINES, F.array_max(starts), quarantine) as valid:
             outcomes += together(spark, [partial(run, valid, *numbered) for numbered in group])
     schema = "run_id long, status string, n_batches long, n_outliers long, score_sum double"
     return storage.local_table(spark, outcomes, schema)

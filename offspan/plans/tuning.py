@@ -44,7 +44,8 @@ def roc_fraction_experiment(
     detectors = [Detector(Fraction(permille / 1000)) for permille in permilles]
     judged, outcomes = replayed_points(spark, data_dir, detectors)
     flags = {f"flag_{place}": outcome.is_outlier for place, outcome in enumerate(outcomes)}
-    labelled = judged.withColumns(flags).select("point_id", *flags).join(point_labels(spark, data_dir), "point_id", "left")
+    flagged = judged.withColumns(flags).select("point_id", *flags)
+    labelled = flagged.join(point_labels(spark, data_dir), "point_id", "left")
     summaries = [
         [
             F.lit(permille).alias("fraction_permille"),
@@ -89,7 +90,8 @@ def learn_rank(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
         areas = evaluation.auc(by_rank, ["place", "split_name"]).collect()
     auc = {(row.place + 1, row.split_name): row.auc for row in areas}
     ranks = range(1, max_rank + 1)
-    chosen = max((rank for rank in ranks if auc.get((rank, FIT)) is not None), key=lambda rank: auc[rank, FIT], default=None)
+    measured = [rank for rank in ranks if auc.get((rank, FIT)) is not None]
+    chosen = max(measured, key=lambda rank: auc[rank, FIT], default=None)
     if chosen is not None:
         save_model(spark, model.strongest(chosen), output_folder(spark, out_dir, "rank"), fit_auc=auc[chosen, FIT])
     rows = [(rank, auc.get((rank, FIT)), auc.get((rank, HOLDOUT)), rank == chosen) for rank in ranks]

@@ -1,19 +1,22 @@
 """Saved models.
 
 A model is a folder that Spark reads as a sketch table, with a manifest beside the table's file. The manifest
-is written last, so a folder without one is a half-written model.
+is written last and holds that file's checksum, so a half-written model is never taken for a whole one.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import asdict
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from offspan import storage
+from offspan.errors import MissingModelError
 from offspan.functions import kernels
 from offspan.model import Model, Shape
 from offspan.operators.updates import sketch_columns
@@ -29,18 +32,25 @@ class SavedModel(NamedTuple):
 
 def save_model(spark: SparkSession, model: Model, path: str, **notes: Any) -> None:
     """Save a model together with JSON ``notes``, such as the threshold that was learned for it."""
-    storage.write_small_parquet(spark, f"{path}/{_SKETCH}", pa.table(sketch_columns(model)))
+    sketch = storage.parquet_bytes(pa.table(sketch_columns(model)))
     counts = {"basis_size": model.basis_size, "n_rows": model.n_rows, "n_updates": model.n_updates}
-    manifest = {"shape": asdict(model.shape), "counts": counts, "notes": notes}
+    manifest = {"shape": asdict(model.shape), "counts": counts, "checksum": zlib.crc32(sketch), "notes": notes}
+    storage.write_bytes(spark, f"{path}/{_SKETCH}", sketch)
     storage.write_bytes(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2).encode())
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
-    """Read a model back bit for bit. Raises ``FileNotFoundError`` unless it was saved completely."""
+    """Read a model back bit for bit. Raises ``MissingModelError`` unless it was saved completely."""
     if not storage.exists(spark, f"{path}/{_MANIFEST}"):
-        raise FileNotFoundError(f"There is no complete model at {path}")
-    manifest = json.loads(storage.read_bytes(spark, f"{path}/{_MANIFEST}"))
-    shape, sketch = Shape(**manifest["shape"]), storage.read_small_parquet(spark, f"{path}/{_SKETCH}")
+        raise MissingModelError(f"There is no complete model at {path}")
+    try:
+        manifest = json.loads(storage.read_bytes(spark, f"{path}/{_MANIFEST}"))
+    except json.JSONDecodeError as error:
+        raise MissingModelError(f"The manifest at {path} is cut off") from error
+    content = storage.read_bytes(spark, f"{path}/{_SKETCH}")
+    if zlib.crc32(content) != manifest["checksum"]:
+        raise MissingModelError(f"The sketch at {path} does not belong to its manifest")
+    shape, sketch = Shape(**manifest["shape"]), pq.ParquetFile(pa.BufferReader(content)).read()
     directions = kernels.to_matrix(sketch["direction"], shape.width)
     strengths = sketch["eigenvalue"].to_numpy(), sketch["weight"].to_numpy()
     return SavedModel(Model(shape, directions, *strengths, **manifest["counts"]), manifest["notes"])

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
@@ -62,26 +63,27 @@ class ResultFolders:
             rows = self._encode(flagged.where(F.col("is_outlier") == is_outlier).drop("batch_no"))
             rows.write.format(self.format).mode("overwrite").save(f"{folder}/batch_no={batch_no}")
 
-        together(flagged.sparkSession, [partial(replace, self.normal, False), partial(replace, self.outlier, True)])
+        together(flagged.sparkSession, [partial(replace, *each) for each in self._sets.items()])
 
     def read(self, spark: SparkSession, columns: str = "features array<double>, score double") -> DataFrame:
         """Both sets with the ``batch_no`` and ``is_outlier`` of their location; of Parquet, these ``columns``."""
         schema = f"{'value string' if self.format == 'text' else columns}, batch_no long"
-        normal, outliers = (
-            storage.read_table(spark, folder, schema, self.format).withColumn("is_outlier", F.lit(is_outlier))
-            for folder, is_outlier in ((self.normal, False), (self.outlier, True))
-        )
-        rows = normal.unionByName(outliers)
+        rows = self._read_both(lambda folder: storage.read_table(spark, folder, schema, self.format))
         return parse_saved_lines(rows) if self.format == "text" else rows
 
     def read_numbered_files(self, spark: SparkSession) -> DataFrame:
         """Like ``read``, for a text archive that holds each batch's set as one file ``<n>.txt``."""
-        batch_no = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.txt$", 1).cast("long").alias("batch_no")
-        normal, outliers = (
-            spark.read.text(folder, pathGlobFilter="*[0-9].txt").select("value", batch_no, F.lit(flag).alias("is_outlier"))
-            for folder, flag in ((self.normal, False), (self.outlier, True))
-        )
-        return parse_saved_lines(normal.union(outliers))
+        reader = spark.read.option("pathGlobFilter", "*[0-9].txt")
+        batch_no = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.txt$", 1).cast("long")
+        return parse_saved_lines(self._read_both(lambda folder: reader.text(folder).withColumn("batch_no", batch_no)))
+
+    @property
+    def _sets(self) -> dict[str, bool]:
+        return {self.normal: False, self.outlier: True}
+
+    def _read_both(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        normal, outliers = (read(folder).withColumn("is_outlier", F.lit(flag)) for folder, flag in self._sets.items())
+        return normal.unionByName(outliers)
 
     def _encode(self, flagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if self.format == "text":
@@ -119,14 +121,19 @@ def print_lines(lines: DataFrame, to_console: bool = False) -> None:
     Each task prints its own rows to its executor's log, which works for any number of them. With
     ``to_console`` they are fetched one partition at a time and printed by the calling process.
     """
+
+    def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _print_each(line for batch in batches for line in batch[0].to_pylist())
+        return iter(())
+
     if to_console:
-        _print_rows(lines.toLocalIterator())
+        _print_each(line for (line,) in lines.toLocalIterator())
     else:
-        lines.foreachPartition(_print_rows)
+        lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()
 
 
-def _print_rows(rows: Iterable[Row]) -> None:
+def _print_each(lines: Iterable[str]) -> None:
     # One write per line keeps the lines of concurrent tasks whole.
-    for (line,) in rows:
+    for line in lines:
         sys.stdout.write(f"{line}\n")
         sys.stdout.flush()

@@ -3,7 +3,7 @@
 Every line comes with its ``file_name`` and the time it ``arrived_at``, which are the file's own name and
 modification time. Two optional kinds of subfolder override them:
 
-* ``file_name=<URL-encoded name>`` holds the parts of one file that was too large to deliver whole;
+* ``file_name=<name>``, as Spark's ``partitionBy`` writes it, holds the parts of a file too large to deliver whole;
 * ``arrived_at=<seconds since 1970>`` holds files of that time, for archives whose copying lost their times.
 """
 
@@ -41,11 +41,11 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # A stated name is escaped again by the writer of its folder, and every name once more in the path's URI.
+    # A stated name is escaped by the writer of its folder, and every name once more in the path's URI.
     # Decoding costs more than reading the line, so plain names skip it.
     file_name = (
         F.when(stated_name.isNull(), F.when(own_name.contains("%"), unescaped(own_name)).otherwise(own_name))
-        .when(stated_name.contains("%") | stated_name.contains("+"), F.url_decode(unescaped(unescaped(stated_name))))
+        .when(stated_name.contains("%"), unescaped(unescaped(stated_name)))
         .when(stated_name == _EMPTY_FOLDER_VALUE, "")
         .otherwise(stated_name)
     )

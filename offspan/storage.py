@@ -128,16 +128,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not publish {path}")
 
 
-def read_small_parquet(spark: SparkSession, path: str) -> pa.Table:
-    """Read one model-sized Parquet file without the latency of a Spark job."""
-    return pq.ParquetFile(pa.BufferReader(read_bytes(spark, path))).read()
-
-
-def write_small_parquet(spark: SparkSession, path: str, table: pa.Table) -> None:
-    """Write one model-sized Parquet file without the latency of a Spark job."""
+def parquet_bytes(table: pa.Table) -> bytes:
+    """A model-sized table as one Parquet file, for ``write_bytes`` to store without the latency of a job."""
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer)
-    write_bytes(spark, path, buffer.getvalue().to_pybytes())
+    return buffer.getvalue().to_pybytes()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

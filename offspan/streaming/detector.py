@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.errors import UntrainedModelError
+from offspan.errors import MissingModelError, UntrainedModelError
 from offspan.functions.vectors import Dense, Layout
 from offspan.model import Model
 from offspan.operators.batches import TRAIN, Batch, batches_of, in_feed
 from offspan.operators.detect import with_score
 from offspan.operators.split import Fraction, flag_outliers
-from offspan.operators.validation import commonest_width
+from offspan.operators.validation import commonest_width, refuse_invalid
 from offspan.runtime import cached, together
 from offspan.sinks.models import SavedModel, load_model, save_model
 from offspan.sinks.results import Sink
@@ -100,7 +100,7 @@ def latest_snapshot(spark: SparkSession, folder: str) -> SavedModel | None:
     for step in sorted((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), reverse=True):
         try:
             return load_model(spark, f"{folder}/models/step={step}")
-        except FileNotFoundError:
+        except MissingModelError:
             _log.warning("Ignoring the half-written model of step %d", step)
     return None
 
@@ -139,7 +139,7 @@ class StreamingDetector:
         """Go on with the options that an earlier run stored."""
         snapshot = latest_snapshot(spark, folder)
         if snapshot is None:
-            raise FileNotFoundError(f"There is no detector to resume in {folder}")
+            raise MissingModelError(f"There is no detector to resume in {folder}")
         return cls(spark, folder, DetectorOptions.from_json(snapshot.notes["options"]), sinks)
 
     @property
@@ -170,8 +170,12 @@ class StreamingDetector:
         if self.model is None:
             width = commonest_width(with_reason(rows.where(in_feed(TRAIN)), None))
             self.model = None if width is None else Model.untrained(options.shape(width))
-        quarantine = f"{self.folder}/quarantine/trigger={trigger}"
-        with admitted(rows, self.layout, options.batch_key(), quarantine, options.strict) as valid:
+
+        def quarantine(invalid: DataFrame) -> None:
+            invalid.write.mode("overwrite").parquet(f"{self.folder}/quarantine/trigger={trigger}")
+
+        on_invalid = refuse_invalid if options.strict else quarantine
+        with admitted(rows, self.layout, options.batch_key(), on_invalid) as valid:
             self.advance(batches_of(valid, F.col(BATCH_KEY)), trigger)
 
     def advance(self, batches: Iterable[Batch], trigger: int = 0) -> None:
@@ -198,6 +202,6 @@ class StreamingDetector:
 
         metrics = {**report._asdict(), "mean_seconds": progress.total_seconds / batch_no}
         path = f"{self.folder}/metrics/batch-{batch_no}.parquet"
-        storage.write_small_parquet(self.spark, path, pa.Table.from_pylist([metrics]))
+        storage.write_bytes(self.spark, path, storage.parquet_bytes(pa.Table.from_pylist([metrics])))
         _log.info(_METRICS_LINE, metrics)
         return model, progress

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from offspan.functions.text import parse_lines
 from offspan.functions.vectors import Layout
 from offspan.operators.batches import MONITOR, TRAIN, staged
-from offspan.operators.validation import refuse_invalid
 from offspan.runtime import cached
 
 BATCH_KEY = "batch_key"
@@ -37,9 +36,12 @@ def with_reason(rows: DataFrame, layout: Layout | None) -> DataFrame:
 
 @contextmanager
 def admitted(
-    rows: DataFrame, layout: Layout | None, batch_key: Column | None, quarantine: str, strict: bool = False
+    rows: DataFrame,
+    layout: Layout | None,
+    batch_key: Column | None,
+    on_invalid: Callable[[DataFrame], None] | None = None,
 ) -> Iterator[DataFrame]:
-    """Write the invalid rows to ``quarantine`` and yield the valid ones with their ``batch_key``.
+    """Hand the invalid rows, with their reason, to ``on_invalid``, and yield the others with their ``batch_key``.
 
     Without a key the rows are a single batch, with key 0, and are cached instead of staged.
     """
@@ -47,9 +49,6 @@ def admitted(
     key = F.lit(0).cast("long") if batch_key is None else batch_key
     checked = with_reason(rows, layout).withColumn(BATCH_KEY, F.when(valid, key))
     with cached(checked) if batch_key is None else staged(checked, [BATCH_KEY, "feed"]) as held:
-        invalid = held.where(F.col(BATCH_KEY).isNull()).drop(BATCH_KEY)
-        if strict:
-            refuse_invalid(invalid)
-        else:
-            invalid.write.mode("overwrite").parquet(quarantine)
+        if on_invalid is not None:
+            on_invalid(held.where(F.col(BATCH_KEY).isNull()).drop(BATCH_KEY))
         yield held.where(F.col(BATCH_KEY).isNotNull()).drop("reason", "line_text")

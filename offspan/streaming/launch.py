@@ -89,7 +89,8 @@ class Launch:
         number = float(value) if re.fullmatch(NUMBER, value) else math.nan
         if not 0 <= number < math.inf or (method == "P" and number > 1):
             raise LaunchError("threshold", f"VALUE must be a number from 0, and at most 1 for P, not {value!r}")
-        for check, code, codes in ("method", method, METHOD_CODES), ("rule", rule, RULE_CODES), ("sink", sink, SINK_CODES):
+        choices = [("method", method, METHOD_CODES), ("rule", rule, RULE_CODES), ("sink", sink, SINK_CODES)]
+        for check, code, codes in choices:
             if code not in codes:
                 raise LaunchError(check, f"{check.upper()} must be one of {', '.join(codes)}, not {code!r}")
         paths = (file_system + folder for folder in folders)

@@ -33,7 +33,9 @@ def test_top_outliers(spark, tables):
 def test_outlier_feature_attribution(spark, tables):
     basis, expected = tables.trusted_basis(), []
     for row in outliers_in(tables):
-        parts = [(number, part, part**2 / row.score**2) for number, part in enumerate(brute_force.residual(row.y, basis))]
+        parts = [
+            (number, part, part**2 / row.score**2) for number, part in enumerate(brute_force.residual(row.y, basis))
+        ]
         parts.sort(key=lambda part: (-round(part[2], 9), part[0]))
         expected += [(row.point_id, place, *part) for place, part in enumerate(parts[:3], start=1)]
     columns = "point_id long, place int, feature_no int, residual double, share double"

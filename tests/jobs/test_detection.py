@@ -19,14 +19,18 @@ def test_detect_batch(spark, tables, out):
     assert_result(detection.detect_batch(spark, tables.path, out_dir=out), FLAGS, flags(expected))
 
     stored = ResultFolders.under(f"{out}/sets").read(spark, "point_id long, features array<double>")
-    assert_same(rows_of(stored), [(row.id, row.features, row.batch_no, row.is_outlier) for row in expected], tolerance=0)
+    assert_same(
+        rows_of(stored), [(row.id, row.features, row.batch_no, row.is_outlier) for row in expected], tolerance=0
+    )
     model, notes = load_model(spark, f"{out}/model")
     np.testing.assert_allclose(model.basis, tables.trusted_basis(), atol=1e-9)
     assert notes == {"threshold": 0.333}
 
 
 def test_fraction_split(spark, tables):
-    expected = [row for batch in by_batch(tables.detected()).values() for row in brute_force.flag_fraction(batch, 0.333)]
+    expected = [
+        row for batch in by_batch(tables.detected()).values() for row in brute_force.flag_fraction(batch, 0.333)
+    ]
     assert_result(detection.fraction_split(spark, tables.path), FLAGS, flags(expected))
 
 
@@ -81,7 +85,9 @@ def test_threshold_split(spark, tables):
 
 
 def test_normal_feedback(spark, tables):
-    expected = [(row.id, row.batch_no, row.y) for row in scored(tables.monitored, tables.saved_basis) if not row.is_outlier]
+    expected = [
+        (row.id, row.batch_no, row.y) for row in scored(tables.monitored, tables.saved_basis) if not row.is_outlier
+    ]
     columns = "point_id long, batch_no long, unit_vector array<double>"
     assert_result(detection.normal_feedback(spark, tables.path), columns, expected)
 

@@ -14,7 +14,9 @@ def test_parse_vectors(spark, tables, out):
     assert_result(result, "feed string, line_id long, features array<double>, reason string", expected, tolerance=0)
 
     quarantine = spark.read.parquet(f"{out}/status=quarantined").select("file_name", "line_text", "reason")
-    assert_same(rows_of(quarantine), [(row.file_name, row.line_text, row.reason) for row in tables.raw_lines if row.reason])
+    assert_same(
+        rows_of(quarantine), [(row.file_name, row.line_text, row.reason) for row in tables.raw_lines if row.reason]
+    )
 
 
 def test_strict_parsing_fails_before_it_writes(spark, awkward, tmp_path):
@@ -62,8 +64,12 @@ def test_infer_dimensions(spark, tables):
         first = min(batch, key=lambda row: row.point_id)
         for width, alike in brute_force.grouped(batch, lambda row: len(row.features)).items():
             rank = min(width // 5, math.isqrt(width))
-            expected.append((batch_no, width, len(alike), math.isqrt(width), rank, rank >= 1, width == len(first.features)))
-    columns = "batch_no long, width int, n_rows long, sketch_size int, subspace_rank int, usable boolean, is_inferred boolean"
+            expected.append(
+                (batch_no, width, len(alike), math.isqrt(width), rank, rank >= 1, width == len(first.features))
+            )
+    columns = (
+        "batch_no long, width int, n_rows long, sketch_size int, subspace_rank int, usable boolean, is_inferred boolean"
+    )
     assert_result(intake.infer_dimensions(spark, tables.path), columns, expected)
 
 

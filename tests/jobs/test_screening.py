@@ -9,9 +9,15 @@ EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 
 
 def test_embedding_outliers(spark, tables):
-    rows = [SimpleNamespace(id=row.vec_id, y=unit(row.embedding)) for row in tables.read("embeddings") if is_sound(row.embedding, 64)]
+    rows = [
+        SimpleNamespace(id=row.vec_id, y=unit(row.embedding))
+        for row in tables.read("embeddings")
+        if is_sound(row.embedding, 64)
+    ]
     expected = [(row.id, row.score, row.is_outlier) for row in scored(rows, decompose(stack(rows, 64), 8)[1], 0.97)]
-    assert_result(screening.embedding_outliers(spark, tables.path), "vec_id long, score double, is_outlier boolean", expected)
+    assert_result(
+        screening.embedding_outliers(spark, tables.path), "vec_id long, score double, is_outlier boolean", expected
+    )
 
 
 def test_lineitem_outliers(spark, tables):
@@ -23,11 +29,15 @@ def test_lineitem_outliers(spark, tables):
             rows.append(row)
     judged = scored(rows, decompose(stack(rows, 5), 1)[1], 0.7)
     expected = [(row.l_orderkey, row.l_linenumber, row.score) for row in judged if row.is_outlier]
-    assert_result(screening.lineitem_outliers(spark, tables.path), "l_orderkey long, l_linenumber int, score double", expected)
+    assert_result(
+        screening.lineitem_outliers(spark, tables.path), "l_orderkey long, l_linenumber int, score double", expected
+    )
 
 
 def test_event_activity_outliers(spark, tables):
-    events = [row for row in tables.read("events") if None not in (row.user_id, row.ts) and row.event_type in EVENT_TYPES]
+    events = [
+        row for row in tables.read("events") if None not in (row.user_id, row.ts) and row.event_type in EVENT_TYPES
+    ]
     days = [
         SimpleNamespace(
             id=(user_id, date),
@@ -39,6 +49,9 @@ def test_event_activity_outliers(spark, tables):
     first_week = min(day.week for day in days)
     for day in days:
         day.feed = "train" if day.week == first_week else "monitor"
-    expected = [(*row.id, row.score, row.is_outlier) for row in adapt(days, lambda day: day.week, Sketch(5, 1, 2), fraction=0.333)]
+    expected = [
+        (*row.id, row.score, row.is_outlier)
+        for row in adapt(days, lambda day: day.week, Sketch(5, 1, 2), fraction=0.333)
+    ]
     columns = "user_id long, activity_date date, score double, is_outlier boolean"
     assert_result(screening.event_activity_outliers(spark, tables.path), columns, expected)

@@ -27,7 +27,9 @@ def test_stream_train_and_detect(spark, tables, out):
     saved = ResultFolders.under(f"{out}/sets").read(spark, "line_id long, features array<double>")
     assert_same(rows_of(saved), [(row.id, row.features, row.number, row.is_outlier) for row in expected], tolerance=0)
     quarantine = spark.read.parquet(f"{out}/quarantine").select("feed", "line_id", "line_text", "reason")
-    assert_same(rows_of(quarantine), [(row.feed, row.id, row.line_text, row.reason) for row in tables.raw_lines if row.reason])
+    assert_same(
+        rows_of(quarantine), [(row.feed, row.id, row.line_text, row.reason) for row in tables.raw_lines if row.reason]
+    )
 
     files = set(Path(out).rglob("*"))
     assert_result(streams.stream_train_and_detect(spark, tables.path, out_dir=out), FLAGS, flags(expected))
@@ -53,7 +55,10 @@ def test_stream_print_outliers_randomized(spark, tables, capsys):
     result = streams.stream_print_outliers_randomized(spark, tables.path, seed=5, probes=16, to_console=True)
     assert_result(result, "line_id long, batch_no long, features array<double>, score double", expected)
     printed = [line.removeprefix("([").removesuffix(")").split("],") for line in capsys.readouterr().out.splitlines()]
-    assert_same([([float(x) for x in vector.split(",")], float(score)) for vector, score in printed], [row[2:] for row in expected])
+    assert_same(
+        [([float(x) for x in vector.split(",")], float(score)) for vector, score in printed],
+        [row[2:] for row in expected],
+    )
 
 
 def test_stream_train(spark, tables):
@@ -95,7 +100,11 @@ def first_failed_check(args):
     value, _ = parse(f"0 {args[5]} 0", width=3)
     if value is None or value[1] < 0 or (args[6] == "P" and value[1] > 1):
         return "threshold"
-    checks = {"method": args[6] in ("T", "P"), "rule": args[7] in ("R", "G", "D", "Dist"), "sink": args[9] in ("P", "S")}
+    checks = {
+        "method": args[6] in ("T", "P"),
+        "rule": args[7] in ("R", "G", "D", "Dist"),
+        "sink": args[9] in ("P", "S"),
+    }
     return next((name for name, passed in checks.items() if not passed), None)
 
 
@@ -114,4 +123,5 @@ def test_launch_detector_runs(spark, tables, out):
     columns = "run_id long, status string, n_batches long, n_outliers long, score_sum double"
     assert_result(streams.launch_detector_runs(spark, tables.path, out_dir=out), columns, expected)
     for run_id, n_lines in saved_lines.items():
-        assert sum(file.read_text().count("\n") for file in Path(out, f"run_id={run_id}").rglob("part-*.txt")) == n_lines
+        files = Path(out, f"run_id={run_id}").rglob("part-*.txt")
+        assert sum(file.read_text().count("\n") for file in files) == n_lines

@@ -30,7 +30,9 @@ def test_matrix_transpose_sparse(spark, tables, block_size):
         for key, block in grouped(cells, lambda cell: cell[:2]).items()
     ]
     result = wide.matrix_transpose_sparse(spark, tables.path, block_size=block_size)
-    assert_result(result, "col_no int, block_no long, positions array<long>, entries array<double>", expected, tolerance=0)
+    assert_result(
+        result, "col_no int, block_no long, positions array<long>, entries array<double>", expected, tolerance=0
+    )
 
 
 def test_randomized_svd(spark, tables):
@@ -52,7 +54,9 @@ def test_sparse_truncated_svd(spark, tables):
 
 def test_update_randomized(spark, tables, out):
     columns = "batch_no long, component int, n_rows long, weight double"
-    result = grouped(sorted(rows_of(wide.update_randomized(spark, tables.path, out_dir=out), columns)), lambda row: row[0])
+    result = grouped(
+        sorted(rows_of(wide.update_randomized(spark, tables.path, out_dir=out), columns)), lambda row: row[0]
+    )
     batches, sketch = by_batch(row for row in tables.counters if row.feed == "train"), Sketch(WIDTH, 8, 8)
     assert list(result) == list(batches)
     for batch_no, batch in batches.items():
@@ -77,6 +81,8 @@ def test_stream_sparse_randomized_detect_follows_the_exact_sketch(spark, tables,
     exact = adapt(tables.counters, lambda row: row.batch_no, Sketch(WIDTH, 8, 8))
     columns = "row_id long, arrival_batch long, batch_no long, score double, is_outlier boolean"
     rows = rows_of(wide.stream_sparse_randomized_detect(spark, tables.path, out_dir=out), columns)
-    assert_same([row[:4] for row in rows], [(row.id, row.batch_no, row.number, row.score) for row in exact], tolerance=0.01)
+    assert_same(
+        [row[:4] for row in rows], [(row.id, row.batch_no, row.number, row.score) for row in exact], tolerance=0.01
+    )
     assert all(is_outlier == (score >= 0.333) for *_, score, is_outlier in rows)
     assert spark.read.parquet(f"{out}/quarantine").count() == len(tables.read("sparse_points")) - len(tables.counters)

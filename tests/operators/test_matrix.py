@@ -18,7 +18,9 @@ def test_a_matrix_with_fewer_rows_than_columns_loses_none(spark):
 def test_sparse_values_keep_their_positions(spark):
     rows = [(10, [0], [1.0]), (20, [], []), (30, [1, 2], [0.0, 6.0])]
     table = spark.createDataFrame(rows, "id long, indices array<int>, entries array<double>")
-    assert_same(rows_of(matrix.transpose_sparse(table, Sparse(3), "id", block_size=2)), [(0, 0, [0], [1]), (2, 1, [2], [6])])
+    assert_same(
+        rows_of(matrix.transpose_sparse(table, Sparse(3), "id", block_size=2)), [(0, 0, [0], [1]), (2, 1, [2], [6])]
+    )
 
 
 def test_scaling_columns_by_a_diagonal(spark):

@@ -15,7 +15,8 @@ LAYOUT = Dense(30)
 def keyed_vectors():
     """A key with a third of the rows, a null key, a few middling keys and a long tail."""
     random = np.random.default_rng(8)
-    keys = ["hot"] * 1000 + [None] * 500 + [f"middling {n % 3}" for n in range(1000)] + [f"rare {n % 300}" for n in range(500)]
+    keys = ["hot"] * 1000 + [None] * 500 + [f"middling {n % 3}" for n in range(1000)]
+    keys += [f"rare {n % 300}" for n in range(500)]
     return [(keys[place], random.normal(size=30).tolist()) for place in random.permutation(3000)]
 
 
@@ -52,7 +53,9 @@ def test_a_task_that_fails_at_its_end_and_runs_again_counts_once(table, keyed_ve
 def test_moments_by_key(table, keyed_vectors, chunk_bytes, monkeypatch, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     monkeypatch.setattr(moments, "CHUNK_BYTES", chunk_bytes)
-    expected = [(key, len(own), gram_of(own).ravel()) for key, own in grouped(keyed_vectors, lambda row: row[0]).items()]
+    expected = [
+        (key, len(own), gram_of(own).ravel()) for key, own in grouped(keyed_vectors, lambda row: row[0]).items()
+    ]
     assert_same(rows_of(moments.moments_by_key(table, "key", LAYOUT)), expected)
 
 

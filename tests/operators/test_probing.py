@@ -34,7 +34,9 @@ def test_a_flat_spectrum_still_converges(spark, width):
 def test_estimates_meet_their_tolerance_and_follow_the_seed(spark):
     matrix = noise(300, 1500)
     first, again, other = (
-        probing.probed_spectrum(sparse_table(spark, matrix), Sparse(1500), 4, probes=20, seed=seed) for seed in (1, 1, 2)
+        probing.probed_spectrum(
+            sparse_table(spark, matrix), Sparse(1500), 4, probes=20, seed=seed
+        ) for seed in (1, 1, 2)
     )
     np.testing.assert_allclose(first.values, exact(matrix, 4)[0], rtol=probing.ESTIMATED)
     np.testing.assert_allclose(first.vectors, again.vectors, atol=1e-12)

@@ -50,7 +50,13 @@ def test_the_quota_truncates_a_product_of_doubles(spark):
 
 
 @pytest.mark.parametrize(
-    ("split", "value"), [(Threshold, -0.1), (Threshold, math.nan), (Fraction, -0.1), (Fraction, 1.1), (Fraction, math.nan)]
+    ("split", "value"), [
+        (Threshold, -0.1),
+        (Threshold, math.nan),
+        (Fraction, -0.1),
+        (Fraction, 1.1),
+        (Fraction, math.nan),
+    ]
 )
 def test_values_out_of_range_are_refused(split, value):
     with pytest.raises(ValueError, match="must"):

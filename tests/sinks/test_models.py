@@ -1,6 +1,6 @@
 import pytest
 
-from offspan import Dense, Deterministic, Model, Shape, fit, load_model, save_model
+from offspan import Dense, Deterministic, MissingModelError, Model, Shape, fit, load_model, save_model, storage
 from offspan.sources.sketches import load_sketch
 from tests.support.worked_example import MONITORED, vector_table
 
@@ -26,3 +26,11 @@ def test_a_saved_model_is_also_a_sketch_table(spark, model, out):
     assert (loaded.basis == model.basis).all() and (loaded.sketch == model.sketch).all()
     with pytest.raises(ValueError, match="no direction of width 6"):
         load_sketch(spark.read.parquet(out), Shape.for_width(6))
+
+
+@pytest.mark.parametrize("name", ["sketch.parquet", "_model.json"])
+def test_a_model_with_a_file_cut_short_is_not_loaded(spark, model, out, name):
+    save_model(spark, model, out)
+    storage.write_bytes(spark, f"{out}/{name}", storage.read_bytes(spark, f"{out}/{name}")[:40])
+    with pytest.raises(MissingModelError):
+        load_model(spark, out)

@@ -17,13 +17,22 @@ def test_a_batch_replaces_its_earlier_output_even_with_an_empty_set(spark, out,
     sets.write(2, spark.createDataFrame([([5.0, 6.0], 0.125, False)] * 2, SCHEMA))
 
     assert Path(out, "flagged", "batch_no=2", "_SUCCESS").exists()
-    expected = [(1, "normal", 1, 0.25, 3), (1, "outlier", 1, 0.5, 7), (2, "normal", 2, 0.25, 22), (2, "outlier", 0, 0, 0)]
+    expected = [
+        (1, "normal", 1, 0.25, 3),
+        (1, "outlier", 1, 0.5, 7),
+        (2, "normal", 2, 0.25, 22),
+        (2, "outlier", 0, 0, 0),
+    ]
     assert_same(rows_of(set_totals(sets.read(spark))), expected)
     assert_same(rows_of(set_totals(import_archive(spark, sets, f"{out}/table"))), expected)
 
 
 def test_an_archive_with_one_numbered_file_per_batch(spark, tmp_path):
-    files = {"normal/1.txt": "  1.0 2.0  0.1 \n  1.0 2.0  0.1 ", "flagged/1.txt": "", "flagged/12.txt": "  -1.0E-4 3.0  0.9 "}
+    files = {
+        "normal/1.txt": "  1.0 2.0  0.1 \n  1.0 2.0  0.1 ",
+        "flagged/1.txt": "",
+        "flagged/12.txt": "  -1.0E-4 3.0  0.9 ",
+    }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)

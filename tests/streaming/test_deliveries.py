@@ -34,7 +34,9 @@ def test_two_deliveries_with_a_stop_between(spark, awkward, tmp_path, out, job,
         for name in names:
             table = tmp_path / f"{name}.parquet"
             table.mkdir(exist_ok=True)
-            pq.write_table(pq.read_table(Path(awkward.path, table.name)).filter(condition), table / f"{delivery}.parquet")
+            pq.write_table(
+                pq.read_table(Path(awkward.path, table.name)).filter(condition), table / f"{delivery}.parquet"
+            )
         resumed = rows_of(job(spark, str(tmp_path), out_dir=out))
     assert_same(resumed, rows_of(job(spark, awkward.path)))
 

@@ -57,7 +57,11 @@ def test_training_comes_first_within_a_trigger_and_decides_the_width(folders, ru
     folders.land("train", ["1 2 3", "header", *TRAINING])
     assert_same(run(), FIRST_BATCH)
     assert stored().model.shape == Shape(5, 1, 2)
-    quarantined = [("monitor", "1 2 3", "wrong_width"), ("train", "1 2 3", "wrong_width"), ("train", "header", "not_a_number")]
+    quarantined = [
+        ("monitor", "1 2 3", "wrong_width"),
+        ("train", "1 2 3", "wrong_width"),
+        ("train", "header", "not_a_number"),
+    ]
     assert_same(rows_of(stored().quarantine().select("feed", "line_text", "reason")), quarantined)
 
 
@@ -70,8 +74,8 @@ def test_monitored_rows_before_training_fail_until_a_model_is_given(spark, folde
 
 def test_numbering_and_mean_duration_survive_restarts_and_skip_empty_triggers(folders, run, stored, caplog):
     caplog.set_level(logging.INFO, logger="offspan")
-    for feed, vectors in ("monitor", [""]), ("train", TRAINING), ("monitor", MONITORED), ("monitor", ["?"]), ("monitor", [PROBE]):
-        folders.land(feed, vectors)
+    for vectors in [""], TRAINING, MONITORED, ["?"], [PROBE]:
+        folders.land("train" if vectors is TRAINING else "monitor", vectors)
         results = run()
     assert_same(results, TWO_BATCHES, tolerance=1e-6)
 
@@ -114,7 +118,8 @@ def test_a_crash_after_the_output_loses_repeats_and_relearns_nothing(folders, ru
 
 
 def test_live_delivery_with_restarts_equals_a_backlog_down_to_the_random_draws(folders, run):
-    random, options = np.random.default_rng(10), replace(BY_MINUTE, split=Fraction(0.2), rule=Randomized(seed=4, probes=4))
+    random = np.random.default_rng(10)
+    options = replace(BY_MINUTE, split=Fraction(0.2), rule=Randomized(seed=4, probes=4))
     for minute in range(3):
         for feed in "train", "monitor":
             folders.land(feed, random.normal(size=(20, 16)).tolist(), second=60 * minute)
@@ -149,7 +154,9 @@ def test_a_restart_may_change_the_split_but_not_the_rule(folders, run):
 
 def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, folders, out):
     sets = ResultFolders.under(f"{out}/sets")
-    service = watch_folders(StreamingDetector(spark, out, BY_MINUTE, [sets]), folders.train, folders.monitor, every_seconds=1)
+    service = watch_folders(
+        StreamingDetector(spark, out, BY_MINUTE, [sets]), folders.train, folders.monitor, every_seconds=1
+    )
     try:
         for feed, vectors in ("train", TRAINING), ("monitor", MONITORED), ("monitor", [PROBE]):
             folders.land(feed, vectors)

@@ -21,8 +21,10 @@ def test_each_file_is_ingested_once_under_its_exact_name(spark, folders, out):
 
 
 def test_subfolders_can_state_a_name_and_a_time(spark, folders):
-    parts = Path(folders.train, "arrived_at=86400", "file_name=big+file.txt")
+    parts = Path(folders.train, "arrived_at=86400", "file_name=big %5B1%5D+.txt")
     parts.mkdir(parents=True)
     for part in "0", "1":
         (parts / f"part-{part}").write_text(part)
-    assert_same(rows_of(read_lines(spark, folders.train)), [("big file.txt", datetime(1970, 1, 2), part) for part in "01"])
+    assert_same(
+        rows_of(read_lines(spark, folders.train)), [("big [1]+.txt", datetime(1970, 1, 2), part) for part in "01"]
+    )

@@ -48,7 +48,9 @@ def test_a_refusal_names_the_first_failed_check(args, check):
 
 def test_a_wrong_count_gives_the_usage_and_a_failing_status():
     command = [sys.executable, "-m", "offspan", "only", "two"]
-    finished = subprocess.run(command, cwd=Path(offspan.__file__).parents[1], capture_output=True, text=True, timeout=120)
+    finished = subprocess.run(
+        command, cwd=Path(offspan.__file__).parents[1], capture_output=True, text=True, timeout=120
+    )
     assert finished.returncode == 2 and "usage: offspan TRAIN_DIR" in finished.stderr
 
 

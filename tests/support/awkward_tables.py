@@ -53,16 +53,36 @@ def write_awkward_tables(folder: Path) -> None:
     points = _points(random, point_plane)
     long, text = pa.int64(), pa.string()
     write("points", points, point_id=long, batch_no=long, feed=text, source_id=long, measured_at=TIME, features=NUMBERS)
-    verdicts = [(points[place][0], [True, False, False, None][random.integers(4)], START) for place in random.integers(len(points), size=500)]
+    verdicts = [
+        (points[place][0], [True, False, False, None][random.integers(4)], START)
+        for place in random.integers(len(points), size=500)
+    ]
     write("point_labels", [*verdicts, (12345, True, START)], point_id=long, is_anomaly=pa.bool_(), reviewed_at=TIME)
     for feed, minutes in ("train", {0: 40, 2: 1, 6: 12}), ("monitor", {0: 25, 1: 1, 3: 40, 4: 0, 6: 20, 14: 9}):
         lines = _lines(random, line_plane, minutes)
         write(f"{feed}_lines", lines, line_id=long, file_name=text, line_no=pa.int32(), arrived_at=TIME, line_text=text)
-    sketches = [*_sketch(random, "points", point_plane), *_sketch(random, "lines", line_plane), ("Points", 1, 1.0, [1.0] * 25)]
+    sketches = [
+        *_sketch(random, "points", point_plane),
+        *_sketch(random, "lines", line_plane),
+        ("Points", 1, 1.0, [1.0] * 25),
+    ]
     write("saved_sketches", sketches, sketch_name=text, component=pa.int32(), weight=pa.float64(), direction=NUMBERS)
-    write("sparse_points", _counters(random), row_id=long, batch_no=long, feed=text, width=pa.int32(), indices=pa.list_(pa.int32()), entries=NUMBERS)
+    write(
+        "sparse_points",
+        _counters(random),
+        row_id=long,
+        batch_no=long,
+        feed=text,
+        width=pa.int32(),
+        indices=pa.list_(pa.int32()),
+        entries=NUMBERS,
+    )
     write("matrix_cells", _cells(random), row_id=long, col_no=pa.int32(), cell_value=pa.float64(), written_at=TIME)
-    factors = [(i, j, _sometimes(random, random.normal(), [math.nan, math.inf])) for i in range(-1, 27, 2) for j in range(-1, 8)]
+    factors = [
+        (i, j, _sometimes(random, random.normal(), [math.nan, math.inf]))
+        for i in range(-1, 27, 2)
+        for j in range(-1, 8)
+    ]
     write("factor_cells", factors, feature_no=pa.int32(), output_no=pa.int32(), factor=pa.float64())
     write("launches", list(enumerate(_launches())), run_id=long, args=pa.list_(text))
     embeddings = [*(random.normal(size=64).tolist() for _ in range(60)), *_damaged(64), [0.0] * 64]
@@ -83,7 +103,8 @@ def _ids(random: np.random.Generator, count: int) -> list[int]:
 
 def _reading(random: np.random.Generator, plane: np.ndarray) -> np.ndarray:
     noise = 5.0 if random.random() < 0.12 else 0.1
-    return (random.normal(size=len(plane)) * np.arange(2, len(plane) + 2)) @ plane + noise * random.normal(size=plane.shape[1])
+    mixture = random.normal(size=len(plane)) * np.arange(2, len(plane) + 2)
+    return mixture @ plane + noise * random.normal(size=plane.shape[1])
 
 
 def _damaged(width: int) -> list:
@@ -111,7 +132,11 @@ def _points(random: np.random.Generator, plane: np.ndarray) -> list[tuple]:
             batch_no,
             feed,
             _sometimes(random, int(random.choice([-1, -1, -1, 2, 3, 4, 5])), [None, 6, 7, 8, 9, batch_no + 100]),
-            _sometimes(random, START + timedelta(minutes=30 * int(random.integers(-40, 40)), microseconds=int(random.integers(2))), [None]),
+            _sometimes(
+                random,
+                START + timedelta(minutes=30 * int(random.integers(-40, 40)), microseconds=int(random.integers(2))),
+                [None],
+            ),
             vector,
         )
         for point_id, (batch_no, feed, vector) in zip(_ids(random, len(rows)), rows)
@@ -119,6 +144,11 @@ def _points(random: np.random.Generator, plane: np.ndarray) -> list[tuple]:
 
 
 def _lines(random: np.random.Generator, plane: np.ndarray, minutes: dict[int, int]) -> list[tuple]:
+    def file_name(minute: int, text: str) -> str:
+        if text.startswith("\ufeff"):
+            return "marked.txt"
+        return FILE_NAMES[random.integers(len(FILE_NAMES))] if minute else f"{len(text) % 3}.txt"
+
     texts = [(minute, "only a header") for minute in minutes] + [(6, text) for text in ODD_LINES]
     for minute, size in minutes.items():
         readings = (_reading(random, plane) * _sometimes(random, 1.0, [1e-200, 1e200]) for _ in range(size))
@@ -127,7 +157,7 @@ def _lines(random: np.random.Generator, plane: np.ndarray, minutes: dict[int, in
     return [
         (
             line_id,
-            "marked.txt" if text.startswith("\ufeff") else FILE_NAMES[random.integers(len(FILE_NAMES))] if minute else f"{len(text) % 3}.txt",
+            file_name(minute, text),
             int(random.integers(1, 6)),
             START + timedelta(minutes=minute, microseconds=int(random.choice([0, 30_000_000, 59_999_999]))),
             text,
@@ -148,11 +178,18 @@ def _sketch(random: np.random.Generator, name: str, plane: np.ndarray) -> list[t
 def _counters(random: np.random.Generator) -> list[tuple]:
     profiles = [np.sort(random.choice(16384, 12, replace=False)) for _ in range(11)]
     rows = []
-    for batch_no, feed, size in (0, "train", 50), (1, "monitor", 20), (2, "train", 1), (3, "train", 15), (3, "monitor", 9):
+    sizes = {(0, "train"): 50, (1, "monitor"): 20, (2, "train"): 1, (3, "train"): 15, (3, "monitor"): 9}
+    for (batch_no, feed), size in sizes.items():
         for _ in range(size):
             entries = (1 + 0.1 * random.normal(size=12)) * _sometimes(random, 1.0, [1e-200, -1e200, 0.0])
             rows.append((batch_no, feed, 16384, profiles[min(random.integers(11, size=2))].tolist(), entries.tolist()))
-    odd = [(16384, [], []), (16384, [0, 16383], [0.0, -2.0]), (None, [1], [1.0]), (16383, [1], [1.0]), (16384, None, [])]
+    odd = [
+        (16384, [], []),
+        (16384, [0, 16383], [0.0, -2.0]),
+        (None, [1], [1.0]),
+        (16383, [1], [1.0]),
+        (16384, None, []),
+    ]
     odd += [(16384, indices, [1.0, 1.0]) for indices in ([1], [2, 1], [1, 1], [-1, 1], [1, 16384], [None, 1])]
     odd += [(16384, [1], entries) for entries in (None, [None], [math.nan], [-math.inf])]
     rows += [(batch_no, feed, *row) for row in odd for batch_no, feed in ((0, "train"), (1, "monitor"))]
@@ -173,12 +210,34 @@ def _cells(random: np.random.Generator) -> list[tuple]:
 
 def _launches() -> list[list[str | None]]:
     def launch(seconds="60", value="0.333", method="T", rule="D", sink="S") -> list[str | None]:
-        return ["/train", "/monitor", "/../normal", "/../normal", seconds, value, method, rule, "none://host.invalid", sink]
-
-    sound = [launch("00090", "+.5", "P", "Dist"), launch(str(2**63 - 1), "2.", rule="G", sink="P"), launch("420", "1", "P", "R")]
+        return [
+            "/train",
+            "/monitor",
+            "/../normal",
+            "/../normal",
+            seconds,
+            value,
+            method,
+            rule,
+            "none://host.invalid",
+            sink,
+        ]
+
+    sound = [
+        launch("00090", "+.5", "P", "Dist"),
+        launch(str(2**63 - 1), "2.", rule="G", sink="P"),
+        launch("420", "1", "P", "R"),
+    ]
     faulty = [launch(seconds=seconds) for seconds in (str(2**63), "+60", "60\n", "٦٠", "", "000", None)]
     faulty += [launch(value=value) for value in ("1e999", "Infinity", "0.3 ", "-1e-3", "1_0")]
-    return [*sound, *faulty, launch(value="1.01", method="P"), launch(value="7", method="p"), launch(rule="dist"), launch(sink="S ")]
+    return [
+        *sound,
+        *faulty,
+        launch(value="1.01", method="P"),
+        launch(value="7", method="p"),
+        launch(rule="dist"),
+        launch(sink="S "),
+    ]
 
 
 def _events(random: np.random.Generator) -> list[tuple]:
@@ -198,7 +257,10 @@ def _order_lines(random: np.random.Generator) -> list[tuple]:
         (
             int(random.integers(50)),
             _sometimes(random, int(random.integers(8)), [None]),
-            *(_sometimes(random, scale * random.random() ** 4, [None, math.nan, math.inf]) for scale in (50, 105000, 0.1, 0.08)),
+            *(
+                _sometimes(random, scale * random.random() ** 4, [None, math.nan, math.inf])
+                for scale in (50, 105000, 0.1, 0.08)
+            ),
         )
         for _ in range(300)
     ]

@@ -182,7 +182,9 @@ class Tables:
         return scored(self.monitored, self.trusted_basis(rank))
 
     def saved(self, name: str, width: int) -> list:
-        return [row for row in self.read("saved_sketches") if row.sketch_name == name and is_sound(row.direction, width)]
+        return [
+            row for row in self.read("saved_sketches") if row.sketch_name == name and is_sound(row.direction, width)
+        ]
 
     @cached_property
     def saved_basis(self) -> np.ndarray:
@@ -191,7 +193,9 @@ class Tables:
     def saved_sketch(self, name: str, sketch: Sketch) -> Sketch:
         rows = [row for row in self.saved(name, sketch.width) if 0 <= row.weight < math.inf]
         sketch.rows = np.array([math.sqrt(row.weight) * np.array(row.direction) for row in rows])
-        sketch.basis = decompose(np.array([unit(row.direction) for row in rows if 1 <= row.component <= sketch.rank]))[1]
+        sketch.basis = decompose(
+            np.array([unit(row.direction) for row in rows if 1 <= row.component <= sketch.rank])
+        )[1]
         return sketch
 
     def replayed(self, rule: str = "deterministic", fraction: float | None = None) -> list:
