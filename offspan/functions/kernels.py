@@ -80,7 +80,8 @@ def eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
 def canonical(values: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drop the eigenpairs that are zero and turn each vector so that its largest entry is positive."""
     nonzero = values > ZERO_EIGENVALUE * values.max(initial=0.0)
-    values, vectors = values[nonzero], vectors[nonzero]
+    values = values[nonzero]
+    vectors = vectors[nonzero]
     peaks = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
     return values, np.ascontiguousarray(vectors * np.sign(peaks)) + 0.0
 

@@ -12,7 +12,10 @@ class SparseRows:
     """A matrix in compressed row form that supports ``len``, ``.T`` and ``@`` like a NumPy matrix."""
 
     def __init__(self, lengths: np.ndarray, indices: np.ndarray, entries: np.ndarray, width: int) -> None:
-        self.lengths, self.indices, self.entries, self.width = lengths, indices, entries, width
+        self.lengths = lengths
+        self.indices = indices
+        self.entries = entries
+        self.width = width
 
     def __len__(self) -> int:
         return len(self.lengths)

@@ -36,7 +36,8 @@ def parse_lines(lines: DataFrame, width: int | None = None, column: str = "line_
     The reason is the first that applies of ``empty_token``, ``not_a_number``, ``non_finite`` and, if a
     ``width`` is given, ``wrong_width``. Exactly one of the two new columns is null.
     """
-    text, numbers = F.col("_text"), F.col("_numbers")
+    text = F.col("_text")
+    numbers = F.col("_numbers")
     malformed = (
         F.when((text == "") | text.contains("  "), "empty_token")
         .when(text.rlike(_only(_NUMBER_OR_WORD)), "non_finite")
@@ -105,7 +106,8 @@ def number_texts(numbers: pa.Array) -> pa.Array:
 def _scientific_texts(values: np.ndarray) -> pa.Array:
     magnitudes = np.abs(values)
     digits = pc.ascii_trim(pc.replace_substring_regex(pc.cast(magnitudes, pa.string()), r"\.|e.*", ""), "0")
-    first, rest = pc.utf8_slice_codeunits(digits, 0, 1), pc.ascii_rpad(pc.utf8_slice_codeunits(digits, 1), 1, "0")
+    first = pc.utf8_slice_codeunits(digits, 0, 1)
+    rest = pc.ascii_rpad(pc.utf8_slice_codeunits(digits, 1), 1, "0")
     exponents = _EXPONENTS[np.searchsorted(_POWERS_OF_TEN, magnitudes, side="right") - 1]
     sign = pc.if_else(values < 0, "-", "")
     return pc.binary_join_element_wise(sign, first, ".", rest, "E", pc.cast(exponents, pa.string()), "")

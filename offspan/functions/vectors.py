@@ -87,7 +87,8 @@ class Sparse:
 
     def defect(self) -> Column:
         """The first reason why a vector cannot be used, or null if it can."""
-        indices, entries = F.col(self.indices), F.col(self.entries)
+        indices = F.col(self.indices)
+        entries = F.col(self.entries)
         out_of_order = F.filter(indices, lambda index, place: index <= F.get(indices, place - 1))
         return (
             F.when(indices.isNull() | entries.isNull(), "missing")
@@ -102,7 +103,8 @@ class Sparse:
     def unit_rows(self, indices: pa.Array, entries: pa.Array) -> SparseRows:
         """Inside a task: a batch of valid vectors as a sparse matrix of unit rows."""
         lengths = pc.list_value_length(indices).to_numpy()
-        positions, values = pc.list_flatten(indices).to_numpy(), pc.list_flatten(entries).to_numpy()
+        positions = pc.list_flatten(indices).to_numpy()
+        values = pc.list_flatten(entries).to_numpy()
         return SparseRows(lengths, positions, values, self.width).unit_length()
 
     @staticmethod
@@ -134,7 +136,9 @@ def with_unit_vector(rows: DataFrame, column: str = "features") -> DataFrame:
 
     Entries are divided by the largest one before they are squared, so no magnitude overflows or vanishes.
     """
-    vector, peak, length = F.col(column), F.col("_peak"), F.col("_length")
+    vector = F.col(column)
+    peak = F.col("_peak")
+    length = F.col("_length")
     squares = F.aggregate(vector, F.lit(0.0), lambda total, entry: total + F.pow(entry / peak, 2.0))
     unit_vector = F.transform(vector, lambda entry: entry / peak / length)
     return (

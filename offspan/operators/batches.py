@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,11 +40,9 @@ class Batch(NamedTuple):
         return self.rows.where(in_feed(MONITOR)).drop("feed")
 
 
-@contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """A partitioned scratch copy for the length of a block, so that reading one batch scans no other."""
-    with storage.temporary_folder(rows.sparkSession, "staged") as folder:
-        yield storage.write_table(rows, folder, partition_by, **_STAGING_OPTIONS)
+    return storage.temporary_table(rows, partition_by, **_STAGING_OPTIONS)
 
 
 def batches_of(rows: DataFrame, key: Column) -> Iterator[Batch]:

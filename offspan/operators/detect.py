@@ -43,12 +43,14 @@ def fit_trimmed(rows: DataFrame, layout: Dense, threshold: Threshold, max_fits:
     """
     if max_fits < 1:
         raise ValueError(f"Need at least one fit, but got {max_fits}")
-    previous, model = None, fit(rows, layout)
+    previous = None
+    model = fit(rows, layout)
     for n_fits in range(1, max_fits):
         n_moved, kept = _trim(rows, layout, threshold, model.basis, previous)
         if n_moved == 0:
             return model, n_fits
-        previous, model = model.basis, Global().fold(Model.untrained(model.shape), kept)
+        previous = model.basis
+        model = Global().fold(Model.untrained(model.shape), kept)
     return model, max_fits
 
 

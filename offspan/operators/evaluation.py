@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offspan import storage
 from offspan.errors import NotConvergedError
 from offspan.functions.scores import SCORE_STEPS, score_step
 from offspan.functions.times import quotient
 from offspan.operators.ordering import keys_at_position
-from offspan.runtime import cached
 
 BAND_STEPS = 1 << 15
 
@@ -51,7 +51,8 @@ def roc_curve(labelled: DataFrame) -> DataFrame:
     histogram = labelled.select(reached, "is_positive").union(every_percent).groupBy("threshold_percent")
     in_order = Window.orderBy("threshold_percent")
     above = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    positives, negatives = F.sum("n_positive"), F.sum("n_negative")
+    positives = F.sum("n_positive")
+    negatives = F.sum("n_negative")
     counts = histogram.agg(*_class_counts()).select(
         "threshold_percent",
         positives.over(above).alias("tp"),
@@ -67,7 +68,8 @@ def auc(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     A tie counts half. Pairs are counted, never formed: within each band, and then between bands.
     """
-    positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
+    positives = F.col("n_positive").cast("double")
+    negatives = F.col("n_negative")
     up_to_step = F.sum(negatives).over(Window.partitionBy(*groups, "band").orderBy("step"))
     up_to_band = F.sum(negatives).over(Window.partitionBy(*groups).orderBy("band"))
     totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
@@ -85,7 +87,7 @@ def auc(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def best_f1_step(labelled: DataFrame) -> int | None:
     """The score step that, as a threshold, gives the best F1; the highest on ties, and None without rows."""
-    with cached(_step_counts(labelled, [])) as steps:
+    with storage.temporary_table(_step_counts(labelled, [])) as steps:
         # There are fewer than BAND_STEPS bands, which bounds their window and their broadcast.
         bands = steps.groupBy("band").agg(F.sum("n_positive").alias("tp"), F.sum("n_negative").alias("fp"))
         downward = Window.orderBy(F.desc("band"))
@@ -130,17 +132,22 @@ class Calibration(NamedTuple):
 def calibrate(labelled: DataFrame) -> Calibration:
     """Fit the curve that minimizes the log loss plus half the squared coefficients.
 
-    Newton's method needs about ten aggregates over two cached columns. Steps that would not lower the loss
+    Newton's method needs about ten aggregates over two stored columns. Steps that would not lower the loss
     are halved.
     """
-    with cached(labelled.select("score", F.col("is_positive").cast("double").alias("label"))) as examples:
-        accepted, accepted_loss, step = np.zeros(2), np.inf, np.zeros(2)
+    label = F.col("is_positive").cast("double").alias("label")
+    with storage.temporary_table(labelled.select("score", label)) as examples:
+        accepted = np.zeros(2)
+        accepted_loss = np.inf
+        step = np.zeros(2)
         for _ in range(MAX_NEWTON_PASSES):
             loss, gradient, hessian = _penalized_log_loss(examples, accepted + step)
             if loss > accepted_loss * (1 + 1e-9):
                 step /= 2
                 continue
-            accepted, accepted_loss, step = accepted + step, loss, -np.linalg.solve(hessian, gradient)
+            accepted = accepted + step
+            accepted_loss = loss
+            step = -np.linalg.solve(hessian, gradient)
             # Convergence is quadratic, so what remains after a step this small is below 1e-12.
             if np.abs(step).max() < 1e-6:
                 return Calibration(*(accepted + step).tolist())

@@ -6,13 +6,13 @@ executors from pre-aggregated moments, and reach their rows through a join that
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -21,13 +21,11 @@ from offspan.functions import kernels
 from offspan.functions.scores import arrow_column
 from offspan.functions.vectors import Dense
 from offspan.model import Model, Moments, Shape
-from offspan.operators.batches import MONITOR, TRAIN, batches_of, staged
 from offspan.operators.lookup import Lookup
 from offspan.operators.moments import keyed_schema, merge_blocks, partial_moments
 from offspan.operators.split import Threshold
 from offspan.operators.summation import sum_over_rows
 from offspan.operators.updates import Deterministic, UpdateRule
-from offspan.runtime import cached
 
 MODEL_COLUMNS = (
     "n_rows long, n_updates long, basis_size int, "
@@ -38,9 +36,6 @@ MODEL_COLUMNS = (
 BASIS_FLOOR = 1e-9
 SCORE_FLOOR = 1e-7
 
-# A key with at most this many numbers, 100 MB of them, is replayed by one task.
-MAX_CELLS_PER_KEY = 12_500_000
-
 
 def model_columns(model: Model) -> dict[str, pa.Array]:
     """A model as one row of ``MODEL_COLUMNS``."""
@@ -54,7 +49,8 @@ def model_columns(model: Model) -> dict[str, pa.Array]:
     }
 
 
-def _model_in(rows: pa.RecordBatch | pa.Table, shape: Shape) -> Model:
+def model_in(rows: pa.RecordBatch | pa.Table, shape: Shape) -> Model:
+    """The model in one row of ``MODEL_COLUMNS``, or an untrained one if there is no row."""
     if len(rows) == 0:
         return Model.untrained(shape)
     (row,) = rows.to_pylist()
@@ -69,6 +65,25 @@ def _model_in(rows: pa.RecordBatch | pa.Table, shape: Shape) -> Model:
     )
 
 
+def version_table(spark: SparkSession, versions: Iterable[tuple[int, Model]]) -> DataFrame:
+    """A model table with one row for each ``model_batch_no``, the last batch that the model has seen."""
+    rows = [
+        (batch_no, *(column[0].as_py() for column in model_columns(model).values())) for batch_no, model in versions
+    ]
+    return storage.local_table(spark, rows, f"model_batch_no long, {MODEL_COLUMNS}").coalesce(1)
+
+
+def versions_in_force(versions: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
+    """For each batch of ``rows``, the newest version that has seen no later batch; nulls if there is none.
+
+    This as-of match runs on a timeline with one entry per batch and version, never on the rows themselves.
+    """
+    timeline = versions.select(F.col("model_batch_no").alias(batch), F.struct("*").alias("version"))
+    timeline = timeline.unionByName(rows.select(batch).distinct(), allowMissingColumns=True)
+    newest = F.last("version", ignorenulls=True).over(Window.orderBy(batch))
+    return timeline.withColumn("newest", newest).where(F.col("version").isNull()).select(batch, "newest.*")
+
+
 def score_by_key(
     rows: DataFrame, stored_models: DataFrame, key: str, row_id: str, shape: Shape, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -100,11 +115,13 @@ def score_by_key(
 
 def _stacked_bases(bases: pa.Array, shape: Shape) -> np.ndarray:
     """Flattened bases as an array (rows, rank, width), with zeros for the directions that one lacks."""
-    values, n_cells = bases.flatten().to_numpy(), shape.rank * shape.width
+    values = bases.flatten().to_numpy()
+    n_cells = shape.rank * shape.width
     if len(values) < len(bases) * n_cells:
         filled = np.arange(n_cells) < pc.list_value_length(bases).fill_null(0).to_numpy()[:, None]
-        values, given = np.zeros(filled.shape), values
-        values[filled] = given
+        padded = np.zeros(filled.shape)
+        padded[filled] = values
+        values = padded
     return values.reshape(-1, shape.rank, shape.width)
 
 
@@ -127,13 +144,16 @@ class KeyedModels:
 
     def update(self, rows: DataFrame, models: DataFrame | None = None) -> DataFrame:
         """Fold each key's rows, as one batch, into its model. A null key is a key like any other."""
-        key, shape, rule = self.key, self.shape, self.rule
+        key = self.key
+        shape = self.shape
+        rule = self.rule
 
         def fold(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, moments = Model.untrained(shape), Moments.zero(shape.width)
+            model = Model.untrained(shape)
+            moments = Moments.zero(shape.width)
             for batch in batches:
                 if batch["block"].null_count:
-                    model = _model_in(batch.filter(batch["block"].is_null()), shape)
+                    model = model_in(batch.filter(batch["block"].is_null()), shape)
                     batch = batch.filter(batch["block"].is_valid())
                 moments += merge_blocks(batch, shape.width)
             yield pa.record_batch({key: pa.repeat(group[0], 1), **model_columns(rule.fold(model, moments))})
@@ -165,77 +185,3 @@ class KeyedModels:
         sketches = models.select("n_rows", "weights", "directions")
         n_models, n_rows, gram = sum_over_rows(sketches, summands, [(), (), (width, width)])
         return self.rule.fold(Model.untrained(self.shape), Moments(int(n_rows), gram)), int(n_models)
-
-    def replay(
-        self, rows: DataFrame, models: DataFrame, batch: str, threshold: Threshold, folder: str
-    ) -> tuple[DataFrame, DataFrame]:
-        """Run every key's adaptive detector over its rows, batch by batch, starting from ``models``.
-
-        Returns the monitored rows' results and all keys' new models, both read from tables under ``folder``.
-        A key that is small enough gets one task for all its batches. Hot keys are left spread over the
-        cluster and advance one batch at a time, with the same results.
-        """
-        max_rows = MAX_CELLS_PER_KEY // self.shape.width
-        with cached(rows.select(self.row_id, self.key, batch, "feed", self.layout.column)) as rows:
-            counts = rows.groupBy(self.key).agg(F.count("*").alias("_hot_rows"))
-            hot = Lookup.of(counts.where(F.col("_hot_rows") > max_rows))
-            if hot.table.isEmpty():
-                return self._replay_in_tasks(rows, models, batch, threshold, folder)
-
-            def part(table: DataFrame, spread_by: str, is_hot: bool) -> DataFrame:
-                marked = hot.attach(table, [self.key], [spread_by])
-                return marked.where(F.col("_hot_rows").isNotNull() == is_hot).select(*table.columns)
-
-            small = part(rows, self.row_id, False), part(models, self.key, False)
-            large = part(rows, self.row_id, True), part(models, self.key, True)
-            small_results, small_models = self._replay_in_tasks(*small, batch, threshold, f"{folder}/small")
-            hot_results, hot_models = self._replay_by_batch(*large, batch, threshold, f"{folder}/hot")
-            return small_results.unionByName(hot_results), small_models.unionByName(hot_models)
-
-    def result_schema(self, rows: DataFrame, batch: str) -> StructType:
-        """The schema of the results of ``replay``."""
-        names = StructType([rows.schema[name] for name in (self.row_id, self.key, batch)]).toNullable()
-        return names.add("score", "double").add("is_outlier", "boolean")
-
-    def _replay_in_tasks(
-        self, rows: DataFrame, models: DataFrame, batch: str, threshold: Threshold, folder: str
-    ) -> tuple[DataFrame, DataFrame]:
-        key, row_id, shape, rule, layout = self.key, self.row_id, self.shape, self.rule, self.layout
-
-        def run(group: tuple[pa.Scalar, ...], own: pa.Table, stored: pa.Table) -> pa.Table:
-            model, own = _model_in(stored, shape), own.sort_by([(batch, "ascending"), (row_id, "ascending")])
-            unit_rows, scores = layout.unit_rows(own[layout.column]), np.full(len(own), np.nan)
-            trusted, monitored = (pc.equal(own["feed"], feed).to_numpy() for feed in (TRAIN, MONITOR))
-            for places in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own[batch].to_numpy())) + 1):
-                model = rule.fold(model, Moments.of(unit_rows[places[trusted[places]]]))
-                judged = places[monitored[places]]
-                if model.basis_size and len(judged):
-                    distances = layout.distances(unit_rows[judged], model.basis)
-                    scores[judged] = np.where(distances >= SCORE_FLOOR, distances, 0.0)
-                    model = rule.fold(model, Moments.of(unit_rows[judged[~threshold.flags(scores[judged])]]))
-            results = own.select([row_id, key, batch]).append_column("score", pa.array(scores, from_pandas=True))
-            final = pa.table({key: pa.repeat(group[0], 1), **model_columns(model)})
-            return pa.concat_tables([results.filter(monitored), final], promote_options="default")
-
-        # One table takes both outputs: a row for each monitored row, and a row for each key's model.
-        result_schema, model_schema = self.result_schema(rows, batch), self.schema(rows)
-        both = StructType(result_schema.fields[:-1] + model_schema.fields[1:])
-        runs = storage.write_table(rows.groupBy(key).cogroup(models.groupBy(key)).applyInArrow(run, both), folder)
-        is_model = F.col("n_updates").isNotNull()
-        results = runs.where(~is_model).withColumn("is_outlier", threshold.is_outlier())
-        return results.select(*result_schema.names), runs.where(is_model).select(*model_schema.names)
-
-    def _replay_by_batch(
-        self, rows: DataFrame, models: DataFrame, batch: str, threshold: Threshold, folder: str
-    ) -> tuple[DataFrame, DataFrame]:
-        schema = self.result_schema(rows, batch)
-        with staged(rows, [batch, "feed"]) as rows:
-            for step, found in enumerate(batches_of(rows, F.col(batch))):
-                if found.n_training:
-                    models = storage.write_table(self.update(found.training, models), f"{folder}/trained/{step}")
-                if found.n_monitored:
-                    with cached(self.detect(found.monitored, models, threshold)) as flagged:
-                        flagged.select(*schema.names).write.parquet(f"{folder}/results/step={step}")
-                        updated = self.update(flagged.where(~F.col("is_outlier")), models)
-                        models = storage.write_table(updated, f"{folder}/adapted/{step}")
-        return storage.read_table(rows.sparkSession, f"{folder}/results", schema).select(*schema.names), models

@@ -50,7 +50,8 @@ class Lookup:
         hot = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
         hot = hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
         hot = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
-        salts, spread = F.coalesce("_salts", F.lit(1)), F.xxhash64(*spread_by)
+        salts = F.coalesce("_salts", F.lit(1))
+        spread = F.xxhash64(*spread_by)
         # A null key matches nothing, so its rows may go anywhere.
         keyless = F.greatest(F.lit(False), *(F.col(key).isNull() for key in on))
         salted = rows.join(hot, on, "left").withColumn(

@@ -60,7 +60,8 @@ def partial_moments(rows: DataFrame, key: str, layout: Dense) -> DataFrame:
     """
     require_small_moments(layout)
     width = layout.width
-    chunk_rows, max_sums = CHUNK_BYTES // (8 * width), CHUNK_BYTES // (8 * width * width)
+    chunk_rows = CHUNK_BYTES // (8 * width)
+    max_sums = CHUNK_BYTES // (8 * width * width)
 
     def encode(blocks: list[tuple[Any, int, np.ndarray]], key_type: pa.DataType) -> pa.RecordBatch:
         keys, counts, cells = zip(*blocks)
@@ -70,7 +71,8 @@ def partial_moments(rows: DataFrame, key: str, layout: Dense) -> DataFrame:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[Any, Moments] = {}
         for chunk in _chunks(batches, chunk_rows):
-            key_type, blocks = chunk[0].type, []
+            key_type = chunk[0].type
+            blocks = []
             for value, group in _groups(chunk[0], layout.unit_rows(chunk[1])):
                 if value in sums:
                     sums[value] += Moments.of(group)
@@ -91,7 +93,9 @@ def partial_moments(rows: DataFrame, key: str, layout: Dense) -> DataFrame:
 
 def merge_blocks(blocks: pa.RecordBatch, width: int) -> Moments:
     """Inside a task: add up a batch of one key's rows of ``partial_moments``."""
-    counts, vectors, gram = blocks["block_rows"].to_pylist(), [], np.zeros((width, width))
+    counts = blocks["block_rows"].to_pylist()
+    vectors = []
+    gram = np.zeros((width, width))
     for count, block in zip(counts, blocks["block"].to_pylist()):
         if count < width:
             vectors.append(block)

@@ -82,7 +82,8 @@ def keys_at_position(
     aggregated before the shuffle, narrow each group to the range of keys that holds the position until few
     rows are left. A ``largest_group`` that is known to be small saves the histograms.
     """
-    keys, whole_group = rows.select(group, *order), Window.partitionBy(group)
+    keys = rows.select(group, *order)
+    whole_group = Window.partitionBy(group)
     if largest_group is not None and largest_group <= MAX_SORTED_KEYS:
         keys = keys.withColumn("_skip", position(F.count("*").over(whole_group)))
         return Lookup.of(_after_skipping(keys, group, order))

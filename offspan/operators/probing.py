@@ -79,14 +79,17 @@ def probed_spectrum(
     tolerance: float = ESTIMATED,
 ) -> Spectrum:
     """The ``count`` leading eigenpairs of the second moments of the unit rows and the rows ``appended``."""
-    width, probes = layout.width, probe_count(layout.width, count, probes)
+    width = layout.width
+    probes = probe_count(layout.width, count, probes)
     appended = np.zeros((0, width)) if appended is None else appended
     block = min(probes, count + OVERSAMPLING)
     max_space = max(2 * block, min(MAX_SEARCH_BLOCKS * block, MAX_PROBE_CELLS // width))
 
     with cached(rows.select(*layout.columns)) as vectors:
         n_tasks, image = _image_of_probes(vectors, layout, appended, probes, seed)
-        fresh, space, products = _strongest_directions(image, block), np.zeros((width, 0)), np.zeros((width, 0))
+        fresh = _strongest_directions(image, block)
+        space = np.zeros((width, 0))
+        products = np.zeros((width, 0))
         for _ in range(MAX_PASSES):
             n_rows, product = _gram_product(vectors, layout, fresh, n_tasks)
             space = np.hstack([space, fresh])

@@ -8,9 +8,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Partial sums travel in slabs of this many numbers, so that a large array is merged by many reducers.
+# Many reducers share the merging: a large array is cut into slabs, and the tasks of a small one into lanes.
 SLAB_CELLS = 512
+MAX_LANES = 1024
 
 # Partial sums are collected without a shuffle only while they are certain to fit this budget.
 MAX_COLLECTED_BYTES = 64 << 20
@@ -30,7 +32,7 @@ def sum_over_rows(
 
     Each task emits one partial sum. Where the budget holds a partial for as many tasks as the cluster can use,
     or for the ``n_tasks`` that the rows are known to fill, the task count is capped there and the partials are
-    collected. Otherwise a shuffle merges them slab by slab, and only the total is collected.
+    collected. Otherwise a shuffle first merges them, slab by slab, into as many lanes as the budget holds.
     """
     n_slabs = max(1, math.ceil(sum(map(math.prod, shapes)) / SLAB_CELLS))
 
@@ -49,7 +51,9 @@ def sum_over_rows(
     if max_partials >= (n_tasks or max(MIN_TASKS, 4 * rows.sparkSession.sparkContext.defaultParallelism)):
         partials = rows.coalesce(max_partials).mapInArrow(add_rows, _SLABS)
     else:
-        partials = rows.mapInArrow(add_rows, _SLABS).repartition("slab").mapInArrow(add_slabs, _SLABS)
+        lane = F.spark_partition_id() % min(max(max_partials, 1), MAX_LANES)
+        partials = rows.mapInArrow(add_rows, _SLABS).withColumn("lane", lane)
+        partials = partials.repartition("slab", "lane").mapInArrow(add_slabs, _SLABS)
 
     slabs = np.zeros((n_slabs, SLAB_CELLS), dtype)
     for number, cells in _merge(partials.toArrow().to_batches(), dtype).items():

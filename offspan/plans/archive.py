@@ -34,7 +34,8 @@ def format_scored_lines(
 
     Text has no room for an id, so a table beside it says which point each line stands for.
     """
-    folder, line = output_folder(spark, out_dir, "export"), saved_line(score=F.round("score", 6))
+    folder = output_folder(spark, out_dir, "export")
+    line = saved_line(score=F.round("score", 6))
     flagged = flagged_points(spark, data_dir, threshold)
     lines = storage.write_table(flagged.select("point_id", "is_outlier", line.alias("saved_line")), f"{folder}/index")
     lines.select("saved_line", set_name()).write.partitionBy("set_name").text(f"{folder}/text")
@@ -89,7 +90,8 @@ def rerun_overwrite_batches(
     corrected_threshold: float = 0.5,
 ) -> DataFrame:
     """Save all batches, rerun the one with the most outliers under a corrected threshold, and count the sets."""
-    corrected, model = Threshold(corrected_threshold), trusted_model(spark, data_dir)
+    corrected = Threshold(corrected_threshold)
+    model = trusted_model(spark, data_dir)
     flagged = flagged_points(spark, data_dir, threshold, model)
     sets = ResultFolders.create(flagged, output_folder(spark, out_dir, "sets"))
 
@@ -108,9 +110,11 @@ def rescore_outliers_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Store the saved model's scores, then merge in a refit model's for its alarms and for the newest batch."""
-    split, points = Threshold(threshold), valid_points(spark, data_dir, MONITOR)
+    split = Threshold(threshold)
+    points = valid_points(spark, data_dir, MONITOR)
     table = MergeTable(f"{output_folder(spark, out_dir, 'rescore')}/scores", _SCORE_TABLE, partition="batch_no")
-    saved, refit = saved_model(spark, data_dir), trusted_model(spark, data_dir)
+    saved = saved_model(spark, data_dir)
+    refit = trusted_model(spark, data_dir)
     (newest,) = points.agg(F.max("batch_no")).first()
     columns = ["point_id", "batch_no", "model_name", "score", "is_outlier"]
 

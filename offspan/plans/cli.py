@@ -75,7 +75,8 @@ def main(args: Sequence[str] | None = None) -> int:
     parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job setting")
     given = parser.parse_args(args)
 
-    job, settings = known[given.job], dict(given.set)
+    job = known[given.job]
+    settings = dict(given.set)
     accepted = inspect.getfullargspec(job).kwonlyargs
     if unknown := settings.keys() - accepted:
         parser.error(f"{given.job} has no setting {min(unknown)}; it has: {', '.join(accepted) or 'none'}")

@@ -9,6 +9,7 @@ from offspan import storage
 from offspan.model import Shape
 from offspan.operators.batches import MONITOR, TRAIN, in_feed
 from offspan.operators.keyed import KeyedModels
+from offspan.operators.keyed_replay import KeyedReplay
 from offspan.operators.matrix import cell_table
 from offspan.operators.split import Threshold
 from offspan.plans.fleet import POINT_SHAPE, POINTS, THRESHOLD, output_folder, saved_model, valid_points
@@ -23,7 +24,8 @@ def per_source_detect(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Store one model per device, and judge each monitored reading by its own device's habits."""
-    split, training = Threshold(threshold), valid_points(spark, data_dir, TRAIN).dropna(subset="source_id")
+    split = Threshold(threshold)
+    training = valid_points(spark, data_dir, TRAIN).dropna(subset="source_id")
     models = storage.write_table(DEVICE_MODELS.update(training), output_folder(spark, out_dir, "devices"))
     flagged = DEVICE_MODELS.detect(valid_points(spark, data_dir, MONITOR), models, split)
     return flagged.select("point_id", "source_id", "basis_size", "score", "is_outlier")
@@ -44,7 +46,7 @@ def stream_per_source_detect(
 ) -> DataFrame:
     """Stream the points through one adaptive detector per device. An ``out_dir`` of an earlier run is resumed."""
     folder = output_folder(spark, out_dir, "devices")
-    detector = PerKeyDetector(spark, folder, DEVICE_MODELS, "batch_no", Threshold(threshold))
+    detector = PerKeyDetector(spark, folder, KeyedReplay(DEVICE_MODELS, "batch_no", Threshold(threshold)))
     detector.start(stream_table(spark, data_dir, "points")).wait()
     return detector.results().select("point_id", "source_id", "score", "is_outlier")
 

@@ -37,7 +37,8 @@ def parse_vectors(
 
 def validate_vector_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Report on every landed file, pass on the lines of clean files and hold back faulty files whole."""
-    folder, lines = output_folder(spark, out_dir, "files"), all_lines(spark, data_dir)
+    folder = output_folder(spark, out_dir, "files")
+    lines = all_lines(spark, data_dir)
     report = storage.write_table(validation.file_report(parse_lines(lines, LINES.width)), f"{folder}/report")
     validation.with_file_status(lines, report).write.partitionBy("accepted").parquet(f"{folder}/lines")
     return report

@@ -23,7 +23,8 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = load_sketch(saved_sketch(spark, data_dir, "points"), POINT_SHAPE)
     moments = moments_by_key(valid_points(spark, data_dir), "batch_no", POINTS, appended=sketch.weighted_rows)
     cells = moments.select("batch_no", F.posexplode("gram").alias("cell", "gram"), "n_rows")
-    i, j = quotient(F.col("cell"), POINTS.width).cast("int"), F.col("cell") % POINTS.width
+    i = quotient(F.col("cell"), POINTS.width).cast("int")
+    j = F.col("cell") % POINTS.width
     return cells.select("batch_no", i.alias("i"), j.alias("j"), "gram", "n_rows")
 
 
@@ -49,7 +50,8 @@ def svd_row_factors(spark: SparkSession, data_dir: str, *, count: int = POINT_SH
 
 def residual_projector(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish the trusted basis and the matrix with which any other system can score a unit vector."""
-    folder, model = output_folder(spark, out_dir, "projector"), trusted_model(spark, data_dir).require_trained()
+    folder = output_folder(spark, out_dir, "projector")
+    model = trusted_model(spark, data_dir).require_trained()
     sketch_table(spark, model).where(F.col("component") <= model.basis_size).write.parquet(f"{folder}/basis")
     return storage.write_table(matrix.cell_table(spark, projector=model.projector).coalesce(1), f"{folder}/projector")
 

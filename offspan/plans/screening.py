@@ -51,7 +51,8 @@ def lineitem_outliers(spark: SparkSession, data_dir: str, *, threshold: float =
 
 def event_activity_outliers(spark: SparkSession, data_dir: str, *, fraction: float = FRACTION) -> DataFrame:
     """Flag users' days with an odd mix of events, learning from the first week and adapting week by week."""
-    detector, layout = Detector(Fraction(fraction)), Dense(len(EVENT_TYPES))
+    detector = Detector(Fraction(fraction))
+    layout = Dense(len(EVENT_TYPES))
     counts = F.array(*(F.count_if(F.col("event_type") == name) for name in EVENT_TYPES)).cast("array<double>")
     days = (
         read_table(spark, data_dir, "events")

@@ -138,10 +138,13 @@ def compare_detection_latency(
     The setups take turns on each batch, so that none slows another and a cold start weighs on none in
     particular. Saving the sets costs all of them about the same, and is timed only with ``save_sets``.
     """
-    folder, reports = output_folder(spark, out_dir, "latency"), []
-    rules, splits = (Deterministic(), Randomized(), Distributed(), Global()), (Threshold(THRESHOLD), Fraction(FRACTION))
+    folder = output_folder(spark, out_dir, "latency")
+    reports = []
+    rules = (Deterministic(), Randomized(), Distributed(), Global())
+    splits = (Threshold(THRESHOLD), Fraction(FRACTION))
     models = {line_options(split, rule): Model.untrained(LINE_SHAPE) for rule in rules for split in splits}
-    turns, batch_no = deque(models), 0
+    turns = deque(models)
+    batch_no = 0
     with admitted(all_lines(spark, data_dir), LINES, interval_start("arrived_at", MINUTE)) as valid:
         training = dict(moments_in_order(valid.where(in_feed(TRAIN)), BATCH_KEY, LINES))
         for batch in batches_of(valid, F.col(BATCH_KEY)):
@@ -175,7 +178,9 @@ def launch_detector_runs(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
     Each run's folders are replaced by its own under ``out_dir``, so no file system that it names is contacted.
     """
-    folder, outcomes, launches = output_folder(spark, out_dir, "launches"), [], []
+    folder = output_folder(spark, out_dir, "launches")
+    outcomes = []
+    launches = []
     for run_id, args in in_key_order(read_table(spark, data_dir, "launches"), "run_id", row_bytes=1024):
         try:
             launches.append((run_id, Launch.parse(args)))

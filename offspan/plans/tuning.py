@@ -24,7 +24,6 @@ from offspan.plans.fleet import (
     trusted_model,
     valid_points,
 )
-from offspan.runtime import cached
 from offspan.sinks.models import save_model
 
 FIT = "fit"
@@ -85,7 +84,7 @@ def learn_rank(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     model = trusted_model(spark, data_dir)
     scores = scores_by_rank(POINTS, model.directions, max_rank).alias("scores")
     scored = valid_points(spark, data_dir, MONITOR).select("point_id", "batch_no", scores)
-    with cached(scored.join(point_labels(spark, data_dir), "point_id").drop("point_id")) as labelled:
+    with storage.temporary_table(scored.join(point_labels(spark, data_dir), "point_id").drop("point_id")) as labelled:
         by_rank = labelled.select(_split_name(labelled), "is_positive", F.posexplode("scores").alias("place", "score"))
         areas = evaluation.auc(by_rank, ["place", "split_name"]).collect()
     auc = {(row.place + 1, row.split_name): row.auc for row in areas}

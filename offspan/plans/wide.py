@@ -59,8 +59,10 @@ def update_randomized(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = 0, probes: int | None = None
 ) -> DataFrame:
     """Fold the training batches into a sketch by random probes, save it after each, and return its weights."""
-    rule, folder = Randomized(seed=seed, probes=probes), output_folder(spark, out_dir, "sketches")
-    model, weights = Model.untrained(COUNTER_SHAPE), []
+    rule = Randomized(seed=seed, probes=probes)
+    folder = output_folder(spark, out_dir, "sketches")
+    model = Model.untrained(COUNTER_SHAPE)
+    weights = []
     training = valid_counters(spark, data_dir, TRAIN).select("batch_no", "feed", *COUNTERS.columns)
     with staged(training, ["batch_no", "feed"]) as rows:
         for batch in batches_of(rows, F.col("batch_no")):
@@ -81,7 +83,8 @@ def sparse_detect(
     probes: int = FEW_PROBES,
 ) -> DataFrame:
     """Learn the usage profiles from the training vectors, save them, and flag what fits none of them."""
-    split, rule = Threshold(threshold), Randomized(seed=seed, probes=probes)
+    split = Threshold(threshold)
+    rule = Randomized(seed=seed, probes=probes)
     model = rule.update(Model.untrained(COUNTER_SHAPE), valid_counters(spark, data_dir, TRAIN), COUNTERS)
     flagged = detect(valid_counters(spark, data_dir, MONITOR), model, COUNTERS, split)
     save_model(spark, model, output_folder(spark, out_dir, "profiles"), threshold=threshold)

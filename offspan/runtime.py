@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
+    # Recording the Python line behind every expression would add about a tenth to a small batch's latency.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

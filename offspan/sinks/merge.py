@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.runtime import cached
 
 # With more touched partitions than this, a join finds them instead of a list of their values.
 MAX_LISTED_PARTITIONS = 10_000
@@ -41,14 +40,14 @@ class MergeTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that match a row of ``changes`` by key, and insert the other changes."""
-        self.merge(changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(changes))
+        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions in which ``changes`` has rows with ``combine`` of their stored rows."""
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which ``changes`` has rows with ``combine(their stored rows, changes)``."""
         spark = changes.sparkSession
         self.recover(spark)
-        with cached(changes), storage.journal_folder(spark, self._journal) as entry:
-            self._replace_partitions(storage.write_table(combine(self._touched_by(changes)), entry))
+        with storage.temporary_table(changes) as changes, storage.journal_folder(spark, self._journal) as entry:
+            self._replace_partitions(storage.write_table(combine(self._touched_by(changes), changes), entry))
 
     def recover(self, spark: SparkSession) -> None:
         """Finish a merge that failed after its journal entry was complete."""
@@ -59,7 +58,8 @@ class MergeTable:
                 storage.write_bytes(spark, f"{entry}/{_APPLIED}", b"")
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
-        stored, touched = self.read(changes.sparkSession), changes.select(self.partition).distinct()
+        stored = self.read(changes.sparkSession)
+        touched = changes.select(self.partition).distinct()
         listed = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
         if len(listed) > MAX_LISTED_PARTITIONS:
             return stored.join(touched, self.partition, "left_semi")

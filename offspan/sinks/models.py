@@ -50,7 +50,8 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     content = storage.read_bytes(spark, f"{path}/{_SKETCH}")
     if zlib.crc32(content) != manifest["checksum"]:
         raise MissingModelError(f"The sketch at {path} does not belong to its manifest")
-    shape, sketch = Shape(**manifest["shape"]), pq.ParquetFile(pa.BufferReader(content)).read()
+    shape = Shape(**manifest["shape"])
+    sketch = pq.ParquetFile(pa.BufferReader(content)).read()
     directions = kernels.to_matrix(sketch["direction"], shape.width)
     strengths = sketch["eigenvalue"].to_numpy(), sketch["weight"].to_numpy()
     return SavedModel(Model(shape, directions, *strengths, **manifest["counts"]), manifest["notes"])

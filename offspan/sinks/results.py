@@ -51,7 +51,8 @@ class ResultFolders:
     @classmethod
     def create(cls, flagged: DataFrame, root: str, format: Literal["parquet", "text"] = "parquet") -> ResultFolders:
         """Write both sets of all batches under a new ``root`` in one pass. The rows need a ``batch_no``."""
-        folders, keys = cls.under(root, format), ["set_name", "batch_no"]
+        folders = cls.under(root, format)
+        keys = ["set_name", "batch_no"]
         rows = folders._encode(flagged.select("*", set_name()), keep=keys)
         rows.write.format(format).partitionBy(*keys).save(root)
         return folders

@@ -32,7 +32,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_origin(lines: DataFrame) -> DataFrame:
-    path, own_name, stated_name = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("_stated_name")
+    path = F.col("_metadata.file_path")
+    own_name = F.col("_metadata.file_name")
+    stated_name = F.col("_stated_name")
 
     def subfolder(name: str) -> Column:
         marker = f"/{name}="

@@ -74,6 +74,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the block ends.
+
+    After a shuffle this is better than a cache, which keeps Spark from sizing the shuffle's tasks to the data.
+    """
+    with temporary_folder(rows.sparkSession, "staged") as folder:
+        yield write_table(rows, folder, partition_by, **options)
+
+
 def local_table(
     spark: SparkSession, rows: Sequence[Sequence] | Mapping[str, Any], schema: StructType | str
 ) -> DataFrame:

@@ -77,7 +77,8 @@ def monitor_batch(
     batch: Batch, batch_no: int, model: Model, options: DetectorOptions, sinks: Sequence[Sink]
 ) -> tuple[Model, BatchReport]:
     """Judge a batch by the model as it stands, emit it, and only then learn from its normal rows."""
-    started, rows = time.perf_counter(), batch.monitored.drop(BATCH_KEY)
+    started = time.perf_counter()
+    rows = batch.monitored.drop(BATCH_KEY)
     if isinstance(options.split, Fraction) and options.row_id is None:
         rows = rows.withColumn("_row", F.monotonically_increasing_id())
 
@@ -120,8 +121,12 @@ class StreamingDetector:
         sinks: Sequence[Sink] = (),
         start: Model | None = None,
     ) -> None:
-        self.spark, self.folder, self.options, self.sinks = spark, folder, options, sinks
-        self.model, self.progress = start, Progress()
+        self.spark = spark
+        self.folder = folder
+        self.options = options
+        self.sinks = sinks
+        self.model = start
+        self.progress = Progress()
         if snapshot := latest_snapshot(spark, folder):
             stored = DetectorOptions.from_json(snapshot.notes["options"])
             if replace(stored, split=options.split, strict=options.strict) != options:
@@ -151,7 +156,11 @@ class StreamingDetector:
         self, training: DataFrame | None, monitored: DataFrame | None, every_seconds: int | None = None
     ) -> RunningStream:
         """Start on streams of ``line_text`` or of vectors. Without an interval it stops once it has caught up."""
-        return RunningStream(both_feeds(training, monitored), self.process, f"{self.folder}/checkpoint", every_seconds)
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.progress.step and not storage.exists(self.spark, checkpoint):
+            # Spark would number its triggers from 0 again, and new batches would be skipped as already done.
+            raise FileNotFoundError(f"{checkpoint} is gone; start a new detector from the last model instead")
+        return RunningStream(both_feeds(training, monitored), self.process, checkpoint, every_seconds)
 
     def run(self, training: DataFrame | None, monitored: DataFrame | None) -> StreamingDetector:
         """Process everything that the streams hold now, and stop."""
@@ -181,7 +190,8 @@ class StreamingDetector:
     def advance(self, batches: Iterable[Batch], trigger: int = 0) -> None:
         """Take batches of valid rows in order, skipping those that a failed attempt at the trigger finished."""
         for batch in batches:
-            model, progress = self.model, self.progress
+            model = self.model
+            progress = self.progress
             if (trigger, batch.key) <= (progress.trigger, progress.batch_key):
                 continue
             if batch.n_training:
@@ -191,12 +201,14 @@ class StreamingDetector:
             progress = replace(progress, step=progress.step + 1, trigger=trigger, batch_key=batch.key)
             path = f"{self.folder}/models/step={progress.step}"
             save_model(self.spark, model, path, options=self.options.to_json(), progress=asdict(progress))
-            self.model, self.progress = model, progress
+            self.model = model
+            self.progress = progress
 
     def _monitor(self, batch: Batch, model: Model | None, progress: Progress) -> tuple[Model, Progress]:
         if model is None:
             raise UntrainedModelError
-        batch_no, options = progress.batch_no + 1, replace(self.options, layout=self.layout)
+        batch_no = progress.batch_no + 1
+        options = replace(self.options, layout=self.layout)
         model, report = monitor_batch(batch, batch_no, model, options, self.sinks)
         progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + report.seconds)
 

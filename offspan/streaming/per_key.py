@@ -1,7 +1,7 @@
 """One adaptive detector per key on a single stream.
 
 Spark's keyed state would hand all of a key's rows to one task, however many they are. The state is therefore
-a table of models, which ``KeyedModels.replay`` advances with hot keys left spread out.
+a table of models, which ``KeyedReplay`` advances with hot keys left spread out.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.operators.keyed import KeyedModels
-from offspan.operators.split import Threshold
+from offspan.operators.keyed_replay import KeyedReplay
 from offspan.runtime import together
 from offspan.streaming.running import RunningStream
 
@@ -19,12 +18,15 @@ from offspan.streaming.running import RunningStream
 class PerKeyDetector:
     """Appends to ``folder/results``, and keeps the models of the last two triggers in ``folder/models``."""
 
-    def __init__(self, spark: SparkSession, folder: str, keyed: KeyedModels, batch: str, threshold: Threshold) -> None:
-        self.spark, self.folder, self.keyed, self.batch, self.threshold = spark, folder, keyed, batch, threshold
+    def __init__(self, spark: SparkSession, folder: str, replay: KeyedReplay) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.replay = replay
 
     def start(self, rows: DataFrame, every_seconds: int | None = None) -> RunningStream:
         """Start on a stream with a ``feed`` column. Invalid vectors and rows without a key are passed over."""
-        usable = rows.where(F.col(self.keyed.key).isNotNull() & self.keyed.layout.is_valid())
+        keyed = self.replay.keyed
+        usable = rows.where(F.col(keyed.key).isNotNull() & keyed.layout.is_valid()).select(*self.replay.columns)
         return RunningStream(usable, self.process, f"{self.folder}/checkpoint", every_seconds)
 
     def results(self) -> DataFrame:
@@ -32,14 +34,19 @@ class PerKeyDetector:
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         """Handle one trigger. Its predecessor's models stay untouched, so it can safely run again."""
-        before = storage.read_table(rows.sparkSession, self._models_after(trigger - 1), self.keyed.schema(rows))
-        with storage.temporary_folder(self.spark, "per-key") as work:
-            results, after = self.keyed.replay(rows, before, self.batch, self.threshold, work)
+        spark = rows.sparkSession
+        schema = self.replay.keyed.schema(rows)
+        if trigger == 0:
+            before = storage.local_table(spark, [], schema)
+        else:
+            before = spark.read.schema(schema).parquet(self._models_after(trigger - 1))
+        with storage.temporary_folder(spark, "per-key") as work:
+            results, after = self.replay.run(rows, before, work)
             writes = [
                 lambda: results.write.mode("overwrite").parquet(f"{self.folder}/results/trigger={trigger}"),
                 lambda: after.write.mode("overwrite").parquet(self._models_after(trigger)),
             ]
-            together(self.spark, writes)
+            together(spark, writes)
 
     def _models_after(self, trigger: int) -> str:
         return f"{self.folder}/models/{'odd' if trigger % 2 else 'even'}"

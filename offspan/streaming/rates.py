@@ -29,7 +29,10 @@ class HourlyRates:
     """Scores readings ``(source_id, measured_at, features)`` with a fixed model and keeps their counts."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: Threshold) -> None:
-        self.spark, self.folder, self.model, self.threshold = spark, folder, model.require_trained(), threshold
+        self.spark = spark
+        self.folder = folder
+        self.model = model.require_trained()
+        self.threshold = threshold
         self._table = MergeTable(f"{folder}/hours", _SCHEMA, partition="day")
 
     def start(self, readings: DataFrame, every_seconds: int | None = None) -> RunningStream:
@@ -59,9 +62,9 @@ class HourlyRates:
             stored_only = F.sum(F.when(F.col("last_trigger").isNotNull(), F.col(name)))
             return F.when(is_repeat, stored_only).otherwise(F.sum(name)).alias(name)
 
-        def add_to(stored: DataFrame) -> DataFrame:
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return (
-                stored.unionByName(counts, allowMissingColumns=True)
+                stored.unionByName(new, allowMissingColumns=True)
                 .groupBy(*_KEY)
                 .agg(
                     total("n_rows"),
@@ -71,4 +74,4 @@ class HourlyRates:
                 )
             )
 
-        self._table.merge(counts, add_to)
+        self._table.merge(counts, add)

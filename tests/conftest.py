@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        # The tests repeat the same plans, whose generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # An odd offset from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

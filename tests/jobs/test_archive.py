@@ -32,7 +32,8 @@ def test_a_rerun_can_empty_a_set_and_touches_no_other_batch(spark, awkward, out)
     def other_files():
         return {file: file.stat().st_mtime_ns for file in Path(out).rglob("part-*") if file.parent.name != "batch_no=5"}
 
-    model, points = fleet.trusted_model(spark, awkward.path), fleet.valid_points(spark, awkward.path, "monitor")
+    model = fleet.trusted_model(spark, awkward.path)
+    points = fleet.valid_points(spark, awkward.path, "monitor")
     sets = ResultFolders.create(fleet.flagged_points(spark, awkward.path, 0.333, model), out)
     before = other_files()
     for _ in range(2):

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from offspan.operators import keyed, lookup
+from offspan.operators import keyed_replay, lookup
 from offspan.plans import devices
 from tests.support.brute_force import Sketch, by_batch, grouped, scored, stack
 from tests.support.compare import assert_result, rows_of
@@ -23,7 +23,7 @@ def fleet_size(request, monkeypatch, tables):
     """Lowers the limits until the test tables take the routes that a large fleet takes."""
     if request.param != "few devices":
         hot_rows = max(len(rows) for source_id, rows in by_source(tables.points).items() if source_id is not None)
-        monkeypatch.setattr(keyed, "MAX_CELLS_PER_KEY", 25 * (hot_rows - 1))
+        monkeypatch.setattr(keyed_replay, "MAX_CELLS_PER_KEY", 25 * (hot_rows - 1))
         monkeypatch.setattr(lookup, "MAX_SMALL_BYTES", 0)
         monkeypatch.setattr(lookup, "ROWS_PER_SALT", hot_rows // 8)
 
@@ -56,7 +56,8 @@ def test_stream_per_source_detect(spark, tables, fleet_size):
 def test_merge_source_sketches_keeps_its_error_bound(spark, tables, out):
     result = devices.merge_source_sketches(spark, tables.path, out_dir=out)
     rows = sorted(rows_of(result, "i int, j int, sketch double, n_sources long"))
-    sketch, gram = np.reshape([row[2] for row in rows], (25, 25)), stack(tables.training).T @ stack(tables.training)
+    sketch = np.reshape([row[2] for row in rows], (25, 25))
+    gram = stack(tables.training).T @ stack(tables.training)
     errors, slack = np.linalg.eigvalsh(gram - sketch), 1e-9 * np.trace(gram)
     assert -slack <= errors.min() and errors.max() <= np.linalg.eigvalsh(gram)[:-5].sum() / 5 + slack
     assert (sketch == sketch.T).all() and np.linalg.eigvalsh(sketch).min() >= -slack

@@ -57,7 +57,8 @@ def test_update_randomized(spark, tables, out):
     result = grouped(
         sorted(rows_of(wide.update_randomized(spark, tables.path, out_dir=out), columns)), lambda row: row[0]
     )
-    batches, sketch = by_batch(row for row in tables.counters if row.feed == "train"), Sketch(WIDTH, 8, 8)
+    batches = by_batch(row for row in tables.counters if row.feed == "train")
+    sketch = Sketch(WIDTH, 8, 8)
     assert list(result) == list(batches)
     for batch_no, batch in batches.items():
         sketch.learn(batch)

@@ -29,10 +29,10 @@ def gram_of(keyed_vectors):
     return sum(np.outer(unit(vector), unit(vector)) for _, vector in keyed_vectors)
 
 
-@pytest.mark.parametrize("collected_bytes", [summation.MAX_COLLECTED_BYTES, 0], ids=["collected", "shuffled"])
+@pytest.mark.parametrize("budget", [summation.MAX_COLLECTED_BYTES, 30_000, 0], ids=["collected", "lanes", "one lane"])
 @pytest.mark.parametrize("n_tasks", [1, 13])
-def test_moments_ignore_partitioning_and_route(table, keyed_vectors, n_tasks, collected_bytes, monkeypatch):
-    monkeypatch.setattr(summation, "MAX_COLLECTED_BYTES", collected_bytes)
+def test_moments_ignore_partitioning_and_route(table, keyed_vectors, n_tasks, budget, monkeypatch):
+    monkeypatch.setattr(summation, "MAX_COLLECTED_BYTES", budget)
     found = moments.second_moments(table.repartition(n_tasks), LAYOUT)
     assert found.n_rows == 3000
     np.testing.assert_allclose(found.gram, gram_of(keyed_vectors), atol=1e-10)

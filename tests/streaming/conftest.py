@@ -8,7 +8,10 @@ class Folders:
     """A training and a monitored folder in which a test lands text files."""
 
     def __init__(self, root: Path) -> None:
-        self.root, self.train, self.monitor, self._n_files = root, str(root / "train"), str(root / "monitor"), 0
+        self.root = root
+        self.train = str(root / "train")
+        self.monitor = str(root / "monitor")
+        self._n_files = 0
         os.mkdir(self.train)
         os.mkdir(self.monitor)
 

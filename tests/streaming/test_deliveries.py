@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from offspan import Threshold
+from offspan.operators.keyed_replay import KeyedReplay
 from offspan.plans import devices, fleet, streams
 from offspan.streaming.per_key import PerKeyDetector
 from offspan.streaming.rates import HourlyRates
@@ -51,7 +52,7 @@ def test_hourly_rates_count_a_repeated_trigger_once(spark, awkward, out):
 
 def test_per_key_detectors_learn_a_repeated_trigger_once(spark, awkward, out):
     points = fleet.valid_points(spark, awkward.path).dropna(subset="source_id")
-    detector = PerKeyDetector(spark, out, devices.DEVICE_MODELS, "batch_no", Threshold(0.333))
+    detector = PerKeyDetector(spark, out, KeyedReplay(devices.DEVICE_MODELS, "batch_no", Threshold(0.333)))
     for trigger, condition in (0, "batch_no < 3"), (1, "false"), (2, "batch_no >= 3"), (2, "batch_no >= 3"):
         detector.process(points.where(condition), trigger)
     results = detector.results().select("point_id", "source_id", "score", "is_outlier")

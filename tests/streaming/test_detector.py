@@ -1,4 +1,5 @@
 import logging
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from statistics import fmean
@@ -152,6 +153,14 @@ def test_a_restart_may_change_the_split_but_not_the_rule(folders, run):
         run(replace(OPTIONS, rule=Global()))
 
 
+def test_models_without_their_checkpoint_are_not_resumed(folders, run, tmp_path):
+    folders.land("train", TRAINING)
+    run()
+    shutil.copytree(tmp_path / "detector" / "models", tmp_path / "copy" / "models")
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        run(name="copy")
+
+
 def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, folders, out):
     sets = ResultFolders.under(f"{out}/sets")
     service = watch_folders(

@@ -206,7 +206,9 @@ class Tables:
         lines = []
         for feed in "train", "monitor":
             for row in self.read(f"{feed}_lines"):
-                row.id, row.feed, row.second = row.line_id, feed, (row.arrived_at - EPOCH) // timedelta(seconds=1)
+                row.id = row.line_id
+                row.feed = feed
+                row.second = (row.arrived_at - EPOCH) // timedelta(seconds=1)
                 row.features, row.reason = parse(row.line_text)
                 row.y = row.features and unit(row.features)
                 lines.append(row)
