@@ -74,18 +74,18 @@ def keys_at_position(
     group: str,
     order: Sequence[str],
     position: Callable[[Column], Column],
-    largest_group: int | None = None,
+    group_size: int | None = None,
 ) -> Lookup:
     """For each group of n rows, the sort key at ``position(n)`` from 0. A position past the end gives no row.
 
     The key is a score step followed by any whole-number columns. It is selected, not sorted for: histograms,
     aggregated before the shuffle, narrow each group to the range of keys that holds the position until few
-    rows are left. A ``largest_group`` that is known to be small saves the histograms.
+    rows are left. If all groups are known to have the same small ``group_size``, no histogram is needed.
     """
     keys = rows.select(group, *order)
     whole_group = Window.partitionBy(group)
-    if largest_group is not None and largest_group <= MAX_SORTED_KEYS:
-        keys = keys.withColumn("_skip", position(F.count("*").over(whole_group)))
+    if group_size is not None and group_size <= MAX_SORTED_KEYS:
+        keys = keys.withColumn("_skip", position(F.lit(group_size)))
         return Lookup.of(_after_skipping(keys, group, order))
 
     extent = [F.count("*").alias("_rows")]

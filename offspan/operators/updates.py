@@ -162,9 +162,20 @@ RULES: dict[str, type[UpdateRule]] = {
 }
 
 
-def fit(rows: DataFrame, layout: Layout, rank: int | None = None, rule: UpdateRule = Global()) -> Model:
-    """Learn a model from all rows at once. Without a ``rank``, it follows from the vector width."""
-    return rule.update(Model.untrained(Shape.for_width(layout.width, rank)), rows, layout)
+def fit(
+    rows: DataFrame,
+    layout: Layout,
+    rank: int | None = None,
+    sketch_size: int | None = None,
+    rule: UpdateRule | None = None,
+) -> Model:
+    """Learn a model from all rows at once.
+
+    By default its shape follows from the vector width, and the fit is exact unless the vectors are sparse or
+    too wide for that.
+    """
+    rule = rule or (Global() if has_small_moments(layout) else Randomized())
+    return rule.update(Model.untrained(Shape.for_width(layout.width, rank, sketch_size)), rows, layout)
 
 
 def fold_batches(

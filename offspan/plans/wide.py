@@ -13,7 +13,7 @@ from offspan.operators import matrix, probing
 from offspan.operators.batches import MONITOR, TRAIN, batches_of, in_feed, staged
 from offspan.operators.detect import detect
 from offspan.operators.split import Threshold
-from offspan.operators.updates import Randomized
+from offspan.operators.updates import Randomized, fit
 from offspan.plans.fleet import COUNTER_SHAPE, COUNTERS, THRESHOLD, output_folder, valid_counters
 from offspan.sinks.models import save_model
 from offspan.sinks.results import ResultFolders
@@ -85,7 +85,7 @@ def sparse_detect(
     """Learn the usage profiles from the training vectors, save them, and flag what fits none of them."""
     split = Threshold(threshold)
     rule = Randomized(seed=seed, probes=probes)
-    model = rule.update(Model.untrained(COUNTER_SHAPE), valid_counters(spark, data_dir, TRAIN), COUNTERS)
+    model = fit(valid_counters(spark, data_dir, TRAIN), COUNTERS, COUNTER_SHAPE.rank, COUNTER_SHAPE.sketch_size, rule)
     flagged = detect(valid_counters(spark, data_dir, MONITOR), model, COUNTERS, split)
     save_model(spark, model, output_folder(spark, out_dir, "profiles"), threshold=threshold)
     return flagged.select("row_id", "score", "is_outlier")

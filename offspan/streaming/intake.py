@@ -45,9 +45,12 @@ def admitted(
 
     Without a key the rows are a single batch, with key 0, and are cached instead of staged.
     """
-    valid = F.col("reason").isNull()
     key = F.lit(0).cast("long") if batch_key is None else batch_key
-    checked = with_reason(rows, layout).withColumn(BATCH_KEY, F.when(valid, key))
+    checked = (
+        with_reason(rows, layout)
+        .withColumn("reason", F.coalesce("reason", F.when(key.isNull(), "no_batch")))
+        .withColumn(BATCH_KEY, F.when(F.col("reason").isNull(), key))
+    )
     with cached(checked) if batch_key is None else staged(checked, [BATCH_KEY, "feed"]) as held:
         if on_invalid is not None:
             on_invalid(held.where(F.col(BATCH_KEY).isNull()).drop(BATCH_KEY))

@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -43,3 +45,17 @@ def test_an_archive_with_one_numbered_file_per_batch(spark, tmp_path):
 def test_both_sets_cannot_share_a_folder():
     with pytest.raises(ValueError, match="different folders"):
         ResultFolders("/results", "/results/")
+
+
+def test_executors_print_the_outliers_and_no_normal_row():
+    script = f"""
+from offspan import PrintedOutliers
+from offspan.runtime import build_session
+
+spark = build_session(settings={{"spark.master": "local[2]"}})
+PrintedOutliers().write(1, spark.createDataFrame([([1.0, -2.0], 0.25, False), ([3.0, 4.0], 0.5, True)], "{SCHEMA}"))
+"""
+    root = Path(__file__).parents[2]
+    finished = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, text=True, timeout=300)
+    executor_log = finished.stderr.splitlines()
+    assert [line for line in executor_log if line.startswith("([")] == ["([3.0,4.0],0.5)"]

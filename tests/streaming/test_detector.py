@@ -22,6 +22,7 @@ from offspan import (
     UntrainedModelError,
     fit,
     storage,
+    with_features,
 )
 from offspan.streaming.folders import watch_folders
 from tests.support.compare import assert_same, rows_of
@@ -161,6 +162,23 @@ def test_models_without_their_checkpoint_are_not_resumed(folders, run, tmp_path)
         run(name="copy")
 
 
+def test_typed_rows_are_checked_too_and_each_batch_is_scored_once_for_all_sinks(spark, out, capsys):
+    class PlanPrinter:
+        def write(self, batch_no, flagged):
+            flagged.explain()
+
+    rows = [("train", 1, vector) for vector in TRAINING] + [
+        ("monitor", 2, PROBE),
+        ("monitor", None, PROBE),
+        ("monitor", 2, [1]),
+    ]
+    table = with_features(spark.createDataFrame(rows, "feed string, day int, counts array<int>"), "counts")
+    detector = StreamingDetector(spark, out, replace(OPTIONS, batch_column="day"), [PlanPrinter()])
+    detector.process(table, trigger=0)
+    assert sorted(row.reason for row in detector.quarantine().collect()) == ["no_batch", "wrong_width"]
+    assert "InMemoryTableScan" in capsys.readouterr().out
+
+
 def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, folders, out):
     sets = ResultFolders.under(f"{out}/sets")
     service = watch_folders(
