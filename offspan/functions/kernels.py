@@ -63,7 +63,8 @@ def coordinates(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 def residuals(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """What is left of each row after removing its projection on an orthonormal basis."""
-    return rows - (coordinates(rows, basis)[:, None, :] @ basis)[:, 0, :]
+    projections = (coordinates(rows, basis)[:, None, :] @ basis)[:, 0, :]
+    return np.subtract(rows, projections, out=projections)
 
 
 def distances(unit_rows: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -46,8 +46,9 @@ class Dense:
         return (self.column,)
 
     def is_valid(self) -> Column:
+        """Whether the vector is exactly ``width`` finite numbers. Never null, so it can be negated."""
         vector = F.col(self.column)
-        return (F.size(vector) == self.width) & all_finite(vector)
+        return F.coalesce((F.size(vector) == self.width) & all_finite(vector), F.lit(False))
 
     def defect(self) -> Column:
         """The first reason why a vector cannot be used, or null if it can."""

@@ -8,6 +8,7 @@ over the cluster, and all hot keys advance together, one batch at a time. Both r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from offspan.operators.keyed import MODEL_COLUMNS, SCORE_FLOOR, KeyedModels, mod
 from offspan.operators.lookup import Lookup
 from offspan.operators.split import Threshold
 from offspan.operators.updates import UpdateRule
-from offspan.runtime import cached
+from offspan.runtime import cached, together
 
 # A key with at most this many numbers, 100 MB of them, is replayed by one task.
 MAX_CELLS_PER_KEY = 12_500_000
@@ -71,8 +72,11 @@ class KeyedReplay:
                 marked = hot_keys.attach(rows, [key], [self.keyed.row_id]), hot_keys.attach(models, [key], [key])
                 return [table.where(F.col("_hot_rows").isNotNull() == is_hot).drop("_hot_rows") for table in marked]
 
-            small = self._key_by_key(*share(is_hot=False), f"{folder}/small")
-            hot = self._batch_by_batch(*share(is_hot=True), f"{folder}/hot")
+            routes = [
+                partial(self._key_by_key, *share(is_hot=False), f"{folder}/small"),
+                partial(self._batch_by_batch, *share(is_hot=True), f"{folder}/hot"),
+            ]
+            small, hot = together(rows.sparkSession, routes)
             return KeyedRun(small.results.unionByName(hot.results), small.models.unionByName(hot.models))
 
     def _key_by_key(self, rows: DataFrame, models: DataFrame, folder: str) -> KeyedRun:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
 from offspan.functions.times import utc_day, week_start
-from offspan.functions.vectors import Dense, with_features
+from offspan.functions.vectors import Dense, is_finite
 from offspan.model import Model, Shape
 from offspan.operators.batches import MONITOR, TRAIN
 from offspan.operators.detect import with_score
@@ -30,22 +33,23 @@ EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 
 
 def _against_itself(rows: DataFrame, layout: Dense, threshold: Threshold) -> DataFrame:
-    """Flag a table's usable rows by the main directions of that same table."""
-    usable = rows.where(layout.is_valid())
-    return flag_outliers(with_score(usable, fit(usable, layout), layout), threshold)
+    """Flag valid vectors by their own main directions."""
+    return flag_outliers(with_score(rows, fit(rows, layout), layout), threshold)
 
 
 def embedding_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 0.97, width: int = 64) -> DataFrame:
     """Score every embedding by how badly it fits its table's main directions."""
-    embeddings = with_features(read_table(spark, data_dir, "embeddings"), "embedding")
-    return _against_itself(embeddings, Dense(width), Threshold(threshold)).select("vec_id", "score", "is_outlier")
+    layout = Dense(width, "embedding")
+    embeddings = read_table(spark, data_dir, "embeddings").where(layout.is_valid())
+    return _against_itself(embeddings, layout, Threshold(threshold)).select("vec_id", "score", "is_outlier")
 
 
 def lineitem_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
     """List the order lines with an odd combination of quantity, price, discount, tax and line number."""
-    features = F.array(*(F.col(name) / scale for name, scale in LINEITEM_SCALES.items()))
-    lines = read_table(spark, data_dir, "lineitem").withColumn("features", features)
-    flagged = _against_itself(lines, Dense(len(LINEITEM_SCALES)), Threshold(threshold))
+    amounts = [F.col(name) / scale for name, scale in LINEITEM_SCALES.items()]
+    lines = read_table(spark, data_dir, "lineitem").where(reduce(and_, map(is_finite, amounts)))
+    lines = lines.withColumn("features", F.array(*amounts))
+    flagged = _against_itself(lines, Dense(len(amounts)), Threshold(threshold))
     return flagged.where("is_outlier").select("l_orderkey", "l_linenumber", "score")
 
 

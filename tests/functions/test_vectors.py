@@ -2,7 +2,7 @@ import math
 
 from pyspark.ml.linalg import Vectors
 
-from offspan import Sparse, with_features, with_unit_vector
+from offspan import Dense, Sparse, with_features, with_unit_vector
 from tests.support.compare import assert_same, rows_of
 
 
@@ -18,6 +18,21 @@ def test_unit_vectors_at_the_ends_of_the_double_range(spark):
     assert_same(rows_of(result), expected, tolerance=0)
 
 
+def test_dense_defects(spark):
+    cases = [
+        ([0.0, -0.0], None),
+        (None, "missing"),
+        ([], "wrong_width"),
+        ([None], "wrong_width"),
+        ([1.0, None], "null_element"),
+        ([math.nan, None], "null_element"),
+        ([1.0, -math.inf], "non_finite"),
+    ]
+    rows = spark.createDataFrame(cases, "features array<double>, expected string")
+    checked = rows.select(Dense(2).defect(), ~Dense(2).is_valid())
+    assert rows_of(checked.toDF("defect", "is_invalid")) == [(defect, defect is not None) for _, defect in cases]
+
+
 def test_sparse_defects(spark):
     cases = [
         (9, [0, 8], [0.0, 1.0], None),
