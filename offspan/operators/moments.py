@@ -38,7 +38,7 @@ def require_small_moments(layout: Layout) -> None:
 
 
 def second_moments(rows: DataFrame, layout: Dense, keep_scale: str | None = None) -> Moments:
-    """The moments of all rows at unit length, except those for which the column ``keep_scale`` is true."""
+    """The moments of all rows, each at unit length unless the boolean column ``keep_scale`` says otherwise."""
     require_small_moments(layout)
 
     def summands(vectors: pa.Array, unscaled: pa.Array | None = None) -> tuple[int, np.ndarray]:

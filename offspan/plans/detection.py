@@ -59,7 +59,7 @@ def fraction_split(
 
 
 def fraction_split_approx(spark: SparkSession, data_dir: str, *, fraction: float = FRACTION) -> DataFrame:
-    """Flag about that share of each batch, by a cutoff score that takes a single aggregate to find."""
+    """Flag about a fixed share of each batch, by a cutoff score that takes a single aggregate to find."""
     split = Fraction(fraction)
     scores = storage.materialize(scored_points(spark, data_dir).select("point_id", "batch_no", "score"), "scores")
     return splitting.flag_about(scores, split, "batch_no", "point_id")

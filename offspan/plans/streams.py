@@ -69,7 +69,7 @@ def stream_train_and_detect(
 def stream_detect_fraction_distributed(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, fraction: float = FRACTION
 ) -> DataFrame:
-    """The same, flagging a fixed share of every batch and learning under the distributed rule."""
+    """Flag a fixed share of every batch, save both sets, and learn under the distributed rule."""
     detector = _saving_detector(spark, out_dir, line_options(Fraction(fraction), Distributed()))
     return _saved_flags(detector.run(*_line_streams(spark, data_dir)))
 

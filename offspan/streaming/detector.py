@@ -46,6 +46,10 @@ METRICS_SCHEMA = (
     "seconds double, mean_seconds double"
 )
 
+# The sinks run side by side, and on a cluster each might score rows that are not cached yet. For a batch of more
+# rows than this, that would cost more than filling the cache first.
+LARGE_BATCH_ROWS = 1_000_000
+
 _METRICS_LINE = "Batch %(batch_no)d: %(n_outliers)d of %(n_rows)d flagged in %(seconds).3f s, mean %(mean_seconds).3f s"
 
 _log = logging.getLogger(__name__)
@@ -83,11 +87,13 @@ def monitor_batch(
         rows = rows.withColumn("_row", F.monotonically_increasing_id())
 
     with cached(with_score(rows, model.require_trained(), options.layout)) as scored:
+        if batch.n_monitored > LARGE_BATCH_ROWS:
+            scored.count()
         tie_break = [options.row_id or "_row"]
         flagged = flag_outliers(scored, options.split, tie_break, n_rows=batch.n_monitored).drop("_row")
         totals = flagged.agg(F.count_if("is_outlier"), F.sum("score"))
         emits = [partial(sink.write, batch_no, flagged) for sink in sinks]
-        *_, [(n_outliers, score_sum)] = together(rows.sparkSession, [*emits, totals.collect])
+        n_outliers, score_sum = together(rows.sparkSession, [*emits, totals.first])[-1]
         if n_outliers < batch.n_monitored:
             model = options.rule.update(model, flagged.where(~F.col("is_outlier")), options.layout)
 
@@ -183,8 +189,13 @@ class StreamingDetector:
         def quarantine(invalid: DataFrame) -> None:
             invalid.write.mode("overwrite").parquet(f"{self.folder}/quarantine/trigger={trigger}")
 
+        batch_key = options.batch_key()
         on_invalid = refuse_invalid if options.strict else quarantine
-        with admitted(rows, self.layout, options.batch_key(), on_invalid) as valid:
+        if trigger == self.progress.trigger and batch_key is not None:
+            # An earlier attempt dealt with the invalid rows and the first batches, so a backlog goes on from there.
+            rows = rows.where(batch_key > self.progress.batch_key)
+            on_invalid = None
+        with admitted(rows, self.layout, batch_key, on_invalid) as valid:
             self.advance(batches_of(valid, F.col(BATCH_KEY)), trigger)
 
     def advance(self, batches: Iterable[Batch], trigger: int = 0) -> None:

@@ -110,13 +110,13 @@ def test_a_crash_after_the_output_loses_repeats_and_relearns_nothing(folders, ru
             raise OSError("a crash made up for the test")
         write(spark, path, content)
 
-    for second, (feed, vectors) in enumerate([("train", TRAINING), ("monitor", MONITORED), ("monitor", [PROBE])]):
-        folders.land(feed, vectors, second=60 * second)
+    for minute, (feed, vectors) in enumerate([("train", TRAINING), ("monitor", MONITORED), ("monitor", [PROBE])]):
+        folders.land(feed, [*vectors, "header"], second=60 * minute)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
         patch.setattr(storage, "write_bytes", write_or_crash)
         run(BY_MINUTE)
     assert_same(run(BY_MINUTE), TWO_BATCHES, tolerance=1e-6)
-    assert (stored().model.n_updates, stored().metrics().count()) == (3, 2)
+    assert (stored().model.n_updates, stored().metrics().count(), stored().quarantine().count()) == (3, 2, 3)
 
 
 def test_live_delivery_with_restarts_equals_a_backlog_down_to_the_random_draws(folders, run):
