@@ -83,8 +83,9 @@ def canonical(values: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.n
     nonzero = values > ZERO_EIGENVALUE * values.max(initial=0.0)
     values = values[nonzero]
     vectors = vectors[nonzero]
-    peaks = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
-    return values, np.ascontiguousarray(vectors * np.sign(peaks)) + 0.0
+    peaks = vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)]
+    # Adding 0.0 turns the -0.0 that a change of sign can leave back into 0.0.
+    return values, np.ascontiguousarray(vectors * np.sign(peaks)[:, None]) + 0.0
 
 
 def orthonormal_span(rows: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ from offspan.functions import kernels
 from offspan.functions.scores import arrow_column
 from offspan.functions.vectors import Dense
 from offspan.model import Model, Moments, Shape
+from offspan.operators.grouping import apply_per_key
 from offspan.operators.lookup import Lookup
 from offspan.operators.moments import keyed_schema, merge_blocks, partial_moments
 from offspan.operators.split import Threshold
@@ -148,7 +149,7 @@ class KeyedModels:
         shape = self.shape
         rule = self.rule
 
-        def fold(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fold(value: pa.Scalar, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = Model.untrained(shape)
             moments = Moments.zero(shape.width)
             for batch in batches:
@@ -156,12 +157,12 @@ class KeyedModels:
                     model = model_in(batch.filter(batch["block"].is_null()), shape)
                     batch = batch.filter(batch["block"].is_valid())
                 moments += merge_blocks(batch, shape.width)
-            yield pa.record_batch({key: pa.repeat(group[0], 1), **model_columns(rule.fold(model, moments))})
+            yield pa.record_batch({key: pa.repeat(value, 1), **model_columns(rule.fold(model, moments))})
 
         blocks = partial_moments(rows, key, self.layout)
         if models is not None:
             blocks = blocks.unionByName(models, allowMissingColumns=True)
-        return blocks.groupBy(key).applyInArrow(fold, self.schema(rows))
+        return apply_per_key(blocks, key, fold, self.schema(rows))
 
     def detect(self, rows: DataFrame, models: DataFrame, threshold: Threshold) -> DataFrame:
         """Add ``basis_size``, ``score`` and ``is_outlier``. The last two are null for a key without a basis."""

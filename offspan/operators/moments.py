@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 from offspan.functions import kernels
 from offspan.functions.vectors import Dense, Layout
 from offspan.model import Moments
+from offspan.operators.grouping import apply_per_key, in_chunks
 from offspan.operators.lookup import in_key_order
 from offspan.operators.summation import sum_over_rows
 
@@ -60,7 +61,6 @@ def partial_moments(rows: DataFrame, key: str, layout: Dense) -> DataFrame:
     """
     require_small_moments(layout)
     width = layout.width
-    chunk_rows = CHUNK_BYTES // (8 * width)
     max_sums = CHUNK_BYTES // (8 * width * width)
 
     def encode(blocks: list[tuple[Any, int, np.ndarray]], key_type: pa.DataType) -> pa.RecordBatch:
@@ -70,7 +70,7 @@ def partial_moments(rows: DataFrame, key: str, layout: Dense) -> DataFrame:
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[Any, Moments] = {}
-        for chunk in _chunks(batches, chunk_rows):
+        for chunk in in_chunks(batches, CHUNK_BYTES):
             key_type = chunk[0].type
             blocks = []
             for value, group in _groups(chunk[0], layout.unit_rows(chunk[1])):
@@ -111,13 +111,13 @@ def moments_by_key(rows: DataFrame, key: str, layout: Dense, appended: np.ndarra
     """
     extra = Moments.zero(layout.width) if appended is None else Moments.of(appended)
 
-    def merge(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(value: pa.Scalar, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((merge_blocks(blocks, layout.width) for blocks in batches), extra)
-        arrays = [pa.repeat(group[0], 1), pa.array([total.n_rows]), kernels.to_lists(total.gram.reshape(1, -1))]
+        arrays = [pa.repeat(value, 1), pa.array([total.n_rows]), kernels.to_lists(total.gram.reshape(1, -1))]
         yield pa.record_batch(arrays, [key, "n_rows", "gram"])
 
     schema = keyed_schema(rows, key).add("n_rows", LongType()).add("gram", ArrayType(DoubleType()))
-    return partial_moments(rows, key, layout).groupBy(key).applyInArrow(merge, schema)
+    return apply_per_key(partial_moments(rows, key, layout), key, merge, schema)
 
 
 def moments_in_order(rows: DataFrame, batch: str, layout: Dense) -> Iterator[tuple[int, Moments]]:
@@ -131,18 +131,6 @@ def keyed_schema(rows: DataFrame, key: str) -> StructType:
     return StructType().add(key, rows.schema[key].dataType)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
-    pending, n_rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        n_rows += len(batch)
-        if n_rows >= min_rows:
-            yield pa.concat_batches(pending)
-            pending, n_rows = [], 0
-    if n_rows:
-        yield pa.concat_batches(pending)
-
-
 def _groups(keys: pa.Array, matrix: np.ndarray) -> Iterator[tuple[Any, np.ndarray]]:
     encoded = pc.dictionary_encode(keys, null_encoding="encode")
     codes = encoded.indices.to_numpy()
