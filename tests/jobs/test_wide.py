@@ -65,7 +65,8 @@ def test_update_randomized(spark, tables, out):
         weights = [row[3] for row in result[batch_no]]
         assert [row[1:3] for row in result[batch_no]] == [(component, len(batch)) for component in range(1, 9)]
         assert weights == sorted(weights, reverse=True) and weights[-1] == 0
-        np.testing.assert_allclose(weights, sketch.weights, atol=1e-3 * sketch.values[0])
+        exact_weights = np.pad(sketch.weights, (0, 8 - len(sketch.weights)))
+        np.testing.assert_allclose(weights, exact_weights, atol=1e-3 * sketch.values[0])
         assert load_model(spark, f"{out}/batch_no={batch_no}").model.weights.tolist() == weights
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from offspan import ResultFolders
-from offspan.plans.archive import import_archive, set_totals
+from offspan.plans.archive import batch_totals, import_archive, set_totals
 from tests.support.compare import assert_same, rows_of
 
 SCHEMA = "features array<double>, score double, is_outlier boolean"
@@ -42,6 +42,12 @@ def test_an_archive_with_one_numbered_file_per_batch(spark, tmp_path):
     assert_same(rows_of(rows), [([1.0, 2.0], 0.1, 1, False)] * 2 + [([-0.0001, 3.0], 0.9, 12, True)])
 
 
+def test_batch_totals_show_a_row_that_was_written_twice(spark):
+    rows = [(1, 7, 0.25, False), (1, 7, 0.25, False), (1, 8, 0.5, True)]
+    results = spark.createDataFrame(rows, "batch_no long, line_id long, score double, is_outlier boolean")
+    assert rows_of(batch_totals(results, "line_id")) == [(1, 3, 2, 1, 1.0)]
+
+
 def test_both_sets_cannot_share_a_folder():
     with pytest.raises(ValueError, match="different folders"):
         ResultFolders("/results", "/results/")

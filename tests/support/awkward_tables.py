@@ -38,8 +38,8 @@ ODD_LINES = [
 ]
 
 
-def write_awkward_tables(folder: Path) -> None:
-    random = np.random.default_rng(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> None:
+    random = np.random.default_rng(seed)
 
     def write(name: str, rows: list[tuple], **columns: pa.DataType) -> None:
         shuffled = [rows[place] for place in random.permutation(len(rows))]
