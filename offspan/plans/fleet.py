@@ -17,7 +17,7 @@ from offspan.operators.replay import Detector, History, judge, replay
 from offspan.operators.split import Threshold, flag_outliers
 from offspan.operators.updates import fit
 from offspan.sources.sketches import load_subspace
-from offspan.sources.tables import read_table
+from offspan.sources.tables import is_partitioned_by, read_table
 from offspan.streaming.intake import both_feeds
 
 LINES = Dense(16)
@@ -54,7 +54,9 @@ def valid_counters(spark: SparkSession, data_dir: str, feed: str | None = None)
 
 
 def point_history(spark: SparkSession, data_dir: str) -> History:
-    return History(valid_points(spark, data_dir), POINTS, batch="batch_no", tie_break=["point_id"])
+    """The points for a replay, which needs no staged copy of a table that is partitioned by batch."""
+    partitioned = is_partitioned_by(spark, data_dir, "points", "batch_no")
+    return History(valid_points(spark, data_dir), POINTS, "batch_no", ["point_id"], partitioned_by_batch=partitioned)
 
 
 def replayed_points(

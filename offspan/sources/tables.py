@@ -39,9 +39,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_partitioned_by(spark: SparkSession, data_dir: str, name: str, column: str) -> bool:
+    """Whether the table has a folder for each value of ``column``, so that one value can be read alone."""
+    return storage.has_match(spark, f"{data_dir}/{name}.parquet/{column}=*")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream: its present files first, then any that are added to it."""
-    if not storage.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
-    # As a glob, the path may also name a single file, which a file stream otherwise refuses.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if storage.exists(spark, path) and not storage.is_folder(spark, path):
+        # A file stream refuses a single file, unless it is named by a glob.
+        path = f"{data_dir}/{{{name}}}.parquet"
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
