@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offspan.functions.scores import residual_vector, score_step
@@ -24,7 +24,7 @@ def worst_per_batch(scored: DataFrame, batch: str, row_id: str, count: int) -> D
 def main_features(outliers: DataFrame, model: Model, layout: Dense, count: int) -> DataFrame:
     """For each scored row, the ``count`` features with the largest ``share`` of its squared score."""
 
-    def part(residual, feature_no):
+    def part(residual: Column, feature_no: Column) -> Column:
         share = F.try_divide(residual * residual, F.col("score") * F.col("score"))
         order = -score_step(share)
         return F.struct(order, feature_no.alias("feature_no"), residual.alias("residual"), share.alias("share"))

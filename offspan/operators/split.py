@@ -9,6 +9,7 @@ from typing import ClassVar
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from offspan.functions.scores import score_step, score_steps
 from offspan.operators.lookup import Lookup
@@ -95,8 +96,7 @@ def settle(
     fractions = {place: split for place, split in enumerate(splits) if isinstance(split, Fraction)}
     if not fractions:
         return list(splits)
-    if not tie_break:
-        raise ValueError("A fraction needs tie-break columns that identify the rows")
+    _check_tie_break(rows, tie_break)
     keys = rows.select(*tie_break, scores.alias("_scores"))
     keys = keys.select(*tie_break, F.posexplode("_scores").alias("_split", "score"))
     keys = keys.where(F.col("_split").isin(*fractions)).withColumn("_step", score_step(F.col("score")))
@@ -123,8 +123,7 @@ def flag_outliers(
     if batch is None or isinstance(split, Threshold):
         (cutoff,) = settle(scored, F.array("score"), [split], tie_break, n_rows)
         return scored.withColumn("is_outlier", cutoff.is_outlier(tie_break))
-    if not tie_break:
-        raise ValueError("A fraction needs tie-break columns that identify the rows")
+    _check_tie_break(scored, tie_break)
     key = _sort_key(tie_break)
     names = [f"_first_{place}" for place in range(len(key))]
     first = keys_at_position(scored.withColumns(dict(zip(names, key))), batch, names, split.quota)
@@ -146,11 +145,16 @@ def rank_by_score(scored: DataFrame, batch: str, tie_break: Sequence[str]) -> Da
     return number_rows(stepped, ["_step", *tie_break], within=[batch], output="score_rank").drop("_step")
 
 
+def _check_tie_break(rows: DataFrame, tie_break: Sequence[str]) -> None:
+    if not tie_break or not all(isinstance(rows.schema[name].dataType, IntegralType) for name in tie_break):
+        raise ValueError(f"A fraction needs whole-number tie-break columns, but got {list(tie_break)}")
+
+
 def _sort_key(tie_break: Sequence[str]) -> list[Column]:
     return [score_step(F.col("score")), *map(F.col, tie_break)]
 
 
-def _sorts_from(key: Sequence, first: Sequence):
+def _sorts_from(key: Sequence, first: Sequence) -> Column | np.ndarray:
     """Whether ``key >= first`` in dictionary order, for Spark columns and NumPy arrays alike."""
     if len(key) == 1:
         return key[0] >= first[0]

@@ -1,5 +1,6 @@
 """Complete jobs on a fleet's telemetry tables.
 
 Every job is a function ``(spark, data_dir)`` that returns a DataFrame, with its settings as keyword
-arguments. A job that writes takes a new ``out_dir``, and otherwise uses one under ``spark.checkpoint.dir``.
+arguments. A job that writes takes an ``out_dir``, which must be new unless the job says that it resumes. By
+default it gets a new one under ``spark.checkpoint.dir``.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
@@ -52,7 +52,7 @@ def set_totals(results: DataFrame) -> DataFrame:
     """Control totals of stored results: two rows per batch, with zeros for an empty set."""
     magnitude = F.aggregate("features", F.lit(0.0), lambda total, entry: total + F.abs(entry))
 
-    def totals(name: str):
+    def totals(name: str) -> Column:
         own = set_name() == name
         return F.struct(
             F.lit(name).alias("set_name"),

@@ -15,7 +15,7 @@ from offspan.operators.detect import detect
 from offspan.operators.split import Threshold
 from offspan.operators.updates import Randomized, fit
 from offspan.plans.fleet import COUNTER_SHAPE, COUNTERS, THRESHOLD, output_folder, valid_counters
-from offspan.sinks.models import save_model
+from offspan.sinks.models import ModelVersions, save_model
 from offspan.sinks.results import ResultFolders
 from offspan.sources.tables import stream_table
 from offspan.streaming.detector import StreamingDetector
@@ -58,18 +58,22 @@ def sparse_truncated_svd(
 def update_randomized(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = 0, probes: int | None = None
 ) -> DataFrame:
-    """Fold the training batches into a sketch by random probes, save it after each, and return its weights."""
+    """Fold the training batches into a sketch by random probes, save it after each, and return its weights.
+
+    Given the ``out_dir`` of an earlier run, it goes on from the newest sketch there and reads only later batches.
+    """
     rule = Randomized(seed=seed, probes=probes)
-    folder = output_folder(spark, out_dir, "sketches")
-    model = Model.untrained(COUNTER_SHAPE)
-    weights = []
-    training = valid_counters(spark, data_dir, TRAIN).select("batch_no", "feed", *COUNTERS.columns)
-    with staged(training, ["batch_no", "feed"]) as rows:
+    versions = ModelVersions(spark, output_folder(spark, out_dir, "sketches"))
+    model, training = versions.resume(Model.untrained(COUNTER_SHAPE), valid_counters(spark, data_dir, TRAIN))
+    with staged(training.select("batch_no", "feed", *COUNTERS.columns), ["batch_no", "feed"]) as rows:
         for batch in batches_of(rows, F.col("batch_no")):
             model = rule.update(model, batch.training, COUNTERS)
-            save_model(spark, model, f"{folder}/batch_no={batch.key}", rule=rule.name, seed=seed)
-            for component, weight in enumerate(padded(model.weights, COUNTER_SHAPE.sketch_size), start=1):
-                weights.append((batch.key, component, batch.n_training, weight))
+            versions.save(batch.key, model, rule=rule.name, seed=seed, batch_rows=batch.n_training)
+    weights = [
+        (batch_no, component, notes["batch_rows"], weight)
+        for batch_no, (sketch, notes) in versions.newest_first()
+        for component, weight in enumerate(padded(sketch.weights, COUNTER_SHAPE.sketch_size), start=1)
+    ]
     return storage.local_table(spark, weights, "batch_no long, component int, n_rows long, weight double")
 
 

@@ -7,13 +7,15 @@ is written last and holds that file's checksum, so a half-written model is never
 from __future__ import annotations
 
 import json
+import logging
 import zlib
-from dataclasses import asdict
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offspan import storage
 from offspan.errors import MissingModelError
@@ -24,6 +26,8 @@ from offspan.operators.updates import sketch_columns
 _SKETCH = "sketch.parquet"
 _MANIFEST = "_model.json"
 
+_log = logging.getLogger(__name__)
+
 
 class SavedModel(NamedTuple):
     model: Model
@@ -55,3 +59,33 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     directions = kernels.to_matrix(sketch["direction"], shape.width)
     strengths = sketch["eigenvalue"].to_numpy(), sketch["weight"].to_numpy()
     return SavedModel(Model(shape, directions, *strengths, **manifest["counts"]), manifest["notes"])
+
+
+@dataclass(frozen=True)
+class ModelVersions:
+    """Numbered models, each in a folder ``<path>/<counter>=<n>``. Spark reads them as one partitioned table."""
+
+    spark: SparkSession
+    path: str
+    counter: str = "batch_no"
+
+    def save(self, number: int, model: Model, **notes: Any) -> None:
+        save_model(self.spark, model, f"{self.path}/{self.counter}={number}", **notes)
+
+    def load(self, number: int) -> SavedModel:
+        return load_model(self.spark, f"{self.path}/{self.counter}={number}")
+
+    def newest_first(self) -> Iterator[tuple[int, SavedModel]]:
+        """The complete versions with their numbers, each loaded only when it is reached."""
+        entries = (name.partition("=") for name in storage.list_names(self.spark, self.path))
+        for number in sorted((int(value) for name, _, value in entries if name == self.counter), reverse=True):
+            try:
+                yield number, self.load(number)
+            except MissingModelError as error:
+                _log.warning("Ignoring a half-written model: %s", error)
+
+    def resume(self, start: Model, rows: DataFrame) -> tuple[Model, DataFrame]:
+        """The model to go on from, and the rows with a higher number than it has seen; at first, all of them."""
+        for number, saved in self.newest_first():
+            return saved.model, rows.where(rows[self.counter] > number)
+        return start, rows

@@ -51,7 +51,7 @@ def journal_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has just made under a random name. Nothing else is ever removed."""
+    """Remove a folder that the caller has just made under a random name."""
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
 

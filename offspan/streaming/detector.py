@@ -35,7 +35,7 @@ from offspan.operators.detect import with_score
 from offspan.operators.split import Fraction, flag_outliers
 from offspan.operators.validation import commonest_width, refuse_invalid
 from offspan.runtime import cached, together
-from offspan.sinks.models import SavedModel, load_model, save_model
+from offspan.sinks.models import ModelVersions, SavedModel
 from offspan.sinks.results import Sink
 from offspan.streaming.intake import BATCH_KEY, admitted, both_feeds, with_reason
 from offspan.streaming.options import DetectorOptions
@@ -101,15 +101,13 @@ def monitor_batch(
     return model, BatchReport(batch_no, batch.key, batch.n_monitored, n_outliers, score_sum, seconds)
 
 
+def _snapshots(spark: SparkSession, folder: str) -> ModelVersions:
+    return ModelVersions(spark, f"{folder}/models", counter="step")
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> SavedModel | None:
     """The newest completely saved model in a detector's folder."""
-    names = storage.list_names(spark, f"{folder}/models")
-    for step in sorted((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), reverse=True):
-        try:
-            return load_model(spark, f"{folder}/models/step={step}")
-        except MissingModelError:
-            _log.warning("Ignoring the half-written model of step %d", step)
-    return None
+    return next((saved for _, saved in _snapshots(spark, folder).newest_first()), None)
 
 
 class StreamingDetector:
@@ -210,8 +208,8 @@ class StreamingDetector:
             if batch.n_monitored:
                 model, progress = self._monitor(batch, model, progress)
             progress = replace(progress, step=progress.step + 1, trigger=trigger, batch_key=batch.key)
-            path = f"{self.folder}/models/step={progress.step}"
-            save_model(self.spark, model, path, options=self.options.to_json(), progress=asdict(progress))
+            notes = {"options": self.options.to_json(), "progress": asdict(progress)}
+            _snapshots(self.spark, self.folder).save(progress.step, model, **notes)
             self.model = model
             self.progress = progress
 

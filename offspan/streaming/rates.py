@@ -7,7 +7,7 @@ table itself is the state, and a trigger rewrites only the days that its rows fa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan.functions.times import HOUR, interval_start, utc_day
@@ -58,7 +58,7 @@ class HourlyRates:
         )
         is_repeat = F.max("last_trigger") >= trigger
 
-        def total(name: str):
+        def total(name: str) -> Column:
             stored_only = F.sum(F.when(F.col("last_trigger").isNotNull(), F.col(name)))
             return F.when(is_repeat, stored_only).otherwise(F.sum(name)).alias(name)
 

@@ -63,6 +63,12 @@ def test_values_out_of_range_are_refused(split, value):
         split(value)
 
 
+@pytest.mark.parametrize("tie_break", [[], ["features"]])
+def test_a_fraction_needs_whole_numbers_to_break_ties(model, monitored, tie_break):
+    with pytest.raises(ValueError, match="tie-break"):
+        detect(monitored, model, LAYOUT, Fraction(0.5), tie_break)
+
+
 def test_detection_needs_a_trained_model_of_the_right_width(model, monitored):
     with pytest.raises(UntrainedModelError, match="no training rows"):
         detect(monitored, Model.untrained(Shape.for_width(5)), LAYOUT, Threshold(0.5))

@@ -1,6 +1,7 @@
 """Jobs that resume must end up where a single run over all the input does."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,7 +10,7 @@ import pytest
 
 from offspan import Threshold
 from offspan.operators.keyed_replay import KeyedReplay
-from offspan.plans import devices, fleet, streams
+from offspan.plans import devices, fleet, sketching, streams, wide
 from offspan.streaming.per_key import PerKeyDetector
 from offspan.streaming.rates import HourlyRates
 from tests.support.compare import assert_same, rows_of
@@ -26,8 +27,11 @@ HALF_OF_EVERY_HOUR = pc.field("point_id") < 0
         (streams.stream_train, ["train_lines"], EARLY_MINUTES),
         (devices.stream_per_source_detect, ["points"], EARLY_BATCHES),
         (devices.stream_outlier_rate_windows, ["points"], HALF_OF_EVERY_HOUR),
+        (sketching.update_distributed, ["points"], EARLY_BATCHES),
+        (sketching.update_global, ["points"], EARLY_BATCHES),
+        (partial(wide.update_randomized, probes=24), ["sparse_points"], EARLY_BATCHES),
     ],
-    ids=["detector", "training", "per source", "hourly rates"],
+    ids=["detector", "training", "per source", "hourly rates", "sketch table", "exact", "randomized"],
 )
 def test_two_deliveries_with_a_stop_between(spark, awkward, tmp_path, out, job, names, comes_first):
     shutil.copytree(Path(awkward.path, "saved_sketches.parquet"), tmp_path / "saved_sketches.parquet")
