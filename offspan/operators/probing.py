@@ -86,7 +86,8 @@ def probed_spectrum(
     max_space = max(2 * block, min(MAX_SEARCH_BLOCKS * block, MAX_PROBE_CELLS // width))
 
     with cached(rows.select(*layout.columns)) as vectors:
-        n_tasks, image = _image_of_probes(vectors, layout, appended, probes, seed)
+        n_tasks = vectors.rdd.getNumPartitions()
+        image = _image_of_probes(vectors, layout, appended, probes, seed, n_tasks)
         fresh = _strongest_directions(image, block)
         space = np.zeros((width, 0))
         products = np.zeros((width, 0))
@@ -106,26 +107,26 @@ def probed_spectrum(
 
 
 def _image_of_probes(
-    vectors: DataFrame, layout: Layout, appended: np.ndarray, probes: int, seed: Seed
-) -> tuple[int, np.ndarray]:
-    """How many tasks have rows, and Nᵀ(N·probes) in single precision, which is enough to find where to look.
+    vectors: DataFrame, layout: Layout, appended: np.ndarray, probes: int, seed: Seed, n_tasks: int
+) -> np.ndarray:
+    """Nᵀ(N·probes) in single precision, which is enough to find where to look.
 
     The probes are not shipped: each task draws them from the seed when it meets its first row.
     """
     drawn = None
 
-    def summands(*arrays: pa.Array) -> tuple[bool, np.ndarray]:
+    def summands(*arrays: pa.Array) -> list[np.ndarray]:
         nonlocal drawn
-        if is_first := drawn is None:
+        if drawn is None:
             drawn = gaussian_probes(layout.width, probes, seed)
         unit_rows = layout.unit_rows(*arrays)
-        return is_first, unit_rows.T @ (unit_rows @ drawn)
+        return [unit_rows.T @ (unit_rows @ drawn)]
 
-    n_tasks, image = sum_over_rows(vectors, summands, [(), (layout.width, probes)], np.float32)
+    (image,) = sum_over_rows(vectors, summands, [(layout.width, probes)], np.float32, n_tasks)
     if len(appended):
         extra = appended.astype(np.float32)
         image += extra.T @ (extra @ gaussian_probes(layout.width, probes, seed))
-    return int(n_tasks), image
+    return image
 
 
 def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray, n_tasks: int) -> tuple[int, np.ndarray]:
