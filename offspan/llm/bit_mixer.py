@@ -9,6 +9,7 @@ depends on nothing else, so equal windows are computed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ import pyarrow.compute as pc
 from offspan.llm import ragged
 from offspan.llm.calibration import sigmoid
 
+MAX_HELD_WINDOWS = 5 << 19
+
 # Bytes that UTF-8 never has. One fills the history before a text, and the other is predicted as its end.
 _BEFORE, _END = 0xFE, 0xFF
 
@@ -67,20 +70,43 @@ class Contexts:
 
     def cells(self, windows: np.ndarray, order: int) -> np.ndarray:
         """For each window, the cells that count its 8 bits in the context of one order."""
-        hashes = ((windows << 8) & _top_bytes(order) | order + 1) * np.uint64(0x9E3779B97F4A7C15)
-        hashes = (hashes ^ hashes >> 32) * np.uint64(0xBF58476D1CE4E5B9)
-        firsts = 2 * (hashes >> (64 - self.table_bits)).view(np.int64)
+        firsts = 2 * _hashed((windows << 8) & _top_bytes(order) | order + 1, self.table_bits)
         return firsts[:, None] + _CELLS.take(_bytes_of(windows), axis=0)
 
-    def count(self, counts: np.ndarray, windows: np.ndarray) -> None:
-        """Add the windows' bits to ``counts``. Sorted windows stay sorted when their oldest bytes are dropped."""
-        windows, repeats = np.unique(windows, return_counts=True)
+    def count(self, counts: np.ndarray, windows: np.ndarray, repeats: np.ndarray) -> None:
+        """Add the bits of sorted windows to ``counts``. They stay sorted when their oldest bytes are dropped."""
         for order in reversed(self.orders):
-            windows = windows & _top_bytes(order + 1)
-            firsts = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
-            windows, repeats = windows[firsts], np.add.reduceat(repeats, firsts, dtype=counts.dtype)
+            windows, repeats = _folded(windows & _top_bytes(order + 1), repeats)
             for step in steps(len(windows)):
-                np.add.at(counts, self.cells(windows[step], order).ravel(), repeats[step].repeat(8))
+                np.add.at(counts, self.cells(windows[step], order).ravel(), repeats[step].astype(float).repeat(8))
+
+
+def distinct_windows(runs: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted, distinct windows of all runs and their repeats, about ``MAX_HELD_WINDOWS`` at a time."""
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    held, held_repeats = none
+    for run in runs:
+        windows, repeats = np.unique(run, return_counts=True)
+        places, known = _find(held, windows)
+        held_repeats[places[known]] += repeats[known]
+        held = np.insert(held, places[~known], windows[~known])
+        held_repeats = np.insert(held_repeats, places[~known], repeats[~known])
+        if len(held) >= MAX_HELD_WINDOWS:
+            yield held, held_repeats
+            held, held_repeats = none
+    if len(held):
+        yield held, held_repeats
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value belongs, and whether it is there."""
+    places = np.searchsorted(ascending, wanted)
+    return places, ascending.take(places, mode="clip") == wanted if len(ascending) else places < 0
+
+
+def _folded(windows: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
+    return windows[firsts], np.add.reduceat(repeats, firsts)
 
 
 def steps(count: int) -> list[slice]:
@@ -140,8 +166,9 @@ class Mixer:
         return costs
 
     def learn(self, windows: np.ndarray, repeats: np.ndarray, rate: float = 0.05) -> None:
-        """Predict the windows a few at a time, and after each few take an AdaGrad step against the coding cost."""
-        for step in steps(len(windows)):
+        """Predict the windows in random order, and after each few take an AdaGrad step against the coding cost."""
+        shuffled = np.random.default_rng(0).permutation(len(windows))
+        for step in (shuffled[run] for run in steps(len(windows))):
             guess = self._predict(windows[step])
             bits = _BITS.take(_bytes_of(windows[step]), axis=0).ravel()
             times = repeats[step].astype(np.float32).repeat(8)
@@ -168,6 +195,33 @@ class Mixer:
         return _Prediction(inputs, gates, mixed, knots, upper_shares, mixed + lower + upper_shares * (upper - lower))
 
 
+class CostCache:
+    """The costs of a mixer that no longer learns, kept in a table of fixed size where new windows evict old ones."""
+
+    def __init__(self, mixer: Mixer, bits: int = 22) -> None:
+        self.mixer = mixer
+        self.bits = bits
+        # No window has the filler on top, so it marks the free entries.
+        self.windows = np.full(1 << bits, _BEFORE << 56, np.uint64)
+        self.known = np.zeros(1 << bits, np.float32)
+
+    def costs(self, windows: np.ndarray) -> np.ndarray:
+        entries = _hashed(windows, self.bits)
+        costs = self.known.take(entries)
+        missed = np.flatnonzero(self.windows.take(entries) != windows)
+        distinct = pa.array(windows[missed]).dictionary_encode()
+        costs[missed] = self.mixer.costs(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        self.windows[entries[missed]] = windows[missed]
+        stored = missed[self.windows[entries[missed]] == windows[missed]]
+        self.known[entries[stored]] = costs[stored]
+        return costs
+
+
+def _hashed(values: np.ndarray, bits: int) -> np.ndarray:
+    hashes = (values ^ values >> 32) * np.uint64(0x9E3779B97F4A7C15)
+    return ((hashes ^ hashes >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> (64 - bits)).view(np.int64)
+
+
 def _bytes_of(windows: np.ndarray) -> np.ndarray:
     return (windows >> 56).view(np.int64)
 

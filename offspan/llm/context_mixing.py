@@ -9,14 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offspan.functions.scores import arrow_column
 from offspan.llm import ragged
-from offspan.llm.bit_mixer import Contexts, Mixer, log_odds
-from offspan.llm.corpus import text_of
+from offspan.llm.bit_mixer import Contexts, CostCache, Mixer, distinct_windows, log_odds
+from offspan.llm.corpus import KEY_FIELD, row_key, text_of
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
+_SCORED_BYTES = 1 << 18
 _SEGMENT_CELLS = 1 << 14
 _SEGMENTS = "segment int, cells binary"
 
@@ -42,8 +41,8 @@ def fit_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixing
 
     def count(chunks: Iterator[pa.Array]) -> np.ndarray:
         counts = np.zeros(contexts.n_cells)
-        for chunk in chunks:
-            contexts.count(counts, contexts.windows(chunk))
+        for windows, repeats in distinct_windows(map(contexts.windows, chunks)):
+            contexts.count(counts, windows, repeats)
         return counts
 
     counts = _sum_over_tasks(texts, count, contexts.n_cells)
@@ -52,10 +51,8 @@ def fit_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixing
     def train(chunks: Iterator[pa.Array]) -> np.ndarray:
         mixer = Mixer(contexts, training_odds.value)
         n_bytes = 0
-        for chunk in chunks:
-            windows, repeats = np.unique(contexts.windows(chunk), return_counts=True)
-            shuffled = np.random.default_rng(0).permutation(len(windows))
-            mixer.learn(windows[shuffled], repeats[shuffled])
+        for windows, repeats in distinct_windows(map(contexts.windows, chunks)):
+            mixer.learn(windows, repeats)
             n_bytes += repeats.sum()
         return n_bytes * np.append(mixer.parameters.astype(np.float64), 1)
 
@@ -66,25 +63,22 @@ def fit_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixing
     return MixingModel(contexts, broadcast(odds), sums[:-1] / sums[-1] if sums[-1] else untrained)
 
 
-def with_code_length(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Add the ``bits`` that the model needs for each text, and its ``bits_per_byte``.
+def code_lengths(docs: DataFrame, model: MixingModel) -> DataFrame:
+    """For every row its ``key``, the ``bits`` that the model needs for its text, and its ``bits_per_byte``.
 
     What is coded is the UTF-8 of the text, with A to Z lower-cased, and one more byte that ends it. A null or empty
     text is that byte alone. Scoring does not change the model, so equal texts score the same.
     """
 
-    def code_length(texts: pa.Array) -> pa.Array:
-        mixer = Mixer(model.contexts, model.odds.value, model.parameters)
-        sizes = ragged.lengths(texts) + 1
-        bits = np.zeros(len(texts))
-        for cut in ragged.cuts(sizes, _CHUNK_BYTES):
-            windows = pa.array(model.contexts.windows(texts[cut])).dictionary_encode()
-            costs = mixer.costs(windows.dictionary.to_numpy())
-            bits[cut] = ragged.row_sums(costs[windows.indices.to_numpy()], sizes[cut], np.float64)
-        return pa.array(bits)
-
-    coded = docs.withColumn("bits", arrow_column(code_length, "double", text_of()))
-    return coded.withColumn("bits_per_byte", F.col("bits") / (F.octet_length(text_of()) + 1))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = CostCache(Mixer(model.contexts, model.odds.value, model.parameters))
+        for chunk in ragged.chunks(batches, "text", _SCORED_BYTES):
+            sizes = ragged.lengths(chunk["text"]) + 1
+            bits = ragged.row_sums(cache.costs(model.contexts.windows(chunk["text"])), sizes, np.float64)
+            yield pa.record_batch({"key": chunk["key"], "bits": bits, "bits_per_byte": bits / sizes})
+
+    texts = docs.select(row_key().alias("key"), text_of().alias("text"))
+    return texts.mapInArrow(score, f"{KEY_FIELD}, bits double, bits_per_byte double")
 
 
 def _sum_over_tasks(texts: DataFrame, partial: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:

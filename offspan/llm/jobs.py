@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from offspan import storage
 from offspan.llm.bpe import BpeCodec
-from offspan.llm.context_mixing import fit_mixing_model, with_code_length
-from offspan.llm.corpus import read_documents, read_labels, row_key
+from offspan.llm.context_mixing import code_lengths, fit_mixing_model
+from offspan.llm.corpus import read_documents, read_labels
 from offspan.llm.licenses import scan_licenses
 from offspan.llm.lines import keep_bitmaps, with_kept_lines
 from offspan.llm.mixing import plan_mixture
@@ -144,8 +144,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     training = docs.where(~held_out)
     unigrams = fit_unigram_model(training)
-    coded = with_code_length(docs, fit_mixing_model(training))
-    coded = coded.select(row_key().alias("key"), "bits", "bits_per_byte").dropDuplicates(["key"])
+    coded = code_lengths(docs, fit_mixing_model(training)).dropDuplicates(["key"])
     scores = unigram_scores(docs, unigrams).join(coded, "key").withColumn("doc_id", F.col("key.doc_id"))
     return scores.select(
         "doc_id",

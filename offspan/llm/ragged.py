@@ -84,3 +84,5 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_SI
     for batch in batches:
         for cut in cuts(lengths(batch[column]), limit):
             yield batch[cut]
+        # A worker outlives its task, and would add what Arrow's pool has kept to what NumPy needs in the next.
+        pa.default_memory_pool().release_unused()

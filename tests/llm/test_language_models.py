@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offspan.llm import jobs, unigram
-from offspan.llm.bit_mixer import Contexts, Mixer, log_odds
-from offspan.llm.context_mixing import fit_mixing_model, with_code_length
+from offspan.llm import bit_mixer, jobs, unigram
+from offspan.llm.bit_mixer import Contexts, CostCache, Mixer, distinct_windows, log_odds
+from offspan.llm.context_mixing import code_lengths, fit_mixing_model
 from tests.llm.corpora import frame, lower, prose, words
 
 SMALL = Contexts(table_bits=18)
@@ -50,7 +50,7 @@ def test_unseen_prose_is_cheap_and_noise_is_dear(spark, model):
     text = prose(500, 1000)
     shuffled = "".join(random.Random(0).sample(text, len(text)))
     texts = [text, text.replace("a", "A"), shuffled, None, ""]
-    rows = with_code_length(frame(spark, texts), model).orderBy("doc_id").collect()
+    rows = code_lengths(frame(spark, texts), model).orderBy("key").collect()
     assert rows[0].bits == rows[1].bits and rows[3].bits == rows[4].bits > 0
     assert rows[0].bits < 0.8 * 8 * len(zlib.compress(text.encode(), 9))
     assert rows[2].bits_per_byte > 2 * rows[0].bits_per_byte
@@ -73,6 +73,16 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
         assert np.exp2(-mixer.costs(continuations)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_remembering_and_merging_windows_changes_nothing(model, monkeypatch):
+    monkeypatch.setattr(bit_mixer, "MAX_HELD_WINDOWS", 2500)
+    runs = [SMALL.windows(pa.array([prose(seed, 300)])) for seed in range(5)]
+    mixer = Mixer(SMALL, model.odds.value, model.parameters)
+    cache = CostCache(mixer, bits=10)
+    assert all(np.array_equal(cache.costs(run), mixer.costs(run)) for run in runs)
+    merged = [windows.repeat(repeats) for windows, repeats in distinct_windows(runs)]
+    assert 1 < len(merged) < len(runs) and sorted(np.concatenate(merged)) == sorted(np.concatenate(runs))
+
+
 def test_every_bit_of_every_text_is_counted(spark):
     texts = [prose(1, 50), "", "😀", prose(1, 50)]
     counts = np.zeros(SMALL.n_cells)
@@ -84,4 +94,4 @@ def test_every_bit_of_every_text_is_counted(spark):
 
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     untrained = fit_mixing_model(frame(spark, []), SMALL)
-    assert with_code_length(frame(spark, ["any text"]), untrained).first().bits_per_byte == pytest.approx(8)
+    assert code_lengths(frame(spark, ["any text"]), untrained).first().bits_per_byte == pytest.approx(8)
