@@ -7,6 +7,7 @@ and mean UTC; declaring them ``timestamp`` reads them as those instants in any s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from offspan import storage
 
@@ -44,10 +45,15 @@ def is_partitioned_by(spark: SparkSession, data_dir: str, name: str, column: str
     return storage.has_match(spark, f"{data_dir}/{name}.parquet/{column}=*")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old. Spark's own passes over those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "3650000d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream: its present files first, then any that are added to it."""
     path = f"{data_dir}/{name}.parquet"
     if storage.exists(spark, path) and not storage.is_folder(spark, path):
         # A file stream refuses a single file, unless it is named by a glob.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(path)

@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offspan.sources.tables import file_stream
+
 LINE_SCHEMA = "file_name string, arrived_at timestamp, line_text string"
 
 # What Spark puts in a folder's name for an empty value.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def watch_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of every file in a folder, those that are there already included, each file once."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_origin(reader.text(folder))
+    return _with_origin(file_stream(spark).option("recursiveFileLookup", True).text(folder))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,18 +14,10 @@ from offspan.streaming.running import RunningStream, triggered
 
 
 def watch_folders(
-    detector: StreamingDetector,
-    train_dir: str,
-    monitor_dir: str,
-    every_seconds: int | None = None,
-    max_monitored_files: int | None = None,
+    detector: StreamingDetector, train_dir: str, monitor_dir: str, every_seconds: int | None = None
 ) -> RunningStream:
-    """Run a detector on the files that land in two folders: every few seconds, or until it has caught up.
-
-    With ``max_monitored_files``, a trigger takes only that many, oldest first, and leaves the rest to the next.
-    """
-    training = watch_lines(detector.spark, train_dir)
-    monitored = watch_lines(detector.spark, monitor_dir, max_monitored_files)
+    """Run a detector on the files that land in two folders: every few seconds, or until it has caught up."""
+    training, monitored = (watch_lines(detector.spark, folder) for folder in (train_dir, monitor_dir))
     return detector.start(training, monitored, every_seconds)
 
 

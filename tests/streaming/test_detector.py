@@ -179,14 +179,13 @@ def test_typed_rows_are_checked_too_and_each_batch_is_scored_once_for_all_sinks(
     assert "InMemoryTableScan" in capsys.readouterr().out
 
 
-def test_a_rate_limit_spreads_a_backlog_over_triggers(spark, folders, out):
+def test_a_file_of_any_age_is_read_once_after_a_stop(folders, run):
     folders.land("train", TRAINING)
-    folders.land("monitor", [PROBE], second=2)
-    folders.land("monitor", MONITORED, second=1)
-    sets = ResultFolders.under(f"{out}/sets")
-    detector = StreamingDetector(spark, out, OPTIONS, [sets])
-    watch_folders(detector, folders.train, folders.monitor, max_monitored_files=1).wait()
-    assert_same(rows_of(sets.read(spark)), TWO_BATCHES, tolerance=1e-6)
+    folders.land("monitor", MONITORED)
+    run()
+    folders.land("monitor", [PROBE], second=1)
+    for _ in range(2):
+        assert_same(run(), TWO_BATCHES, tolerance=1e-6)
 
 
 def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, folders, out):
