@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +18,9 @@ from offspan.runtime import together
 NORMAL = "normal"
 OUTLIER = "outlier"
 
+# A pipe keeps a write of this size whole, so the lines of concurrent tasks do not run into each other.
+_ATOMIC_WRITE_BYTES = 4096
+
 
 def set_name() -> Column:
     return F.when(F.col("is_outlier"), OUTLIER).otherwise(NORMAL).alias("set_name")
@@ -134,7 +136,10 @@ def print_lines(lines: DataFrame, to_console: bool = False) -> None:
 
 
 def _print_each(lines: Iterable[str]) -> None:
-    # One write per line keeps the lines of concurrent tasks whole.
+    chunk = ""
     for line in lines:
-        sys.stdout.write(f"{line}\n")
-        sys.stdout.flush()
+        if len(chunk) + len(line) >= _ATOMIC_WRITE_BYTES:
+            print(chunk, end="", flush=True)
+            chunk = ""
+        chunk += f"{line}\n"
+    print(chunk, end="", flush=True)

@@ -10,6 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -20,16 +22,23 @@ from pyspark.sql.types import StructType
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a folder under ``spark.checkpoint.dir`` that no other call will name."""
+def scratch_root(spark: SparkSession) -> str:
+    """The library's folder under ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="offspan-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/offspan/{label}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
+    return f"{(root or _local_root()).rstrip('/')}/offspan"
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="offspan-")).as_uri()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Name a scratch folder that no other call will name."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,7 +48,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        _remove_own(spark, folder)
+        remove_own(spark, folder)
 
 
 @contextmanager
@@ -47,11 +56,11 @@ def journal_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent`` that is removed if the block succeeds, and left for recovery if not."""
     folder = f"{parent}/{uuid.uuid4().hex}"
     yield folder
-    _remove_own(spark, folder)
+    remove_own(spark, folder)
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has just made under a random name."""
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself, in this run."""
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
 
