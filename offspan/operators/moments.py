@@ -35,7 +35,7 @@ def has_small_moments(layout: Layout) -> bool:
 
 def require_small_moments(layout: Layout) -> None:
     if not has_small_moments(layout):
-        raise ValueError(f"Sparse vectors and those wider than {MAX_GRAM_WIDTH} need the randomized rule")
+        raise ValueError(f"Sparse vectors and widths over {MAX_GRAM_WIDTH} need a sketch rule, such as the randomized")
 
 
 def second_moments(rows: DataFrame, layout: Dense, keep_scale: str | None = None) -> Moments:

@@ -8,12 +8,13 @@ that they meet the tolerance, so the accuracy does not depend on how fast the sp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offspan.errors import NotConvergedError
 from offspan.functions import kernels
@@ -32,8 +33,13 @@ CONVERGED = 1e-10
 
 MAX_PASSES = 300
 MAX_SEARCH_BLOCKS = 12
+MAX_SEARCH_CELLS = 1 << 24
 MAX_PROBE_CELLS = 1 << 26
 
+# Each task of a pass reads this many vector entries for every number that it emits, however the rows are filed.
+ENTRIES_PER_SUMMED_CELL = 4
+_MAX_TASKS = 1 << 30
+
 Seed = int | Sequence[int]
 
 
@@ -48,7 +54,7 @@ class Spectrum(NamedTuple):
 def probe_count(width: int, count: int, probes: int | None) -> int:
     """How many probes to draw for ``count`` directions: 100 for each by default, never more than the width."""
     if probes is None:
-        probes = max(count, min(PROBES_PER_DIRECTION * count, MAX_PROBE_CELLS // width))
+        probes = PROBES_PER_DIRECTION * count
     probes = min(probes, width)
     if probes < count:
         raise ValueError(f"{count} directions need at least as many probes and features, but got {probes}")
@@ -61,11 +67,14 @@ def gaussian_probes(width: int, probes: int, seed: Seed) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((width, probes), dtype=np.float32)
 
 
-def probed_eigenpairs(gram: np.ndarray, count: int, probes: int | None, seed: Seed) -> tuple[np.ndarray, ...]:
-    """The leading eigenpairs of a small matrix within its image of the probes; exact once they fill the width."""
-    image, _ = np.linalg.qr(gram @ gaussian_probes(len(gram), probe_count(len(gram), count, probes), seed))
-    values, vectors = kernels.eigenpairs(image.T @ gram @ image, count)
-    return kernels.canonical(values, vectors @ image.T)
+def probed_eigenpairs(
+    gram: np.ndarray, count: int, probes: int | None, seed: Seed, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """What ``probed_spectrum`` finds, from second moments at hand. Probes that fill the width leave nothing to find."""
+    probes = probe_count(len(gram), count, probes)
+    if probes == len(gram):
+        return kernels.eigenpairs(gram, count)
+    return _refine(gram @ gaussian_probes(len(gram), probes, seed), gram.dot, count, tolerance)
 
 
 def probed_spectrum(
@@ -79,36 +88,57 @@ def probed_spectrum(
     tolerance: float = ESTIMATED,
 ) -> Spectrum:
     """The ``count`` leading eigenpairs of the second moments of the unit rows and the rows ``appended``."""
-    width = layout.width
     probes = probe_count(layout.width, count, probes)
-    appended = np.zeros((0, width)) if appended is None else appended
-    block = min(probes, count + OVERSAMPLING)
-    max_space = max(2 * block, min(MAX_SEARCH_BLOCKS * block, MAX_PROBE_CELLS // width))
+    appended = np.zeros((0, layout.width)) if appended is None else appended
 
     with cached(rows.select(*layout.columns)) as vectors:
-        n_tasks = vectors.rdd.getNumPartitions()
-        image = _image_of_probes(vectors, layout, appended, probes, seed, n_tasks)
-        fresh = _strongest_directions(image, block)
-        space = np.zeros((width, 0))
-        products = np.zeros((width, 0))
-        for _ in range(MAX_PASSES):
-            n_rows, product = _gram_product(vectors, layout, fresh, n_tasks)
-            space = np.hstack([space, fresh])
-            products = np.hstack([products, product + appended.T @ (appended @ fresh)])
-            values, space, products = _best_estimates(space, products, max_space)
-
-            residuals = products[:, :block] - space[:, :block] * values[:block]
-            allowed = tolerance * np.abs(values[:block]) + 0.1 * kernels.ZERO_EIGENVALUE * abs(values[0])
-            unsettled = np.linalg.norm(residuals, axis=0) > allowed
-            fresh = _new_directions(residuals[:, unsettled], space)
-            if not unsettled[:count].any() or fresh.size == 0:
-                return Spectrum(n_rows, *kernels.canonical(values[:count], space[:, :count].T))
+        n_rows, n_entries = vectors.agg(F.count("*"), F.sum(F.size(layout.columns[0]))).first()
+
+        def in_tasks_for(n_columns: int) -> DataFrame:
+            n_tasks = (n_entries or 0) // (ENTRIES_PER_SUMMED_CELL * layout.width * n_columns)
+            return vectors.coalesce(min(max(n_tasks, 1), _MAX_TASKS))
+
+        def multiply(factor: np.ndarray) -> np.ndarray:
+            return _gram_product(in_tasks_for(factor.shape[1]), layout, factor) + appended.T @ (appended @ factor)
+
+        image = _image_of_probes(in_tasks_for(probes), layout, appended, probes, seed)
+        return Spectrum(n_rows, *_refine(image, multiply, count, tolerance))
+
+
+def _refine(
+    image: np.ndarray, multiply: Callable[[np.ndarray], np.ndarray], count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a search space from the probes' image by its best estimates' residuals, until those are small enough."""
+    width, probes = image.shape
+    block = min(probes, count + OVERSAMPLING)
+    max_space = max(3 * block, min(MAX_SEARCH_BLOCKS * block, MAX_SEARCH_CELLS // width))
+    fresh = _strongest_directions(image, block)
+    # One direction per row, so that the part in use is contiguous.
+    space, products = np.empty((2, max_space, width))
+    projected = np.zeros((max_space, max_space))
+    used = 0
+    for _ in range(MAX_PASSES):
+        added = slice(used, used + fresh.shape[1])
+        used = added.stop
+        space[added], products[added] = fresh.T, multiply(fresh).T
+        projected[added, :used] = products[added] @ space[:used].T
+        values, rotation = np.linalg.eigh(projected[:used, :used], UPLO="L")
+        values, rotation = values[::-1], rotation.T[::-1].copy()
+
+        estimates = rotation[:block] @ space[:used]
+        residuals = rotation[:block] @ products[:used] - values[:block, None] * estimates
+        allowed = tolerance * np.abs(values[:block]) + 0.1 * kernels.ZERO_EIGENVALUE * abs(values[0])
+        unsettled = np.linalg.norm(residuals, axis=1) > allowed
+        if not unsettled[:count].any() or (fresh := _new_directions(residuals[unsettled].T, space[:used].T)).size == 0:
+            return kernels.canonical(values[:count], estimates[:count])
+        if used + fresh.shape[1] > max_space:
+            kept = max_space // 2
+            space[:kept], products[:kept] = rotation[:kept] @ space[:used], rotation[:kept] @ products[:used]
+            projected[:kept, :kept], used = np.diag(values[:kept]), kept
     raise NotConvergedError(f"The leading directions did not reach {tolerance} in {MAX_PASSES} passes")
 
 
-def _image_of_probes(
-    vectors: DataFrame, layout: Layout, appended: np.ndarray, probes: int, seed: Seed, n_tasks: int
-) -> np.ndarray:
+def _image_of_probes(vectors: DataFrame, layout: Layout, appended: np.ndarray, probes: int, seed: Seed) -> np.ndarray:
     """Nᵀ(N·probes) in single precision, which is enough to find where to look.
 
     The probes are not shipped: each task draws them from the seed when it meets its first row.
@@ -122,26 +152,25 @@ def _image_of_probes(
         unit_rows = layout.unit_rows(*arrays)
         return [unit_rows.T @ (unit_rows @ drawn)]
 
-    (image,) = sum_over_rows(vectors, summands, [(layout.width, probes)], np.float32, n_tasks)
+    (image,) = sum_over_rows(vectors, summands, [(layout.width, probes)], np.float32)
     if len(appended):
         extra = appended.astype(np.float32)
         image += extra.T @ (extra @ gaussian_probes(layout.width, probes, seed))
     return image
 
 
-def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray, n_tasks: int) -> tuple[int, np.ndarray]:
-    """The row count and Nᵀ(N·factor). The broadcast factor is no larger than the probes, whose size is checked."""
+def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray) -> np.ndarray:
+    """Nᵀ(N·factor). The broadcast factor is no larger than the probes, whose size is checked."""
     shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(factor))
 
-    def summands(*arrays: pa.Array) -> tuple[int, np.ndarray]:
+    def summands(*arrays: pa.Array) -> list[np.ndarray]:
         unit_rows = layout.unit_rows(*arrays)
-        return len(unit_rows), unit_rows.T @ (unit_rows @ shared.value)
+        return [unit_rows.T @ (unit_rows @ shared.value)]
 
     try:
-        n_rows, product = sum_over_rows(vectors, summands, [(), factor.shape], n_tasks=n_tasks)
+        return sum_over_rows(vectors, summands, [factor.shape])[0]
     finally:
         shared.destroy()
-    return int(n_rows), product
 
 
 def _strongest_directions(image: np.ndarray, count: int) -> np.ndarray:
@@ -150,13 +179,6 @@ def _strongest_directions(image: np.ndarray, count: int) -> np.ndarray:
     return np.linalg.qr((image @ mixtures[:, : -count - 1 : -1].copy()).astype(np.float64)).Q
 
 
-def _best_estimates(space: np.ndarray, products: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """Rotate the search space onto its best eigenvector estimates, strongest first, and keep only so many."""
-    values, rotation = np.linalg.eigh(space.T @ products)
-    rotation = rotation[:, ::-1][:, :keep].copy()
-    return values[::-1][:keep], space @ rotation, products @ rotation
-
-
 def _new_directions(residuals: np.ndarray, space: np.ndarray) -> np.ndarray:
     """Orthonormal columns for the part of the residuals that the search space does not cover yet."""
     directions = residuals / np.linalg.norm(residuals, axis=0)

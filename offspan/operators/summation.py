@@ -16,7 +16,6 @@ MAX_LANES = 1024
 
 # Partial sums are collected without a shuffle only while they are certain to fit this budget.
 MAX_COLLECTED_BYTES = 64 << 20
-MIN_TASKS = 1024
 
 _SLABS = "slab long, cells binary"
 
@@ -26,13 +25,11 @@ def sum_over_rows(
     summands: Callable[..., Sequence[np.ndarray | int]],
     shapes: Sequence[tuple[int, ...]],
     dtype: type = np.float64,
-    n_tasks: int | None = None,
 ) -> list[np.ndarray]:
     """Call ``summands`` with the columns of every Arrow batch and add up what it returns, array by array.
 
-    Each task emits one partial sum. Where the budget holds a partial for as many tasks as the cluster can use,
-    or for the ``n_tasks`` that the rows are known to fill, the task count is capped there and the partials are
-    collected. Otherwise a shuffle first merges them, slab by slab, into as many lanes as the budget holds.
+    Each task emits one partial sum. Where the budget holds them all, they are collected. Otherwise a shuffle first
+    merges them, slab by slab, into as many lanes as the budget holds. Tasks keep their size either way.
     """
     n_slabs = max(1, math.ceil(sum(map(math.prod, shapes)) / SLAB_CELLS))
 
@@ -48,8 +45,8 @@ def sum_over_rows(
         yield _encode(_merge(batches, dtype))
 
     max_partials = MAX_COLLECTED_BYTES // (n_slabs * SLAB_CELLS * np.dtype(dtype).itemsize)
-    if max_partials >= (n_tasks or max(MIN_TASKS, 4 * rows.sparkSession.sparkContext.defaultParallelism)):
-        partials = rows.coalesce(max_partials).mapInArrow(add_rows, _SLABS)
+    if max_partials >= rows.rdd.getNumPartitions():
+        partials = rows.mapInArrow(add_rows, _SLABS)
     else:
         lane = F.spark_partition_id() % min(max(max_partials, 1), MAX_LANES)
         partials = rows.mapInArrow(add_rows, _SLABS).withColumn("lane", lane)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,19 @@ class UpdateRule:
 
     def check(self, layout: Layout) -> None:
         """Raise if the rule cannot learn from vectors of this layout."""
-        require_small_moments(layout)
+
+    def folds(self, layout: Layout) -> bool:
+        """Whether ``update`` does no more than ``fold`` the rows' moments, which a caller may have at hand."""
+        return has_small_moments(layout)
 
     def update(self, model: Model, rows: DataFrame, layout: Layout) -> Model:
-        """Learn from a DataFrame of valid vectors."""
-        return self.fold(model, second_moments(rows, layout))
+        """Learn from a DataFrame of valid vectors. Moments that are too large to form are decomposed in passes."""
+        self.check(layout)
+        if has_small_moments(layout):
+            return self.fold(model, second_moments(rows, layout))
+        size = model.shape.sketch_size
+        spectrum = probing.probed_spectrum(rows, layout, size, appended=model.weighted_rows, **self._search(model))
+        return self._advance(model, *spectrum) if spectrum.n_rows >= self.min_rows else model
 
     def fold(self, model: Model, batch: Moments) -> Model:
         """Learn from a batch that is already aggregated, by appending the sketch's weighted rows to it."""
@@ -49,6 +57,9 @@ class UpdateRule:
         stack = Moments.of(model.weighted_rows) + batch
         return self._advance(model, batch.n_rows, *self._decompose(model, stack.gram))
 
+    def _search(self, model: Model) -> dict[str, Any]:
+        return {"probes": model.shape.sketch_size + probing.OVERSAMPLING, "tolerance": probing.CONVERGED}
+
     def _decompose(self, model: Model, gram: np.ndarray) -> tuple[np.ndarray, ...]:
         return kernels.eigenpairs(gram, model.shape.sketch_size)
 
@@ -79,7 +90,7 @@ class Deterministic(UpdateRule):
 class Randomized(UpdateRule):
     """Frequent Directions with the decomposition found from Gaussian probes.
 
-    This is the rule for sparse and very wide vectors. The draws follow from ``seed`` and the number of
+    On sparse and very wide vectors it takes the fewest passes. The draws follow from ``seed`` and the number of
     updates so far, so a restarted run repeats them.
     """
 
@@ -93,25 +104,11 @@ class Randomized(UpdateRule):
         if self.seed < 0 or (self.probes is not None and self.probes < 1) or not self.tolerance > 0:
             raise ValueError(f"Need a seed from 0, and a positive probe count and tolerance, but got {self}")
 
-    def check(self, layout: Layout) -> None:
-        """Every layout can be probed."""
-
-    def update(self, model: Model, rows: DataFrame, layout: Layout) -> Model:
-        if has_small_moments(layout):
-            return self.fold(model, second_moments(rows, layout))
-        spectrum = probing.probed_spectrum(
-            rows,
-            layout,
-            model.shape.sketch_size,
-            appended=model.weighted_rows,
-            probes=self.probes,
-            seed=(self.seed, model.n_updates),
-            tolerance=self.tolerance,
-        )
-        return self._advance(model, *spectrum) if spectrum.n_rows else model
+    def _search(self, model: Model) -> dict[str, Any]:
+        return {"probes": self.probes, "seed": (self.seed, model.n_updates), "tolerance": self.tolerance}
 
     def _decompose(self, model: Model, gram: np.ndarray) -> tuple[np.ndarray, ...]:
-        return probing.probed_eigenpairs(gram, model.shape.sketch_size, self.probes, (self.seed, model.n_updates))
+        return probing.probed_eigenpairs(gram, model.shape.sketch_size, **self._search(model))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -121,8 +118,12 @@ class Distributed(UpdateRule):
     name = "distributed"
     min_rows = 2
 
+    def folds(self, layout: Layout) -> bool:
+        return False
+
     def update(self, model: Model, rows: DataFrame, layout: Layout) -> Model:
-        self.check(layout)
+        if not has_small_moments(layout):
+            return super().update(model, rows, layout)
         stacked = append_sketch(rows.select(layout.column), sketch_table(rows.sparkSession, model), layout)
         stack = second_moments(stacked, layout, keep_scale="is_sketch")
         n_rows = stack.n_rows - len(model.weights)
@@ -137,6 +138,9 @@ class Global(UpdateRule):
 
     name = "global"
 
+    def check(self, layout: Layout) -> None:
+        require_small_moments(layout)
+
     def _decompose(self, model: Model, gram: np.ndarray) -> tuple[np.ndarray, ...]:
         return kernels.eigenpairs(gram, model.shape.width)
 
@@ -167,14 +171,13 @@ def fit(
     layout: Layout,
     rank: int | None = None,
     sketch_size: int | None = None,
-    rule: UpdateRule | None = None,
+    rule: UpdateRule = Global(),
 ) -> Model:
     """Learn a model from all rows at once.
 
-    By default its shape follows from the vector width, and the fit is exact unless the vectors are sparse or
-    too wide for that.
+    By default its shape follows from the vector width, and it keeps every direction. For sparse vectors and very
+    wide ones that is refused, and the caller names one of the sketch rules.
     """
-    rule = rule or (Global() if has_small_moments(layout) else Randomized())
     return rule.update(Model.untrained(Shape.for_width(layout.width, rank, sketch_size)), rows, layout)
 
 

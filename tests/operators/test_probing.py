@@ -62,10 +62,21 @@ def test_running_out_of_passes_is_an_error(spark, monkeypatch):
         probing.probed_spectrum(sparse_table(spark, noise(300, 1500)), Sparse(1500), 4)
 
 
+def test_many_small_partitions_emit_no_more_partial_sums_than_one(spark, monkeypatch):
+    n_tasks = set()
+
+    def counting(rows, *arguments, summed=probing.sum_over_rows):
+        n_tasks.add(rows.rdd.getNumPartitions())
+        return summed(rows, *arguments)
+
+    monkeypatch.setattr(probing, "sum_over_rows", counting)
+    probing.probed_spectrum(sparse_table(spark, noise(40, 1500)).repartition(16), Sparse(1500), 8)
+    assert n_tasks == {1}
+
+
 def test_probe_counts():
     assert probing.probe_count(16384, 8, None) == 800
     assert probing.probe_count(16, 4, None) == 16
-    assert probing.probe_count(2**20, 8, None) * 2**20 <= probing.MAX_PROBE_CELLS
-    for width, probes in (16384, 7), (2**20, 800):
+    for width, probes in (16384, 7), (2**20, 800), (2**20, None):
         with pytest.raises(ValueError, match="probes"):
             probing.probe_count(width, 8, probes)

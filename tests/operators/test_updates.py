@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 from offspan import Dense, Deterministic, Distributed, Global, Model, Randomized, Shape, Sparse, Threshold, detect, fit
 from offspan.functions import kernels
 from offspan.model import Moments
+from offspan.operators.moments import MAX_GRAM_WIDTH
 from offspan.operators.updates import fold_batches
-from tests.support.brute_force import score, unit
+from tests.support.brute_force import decompose, score, unit
 from tests.support.worked_example import MONITORED, PROBE, PROBE_SCORE_AFTER_FEEDBACK, TRAINING, vector_table
 
 LAYOUT = Dense(5)
@@ -107,9 +108,20 @@ def test_the_global_rule_ignores_batch_boundaries(batches):
 
 
 @pytest.mark.parametrize("layout", [Sparse(100), Dense(5000)])
-def test_exact_rules_refuse_vectors_whose_moments_are_too_large(layout):
-    with pytest.raises(ValueError, match="randomized"):
-        Deterministic().check(layout)
+def test_a_fit_of_all_directions_is_refused_and_not_swapped_where_they_are_too_many(spark, layout):
+    with pytest.raises(ValueError, match="sketch rule"):
+        fit(vector_table(spark, []), layout)
+
+
+@pytest.mark.parametrize("rule", [Deterministic(), Distributed(), Randomized(probes=8, tolerance=1e-8)], ids=str)
+@pytest.mark.parametrize("width", [MAX_GRAM_WIDTH, MAX_GRAM_WIDTH + 1])
+def test_the_sketch_rules_give_one_answer_on_both_sides_of_the_width_limit(spark, rule, width):
+    vectors = np.zeros((100, width))
+    vectors[:, :30] = np.random.default_rng(1).normal(size=(100, 30))
+    values, directions = decompose(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 4)
+    model = fit(vector_table(spark, vectors).coalesce(1), Dense(width), 4, 4, rule)
+    np.testing.assert_allclose(model.weights, values - values[-1], atol=1e-8)
+    np.testing.assert_allclose(model.basis, directions, atol=1e-6)
 
 
 @pytest.mark.parametrize(
