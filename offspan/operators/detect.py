@@ -31,8 +31,11 @@ def detect(
     tie_break: Sequence[str] = (),
     batch: str | None = None,
 ) -> DataFrame:
-    """Add ``score`` and ``is_outlier`` under a model that stays fixed. Raises if it is untrained."""
-    return flag_outliers(with_score(rows, model.require_trained(), layout), split, tie_break, batch)
+    """Add ``score`` and ``is_outlier`` under a model that stays fixed. Raises if it is untrained.
+
+    Under a fraction, equal scores are ordered by the columns ``tie_break``, or else by the vector.
+    """
+    return flag_outliers(with_score(rows, model.require_trained(), layout), split, tie_break or layout.columns, batch)
 
 
 def fit_trimmed(rows: DataFrame, layout: Dense, threshold: Threshold, max_fits: int) -> tuple[Model, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from offspan import storage
 from offspan.functions.scores import score_step, score_steps
 from offspan.operators.lookup import Lookup
 from offspan.operators.ordering import keys_at_position, number_rows
@@ -43,7 +44,7 @@ class Threshold:
 class Fraction:
     """The highest-scoring share ``value`` of every batch are outliers.
 
-    Rows are ordered by their score at 9 decimals and then by tie-break columns that identify them.
+    Rows are ordered by their score at 9 decimals and then by tie-break columns.
     """
 
     name: ClassVar[str] = "fraction"
@@ -118,8 +119,11 @@ def flag_outliers(
     """Add ``is_outlier`` to scored rows. Without a ``batch`` column they are one batch, of ``n_rows`` if known.
 
     Neither split shuffles the rows. A fraction selects each batch's first outlier from the sort keys alone
-    and compares every row with it.
+    and compares every row with it. That takes whole-number ``tie_break`` columns to identify the rows. With
+    columns of any other type, or none, rows may repeat, and those that tie with the first outlier are numbered.
     """
+    if isinstance(split, Fraction) and not _are_whole_numbers(scored, tie_break):
+        return _flag_by_numbering_ties(scored, split, tie_break, batch, n_rows)
     if batch is None or isinstance(split, Threshold):
         (cutoff,) = settle(scored, F.array("score"), [split], tie_break, n_rows)
         return scored.withColumn("is_outlier", cutoff.is_outlier(tie_break))
@@ -145,8 +149,29 @@ def rank_by_score(scored: DataFrame, batch: str, tie_break: Sequence[str]) -> Da
     return number_rows(stepped, ["_step", *tie_break], within=[batch], output="score_rank").drop("_step")
 
 
+def _flag_by_numbering_ties(
+    scored: DataFrame, fraction: Fraction, tie_break: Sequence[str], batch: str | None, n_rows: int | None
+) -> DataFrame:
+    """Select the score at which outliers begin, and sort only the rows that have it, over as many tasks as needed."""
+    keys = {"_batch": F.lit(0) if batch is None else F.col(batch), "_step": score_step(F.col("score"))}
+    rows = storage.materialize(scored.withColumns(keys).withColumn("_row", F.monotonically_increasing_id()), "scored")
+    steps = rows.withColumnRenamed("_step", "_border")
+    rows = keys_at_position(steps, "_batch", ["_border"], fraction.quota, n_rows).attach(rows, ["_batch"], ["_row"])
+    step, border = F.col("_step"), F.col("_border")
+    normal_ties = fraction.quota(F.count("*")) - F.count_if(step < border)
+    quotas = Lookup.of(rows.groupBy("_batch").agg(normal_ties.alias("_normal_ties")))
+    ties = number_rows(rows.where(step == border), [*tie_break, "_row"], ["_batch"], output="_tie")
+    ties = quotas.attach(ties, ["_batch"], ["_row"]).withColumn("is_outlier", F.col("_tie") >= F.col("_normal_ties"))
+    others = rows.where(~step.eqNullSafe(border)).withColumn("is_outlier", F.coalesce(step > border, F.lit(False)))
+    return others.select(*scored.columns, "is_outlier").union(ties.select(*scored.columns, "is_outlier"))
+
+
+def _are_whole_numbers(rows: DataFrame, names: Sequence[str]) -> bool:
+    return bool(names) and all(isinstance(rows.schema[name].dataType, IntegralType) for name in names)
+
+
 def _check_tie_break(rows: DataFrame, tie_break: Sequence[str]) -> None:
-    if not tie_break or not all(isinstance(rows.schema[name].dataType, IntegralType) for name in tie_break):
+    if not _are_whole_numbers(rows, tie_break):
         raise ValueError(f"A fraction needs whole-number tie-break columns, but got {list(tie_break)}")
 
 

@@ -17,7 +17,8 @@ from offspan.operators.detect import with_score
 from offspan.operators.replay import Detector, History, backfill
 from offspan.operators.split import Fraction, Threshold, flag_outliers
 from offspan.operators.updates import fit
-from offspan.plans.fleet import FRACTION
+from offspan.plans.fleet import FRACTION, output_folder
+from offspan.sinks.results import ResultFolders
 from offspan.sources.tables import read_table
 
 # The usual maximum of each column. Unscaled, the price alone would decide every vector's direction.
@@ -28,6 +29,7 @@ LINEITEM_SCALES = {
     "l_tax": 0.08,
     "l_linenumber": 7.0,
 }
+ORDER_LINES = Dense(len(LINEITEM_SCALES))
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 
@@ -44,15 +46,33 @@ def embedding_outliers(spark: SparkSession, data_dir: str, *, threshold: float =
     return _against_itself(embeddings, layout, Threshold(threshold)).select("vec_id", "score", "is_outlier")
 
 
-def lineitem_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """List the order lines with an odd combination of quantity, price, discount, tax and line number."""
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = [F.col(name) / scale for name, scale in LINEITEM_SCALES.items()]
     lines = read_table(spark, data_dir, "lineitem").where(reduce(and_, map(is_finite, amounts)))
-    lines = lines.withColumn("features", F.array(*amounts))
-    flagged = _against_itself(lines, Dense(len(amounts)), Threshold(threshold))
+    return lines.select("l_orderkey", "l_linenumber", F.array(*amounts).alias(ORDER_LINES.column))
+
+
+def lineitem_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+    """List the order lines with an odd combination of quantity, price, discount, tax and line number."""
+    flagged = _against_itself(_order_lines(spark, data_dir), ORDER_LINES, Threshold(threshold))
     return flagged.where("is_outlier").select("l_orderkey", "l_linenumber", "score")
 
 
+def fraction_split_unkeyed(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, fraction: float = FRACTION
+) -> DataFrame:
+    """Pick an exact share of the order lines for audit, though no id tells them apart, and save both sets.
+
+    Equal scores are ordered by the vector and then by the order. Copies of a line may fall on both sides.
+    """
+    split = Fraction(fraction)
+    lines = _order_lines(spark, data_dir)
+    scored = with_score(lines, fit(lines, ORDER_LINES), ORDER_LINES)
+    flagged = flag_outliers(scored, split, [ORDER_LINES.column, "l_orderkey"])
+    sets = ResultFolders.create(flagged.withColumn("batch_no", F.lit(1)), output_folder(spark, out_dir, "audit"))
+    return sets.read(spark, "l_orderkey long, l_linenumber int, score double").drop("batch_no")
+
+
 def event_activity_outliers(spark: SparkSession, data_dir: str, *, fraction: float = FRACTION) -> DataFrame:
     """Flag users' days with an odd mix of events, learning from the first week and adapting week by week."""
     detector = Detector(Fraction(fraction))

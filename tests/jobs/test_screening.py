@@ -2,7 +2,7 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 from offspan.plans import screening
-from tests.support.brute_force import Sketch, adapt, decompose, grouped, is_sound, scored, stack, unit
+from tests.support.brute_force import Sketch, adapt, decompose, flag_fraction, grouped, is_sound, scored, stack, unit
 from tests.support.compare import assert_result
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
@@ -20,15 +20,26 @@ def test_embedding_outliers(spark, tables):
     )
 
 
-def test_lineitem_outliers(spark, tables):
+def scored_order_lines(tables):
     rows = []
     for row in tables.read("lineitem"):
         amounts = [row.l_quantity, row.l_extendedprice, row.l_discount, row.l_tax, row.l_linenumber]
         if is_sound(amounts, 5):
-            row.y = unit([amount / scale for amount, scale in zip(amounts, (50, 105000, 0.1, 0.08, 7))])
+            row.features = [amount / scale for amount, scale in zip(amounts, (50, 105000, 0.1, 0.08, 7))]
+            row.id, row.y = (*row.features, row.l_orderkey is not None, row.l_orderkey or 0), unit(row.features)
             rows.append(row)
-    judged = scored(rows, decompose(stack(rows, 5), 1)[1], 0.7)
-    expected = [(row.l_orderkey, row.l_linenumber, row.score) for row in judged if row.is_outlier]
+    return scored(rows, decompose(stack(rows, 5), 1)[1], 0.7)
+
+
+def test_fraction_split_unkeyed(spark, tables):
+    flagged = flag_fraction(scored_order_lines(tables), 0.333)
+    expected = [(row.l_orderkey, row.l_linenumber, row.score, row.is_outlier) for row in flagged]
+    columns = "l_orderkey long, l_linenumber int, score double, is_outlier boolean"
+    assert_result(screening.fraction_split_unkeyed(spark, tables.path), columns, expected)
+
+
+def test_lineitem_outliers(spark, tables):
+    expected = [(row.l_orderkey, row.l_linenumber, row.score) for row in scored_order_lines(tables) if row.is_outlier]
     assert_result(
         screening.lineitem_outliers(spark, tables.path), "l_orderkey long, l_linenumber int, score double", expected
     )

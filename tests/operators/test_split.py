@@ -63,10 +63,19 @@ def test_values_out_of_range_are_refused(split, value):
         split(value)
 
 
-@pytest.mark.parametrize("tie_break", [[], ["features"]])
-def test_a_fraction_needs_whole_numbers_to_break_ties(model, monitored, tie_break):
-    with pytest.raises(ValueError, match="tie-break"):
-        detect(monitored, model, LAYOUT, Fraction(0.5), tie_break)
+@pytest.mark.parametrize(("fraction", "outliers"), [(0.8, "23456"), (0, ""), (1, "123456")])
+def test_a_fraction_breaks_ties_by_a_text_id(model, monitored, fraction, outliers):
+    named = monitored.withColumn("id", F.col("id").cast("string"))
+    flagged = detect(named, model, LAYOUT, Fraction(fraction), ["id"]).collect()
+    assert {row.id: row.is_outlier for row in flagged} == {name: name in outliers for name in "123456"}
+
+
+def test_a_fraction_is_exact_on_repeated_rows_without_an_id(spark, model):
+    rows = [(day, [4.0 * scale, 3.0 * scale, 0.0, 0.0, 0.0]) for day in (1, 2) for scale in (1, 2) * 4 * day]
+    table = spark.createDataFrame(rows, ["day", "features"])
+    flagged = detect(table, model, LAYOUT, Fraction(0.25), batch="day").collect()
+    assert len(flagged) == len(rows)
+    assert sorted((row.day, row.features[0]) for row in flagged if row.is_outlier) == [(1, 8)] * 2 + [(2, 8)] * 4
 
 
 def test_detection_needs_a_trained_model_of_the_right_width(model, monitored):
