@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from offspan.errors import InvalidInputError, MissingModelError, NotConvergedError, UntrainedModelError
+from offspan.errors import InvalidInputError, LateRowsError, MissingModelError, NotConvergedError, UntrainedModelError
 from offspan.functions.text import parse_lines
 from offspan.functions.vectors import Dense, Sparse, with_features, with_unit_vector
 from offspan.model import Model, Shape
@@ -28,6 +28,7 @@ __all__ = [
     "Global",
     "History",
     "InvalidInputError",
+    "LateRowsError",
     "MissingModelError",
     "Model",
     "NotConvergedError",

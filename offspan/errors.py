@@ -18,3 +18,7 @@ class InvalidInputError(ValueError):
 
 class NotConvergedError(RuntimeError):
     """An iterative fit used up its passes over the data before it met its tolerance."""
+
+
+class LateRowsError(ValueError):
+    """The rows of a batch have changed after later batches were learned on top of it."""

@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from offspan import storage
 from offspan.functions.kernels import padded
-from offspan.model import Model
+from offspan.model import Model, Shape
 from offspan.operators import matrix, probing
 from offspan.operators.batches import MONITOR, TRAIN, batches_of, in_feed, staged
 from offspan.operators.detect import detect
 from offspan.operators.split import Threshold
-from offspan.operators.updates import Randomized, fit
+from offspan.operators.updates import Deterministic, Distributed, Randomized, UpdateRule, fit
 from offspan.plans.fleet import COUNTER_SHAPE, COUNTERS, THRESHOLD, output_folder, valid_counters
 from offspan.sinks.models import ModelVersions, save_model
 from offspan.sinks.results import ResultFolders
-from offspan.sources.tables import stream_table
+from offspan.sources.tables import read_table, stream_table
 from offspan.streaming.detector import StreamingDetector
 from offspan.streaming.options import DetectorOptions
 
 # Refinement sets the accuracy, not the probe count. This many probes make the first pass as cheap as the rest.
 FEW_PROBES = COUNTER_SHAPE.sketch_size + probing.OVERSAMPLING
 
+# Directions this much weaker than the strongest are noise, and stay out of the basis.
+BASIS_FLOOR = 1e-9
+
 
 def matrix_transpose_sparse(spark: SparkSession, data_dir: str, *, block_size: int = 4096) -> DataFrame:
     """Turn the counter vectors into one sparse series per column, in blocks of rows."""
@@ -60,15 +63,17 @@ def update_randomized(
 ) -> DataFrame:
     """Fold the training batches into a sketch by random probes, save it after each, and return its weights.
 
-    Given the ``out_dir`` of an earlier run, it goes on from the newest sketch there and reads only later batches.
+    Given the ``out_dir`` of an earlier run, it goes on from the newest sketch there whose batch has not grown.
     """
     rule = Randomized(seed=seed, probes=probes)
     versions = ModelVersions(spark, output_folder(spark, out_dir, "sketches"))
-    model, training = versions.resume(Model.untrained(COUNTER_SHAPE), valid_counters(spark, data_dir, TRAIN))
-    with staged(training.select("batch_no", "feed", *COUNTERS.columns), ["batch_no", "feed"]) as rows:
+    training = read_table(spark, data_dir, "sparse_points").where(in_feed(TRAIN))
+    model, new_rows, notes = versions.resume(Model.untrained(COUNTER_SHAPE), rule, training)
+    valid = new_rows.where(COUNTERS.is_valid()).select("batch_no", "feed", *COUNTERS.columns)
+    with staged(valid, ["batch_no", "feed"]) as rows:
         for batch in batches_of(rows, F.col("batch_no")):
             model = rule.update(model, batch.training, COUNTERS)
-            versions.save(batch.key, model, rule=rule.name, seed=seed, batch_rows=batch.n_training)
+            versions.save(batch.key, model, batch_rows=batch.n_training, **notes[batch.key])
     weights = [
         (batch_no, component, notes["batch_rows"], weight)
         for batch_no, (sketch, notes) in versions.newest_first()
@@ -109,15 +114,33 @@ def stream_sparse_randomized_detect(
     Returns every usable monitored row with the ``arrival_batch`` that it came in, the detector's own
     ``batch_no``, its score and its flag. An ``out_dir`` of an earlier run is resumed.
     """
+    rule = Randomized(seed=seed, probes=probes)
+    return _stream_counters(spark, data_dir, out_dir, Threshold(threshold), rule, COUNTER_SHAPE)
+
+
+def wide_detect_deterministic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    distributed: bool = False,
+) -> DataFrame:
+    """Run the adaptive detector on the counter vectors without approximation, at the rank that their width implies.
+
+    Every update is refined until it has converged. The ``distributed`` rule skips those of a single row.
+    """
+    rule = (Distributed if distributed else Deterministic)(basis_floor=BASIS_FLOOR)
+    results = _stream_counters(spark, data_dir, out_dir, Threshold(threshold), rule, Shape.for_width(COUNTERS.width))
+    return results.select("row_id", F.col("arrival_batch").alias("batch_no"), "score", "is_outlier")
+
+
+def _stream_counters(
+    spark: SparkSession, data_dir: str, out_dir: str | None, split: Threshold, rule: UpdateRule, shape: Shape
+) -> DataFrame:
     folder = output_folder(spark, out_dir, "counters")
     options = DetectorOptions(
-        Threshold(threshold),
-        Randomized(seed=seed, probes=probes),
-        COUNTERS,
-        rank=COUNTER_SHAPE.rank,
-        sketch_size=COUNTER_SHAPE.sketch_size,
-        batch_column="arrival_batch",
-        row_id="row_id",
+        split, rule, COUNTERS, shape.rank, shape.sketch_size, batch_column="arrival_batch", row_id="row_id"
     )
     sets = ResultFolders.under(f"{folder}/sets")
     rows = stream_table(spark, data_dir, "sparse_points").withColumnRenamed("batch_no", "arrival_batch")

@@ -11,6 +11,7 @@ import logging
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -18,10 +19,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from offspan import storage
-from offspan.errors import MissingModelError
+from offspan.errors import LateRowsError, MissingModelError
 from offspan.functions import kernels
 from offspan.model import Model, Shape
-from offspan.operators.updates import sketch_columns
+from offspan.operators.lookup import in_key_order
+from offspan.operators.updates import UpdateRule, sketch_columns
 
 _SKETCH = "sketch.parquet"
 _MANIFEST = "_model.json"
@@ -34,6 +36,14 @@ class SavedModel(NamedTuple):
     notes: dict[str, Any]
 
 
+class Resumption(NamedTuple):
+    """The model to go on from, the rows that it has yet to learn, and the notes to save with each batch's version."""
+
+    model: Model
+    rows: DataFrame
+    notes: dict[int, dict[str, Any]]
+
+
 def save_model(spark: SparkSession, model: Model, path: str, **notes: Any) -> None:
     """Save a model together with JSON ``notes``, such as the threshold that was learned for it."""
     sketch = storage.parquet_bytes(pa.table(sketch_columns(model)))
@@ -69,11 +79,14 @@ class ModelVersions:
     path: str
     counter: str = "batch_no"
 
+    def folder(self, number: int) -> str:
+        return f"{self.path}/{self.counter}={number}"
+
     def save(self, number: int, model: Model, **notes: Any) -> None:
-        save_model(self.spark, model, f"{self.path}/{self.counter}={number}", **notes)
+        save_model(self.spark, model, self.folder(number), **notes)
 
     def load(self, number: int) -> SavedModel:
-        return load_model(self.spark, f"{self.path}/{self.counter}={number}")
+        return load_model(self.spark, self.folder(number))
 
     def newest_first(self) -> Iterator[tuple[int, SavedModel]]:
         """The complete versions with their numbers, each loaded only when it is reached."""
@@ -84,8 +97,26 @@ class ModelVersions:
             except MissingModelError as error:
                 _log.warning("Ignoring a half-written model: %s", error)
 
-    def resume(self, start: Model, rows: DataFrame) -> tuple[Model, DataFrame]:
-        """The model to go on from, and the rows with a higher number than it has seen; at first, all of them."""
-        for number, saved in self.newest_first():
-            return saved.model, rows.where(rows[self.counter] > number)
-        return start, rows
+    def resume(self, start: Model, rule: UpdateRule, rows: DataFrame) -> Resumption:
+        """Where to go on with ``rows``, which should not be filtered by their vectors: old ones are only counted.
+
+        If the newest stored batch has grown, it is learned again from the version before it. Raises
+        ``LateRowsError`` if an older one has, and ValueError if the versions come from another rule or seed.
+        """
+        options = {"name": rule.name, **asdict(rule)}
+        counts = dict(in_key_order(rows.groupBy(self.counter).count(), self.counter))
+        notes = {
+            number: {"rule": options, "input_rows": count, "earlier_rows": so_far - count}
+            for (number, count), so_far in zip(counts.items(), accumulate(counts.values()))
+        }
+        versions = self.newest_first()
+        for number, (model, stored) in versions:
+            if stored["rule"] != options:
+                raise ValueError(f"{self.path} holds models of other options: {stored['rule']}")
+            if stored["earlier_rows"] != sum(count for batch, count in counts.items() if batch < number):
+                raise LateRowsError(f"Batches before {number} have changed since {self.path} learned them; start anew")
+            if counts.get(number, stored["input_rows"]) == stored["input_rows"]:
+                return Resumption(model, rows.where(rows[self.counter] > number), notes)
+            before = next((saved.model for _, saved in versions), start)
+            return Resumption(before, rows.where(rows[self.counter] >= number), notes)
+        return Resumption(start, rows, notes)

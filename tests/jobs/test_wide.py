@@ -88,3 +88,10 @@ def test_stream_sparse_randomized_detect_follows_the_exact_sketch(spark, tables,
     )
     assert all(is_outlier == (score >= 0.333) for *_, score, is_outlier in rows)
     assert spark.read.parquet(f"{out}/quarantine").count() == len(tables.read("sparse_points")) - len(tables.counters)
+
+
+def test_wide_detect_deterministic(spark, tables):
+    exact = adapt(tables.counters, lambda row: row.batch_no, Sketch(WIDTH, 128, 128, floor=1e-9))
+    expected = [(row.id, row.batch_no, row.score, row.is_outlier) for row in exact]
+    columns = "row_id long, batch_no long, score double, is_outlier boolean"
+    assert_result(wide.wide_detect_deterministic(spark, tables.path), columns, expected, tolerance=1e-7)
