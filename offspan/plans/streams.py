@@ -6,10 +6,13 @@ with that run's model and batch counter, and reads only the files that were adde
 
 from __future__ import annotations
 
+import sys
 from collections import deque
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,10 @@ from offspan.runtime import together
 from offspan.sinks.results import OutlierTable, PrintedOutliers, ResultFolders
 from offspan.sources.sketches import load_sketch
 from offspan.sources.tables import read_table, stream_table
-from offspan.streaming.detector import StreamingDetector, monitor_batch
+from offspan.streaming.detector import StreamingDetector
 from offspan.streaming.intake import BATCH_KEY, admitted
 from offspan.streaming.launch import Launch, LaunchError
+from offspan.streaming.monitoring import monitor_batch
 from offspan.streaming.options import DetectorOptions
 
 # This many launches share one parse of the lines.
@@ -47,10 +51,10 @@ def _line_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def _saving_detector(
-    spark: SparkSession, out_dir: str | None, options: DetectorOptions, start: Model | None = None
+    spark: SparkSession, out_dir: str | None, options: DetectorOptions, **settings: Any
 ) -> StreamingDetector:
     folder = output_folder(spark, out_dir, "detector")
-    return StreamingDetector(spark, folder, options, [ResultFolders.under(f"{folder}/sets")], start)
+    return StreamingDetector(spark, folder, options, [ResultFolders.under(f"{folder}/sets")], **settings)
 
 
 def _saved_flags(detector: StreamingDetector) -> DataFrame:
@@ -88,7 +92,7 @@ def stream_detect_update(
     """Monitor without a training stream, starting from the saved sketch, which itself stays as it is."""
     options = line_options(Threshold(threshold))
     start = load_sketch(saved_sketch(spark, data_dir, "lines"), LINE_SHAPE)
-    detector = _saving_detector(spark, out_dir, options, start)
+    detector = _saving_detector(spark, out_dir, options, start=start)
     return _saved_flags(detector.run(None, stream_table(spark, data_dir, "monitor_lines")))
 
 
@@ -120,11 +124,20 @@ def stream_train(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return cells.withColumn("n_rows", F.lit(model.n_rows).cast("long"))
 
 
+def _to_standard_error(line: str) -> None:
+    print(line, file=sys.stderr, flush=True)
+
+
 def batch_metrics(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    report: Callable[[str], None] = _to_standard_error,
 ) -> DataFrame:
-    """Run the detector and return its metrics table: each monitored batch's size, outliers and duration."""
-    detector = _saving_detector(spark, out_dir, line_options(Threshold(threshold)))
+    """Run the detector, report each monitored batch's size, outliers and duration, and return them as a table."""
+    detector = _saving_detector(spark, out_dir, line_options(Threshold(threshold)), report=report)
     metrics = detector.run(*_line_streams(spark, data_dir)).metrics()
     minute_start = F.timestamp_seconds(BATCH_KEY).alias("minute_start")
     return metrics.select("batch_no", minute_start, "n_rows", "n_outliers", "seconds", "mean_seconds")

@@ -5,39 +5,46 @@ Both feeds run in a single ``foreachBatch`` query instead, whose passes over a b
 jobs. Spark delivers a trigger at least once. Results are still written exactly once, because a repeated batch
 replaces its own output, and the model is saved last, together with the position that it has reached.
 
+Where batches are cut by time or by a column, triggers and stops do not cut them again. The newest interval stays open,
+its rows held on shared storage, until a later one arrives; rows of a closed interval join it and are marked
+``is_late``. A flush, as at the end of a run, judges the open batch as it stands. Should more of it come, it is judged
+anew from the model before it, and its output is replaced.
+
 The detector's folder holds::
 
     checkpoint/              which input Spark has delivered
-    models/step=<n>/         the model, options and counters after every batch
+    models/step=<n>/         the model, options and counters after every step
+    held/part=<n>/           the rows of the open batch
     metrics/                 one row per monitored batch
+    ledger/                  one row per interval, which accounts for every row received
     quarantine/trigger=<n>/  invalid rows, each with a reason
 """
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from functools import reduce
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.errors import MissingModelError, UntrainedModelError
+from offspan.errors import InvalidInputError, MissingModelError, UntrainedModelError
 from offspan.functions.vectors import Dense, Layout
 from offspan.model import Model
-from offspan.operators.batches import TRAIN, Batch, batches_of, in_feed
-from offspan.operators.detect import with_score
-from offspan.operators.split import Fraction, flag_outliers
+from offspan.operators.batches import TRAIN, Batch, in_feed
 from offspan.operators.validation import commonest_width, refuse_invalid
-from offspan.runtime import cached, together
+from offspan.runtime import together
 from offspan.sinks.models import ModelVersions, SavedModel
 from offspan.sinks.results import Sink
-from offspan.streaming.intake import BATCH_KEY, admitted, both_feeds, with_reason
+from offspan.streaming import intake
+from offspan.streaming.intake import BATCH_KEY, Tally
+from offspan.streaming.monitoring import monitor_batch
 from offspan.streaming.options import DetectorOptions
 from offspan.streaming.running import RunningStream
 
@@ -45,60 +52,41 @@ METRICS_SCHEMA = (
     "batch_no long, batch_key long, n_rows long, n_outliers long, score_sum double, "
     "seconds double, mean_seconds double"
 )
+LEDGER_SCHEMA = (
+    "batch_key long, n_rows long, n_late long, n_invalid long, n_training long, n_normal long, n_outliers long, "
+    "score_sum double"
+)
 
-# The sinks run side by side, and on a cluster each might score rows that are not cached yet. For a batch of more
-# rows than this, that would cost more than filling the cache first.
-LARGE_BATCH_ROWS = 1_000_000
-
-_METRICS_LINE = "Batch %(batch_no)d: %(n_outliers)d of %(n_rows)d flagged in %(seconds).3f s, mean %(mean_seconds).3f s"
+_METRICS_LINE = "Batch {batch_no}: {n_outliers} of {n_rows} flagged in {seconds:.3f} s, mean {mean_seconds:.3f} s"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a detector has come. ``step`` counts all batches and ``batch_no`` those with monitored rows."""
+    """How far a detector has come.
+
+    ``step`` counts its snapshots and ``batch_no`` its batches with monitored rows. ``batch_key`` is the newest
+    interval. While that is open, ``held`` counts its rows, which lie in ``held_parts`` folders, and ``flushed`` says
+    that they have been judged as they stand.
+    """
 
     step: int = 0
     trigger: int = -1
     batch_key: int = 0
     batch_no: int = 0
     total_seconds: float = 0.0
+    held: Tally = Tally()
+    held_parts: int = 0
+    flushed: bool = False
 
+    @classmethod
+    def of(cls, snapshot: SavedModel) -> Progress:
+        stored = cls(**snapshot.notes["progress"])
+        return replace(stored, held=Tally(*stored.held))
 
-class BatchReport(NamedTuple):
-    """What one monitored batch held, and how long it took to score, emit and learn from."""
-
-    batch_no: int
-    batch_key: int
-    n_rows: int
-    n_outliers: int
-    score_sum: float
-    seconds: float
-
-
-def monitor_batch(
-    batch: Batch, batch_no: int, model: Model, options: DetectorOptions, sinks: Sequence[Sink]
-) -> tuple[Model, BatchReport]:
-    """Judge a batch by the model as it stands, emit it, and only then learn from its normal rows."""
-    started = time.perf_counter()
-    rows = batch.monitored.drop(BATCH_KEY)
-    if isinstance(options.split, Fraction) and options.row_id is None:
-        rows = rows.withColumn("_row", F.monotonically_increasing_id())
-
-    with cached(with_score(rows, model.require_trained(), options.layout)) as scored:
-        if batch.n_monitored > LARGE_BATCH_ROWS:
-            scored.count()
-        tie_break = [options.row_id or "_row"]
-        flagged = flag_outliers(scored, options.split, tie_break, n_rows=batch.n_monitored).drop("_row")
-        totals = flagged.agg(F.count_if("is_outlier"), F.sum("score"))
-        emits = [partial(sink.write, batch_no, flagged) for sink in sinks]
-        n_outliers, score_sum = together(rows.sparkSession, [*emits, totals.first])[-1]
-        if n_outliers < batch.n_monitored:
-            model = options.rule.update(model, flagged.where(~F.col("is_outlier")), options.layout)
-
-    seconds = time.perf_counter() - started
-    return model, BatchReport(batch_no, batch.key, batch.n_monitored, n_outliers, score_sum, seconds)
+    def closed(self) -> Progress:
+        return replace(self, held=Tally(), held_parts=0, flushed=False)
 
 
 def _snapshots(spark: SparkSession, folder: str) -> ModelVersions:
@@ -114,7 +102,11 @@ class StreamingDetector:
     """Learns from a trusted feed, judges a monitored feed and keeps learning from the rows it finds normal.
 
     If ``folder`` holds an earlier run, the detector goes on from there, and only the split and strictness may
-    differ from the stored options. As long as it has learned nothing itself, it begins with the model ``start``.
+    differ from the stored options; a layout may also be stated where it was inferred. As long as the detector has
+    learned nothing itself, it begins with the model ``start``.
+
+    ``report`` is given a line for every monitored batch, and for every trigger with invalid or late rows. With
+    ``keep_snapshots``, the detector removes the snapshots that it has written itself, except for so many.
     """
 
     def __init__(
@@ -124,19 +116,30 @@ class StreamingDetector:
         options: DetectorOptions,
         sinks: Sequence[Sink] = (),
         start: Model | None = None,
+        report: Callable[[str], None] = _log.info,
+        keep_snapshots: int | None = None,
     ) -> None:
+        if keep_snapshots is not None and keep_snapshots < 2:
+            raise ValueError("A flushed batch is judged anew from the snapshot before it, so keep at least two")
         self.spark = spark
         self.folder = folder
         self.options = options
         self.sinks = sinks
-        self.model = start
+        self.report = report
+        self.keep_snapshots = keep_snapshots
+        self.model = self._start = start
         self.progress = Progress()
+        self._own_steps: deque[int] = deque()
         if snapshot := latest_snapshot(spark, folder):
             stored = DetectorOptions.from_json(snapshot.notes["options"])
-            if replace(stored, split=options.split, strict=options.strict) != options:
+            layout = stored.layout or options.layout
+            if replace(stored, split=options.split, strict=options.strict, layout=layout) != options:
                 raise ValueError(f"{folder} belongs to a detector with other options: {stored}")
-            self.progress = Progress(**snapshot.notes["progress"])
-            if snapshot.model.is_trained or start is None:
+            self.progress = Progress.of(snapshot)
+            if layout and layout.width != snapshot.model.shape.width and not self.progress.batch_no:
+                # The inferred width was wrong, and nothing has been judged by it.
+                self.progress = self.progress.closed()
+            elif snapshot.model.is_trained or start is None:
                 self.model = snapshot.model
         if options.layout is not None:
             self.model = self.model or Model.untrained(options.shape(options.layout.width))
@@ -164,7 +167,8 @@ class StreamingDetector:
         if self.progress.step and not storage.exists(self.spark, checkpoint):
             # Spark would number its triggers from 0 again, and new batches would be skipped as already done.
             raise FileNotFoundError(f"{checkpoint} is gone; start a new detector from the last model instead")
-        return RunningStream(both_feeds(training, monitored), self.process, checkpoint, every_seconds)
+        feeds = intake.both_feeds(training, monitored)
+        return RunningStream(feeds, self.process, checkpoint, every_seconds, self.flush)
 
     def run(self, training: DataFrame | None, monitored: DataFrame | None) -> StreamingDetector:
         """Process everything that the streams hold now, and stop."""
@@ -174,55 +178,141 @@ class StreamingDetector:
     def metrics(self) -> DataFrame:
         return storage.read_table(self.spark, f"{self.folder}/metrics", METRICS_SCHEMA)
 
+    def ledger(self) -> DataFrame:
+        """Per interval: the rows received, how many were late, and how many were invalid, learned, passed, flagged."""
+        return storage.read_table(self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         """Handle one trigger's rows of both feeds."""
-        options = self.options
         if self.model is None:
-            width = commonest_width(with_reason(rows.where(in_feed(TRAIN)), None))
-            self.model = None if width is None else Model.untrained(options.shape(width))
-
-        def quarantine(invalid: DataFrame) -> None:
-            invalid.write.mode("overwrite").parquet(f"{self.folder}/quarantine/trigger={trigger}")
+            width = commonest_width(intake.with_reason(rows.where(in_feed(TRAIN)), None))
+            self.model = None if width is None else Model.untrained(self.options.shape(width))
 
-        batch_key = options.batch_key()
-        on_invalid = refuse_invalid if options.strict else quarantine
-        if trigger == self.progress.trigger and batch_key is not None:
+        own_key = self.options.batch_key()
+        interval = None if own_key is None else self._interval(rows, own_key)
+        is_repeat = trigger == self.progress.trigger
+        if is_repeat:
             # An earlier attempt dealt with the invalid rows and the first batches, so a backlog goes on from there.
-            rows = rows.where(batch_key > self.progress.batch_key)
-            on_invalid = None
-        with admitted(rows, self.layout, batch_key, on_invalid) as valid:
-            self.advance(batches_of(valid, F.col(BATCH_KEY)), trigger)
+            if own_key is None:
+                return
+            rows = rows.where(interval > self.progress.batch_key)
+        rows = rows.withColumn("is_late", F.lit(False) if own_key is None else own_key < interval)
+
+        def set_aside(invalid: DataFrame) -> None:
+            if self.options.strict:
+                refuse_invalid(invalid)
+            elif not is_repeat:
+                invalid.write.mode("overwrite").parquet(f"{self.folder}/quarantine/trigger={trigger}")
+
+        with intake.checked(rows, self.layout, interval) as checked:
+            steps = [lambda: set_aside(intake.invalid_part(checked)), lambda: intake.tallies(checked)]
+            _, tallies = together(self.spark, steps)
+            self._review(trigger, reduce(Tally.plus, tallies.values(), Tally()))
+            if self.model is None:
+                return
+            keys = sorted(tallies.keys() - {None})
+            for key in keys:
+                arrived = intake.valid_part(checked).where(F.col(BATCH_KEY) == key)
+                self._take(trigger, key, arrived, tallies[key], stays_open=own_key is not None and key == keys[-1])
 
     def advance(self, batches: Iterable[Batch], trigger: int = 0) -> None:
-        """Take batches of valid rows in order, skipping those that a failed attempt at the trigger finished."""
+        """Take complete batches of valid rows in order, skipping those that an earlier attempt finished."""
         for batch in batches:
-            model = self.model
-            progress = self.progress
-            if (trigger, batch.key) <= (progress.trigger, progress.batch_key):
-                continue
-            if batch.n_training:
-                model = self.options.rule.update(model, batch.training, self.layout)
-            if batch.n_monitored:
-                model, progress = self._monitor(batch, model, progress)
-            progress = replace(progress, step=progress.step + 1, trigger=trigger, batch_key=batch.key)
-            notes = {"options": self.options.to_json(), "progress": asdict(progress)}
-            _snapshots(self.spark, self.folder).save(progress.step, model, **notes)
-            self.model = model
-            self.progress = progress
-
-    def _monitor(self, batch: Batch, model: Model | None, progress: Progress) -> tuple[Model, Progress]:
-        if model is None:
+            if (trigger, batch.key) > (self.progress.trigger, self.progress.batch_key):
+                self._take(trigger, batch.key, batch.rows, Tally(batch.n_training, batch.n_monitored), stays_open=False)
+
+    def flush(self) -> None:
+        """Judge the open batch as it stands."""
+        if any(self.progress.held) and not self.progress.flushed:
+            model, progress = self._judge(self.model, self.progress)
+            self._save(model, replace(progress, flushed=True))
+
+    def _interval(self, rows: DataFrame, own_key: Column) -> Column:
+        """The interval that each row counts in: its own, unless that was closed when the row arrived."""
+        order = self.options.arrival_order
+        interval = own_key if order is None else intake.latest_so_far(rows, own_key, order)
+        if self.progress.step:
+            interval = F.greatest(interval, F.lit(self.progress.batch_key))
+        return F.when(own_key.isNotNull(), interval)
+
+    def _review(self, trigger: int, total: Tally) -> None:
+        if total.n_invalid or total.n_late:
+            self.report(f"Trigger {trigger}: {total.n_invalid} rows quarantined, {total.n_late} late")
+        if self.model is None and total.n_monitored:
             raise UntrainedModelError
-        batch_no = progress.batch_no + 1
-        options = replace(self.options, layout=self.layout)
-        model, report = monitor_batch(batch, batch_no, model, options, self.sinks)
-        progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + report.seconds)
-
-        metrics = {**report._asdict(), "mean_seconds": progress.total_seconds / batch_no}
-        path = f"{self.folder}/metrics/batch-{batch_no}.parquet"
-        storage.write_bytes(self.spark, path, storage.parquet_bytes(pa.Table.from_pylist([metrics])))
-        _log.info(_METRICS_LINE, metrics)
+        if self.options.layout is None and total.n_wrong_width:
+            # Earlier rows vouch for an inferred width only once both feeds have agreed on it.
+            n_agreeing = total.n_training + total.n_monitored + (self.model.n_rows if self.progress.batch_no else 0)
+            if total.n_wrong_width > n_agreeing:
+                raise InvalidInputError(
+                    f"Most new rows, {total.n_wrong_width} of them, do not have the inferred width "
+                    f"{self.layout.width}. State the width and start again."
+                )
+
+    def _take(self, trigger: int, key: int, rows: DataFrame, tally: Tally, stays_open: bool) -> None:
+        """Add rows to the batch of an interval, after closing the one before it."""
+        if any(self.progress.held) and key != self.progress.batch_key:
+            self.flush()
+        model, progress = self.model, self.progress
+        if key != progress.batch_key:
+            progress = progress.closed()
+        elif progress.flushed:
+            unflushed = _snapshots(self.spark, self.folder).load(progress.step - 1)
+            model, progress = unflushed.model, Progress.of(unflushed)
+            model = model if model.is_trained else self._start or model
+        progress = replace(progress, trigger=trigger, batch_key=key, held=progress.held.plus(tally))
+        if stays_open:
+            rows.write.mode("overwrite").parquet(self._held_part(progress.held_parts))
+            self._save(model, replace(progress, held_parts=progress.held_parts + 1))
+        else:
+            model, progress = self._judge(model, progress, rows)
+            self._save(model, progress.closed())
+
+    def _judge(self, model: Model, progress: Progress, *arrived: DataFrame) -> tuple[Model, Progress]:
+        """Learn from and judge the open batch, which is its held rows and those that have just ``arrived``."""
+        if progress.held_parts:
+            arrived += (self.spark.read.parquet(*map(self._held_part, range(progress.held_parts))),)
+        tally = progress.held
+        batch = Batch(progress.batch_key, reduce(DataFrame.unionByName, arrived), tally.n_training, tally.n_monitored)
+        n_outliers, score_sum = 0, 0.0
+        if batch.n_training:
+            model = self.options.rule.update(model, batch.training, self.layout)
+        if batch.n_monitored:
+            batch_no = progress.batch_no + 1
+            model, report = monitor_batch(batch, batch_no, model, replace(self.options, layout=self.layout), self.sinks)
+            progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + report.seconds)
+            n_outliers, score_sum = report.n_outliers, report.score_sum
+            metrics = {**report._asdict(), "mean_seconds": progress.total_seconds / batch_no}
+            self._record(f"metrics/batch-{batch_no}", **metrics)
+            self.report(_METRICS_LINE.format(**metrics))
+        if self.options.batch_key() is not None:
+            self._record(
+                f"ledger/key{batch.key}",
+                batch_key=batch.key,
+                n_rows=tally.n_training + tally.n_monitored + tally.n_invalid,
+                n_normal=tally.n_monitored - n_outliers,
+                n_outliers=n_outliers,
+                score_sum=score_sum,
+                **tally._asdict(),
+            )
         return model, progress
+
+    def _held_part(self, number: int) -> str:
+        return f"{self.folder}/held/part={number}"
+
+    def _record(self, name: str, **row: Any) -> None:
+        content = storage.parquet_bytes(pa.Table.from_pylist([row]))
+        storage.write_bytes(self.spark, f"{self.folder}/{name}.parquet", content)
+
+    def _save(self, model: Model, progress: Progress) -> None:
+        progress = replace(progress, step=self.progress.step + 1)
+        snapshots = _snapshots(self.spark, self.folder)
+        snapshots.save(progress.step, model, options=self.options.to_json(), progress=asdict(progress))
+        self.model, self.progress = model, progress
+        if self.keep_snapshots is not None:
+            self._own_steps.append(progress.step)
+            if len(self._own_steps) > self.keep_snapshots:
+                storage.remove_own(self.spark, snapshots.folder(self._own_steps.popleft()))

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offspan.functions.text import parse_lines
 from offspan.functions.vectors import Layout
-from offspan.operators.batches import MONITOR, TRAIN, staged
+from offspan.operators.batches import MONITOR, TRAIN, in_feed, staged
+from offspan.operators.lookup import in_key_order
 from offspan.runtime import cached
 
 BATCH_KEY = "batch_key"
+INTERVAL = "_interval"
 
 
 def both_feeds(training: DataFrame | None, monitored: DataFrame | None) -> DataFrame:
@@ -34,6 +38,49 @@ def with_reason(rows: DataFrame, layout: Layout | None) -> DataFrame:
     return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
+class Tally(NamedTuple):
+    """What arrived for a batch. Late rows are also counted under what they are, and misfits as invalid."""
+
+    n_training: int = 0
+    n_monitored: int = 0
+    n_invalid: int = 0
+    n_wrong_width: int = 0
+    n_late: int = 0
+
+    def plus(self, other: Tally) -> Tally:
+        return Tally(*map(add, self, other))
+
+
+@contextmanager
+def checked(rows: DataFrame, layout: Layout | None, batch_key: Column | None) -> Iterator[DataFrame]:
+    """The rows with their ``reason`` and their interval, which for the valid ones is also their ``batch_key``.
+
+    Without a key the rows are a single batch, with key 0, and are cached instead of staged.
+    """
+    marked = (
+        with_reason(rows.withColumn(INTERVAL, F.lit(0).cast("long") if batch_key is None else batch_key), layout)
+        .withColumn("reason", F.coalesce("reason", F.when(F.col(INTERVAL).isNull(), "no_batch")))
+        .withColumn(BATCH_KEY, F.when(F.col("reason").isNull(), F.col(INTERVAL)))
+    )
+    with cached(marked) if batch_key is None else staged(marked, [BATCH_KEY, "feed"]) as held:
+        yield held
+
+
+def valid_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(BATCH_KEY).isNotNull()).drop("reason", "line_text", INTERVAL)
+
+
+def invalid_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(BATCH_KEY).isNull()).drop(BATCH_KEY, INTERVAL)
+
+
+def tallies(rows: DataFrame) -> dict[int | None, Tally]:
+    """Count checked rows that have ``is_late`` by interval."""
+    valid, reason = F.col(BATCH_KEY).isNotNull(), F.col("reason")
+    counted = valid & in_feed(TRAIN), valid & in_feed(MONITOR), ~valid, reason == "wrong_width", F.col("is_late")
+    return {key: Tally(*counts) for key, *counts in rows.groupBy(INTERVAL).agg(*map(F.count_if, counted)).collect()}
+
+
 @contextmanager
 def admitted(
     rows: DataFrame,
@@ -41,17 +88,27 @@ def admitted(
     batch_key: Column | None,
     on_invalid: Callable[[DataFrame], None] | None = None,
 ) -> Iterator[DataFrame]:
-    """Hand the invalid rows, with their reason, to ``on_invalid``, and yield the others with their ``batch_key``.
+    """Hand the invalid rows, with their reason, to ``on_invalid``, and yield the others with their ``batch_key``."""
+    with checked(rows, layout, batch_key) as held:
+        if on_invalid is not None:
+            on_invalid(invalid_part(held))
+        yield valid_part(held)
 
-    Without a key the rows are a single batch, with key 0, and are cached instead of staged.
+
+def latest_so_far(rows: DataFrame, key: Column, order: str) -> Column:
+    """The largest ``key`` among the rows up to each one in ``order``.
+
+    It can rise only at a key's first row, so an aggregate and a search in its result stand in for a sort.
     """
-    key = F.lit(0).cast("long") if batch_key is None else batch_key
-    checked = (
-        with_reason(rows, layout)
-        .withColumn("reason", F.coalesce("reason", F.when(key.isNull(), "no_batch")))
-        .withColumn(BATCH_KEY, F.when(F.col("reason").isNull(), key))
-    )
-    with cached(checked) if batch_key is None else staged(checked, [BATCH_KEY, "feed"]) as held:
-        if on_invalid is not None:
-            on_invalid(held.where(F.col(BATCH_KEY).isNull()).drop(BATCH_KEY))
-        yield held.where(F.col(BATCH_KEY).isNotNull()).drop("reason", "line_text")
+    rises = []
+    for value, first in in_key_order(rows.groupBy(key).agg(F.min(order).alias("first")).dropna(), "first"):
+        if not rises or value > rises[-1][1]:
+            rises.append((first, value))
+
+    def search(steps: list[tuple[int, int]]) -> Column:
+        middle = len(steps) // 2
+        if not middle:
+            return F.lit(steps[0][1]).cast("long")
+        return F.when(F.col(order) < steps[middle][0], search(steps[:middle])).otherwise(search(steps[middle:]))
+
+    return search(rises) if rises else key

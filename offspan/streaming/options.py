@@ -29,7 +29,9 @@ class DetectorOptions:
         batch_seconds: Cut batches at multiples of this many seconds of the column ``arrived_at``, so that a
             backlog gives the batches that it would have given live.
         batch_column: Cut batches by this whole-number column instead. With neither, a trigger is a batch.
-        row_id: A whole-number column that breaks ties under a fraction. Without it they fall in reading order.
+        arrival_order: A whole-number column that tells in which order rows arrived, also within a trigger. A row
+            is then late if it came after one of a later interval; without it, only after a trigger that had one.
+        row_id: A column that breaks ties under a fraction. Without it they fall in reading order.
         strict: Fail on an invalid row instead of quarantining it.
     """
 
@@ -42,12 +44,15 @@ class DetectorOptions:
     batch_column: str | None = None
     row_id: str | None = None
     strict: bool = False
+    arrival_order: str | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.split, Split) or not isinstance(self.rule, UpdateRule):
             raise TypeError("split must be a Threshold or a Fraction, and rule an UpdateRule")
         if self.batch_seconds is not None and (self.batch_seconds < 1 or self.batch_column is not None):
             raise ValueError("batch_seconds must be positive, and cannot be combined with batch_column")
+        if self.arrival_order is not None and self.batch_seconds is None and self.batch_column is None:
+            raise ValueError("arrival_order needs batch_seconds or batch_column")
         if self.layout is not None:
             self.rule.check(self.layout)
             self.shape(self.layout.width)

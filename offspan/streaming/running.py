@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,12 +20,22 @@ def triggered(stream: DataFrame, checkpoint: str, every_seconds: int | None) ->
 
 
 class RunningStream:
-    """A started ``foreachBatch`` query that reports a failure of its handler as the handler's own exception."""
+    """A started ``foreachBatch`` query that reports a failure of its handler as the handler's own exception.
+
+    ``flush`` is called whenever the caller has waited for the input, to emit what the handler still holds back.
+    """
 
     def __init__(
-        self, stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every_seconds: int | None
+        self,
+        stream: DataFrame,
+        handler: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        every_seconds: int | None,
+        flush: Callable[[], None] = lambda: None,
     ) -> None:
         self._handler = handler
+        self._flush_held = flush
+        self._turn = threading.Lock()
         self._failure: Exception | None = None
         self.query = triggered(stream, checkpoint, every_seconds).foreachBatch(self._handle).start()
 
@@ -32,18 +43,27 @@ class RunningStream:
         """Block until the stream ends."""
         with self._own_failure():
             self.query.awaitTermination()
+        self._flush()
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed."""
         with self._own_failure():
             self.query.processAllAvailable()
+        self._flush()
 
     def stop(self) -> None:
         self.query.stop()
+        self._flush()
+
+    def _flush(self) -> None:
+        with self._turn:
+            if self._failure is None:
+                self._flush_held()
 
     def _handle(self, rows: DataFrame, trigger: int) -> None:
         try:
-            self._handler(rows, trigger)
+            with self._turn:
+                self._handler(rows, trigger)
         except Exception as failure:
             self._failure = failure
             raise

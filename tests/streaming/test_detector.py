@@ -121,14 +121,15 @@ def test_a_crash_after_the_output_loses_repeats_and_relearns_nothing(folders, ru
 
 def test_live_delivery_with_restarts_equals_a_backlog_down_to_the_random_draws(folders, run):
     random = np.random.default_rng(10)
-    options = replace(BY_MINUTE, split=Fraction(0.2), rule=Randomized(seed=4, probes=4))
+    # A tight tolerance would refine away all trace of the draws.
+    options = replace(BY_MINUTE, split=Fraction(0.2), rule=Randomized(seed=4, probes=4, tolerance=0.3))
     for minute in range(3):
         for feed in "train", "monitor":
             folders.land(feed, random.normal(size=(20, 16)).tolist(), second=60 * minute)
         live = run(options, name="live")
     assert_same(live, run(options, name="backlog"))
     with pytest.raises(AssertionError):
-        assert_same(live, run(replace(options, rule=Randomized(seed=5, probes=4)), name="other seed"))
+        assert_same(live, run(replace(options, rule=replace(options.rule, seed=5)), name="other seed"))
 
 
 def test_a_fraction_splits_equal_lines_that_have_no_id(folders, run):
@@ -175,10 +176,30 @@ def test_typed_rows_are_checked_too_and_each_batch_is_scored_once_for_all_sinks(
     table = with_features(spark.createDataFrame(rows, "feed string, day int, counts array<int>"), "counts")
     detector = StreamingDetector(spark, out, replace(OPTIONS, batch_column="day"), [PlanPrinter()])
     detector.process(table, trigger=0)
+    detector.flush()
     assert sorted(row.reason for row in detector.quarantine().collect()) == ["no_batch", "wrong_width"]
     assert "InMemoryTableScan" in capsys.readouterr().out
 
 
+def test_late_rows_join_the_open_batch_and_are_accounted_for(folders, run, stored):
+    folders.land("train", TRAINING, second=0)
+    folders.land("monitor", MONITORED[:2], second=120)
+    run(BY_MINUTE)
+    folders.land("monitor", [*MONITORED[2:], "header"], second=60)
+    folders.land("monitor", [PROBE], second=180)
+    assert_same(run(BY_MINUTE), TWO_BATCHES, tolerance=1e-6)
+    ledger = [(0, len(TRAINING), 0, 0, len(TRAINING), 0, 0), (120, 7, 5, 1, 0, 3, 3), (180, 1, 0, 0, 0, 1, 0)]
+    assert_same(rows_of(stored().ledger().drop("score_sum")), ledger)
+
+
+def test_old_snapshots_can_be_let_go(spark, folders, out):
+    for minute in range(4):
+        folders.land("train", TRAINING, second=60 * minute)
+    watch_folders(StreamingDetector(spark, out, BY_MINUTE, keep_snapshots=2), folders.train, folders.monitor).wait()
+    assert len(list(Path(out).glob("models/step=*"))) == 2
+    assert StreamingDetector.resume(spark, out).model.n_updates == 4
+
+
 def test_a_file_of_any_age_is_read_once_after_a_stop(folders, run):
     folders.land("train", TRAINING)
     folders.land("monitor", MONITORED)
@@ -194,8 +215,8 @@ def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, fol
         StreamingDetector(spark, out, BY_MINUTE, [sets]), folders.train, folders.monitor, every_seconds=1
     )
     try:
-        for feed, vectors in ("train", TRAINING), ("monitor", MONITORED), ("monitor", [PROBE]):
-            folders.land(feed, vectors)
+        for minute, (feed, vectors) in enumerate([("train", TRAINING), ("monitor", MONITORED), ("monitor", [PROBE])]):
+            folders.land(feed, vectors, second=60 * minute)
             # The first wait may end on a look at the folders that began just before the file landed.
             service.catch_up()
             service.catch_up()
@@ -207,7 +228,13 @@ def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, fol
 
 @pytest.mark.parametrize(
     "faulty",
-    [{"batch_seconds": 0}, {"batch_seconds": 1, "batch_column": "b"}, {"layout": Dense(4)}, {"layout": Sparse(100)}],
+    [
+        {"batch_seconds": 0},
+        {"batch_seconds": 1, "batch_column": "b"},
+        {"arrival_order": "line_id"},
+        {"layout": Dense(4)},
+        {"layout": Sparse(100), "rule": Global()},
+    ],
     ids=str,
 )
 def test_faulty_options_are_refused_when_they_are_made(faulty):
