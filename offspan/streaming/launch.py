@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 import re
@@ -12,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from offspan import storage
-from offspan.errors import UntrainedModelError
+from offspan.errors import InvalidInputError, UntrainedModelError
 from offspan.functions.text import NUMBER
+from offspan.functions.vectors import Dense
 from offspan.operators.split import Fraction, Split, Threshold
 from offspan.operators.updates import Deterministic, Distributed, Global, Randomized, UpdateRule
 from offspan.runtime import build_session
@@ -27,6 +29,7 @@ from offspan.streaming.running import RunningStream
 STATE_SETTING = "spark.offspan.stateDir"
 START_SETTING = "spark.offspan.startModel"
 STRICT_SETTING = "spark.offspan.strict"
+WIDTH_SETTING = "spark.offspan.width"
 
 USAGE = f"""\
 usage: offspan TRAIN_DIR MONITOR_DIR NORMAL_DIR OUTLIER_DIR SECONDS VALUE METHOD RULE FILE_SYSTEM SINK
@@ -41,8 +44,9 @@ usage: offspan TRAIN_DIR MONITOR_DIR NORMAL_DIR OUTLIER_DIR SECONDS VALUE METHOD
   SINK                     P (print the outliers) or S (save both sets)
 
 Spark settings:
-  {STATE_SETTING}     a folder of the detector's own, from which it resumes after a stop
+  {STATE_SETTING}     the folder from which the detector resumes; for sink S, OUTLIER_DIR/_detector
   {START_SETTING}   a saved model to begin with, instead of waiting for training data
+  {WIDTH_SETTING}        the numbers in a vector, instead of going by the first training lines
   {STRICT_SETTING}       true to fail on an invalid line instead of quarantining it"""
 
 # The codes that the command line accepts.
@@ -99,23 +103,46 @@ class Launch:
     def sink(self, to_console: bool = False) -> Sink:
         return ResultFolders(self.normal_dir, self.outlier_dir, "text") if self.saves else PrintedOutliers(to_console)
 
+    def state_folder(self, spark: SparkSession) -> str:
+        """Where the service keeps its state, which is the same folder whenever these arguments are started."""
+        if stated := spark.conf.get(STATE_SETTING, None):
+            return stated.rstrip("/")
+        if self.saves:
+            return f"{self.outlier_dir.rstrip('/')}/_detector"
+        digest = hashlib.sha256(repr((self.train_dir, self.monitor_dir, self.rule)).encode()).hexdigest()
+        return f"{storage.scratch_root(spark)}/detector-{digest[:16]}"
+
     def start(self, spark: SparkSession) -> RunningStream:
-        """Start the service. Each batch is whatever files are new, and the width comes from the training data."""
-        folder = spark.conf.get(STATE_SETTING, None) or storage.scratch_folder(spark, "detector")
+        """Start the service, or resume it. Each batch is whatever files are new."""
+        folder = self.state_folder(spark)
         _log.info("Keeping models, metrics and quarantined lines in %s", folder)
-        start_path = spark.conf.get(START_SETTING, None)
+        start_path, width = (spark.conf.get(name, None) for name in (START_SETTING, WIDTH_SETTING))
+        strict = spark.conf.get(STRICT_SETTING, "false").lower() == "true"
         detector = StreamingDetector(
             spark,
             folder,
-            DetectorOptions(self.split, self.rule, strict=spark.conf.get(STRICT_SETTING, "false").lower() == "true"),
+            DetectorOptions(self.split, self.rule, Dense(int(width)) if width else None, strict=strict),
             sinks=[self.sink(to_console=spark.sparkContext.master.startswith("local"))],
             start=load_model(spark, start_path).model if start_path else None,
         )
+        if self.saves:
+            self._claim_outputs(spark, folder)
         return watch_folders(detector, self.train_dir, self.monitor_dir, self.seconds)
 
+    def _claim_outputs(self, spark: SparkSession, state: str) -> None:
+        """Mark both folders as this state's. Another state would number its batches anew, over those that are there."""
+        has_run = storage.exists(spark, f"{state}/checkpoint")
+        marks = {output: f"{output}/_owner" for output in (self.normal_dir, self.outlier_dir)}
+        for output, mark in marks.items():
+            is_foreign = storage.exists(spark, mark) and storage.read_bytes(spark, mark).decode() != state
+            if storage.has_match(spark, f"{output}/batch_no=*") and (is_foreign or not has_run):
+                raise LaunchError("output", f"{output} holds batches that do not come from the state in {state}")
+        for mark in marks.values():
+            storage.write_bytes(spark, mark, state.encode())
+
 
 def main(args: Sequence[str] | None = None) -> int:
-    """Run until interrupted. Returns 2 for a faulty command line and 1 for monitored rows before training."""
+    """Run until interrupted. Returns 2 for a faulty command line and 1 for input or output that is refused."""
     try:
         launch = Launch.parse(sys.argv[1:] if args is None else args)
     except LaunchError as error:
@@ -125,7 +152,7 @@ def main(args: Sequence[str] | None = None) -> int:
     logging.getLogger("offspan").setLevel(logging.INFO)
     try:
         launch.start(build_session()).wait()
-    except UntrainedModelError as error:
+    except (InvalidInputError, LaunchError, UntrainedModelError) as error:
         print(f"offspan: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 import offspan
-from offspan import Dense, Distributed, Fraction, fit, save_model
-from offspan.streaming.launch import START_SETTING, STATE_SETTING, Launch, LaunchError, main
+from offspan import Dense, Distributed, Fraction, InvalidInputError, fit, save_model
+from offspan.streaming.launch import START_SETTING, STATE_SETTING, WIDTH_SETTING, Launch, LaunchError, main
 from tests.support.worked_example import TRAINING, vector_table
 
 
@@ -72,6 +72,33 @@ def test_the_saving_service_resumes_from_its_state_folder(spark, folders, out, s
         assert saved == "  4.0 3.0 0.0 0.0 0.0  0.6 \n"
 
 
+def saved_lines(folders):
+    return [line for file in folders.root.glob("*/batch_no=*/part-*") for line in file.read_text().splitlines()]
+
+
+def test_the_same_arguments_resume_by_themselves_and_another_state_is_refused(spark, folders, out, settings):
+    folders.land("train", TRAINING)
+    for _ in range(2):
+        folders.land("monitor", [[4, 3, 0, 0, 0], [1, 0, 0, 0, 0]])
+        run_until_idle(spark, arguments(folders.root.as_uri()))
+    assert len(saved_lines(folders)) == Launch.parse(arguments(folders.root.as_uri())).sink().read(spark).count() == 4
+    settings({STATE_SETTING: out})
+    with pytest.raises(LaunchError, match="do not come from"):
+        run_until_idle(spark, arguments(folders.root.as_uri()))
+
+
+def test_a_stray_first_file_fails_clearly_and_stating_the_width_loses_nothing(spark, folders, settings):
+    folders.land("train", [[1] * 6])
+    run_until_idle(spark, arguments(folders.root.as_uri()))
+    folders.land("train", TRAINING)
+    folders.land("monitor", [[4, 3, 0, 0, 0]])
+    with pytest.raises(InvalidInputError, match="inferred width 6"):
+        run_until_idle(spark, arguments(folders.root.as_uri()))
+    settings({WIDTH_SETTING: "5"})
+    run_until_idle(spark, arguments(folders.root.as_uri()))
+    assert saved_lines(folders) == ["  4.0 3.0 0.0 0.0 0.0  0.6 "]
+
+
 def test_the_printing_service_starts_from_a_saved_model(spark, folders, out, settings, capsys):
     save_model(spark, fit(vector_table(spark, TRAINING), Dense(5)), out)
     settings({START_SETTING: out})
