@@ -1,22 +1,63 @@
 """One adaptive detector per key on a single stream.
 
 Spark's keyed state would hand all of a key's rows to one task, however many they are. The state is therefore
-a table of models, which ``KeyedReplay`` advances with hot keys left spread out.
+a table of models, which ``KeyedReplay`` advances with hot keys left spread out. A trigger appends the models of its
+own keys only, and the table is compacted now and then.
+
+The newest batch stays open until a later one arrives, so that no trigger or stop cuts it in two. Rows of a closed
+batch join it, and are counted as late. A flush judges it as it stands, and learns nothing from it yet.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+from contextlib import suppress
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.operators.keyed_replay import KeyedReplay
-from offspan.runtime import together
+from offspan.operators.keyed_replay import KeyedReplay, KeyedRun
+from offspan.operators.lookup import Lookup
+from offspan.runtime import cached, together
 from offspan.streaming.running import RunningStream
 
+MAX_MODEL_PARTS = 32
+
+_log = logging.getLogger(__name__)
+
+
+class Parts(NamedTuple):
+    """The folders that a table consists of. A new generation uses other ones, so a repeated trigger finds the old."""
+
+    generation: int = 0
+    count: int = 0
+
+    def paths(self, table: str) -> list[str]:
+        return [f"{table}/{self.generation % 2}/{number}" for number in range(self.count)]
+
+    def appended(self) -> Parts:
+        return Parts(self.generation, self.count + 1)
+
+    def replaced(self) -> Parts:
+        return Parts(self.generation + 1, 1)
+
+
+class State(NamedTuple):
+    """What a trigger leaves behind."""
+
+    trigger: int = -1
+    open_batch: int | None = None
+    n_late: int = 0
+    held: Parts = Parts()
+    models: Parts = Parts()
+
 
 class PerKeyDetector:
-    """Appends to ``folder/results``, and keeps the models of the last two triggers in ``folder/models``."""
+    """Appends to ``folder/results``. The models are in ``folder/models``, and the open batch in ``folder/held``."""
 
     def __init__(self, spark: SparkSession, folder: str, replay: KeyedReplay) -> None:
         self.spark = spark
@@ -27,26 +68,84 @@ class PerKeyDetector:
         """Start on a stream with a ``feed`` column. Invalid vectors and rows without a key are passed over."""
         keyed = self.replay.keyed
         usable = rows.where(F.col(keyed.key).isNotNull() & keyed.layout.is_valid()).select(*self.replay.columns)
-        return RunningStream(usable, self.process, f"{self.folder}/checkpoint", every_seconds)
+        return RunningStream(usable, self.process, f"{self.folder}/checkpoint", every_seconds, self.flush)
 
     def results(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/results").drop("trigger")
 
+    def state(self, before: float = float("inf")) -> State:
+        """The newest completely written state of a trigger below ``before``. Those of the last two are kept."""
+        states = [State()]
+        for path in filter(partial(storage.exists, self.spark), map(self._state_path, (0, 1))):
+            with suppress(json.JSONDecodeError):
+                *counters, held, models = json.loads(storage.read_bytes(self.spark, path))
+                states.append(State(*counters, Parts(*held), Parts(*models)))
+        return max(state for state in states if state.trigger < before)
+
     def process(self, rows: DataFrame, trigger: int) -> None:
-        """Handle one trigger. Its predecessor's models stay untouched, so it can safely run again."""
-        spark = rows.sparkSession
-        schema = self.replay.keyed.schema(rows)
-        if trigger == 0:
-            before = storage.local_table(spark, [], schema)
-        else:
-            before = spark.read.schema(schema).parquet(self._models_after(trigger - 1))
-        with storage.temporary_folder(spark, "per-key") as work:
-            results, after = self.replay.run(rows, before, work)
-            writes = [
-                lambda: results.write.mode("overwrite").parquet(f"{self.folder}/results/trigger={trigger}"),
-                lambda: after.write.mode("overwrite").parquet(self._models_after(trigger)),
-            ]
-            together(spark, writes)
-
-    def _models_after(self, trigger: int) -> str:
-        return f"{self.folder}/models/{'odd' if trigger % 2 else 'even'}"
+        """Handle one trigger. What its predecessor left stays untouched, so it can safely run again."""
+        state = self.state(before=trigger)
+        batch, floor = F.col(self.replay.batch), F.lit(state.open_batch).cast("long")
+        with cached(rows.select(*self.replay.columns)) as rows:
+            interval = F.greatest(batch, floor)
+            oldest, newest, n_late = rows.agg(F.min(interval), F.max(interval), F.count_if(batch < floor)).first()
+            if n_late:
+                _log.warning("%d rows came after their batch was closed, and join batch %d", n_late, state.open_batch)
+            rows = rows.withColumn(self.replay.batch, interval)
+            held, models = state.held.appended(), state.models
+            if newest is None:
+                newest = state.open_batch
+            elif newest > (oldest if state.open_batch is None else state.open_batch):
+                models = self._close(state, rows.where(batch < newest), trigger)
+                held = held.replaced()
+            _replace(rows.where(batch == newest), held.paths(f"{self.folder}/held")[-1])
+        state = State(trigger, newest, state.n_late + n_late, held, models)
+        storage.write_bytes(self.spark, self._state_path(trigger), json.dumps(state).encode())
+
+    def flush(self) -> None:
+        """Write the results of the open batch as it stands."""
+        state = self.state()
+        if state.held.count:
+            with storage.temporary_folder(self.spark, "per-key") as work:
+                _replace(self._run(state, work).results, f"{self.folder}/results/trigger=open")
+
+    def _close(self, state: State, arrived: DataFrame, trigger: int) -> Parts:
+        """Judge and learn the held rows and those that have ``arrived``, and store the models that they touch."""
+        with storage.temporary_folder(self.spark, "per-key") as work:
+            results, changed = self._run(state, work, arrived)
+            changed = changed.withColumn("_trigger", F.lit(trigger).cast("long"))
+            parts = state.models.appended()
+            if parts.count > MAX_MODEL_PARTS:
+                parts, changed = parts.replaced(), self._newest(self._stored_models(state).unionByName(changed))
+            writes = {
+                f"{self.folder}/results/trigger=open": results.limit(0),
+                f"{self.folder}/results/trigger={trigger}": results,
+                parts.paths(f"{self.folder}/models")[-1]: changed,
+            }
+            together(self.spark, [partial(_replace, table, path) for path, table in writes.items()])
+        return parts
+
+    def _run(self, state: State, work: str, *arrived: DataFrame) -> KeyedRun:
+        if state.held.count:
+            arrived += (self.spark.read.parquet(*state.held.paths(f"{self.folder}/held")),)
+        rows = reduce(DataFrame.unionByName, arrived)
+        if not state.models.count:
+            return self.replay.run(rows, storage.local_table(self.spark, [], self.replay.keyed.schema(rows)), work)
+        key = self.replay.keyed.key
+        active = Lookup.of(rows.select(key, F.lit(True).alias("_active")).distinct())
+        versions = active.attach(self._stored_models(state), [key], ["_trigger"]).where("_active").drop("_active")
+        return self.replay.run(rows, self._newest(versions).drop("_trigger"), work)
+
+    def _stored_models(self, state: State) -> DataFrame:
+        return self.spark.read.parquet(*state.models.paths(f"{self.folder}/models"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.columns), "_trigger").alias("model")
+        return versions.groupBy(self.replay.keyed.key).agg(newest).select("model.*")
+
+    def _state_path(self, trigger: int) -> str:
+        return f"{self.folder}/state-{trigger % 2}.json"
+
+
+def _replace(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)

@@ -2,14 +2,16 @@
 
 A reading counts in its own hour however late it comes, and device clocks can be wrong by decades. No
 watermark can honour that, and without one Spark's state store would hold every hour for ever. So the result
-table itself is the state, and a trigger rewrites only the days that its rows fall in.
+table itself is the state. A trigger only appends its own counts, which readers add on top, and every so many
+triggers they are merged into the days that they fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offspan import storage
 from offspan.functions.times import HOUR, interval_start, utc_day
 from offspan.functions.vectors import Dense
 from offspan.model import Model
@@ -18,6 +20,8 @@ from offspan.operators.split import Threshold
 from offspan.sinks.merge import MergeTable
 from offspan.streaming.running import RunningStream
 
+TRIGGERS_PER_MERGE = 32
+
 _KEY = ("source_id", "hour_start", "day")
 _SCHEMA = (
     "source_id long, hour_start timestamp, n_rows long, n_outliers long, max_score double, "
@@ -42,10 +46,10 @@ class HourlyRates:
         return RunningStream(columns, self.process, f"{self.folder}/checkpoint", every_seconds)
 
     def hours(self) -> DataFrame:
-        return self._table.read(self.spark).drop("last_trigger", "day")
+        return _added(self._table.read(self.spark), self._recent()).drop("last_trigger", "day")
 
     def process(self, readings: DataFrame, trigger: int) -> None:
-        """Add one trigger's usable readings. An hour that already has this trigger's rows is left as it is."""
+        """Add one trigger's usable readings. If it runs again, they still count once."""
         hour_start = F.timestamp_seconds(interval_start("measured_at", HOUR))
         counts = (
             detect(readings, self.model, Dense(self.model.shape.width), self.threshold)
@@ -56,22 +60,21 @@ class HourlyRates:
                 F.max("score").alias("max_score"),
             )
         )
-        is_repeat = F.max("last_trigger") >= trigger
+        counts = counts.withColumn("last_trigger", F.lit(trigger).cast("long"))
+        slot = trigger % TRIGGERS_PER_MERGE
+        counts.write.mode("overwrite").parquet(f"{self.folder}/recent/slot={slot}")
+        if slot == TRIGGERS_PER_MERGE - 1:
+            self._table.merge(self._recent(), _added)
 
-        def total(name: str) -> Column:
-            stored_only = F.sum(F.when(F.col("last_trigger").isNotNull(), F.col(name)))
-            return F.when(is_repeat, stored_only).otherwise(F.sum(name)).alias(name)
+    def _recent(self) -> DataFrame:
+        return storage.read_table(self.spark, f"{self.folder}/recent", _SCHEMA).drop("slot")
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(new, allowMissingColumns=True)
-                .groupBy(*_KEY)
-                .agg(
-                    total("n_rows"),
-                    total("n_outliers"),
-                    F.max("max_score").alias("max_score"),
-                    F.max(F.coalesce("last_trigger", F.lit(trigger))).alias("last_trigger"),
-                )
-            )
 
-        self._table.merge(counts, add)
+def _added(stored: DataFrame, recent: DataFrame) -> DataFrame:
+    """The stored hours plus the counts of those triggers that they do not hold yet."""
+    rows = stored.withColumn("merged", F.col("last_trigger")).unionByName(recent, allowMissingColumns=True)
+    merged_up_to = F.coalesce(F.max("merged").over(Window.partitionBy(*_KEY)), F.lit(-1))
+    rows = rows.withColumn("counts", F.col("merged").isNotNull() | (F.col("last_trigger") > merged_up_to))
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_outliers")]
+    peaks = [F.max(name).alias(name) for name in ("max_score", "last_trigger")]
+    return rows.where("counts").groupBy(*_KEY).agg(*sums, *peaks)

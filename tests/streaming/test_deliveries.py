@@ -1,63 +1,151 @@
 """Jobs that resume must end up where a single run over all the input does."""
 
+import os
 import shutil
+import time
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from offspan import Threshold
+from offspan import LateRowsError, Threshold
 from offspan.operators.keyed_replay import KeyedReplay
 from offspan.plans import devices, fleet, sketching, streams, wide
 from offspan.streaming.per_key import PerKeyDetector
 from offspan.streaming.rates import HourlyRates
+from tests.support.brute_force import EPOCH, grouped
 from tests.support.compare import assert_same, rows_of
 
 EARLY_MINUTES = pc.year(pc.field("arrived_at")) < 1970
 EARLY_BATCHES = pc.field("batch_no") < 3
 HALF_OF_EVERY_HOUR = pc.field("point_id") < 0
+MINUTE = timedelta(minutes=1)
+LINES = ["train_lines", "monitor_lines"]
+
+few_probes = partial(wide.update_randomized, probes=24)
+
+
+def deliver(tables, folder, names, condition, number):
+    """Add a file to each table. Every delivery is dated a year before the one before it."""
+    shutil.copytree(Path(tables.path, "saved_sketches.parquet"), folder / "saved_sketches.parquet", dirs_exist_ok=True)
+    for name in names:
+        table = folder / f"{name}.parquet"
+        table.mkdir(exist_ok=True)
+        pq.write_table(pq.read_table(Path(tables.path, table.name)).filter(condition), table / f"{number}.parquet")
+        os.utime(table / f"{number}.parquet", (0, time.time() - number * 365 * 86400))
+
+
+def into_a_batch(rows, key_of, key, row_id):
+    """Conditions for three deliveries, of which two end inside the largest batch of ``rows`` after the first."""
+    value, batch = max(list(grouped(rows, key_of).items())[1:], key=lambda item: len(item[1]))
+    ids = sorted(row.id for row in batch)
+    first, second = ((key < value) | (key == value) & (pc.field(row_id) < ids[len(ids) * n // 3]) for n in (1, 2))
+    return [first, second & ~first, ~second]
+
+
+def assert_equals_one_run(spark, tables, folder, job, names, conditions):
+    for number, condition in enumerate(conditions):
+        deliver(tables, folder, names, condition, number)
+        resumed = rows_of(job(spark, str(folder), out_dir=str(folder / "out")))
+    assert_same(resumed, rows_of(job(spark, tables.path)))
 
 
 @pytest.mark.parametrize(
     ("job", "names", "comes_first"),
     [
-        (streams.stream_train_and_detect, ["train_lines", "monitor_lines"], EARLY_MINUTES),
+        (streams.stream_train_and_detect, LINES, EARLY_MINUTES),
         (streams.stream_train, ["train_lines"], EARLY_MINUTES),
         (devices.stream_per_source_detect, ["points"], EARLY_BATCHES),
         (devices.stream_outlier_rate_windows, ["points"], HALF_OF_EVERY_HOUR),
         (sketching.update_distributed, ["points"], EARLY_BATCHES),
         (sketching.update_global, ["points"], EARLY_BATCHES),
-        (partial(wide.update_randomized, probes=24), ["sparse_points"], EARLY_BATCHES),
+        (few_probes, ["sparse_points"], EARLY_BATCHES),
     ],
     ids=["detector", "training", "per source", "hourly rates", "sketch table", "exact", "randomized"],
 )
-def test_two_deliveries_with_a_stop_between(spark, awkward, tmp_path, out, job, names, comes_first):
-    shutil.copytree(Path(awkward.path, "saved_sketches.parquet"), tmp_path / "saved_sketches.parquet")
-    for delivery, condition in enumerate([comes_first, ~comes_first]):
-        for name in names:
-            table = tmp_path / f"{name}.parquet"
-            table.mkdir(exist_ok=True)
-            pq.write_table(
-                pq.read_table(Path(awkward.path, table.name)).filter(condition), table / f"{delivery}.parquet"
-            )
-        resumed = rows_of(job(spark, str(tmp_path), out_dir=out))
-    assert_same(resumed, rows_of(job(spark, awkward.path)))
-
-
-def test_hourly_rates_count_a_repeated_trigger_once(spark, awkward, out):
+def test_two_deliveries_with_a_stop_between(spark, awkward, tmp_path, job, names, comes_first):
+    assert_equals_one_run(spark, awkward, tmp_path, job, names, [comes_first, ~comes_first])
+
+
+def test_stops_inside_a_minute(spark, awkward, tmp_path):
+    minute = pc.floor_temporal(pc.field("arrived_at"), unit="minute")
+    cuts = into_a_batch(awkward.lines("monitor"), lambda row: EPOCH + row.second // 60 * MINUTE, minute, "line_id")
+    assert_equals_one_run(spark, awkward, tmp_path, streams.stream_train_and_detect, LINES, cuts)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        devices.stream_per_source_detect,
+        sketching.update_deterministic,
+        sketching.update_distributed,
+        sketching.update_global,
+    ],
+)
+def test_stops_inside_a_batch_of_points(spark, awkward, tmp_path, job):
+    cuts = into_a_batch(awkward.training, lambda row: row.batch_no, pc.field("batch_no"), "point_id")
+    assert_equals_one_run(spark, awkward, tmp_path, job, ["points"], cuts)
+
+
+def test_stops_inside_a_batch_of_counters(spark, awkward, tmp_path):
+    training = [row for row in awkward.counters if row.feed == "train"]
+    cuts = into_a_batch(training, lambda row: row.batch_no, pc.field("batch_no"), "row_id")
+    assert_equals_one_run(spark, awkward, tmp_path, few_probes, ["sparse_points"], cuts)
+
+
+def test_an_update_refuses_another_rule_and_growth_of_an_older_batch(spark, awkward, tmp_path, out):
+    deliver(awkward, tmp_path, ["points"], HALF_OF_EVERY_HOUR, 0)
+    sketching.update_deterministic(spark, str(tmp_path), out_dir=out)
+    with pytest.raises(ValueError, match="other options"):
+        sketching.update_global(spark, str(tmp_path), out_dir=out)
+    deliver(awkward, tmp_path, ["points"], ~HALF_OF_EVERY_HOUR, 1)
+    with pytest.raises(LateRowsError):
+        sketching.update_deterministic(spark, str(tmp_path), out_dir=out)
+
+
+def test_an_update_refuses_another_seed(spark, awkward, out):
+    few_probes(spark, awkward.path, out_dir=out)
+    with pytest.raises(ValueError, match="other options"):
+        few_probes(spark, awkward.path, out_dir=out, seed=1)
+
+
+def test_metrics_are_reported_without_any_logging_setup(spark, awkward, capsys):
+    n_batches = streams.batch_metrics(spark, awkward.path).count()
+    assert capsys.readouterr().err.count(" s, mean ") == n_batches > 0
+
+
+def test_hourly_rates_count_a_repeated_trigger_once(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr("offspan.streaming.rates.TRIGGERS_PER_MERGE", 2)
     readings = fleet.valid_points(spark, awkward.path, "monitor").dropna(subset=["source_id", "measured_at"])
     rates = HourlyRates(spark, out, fleet.saved_model(spark, awkward.path), Threshold(0.333))
-    for trigger, condition in (0, "point_id < 0"), (1, "point_id >= 0"), (1, "point_id >= 0"), (2, "false"):
-        rates.process(readings.where(condition), trigger)
+    for trigger, part in (0, 0), (1, 1), (1, 1), (2, None), (3, 2), (4, 3), (4, 3):
+        rates.process(readings.where(F.pmod(F.hash("point_id"), F.lit(4)) == part), trigger)
     assert_same(rows_of(rates.hours()), rows_of(devices.stream_outlier_rate_windows(spark, awkward.path)))
 
 
-def test_per_key_detectors_learn_a_repeated_trigger_once(spark, awkward, out):
+def test_per_key_detectors_learn_a_repeated_trigger_once(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr("offspan.streaming.per_key.MAX_MODEL_PARTS", 1)
     points = fleet.valid_points(spark, awkward.path).dropna(subset="source_id")
     detector = PerKeyDetector(spark, out, KeyedReplay(devices.DEVICE_MODELS, "batch_no", Threshold(0.333)))
     for trigger, condition in (0, "batch_no < 3"), (1, "false"), (2, "batch_no >= 3"), (2, "batch_no >= 3"):
         detector.process(points.where(condition), trigger)
+    detector.flush()
     results = detector.results().select("point_id", "source_id", "score", "is_outlier")
     assert_same(rows_of(results), rows_of(devices.stream_per_source_detect(spark, awkward.path)))
+
+
+def test_a_per_key_trigger_writes_only_its_own_models_and_keeps_late_rows(spark, out):
+    def points(*rows):
+        table = spark.createDataFrame(rows, "point_id long, source_id long, batch_no long, feed string")
+        return table.withColumn("features", F.array_repeat(F.lit(1.0), 25)).coalesce(1)
+
+    detector = PerKeyDetector(spark, out, KeyedReplay(devices.DEVICE_MODELS, "batch_no", Threshold(0.333)))
+    detector.process(points(*((n, n, 0, "train") for n in range(20)), (20, 7, 1, "monitor")), 0)
+    detector.process(points((21, 7, 0, "monitor"), (22, 8, 2, "monitor")), 1)
+    state = detector.state()
+    assert [spark.read.parquet(path).count() for path in state.models.paths(f"{out}/models")] == [20, 1]
+    assert state.n_late == 1 and rows_of(detector.results().select("batch_no", "is_outlier")) == [(1, False)] * 2
