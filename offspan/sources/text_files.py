@@ -5,6 +5,8 @@ modification time. Two optional kinds of subfolder override them:
 
 * ``file_name=<name>``, as Spark's ``partitionBy`` writes it, holds the parts of a file too large to deliver whole;
 * ``arrived_at=<seconds since 1970>`` holds files of that time, for archives whose copying lost their times.
+
+A file called ``file_name=<name>,part=<n>`` states its name in the same way, without a folder of its own.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def _with_origin(lines: DataFrame) -> DataFrame:
         .otherwise(stated_name)
     )
     stated_time = F.timestamp_seconds(subfolder("arrived_at").cast("long"))
-    return lines.withColumn("_stated_name", subfolder("file_name")).select(
+    return lines.withColumn("_stated_name", F.substring_index(subfolder("file_name"), ",part=", 1)).select(
         file_name.alias("file_name"),
         F.coalesce(stated_time, "_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line_text"),
