@@ -23,11 +23,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text work is heavy for its bytes, so a small table that Spark would give to one task is dealt out first.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = f"{data_dir}/documents.parquet"
+    docs = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    files = docs.inputFiles()
-    if 0 < len(files) < cores:
-        size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    if 0 < len(docs.inputFiles()) < cores:
+        size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
         if size < cores * MAX_DEALT_BYTES_PER_CORE:
             return docs.repartition(cores, "doc_id")
     return docs

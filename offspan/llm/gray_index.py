@@ -25,6 +25,7 @@ from offspan.llm.components import LINKS, contract
 MAX_PAGE_SIZE = 1 << 18
 MIN_PAGE_SIZE = 1 << 12
 
+_ENDS = ("source", "target")
 _PAGE_FANOUT_BITS = 4
 _MAX_FRONTIER = 1 << 16
 
@@ -79,13 +80,15 @@ def _pages(fingerprints: DataFrame, n_pages: int) -> DataFrame:
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
     """The pages ``source`` <= ``target`` that may hold a match, found by descending from the root."""
     last_page = pages.agg(F.max("node")).first()[0] or 1
-    pairs = pages.sparkSession.sql("SELECT 0 AS source, 0 AS target")
+    pairs = None
     for shift in reversed(range(0, last_page.bit_length(), _PAGE_FANOUT_BITS)):
-        level = pages.groupBy(F.shiftright("node", shift).alias("node")).agg(F.bit_and("ones"), F.bit_and("zeros"))
-        level = level.withColumn("parent", F.shiftright("node", _PAGE_FANOUT_BITS))
-        pairs = pairs.select(F.col("source").alias("source_parent"), F.col("target").alias("target_parent"))
-        for side in ("source", "target"):
-            pairs = pairs.join(level.toDF(side, f"{side}_ones", f"{side}_zeros", f"{side}_parent"), f"{side}_parent")
+        level = pages.groupBy(
+            F.shiftright("node", shift + _PAGE_FANOUT_BITS).alias("parent"), F.shiftright("node", shift).alias("child")
+        ).agg(F.bit_and("ones"), F.bit_and("zeros"))
+        sources, targets = (level.toDF(f"{end}_parent", end, f"{end}_ones", f"{end}_zeros") for end in _ENDS)
+        parents = level.select("parent", "parent").toDF(*_ENDS).distinct() if pairs is None else pairs.select(*_ENDS)
+        pairs = parents.toDF("source_parent", "target_parent")
+        pairs = pairs.join(sources, "source_parent").join(targets, "target_parent")
         differences = _differences(*map(F.col, ("source_ones", "source_zeros", "target_ones", "target_zeros")))
         pairs = pairs.where((F.col("source") <= F.col("target")) & (differences <= max_distance))
     return pairs
