@@ -19,7 +19,7 @@ from offspan.llm.corpus import text_of, words_of
 from offspan.llm.expressions import count_below, indices, let
 
 # Words, except that in scripts without spaces (Thai, kana and Han) each character is a unit.
-WORD_UNITS = r"[^\x20\x09-\x0D฀-๿　-鿿]+|[฀-๿　-鿿]"
+WORD_UNITS = r"[^\x20\x09-\x0D\u0e00-\u0e7f\u3000-\u9fff]+|[\u0e00-\u0e7f\u3000-\u9fff]"
 CHARACTER_UNITS = r"(?s)."
 
 # A hash and a position are sorted as one long. No Spark array has more elements than these bits can number.

@@ -90,8 +90,8 @@ def awkward_corpus(folder: Path) -> Corpus:
         "\n\n",
         "one",
         "Two words",
-        "İstanbul Kelvin ΣΊΣΥΦΟΣ ẞ é ́x ﻿﻿ \x00\x1c\x85\xa0  no\xa0break \U0010ffff",
-        "😀😀 emoji 👩‍👩‍👧 漢字かな交じり文 ٣٤٥ ² it's we'll I'M ''s  \n\n  x\r\n",
+        "İstanbul \u212aelvin ΣΊΣΥΦΟΣ ẞ é \u0301x \ufeff\ufeff \x00\x1c\x85\xa0  no\xa0break \U0010ffff",
+        "😀😀 emoji 👩\u200d👩\u200d👧 漢字かな交じり文 ٣٤٥ ² it's we'll I'M ''s  \n\n  x\r\n",
         "a<|endoftext|>b <|endoftext|><|startoftext|> <|ENDOFTEXT|> <|endoftext",
         f"{footer}\n\t {footer.upper()} \r\n{footer}",
         f"{footer}\nexactly twenty chars\nnineteen characters",

@@ -68,6 +68,6 @@ def test_order_and_repeats_count_where_a_set_of_kmers_is_blind(spark):
 
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
-    texts = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("broken"), F.lit("a�").alias("text"))
+    texts = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("broken"), F.lit("a\ufffd").alias("text"))
     broken, mended = texts.select(OrderMinHash().fingerprint("broken"), OrderMinHash().fingerprint()).first()
     assert broken == mended
