@@ -18,7 +18,8 @@ from offspan.llm.corpus import ascii_lower, row_key, text_of, words_of
 from offspan.llm.expressions import indices, let
 from offspan.llm.license_templates import PHRASES, TEMPLATES, Template
 
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Of lower-cased text. The JVM matches this many times faster than the negated class of ASCII separators.
+LICENSE_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # The templates are broadcast, at about 10 bytes a character. The bound leaves room for thousands of full licenses.
 MAX_TOTAL_CHARS = 16 << 20
