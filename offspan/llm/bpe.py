@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from offspan.llm import ragged
 from offspan.llm.corpus import text_of
 from offspan.llm.lexicon import Lexicon
 from offspan.llm.vocabulary import Vocabulary, read_tokenizer
-from offspan.llm.word_counts import count_words
+from offspan.llm.word_counts import count_words, most_frequent
 
 MAX_LEXICON_WORD_BYTES = 48
 
@@ -35,18 +34,18 @@ class BpeCodec:
         self.vocabulary = Vocabulary.from_json(read_tokenizer(spark, tokenizer_path))
 
     def compile_lexicon(self, docs: DataFrame, max_words: int = 1 << 16) -> Lexicon:
-        """The lexicon of the ``max_words`` most frequent short words of all texts. Ties go to the smaller word."""
+        """The lexicon of up to ``max_words`` short words that are the most frequent in all texts."""
         vocabulary = self.vocabulary
-        counts = count_words(docs, lambda texts: vocabulary.split(texts)[0])
-        short = counts.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
-        words = short.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+        with storage.temporary_table(count_words(docs, lambda texts: vocabulary.split(texts)[0])) as counts:
+            words = most_frequent(counts, max_words, MAX_LEXICON_WORD_BYTES)["word"].combine_chunks()
         return Lexicon.compile(zip(words.cast(pa.binary()).to_pylist(), vocabulary.merge(words).to_pylist()))
 
-    def encode(self, docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
+    def encode(self, docs: DataFrame, lexicon: Lexicon | None = None, round_trip: bool = False) -> DataFrame:
         """The ``ids`` of every text, beside its ``doc_id``. A null or empty text has none.
 
         Nothing is added, padded or cut, and the string of a special token becomes that token. Without a
         ``lexicon`` from this tokenizer, one is first compiled from ``docs``; with one, this is a single map.
+        A ``round_trip`` also decodes the ids again, in the same task, to the column ``decoded``.
         """
         vocabulary = self.vocabulary
         file_name = self._distribute(lexicon or self.compile_lexicon(docs))
@@ -61,30 +60,19 @@ class BpeCodec:
                 place = np.where(known, known.cumsum(), len(known_ids) + (~known).cumsum()) - 1
                 ids = pa.concat_arrays([known_ids, unseen_ids]).take(place[distinct.indices.to_numpy()])
                 by_text = ragged.to_lists(ids.flatten(), ragged.row_sums(ragged.lengths(ids), n_words))
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": by_text})
+                encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": by_text})
+                yield encoded.append_column("decoded", vocabulary.decode(by_text)) if round_trip else encoded
 
         texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        return texts.mapInArrow(encode_texts, "doc_id long, ids array<int>")
+        schema = "doc_id long, ids array<int>"
+        return texts.mapInArrow(encode_texts, f"{schema}, decoded string" if round_trip else schema)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included.
 
         Broken UTF-8 becomes U+FFFD. Null and unknown ids are skipped, and a null array gives an empty text.
         """
-        pieces = self.vocabulary.pieces
-
-        def decode_ids(rows: pa.Array) -> pa.Array:
-            sizes = ragged.lengths(rows)
-            texts = []
-            for cut in ragged.cuts(sizes):
-                flat = rows[cut].flatten()
-                exists = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
-                parts = pieces.take(pc.if_else(exists, flat, None))
-                joined = ragged.to_binary(ragged.flat_bytes(parts), ragged.row_sums(ragged.lengths(parts), sizes[cut]))
-                texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
-            return pa.concat_arrays(texts)
-
-        return arrow_column(decode_ids, "string", ids)
+        return arrow_column(self.vocabulary.decode, "string", ids)
 
     def _distribute(self, lexicon: Lexicon) -> str:
         """Store the lexicon on shared storage, from where every executor, also a later one, fetches its copy."""

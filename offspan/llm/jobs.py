@@ -57,11 +57,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_checked(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row its ``ids``, their number, and the SHA-256 of the ids joined by commas and of their decoded text."""
     codec = BpeCodec(docs.sparkSession, tokenizer_path or tokenizer_file(BYTE_TOKENIZER))
-    return codec.encode(docs).select(
+    return codec.encode(docs, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

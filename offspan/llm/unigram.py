@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offspan import storage
 from offspan.llm import ragged
 from offspan.llm.corpus import KEY_FIELD, row_key, text_of
-from offspan.llm.word_counts import count_words
+from offspan.llm.word_counts import count_words, most_frequent
 
 # The counts of this many frequent words, none longer than so many bytes, are broadcast. All others are joined.
 MAX_HEAD_WORDS = 1 << 19
@@ -76,11 +76,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _tally(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Rows of two kinds: a numbered text with the sums of its frequent words, or a rare word with its texts."""
-    # By the pigeonhole principle, the floor on the count bounds what the top-k has to merge.
-    floor = model.n_tokens / (32 * MAX_HEAD_WORDS)
-    eligible = model.counts.where((F.col("count") >= floor) & (F.octet_length("word") <= MAX_HEAD_WORD_BYTES))
-    head = eligible.orderBy(F.desc("count"), "word").limit(MAX_HEAD_WORDS).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(head)
+    shared = docs.sparkSession.sparkContext.broadcast(most_frequent(model.counts, MAX_HEAD_WORDS, MAX_HEAD_WORD_BYTES))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head_words = shared.value["word"].combine_chunks()

@@ -122,6 +122,18 @@ class Vocabulary:
             symbols, ranks = self._merge_once(symbols[~done], ranks[~done], best[~done])
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(rows)))
 
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        sizes = ragged.lengths(rows)
+        texts = []
+        for cut in ragged.cuts(sizes):
+            ids = rows[cut].flatten()
+            exists = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.pieces)))
+            parts = self.pieces.take(pc.if_else(exists, ids, None))
+            joined = ragged.to_binary(ragged.flat_bytes(parts), ragged.row_sums(ragged.lengths(parts), sizes[cut]))
+            texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
+        return pa.concat_arrays(texts)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         found = np.searchsorted(self.pairs[:-1], keys)

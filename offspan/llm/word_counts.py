@@ -37,3 +37,13 @@ def count_words(docs: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataF
 
     tallies = docs.select(text_of().alias("text")).mapInArrow(tally, "word string, count long")
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def most_frequent(counts: DataFrame, limit: int, max_bytes: int) -> pa.Table:
+    """From stored counts, up to ``limit`` frequent words of at most ``max_bytes``. Ties go to the smaller word.
+
+    A word must make up one part in 32 * ``limit`` of all, which bounds what the top-k merges on any number of tasks.
+    """
+    floor = (counts.agg(F.sum("count")).first()[0] or 0) / (32 * max(limit, 1))
+    eligible = counts.where((F.col("count") >= floor) & (F.octet_length("word") <= max_bytes))
+    return eligible.orderBy(F.desc("count"), "word").limit(limit).toArrow()
