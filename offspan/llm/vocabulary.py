@@ -6,6 +6,7 @@ import heapq
 import json
 import os
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from offspan import storage
 from offspan.llm import ragged
@@ -21,6 +24,9 @@ from offspan.llm import ragged
 # The split pattern that the "ByteLevel" pre-tokenizer of a tokenizer file stands for.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Regex engines disagree on whether characters new to Unicode are letters. For those the library's own engine decides.
+_RECENT_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{C}]"
+
 # Words up to this many bytes are merged side by side, at a cost quadratic in their length.
 _SHORT_WORD = 48
 _NO_MERGE = np.iinfo(np.int32).max
@@ -81,13 +87,14 @@ class Vocabulary:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words of the texts, and how many each has. An added token is a word of its own."""
-        find_words = regex.compile(BYTE_LEVEL_PATTERN).findall
+        find_words = partial(regex.compile(BYTE_LEVEL_PATTERN).findall, concurrent=False)
+        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
         longest_first = sorted(self.added, key=len, reverse=True)
         at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         words, bounds = [], [0]
-        for text in texts.to_pylist():
+        for text, recent in zip(texts.to_pylist(), has_recent):
             for place, part in enumerate(at_added(text)):
-                words += [part] if place % 2 else find_words(part, concurrent=False)
+                words += [part] if place % 2 else _library_words(part) if recent else find_words(part)
             bounds.append(len(words))
         return pa.array(words, pa.string()), np.diff(bounds)
 
@@ -175,6 +182,10 @@ class Vocabulary:
         return [symbol for symbol in symbols if symbol != _EDGE]
 
 
+def _library_words(text: str) -> list[str]:
+    return [word for word, _ in Split(Regex(BYTE_LEVEL_PATTERN), "isolated").pre_tokenize_str(text)]
+
+
 def _byte_letters() -> list[str]:
     """How tokenizer files spell bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
     spare = iter(range(256, 512))

@@ -45,6 +45,14 @@ def test_any_text_splits_and_merges_as_in_the_library(codec, library, text):
     assert codec.vocabulary.merge(words).flatten().to_pylist() == library.encode(text).ids
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_the_library(codec, library):
+    codes = [*range(0xD800), *range(0xE000, 0x34000, 7)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    words, _ = codec.vocabulary.split(pa.array(texts))
+    expected = [token for encoding in library.encode_batch(texts) for token in encoding.ids]
+    assert codec.vocabulary.merge(words).flatten().to_pylist() == expected
+
+
 @pytest.mark.parametrize("max_words", [0, 20])
 def test_the_lexicon_does_not_change_the_ids(spark, codec, library, max_words):
     texts = [prose(1, 300), prose(2, 300)]
@@ -73,7 +81,7 @@ def test_a_lexicon_accepts_exactly_its_words(entries, other):
 
 def test_a_lexicon_shares_suffixes_and_is_mapped_without_a_copy(tmp_path):
     stems, endings = {"walk": 1, "talk": 2, "balk": 3}, {"": [], "s": [7], "ing": [8]}
-    entries = [((stem + end).encode(), [first, *rest]) for stem, first in stems.items() for end, rest in endings.items()]
+    entries = [((stem + end).encode(), [head, *rest]) for stem, head in stems.items() for end, rest in endings.items()]
     (tmp_path / "lexicon").write_bytes(Lexicon.compile(entries).to_bytes())
     allocated = pa.total_allocated_bytes()
     mapped = Lexicon.open(str(tmp_path / "lexicon"))
