@@ -3,59 +3,70 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from offspan.llm import ragged
 
-# A split pattern whose matches leave out white space and do not depend on their surroundings.
-_SPACE_FREE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-_WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_SPACE_DROPPING_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _SPACE_FREE_PATTERN}, "behavior": "Removed", "invert": True},
-]
+# The steps of tokenizers that lower-case a text and then keep only its runs of letters, digits and other signs.
+_WORD_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = string.punctuation
 
 _SHARED_BYTES = 32 << 20
 _CALL_BYTES = 1 << 14
 
 
-def drops_white_space(settings: dict) -> bool:
+def is_wordwise(settings: dict) -> bool:
     """Whether a tokenizer file is known to encode a text as it encodes its words, one after the other."""
-    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and first in _SPACE_DROPPING_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all([token["content"]] == token["content"].split() for token in settings["added_tokens"])
-        and "\n" not in settings["model"]["vocab"]
+        (settings["normalizer"], settings["pre_tokenizer"]) == (_WORD_NORMALIZER, _WORD_SPLITTER)
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in settings["added_tokens"])
+        and settings["model"].get("end_of_word_suffix") == "</w>"
         and not settings["model"].get("dropout")
     )
 
 
 class BatchTokenizer:
-    """Encodes without special tokens, padding or truncation, on the calling thread.
+    """Encodes without special tokens, padding or truncation.
 
-    If the tokenizer drops white space, each distinct word of a batch is encoded only once.
+    With a wordwise tokenizer, each distinct word of a batch is encoded only once. Most words are Latin letters,
+    perhaps with marks after them. Those letters are one piece already, and go to the library's model directly.
     """
 
     def __init__(self, content: str) -> None:
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.by_word = drops_white_space(json.loads(content))
+        self.tokenizer = _loaded(content)
+        self.by_word = is_wordwise(json.loads(content))
         if self.by_word:
+            self.of_pieces = _loaded(content)
+            self.of_pieces.normalizer = None
+            to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.of_pieces.pre_tokenizer = Sequence([WhitespaceSplit(), to_bytes])
+            self.piece_ends = [number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
             # No word holds a line feed, so as a token it can mark where each of many words ends.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
@@ -64,7 +75,7 @@ class BatchTokenizer:
         sizes = ragged.lengths(texts)
         if not self.by_word:
             for cut in ragged.cuts(sizes):
-                yield pa.array(map(self._ids, texts[cut].to_pylist()), pa.list_(pa.int32()))
+                yield pa.array([_ids(self.tokenizer, text) for text in texts[cut].to_pylist()], pa.list_(pa.int32()))
             return
         for shared in ragged.cuts(sizes, _SHARED_BYTES):
             parts, counts = zip(*(ragged.split_words(texts[shared][cut]) for cut in ragged.cuts(sizes[shared])))
@@ -77,10 +88,37 @@ class BatchTokenizer:
                 yield ragged.to_lists(ids.flatten(), ragged.row_sums(ragged.lengths(ids), n_words))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lines = ("\n".join([*words[cut].to_pylist(), ""]) for cut in ragged.cuts(ragged.lengths(words), _CALL_BYTES))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), np.int32)
+        after_letters = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(after_letters, _MARKS), "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "").dictionary_encode()
+        rests = pc.if_else(is_plain, after_letters, words).dictionary_encode()
+        known = pa.concat_arrays([self._encode_pieces(heads.dictionary), self._encode_any(rests.dictionary)])
+        parts = known.take(np.column_stack([heads.indices, pc.add(rests.indices, len(heads.dictionary))]).ravel())
+        return ragged.to_lists(parts.flatten(), ragged.lengths(parts).reshape(-1, 2).sum(axis=1))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        ids = _joined_ids(self.of_pieces, pieces, " ")
+        n_ids = np.zeros(len(pieces), np.int64)
+        n_ids[ragged.lengths(pieces) > 0] = np.diff(np.flatnonzero(np.isin(ids, self.piece_ends)), prepend=-1)
+        return ragged.to_lists(ids, n_ids)
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
+        ids = _joined_ids(self.tokenizer, words, "\n")
         is_end = ids == self.tokenizer.token_to_id("\n")
         return ragged.to_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+def _loaded(content: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _joined_ids(tokenizer: Tokenizer, words: pa.Array, ending: str) -> np.ndarray:
+    texts = (ending.join([*words[cut].to_pylist(), ""]) for cut in ragged.cuts(ragged.lengths(words), _CALL_BYTES))
+    return np.fromiter(chain.from_iterable(_ids(tokenizer, text) for text in texts), np.int32)

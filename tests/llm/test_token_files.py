@@ -48,6 +48,12 @@ def test_encoding_word_by_word_changes_nothing(by_word, library, texts):
     assert encoded == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_latin_character_is_encoded_as_the_library_does(by_word, library):
+    texts = [f"{chr(code)} {chr(code)}b Ab{chr(code)} a{chr(code)}., a.{chr(code)}" for code in range(0x180)]
+    (encoded,) = by_word.encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_the_format_can_be_read_bit_by_bit_from_its_description(spark, out):
     texts = [prose(seed, 10 * seed) for seed in range(20)]
     path = tokenizer_file(jobs.BYTE_TOKENIZER)
