@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_FIELD = "key struct<doc_id long, text_hash long>"
+KEY_TYPE = "struct<doc_id long, text_hash long>"
+KEY_FIELD = f"key {KEY_TYPE}"
 
 # A table of fewer files than cores is dealt out over the cores only while it has less than this for each.
 MAX_DEALT_BYTES_PER_CORE = 8 << 20
@@ -45,7 +46,8 @@ def text_of(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """What results are joined back on. As a struct it also matches null ids, and tells apart texts that share an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
+    # In the very type that it has when stored, so that a join with a stored key needs no cast and no new shuffle.
+    return F.struct("doc_id", F.xxhash64(text_of())).cast(KEY_TYPE)
 
 
 def ascii_lower(text: Column) -> Column:

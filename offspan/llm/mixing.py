@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offspan import storage
-from offspan.llm.corpus import SPACE, WORD, row_key, spare_name, text_of, words_of
+from offspan.llm.corpus import KEY_TYPE, SPACE, WORD, row_key, spare_name, text_of, words_of
 from offspan.llm.expressions import let
 from offspan.llm.mixing_plan import SLOTS, SlotPlan, capped_targets
 
@@ -130,7 +130,7 @@ def plan_mixture(
 
 
 def _key() -> Column:
-    return F.struct(F.col("source").cast("string").alias("source"), row_key().alias("row"))
+    return F.struct("source", row_key()).cast(f"struct<source string, row {KEY_TYPE}>")
 
 
 def _cut(words: Column, piece: Column) -> Column:
