@@ -68,7 +68,8 @@ def remove_own(spark: SparkSession, folder: str) -> None:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
     """Write a new Parquet table and return it as read from ``path``. Fails if the path is taken."""
     rows.write.options(**options).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet") -> DataFrame:
