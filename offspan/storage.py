@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -33,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 @cache
 def _local_root() -> str:
-    return Path(tempfile.mkdtemp(prefix="offspan-")).as_uri()
+    return "file://" + tempfile.mkdtemp(prefix="offspan-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -105,6 +104,12 @@ def local_table(
     return spark.createDataFrame(pa.table({name: rows[name] for name in schema.names}), schema)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, for readers that do not know the cluster's default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
