@@ -79,5 +79,5 @@ class BpeCodec:
         file_name = f"lexicon-{uuid.uuid4().hex}.arrow"
         path = f"{storage.scratch_folder(self.spark, 'lexicon')}/{file_name}"
         storage.write_bytes(self.spark, path, lexicon.to_bytes())
-        self.spark.sparkContext.addFile(path)
+        self.spark.sparkContext.addFile(storage.full_uri(self.spark, path))
         return file_name
