@@ -30,7 +30,10 @@ _PRIOR_COUNT = 0.2
 _MAX_LOGIT = 12
 _N_KNOTS = 2 * _MAX_LOGIT + 2
 _N_CONFIDENCES = 4
+
+# So many windows are worked on at a time, which keeps their arrays in the processor's cache.
 _STEP_WINDOWS = 2048
+_COUNTED_WINDOWS = 8192
 
 
 def _decision_nodes() -> np.ndarray:
@@ -75,10 +78,11 @@ class Contexts:
 
     def count(self, counts: np.ndarray, windows: np.ndarray, repeats: np.ndarray) -> None:
         """Add the bits of sorted windows to ``counts``. They stay sorted when their oldest bytes are dropped."""
-        for order in reversed(self.orders):
-            windows, repeats = _folded(windows & _top_bytes(order + 1), repeats)
-            for step in steps(len(windows)):
-                np.add.at(counts, self.cells(windows[step], order).ravel(), repeats[step].astype(float).repeat(8))
+        for start in range(0, len(windows), _COUNTED_WINDOWS):
+            grams, times = windows[start:][:_COUNTED_WINDOWS], repeats[start:][:_COUNTED_WINDOWS].astype(float)
+            for order in reversed(self.orders):
+                grams, times = _folded(grams & _top_bytes(order + 1), times)
+                np.add.at(counts, self.cells(grams, order).ravel(), times.repeat(8))
 
 
 def distinct_windows(runs: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,11 +113,6 @@ def _folded(windows: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows[firsts], np.add.reduceat(repeats, firsts)
 
 
-def steps(count: int) -> list[slice]:
-    """Runs of windows small enough for their working arrays to stay in the processor's cache."""
-    return [slice(start, start + _STEP_WINDOWS) for start in range(0, count, _STEP_WINDOWS)]
-
-
 def log_odds(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
     """For each cell, the log-odds of a 1 at its counter.
 
@@ -159,19 +158,21 @@ class Mixer:
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each window's byte."""
         costs = np.empty(len(windows), np.float32)
-        for step in steps(len(windows)):
+        for start in range(0, len(windows), _STEP_WINDOWS):
+            step = slice(start, start + _STEP_WINDOWS)
             signs = 1 - 2 * _BITS.take(_bytes_of(windows[step]), axis=0).astype(np.float32)
             against = self._predict(windows[step]).refined.reshape(-1, 8) * signs
             costs[step] = np.log2(1 + np.exp(against)).sum(axis=1)
         return costs
 
     def learn(self, windows: np.ndarray, repeats: np.ndarray, rate: float = 0.05) -> None:
-        """Predict the windows in random order, and after each few take an AdaGrad step against the coding cost."""
-        shuffled = np.random.default_rng(0).permutation(len(windows))
-        for step in (shuffled[run] for run in steps(len(windows))):
-            guess = self._predict(windows[step])
-            bits = _BITS.take(_bytes_of(windows[step]), axis=0).ravel()
-            times = repeats[step].astype(np.float32).repeat(8)
+        """Predict one cross-section of the windows after another, each followed by an AdaGrad step on its cost."""
+        n_steps = -(-len(windows) // _STEP_WINDOWS)
+        for step in range(n_steps):
+            section = windows[step::n_steps].copy()
+            guess = self._predict(section)
+            bits = _BITS.take(_bytes_of(section), axis=0).ravel()
+            times = repeats[step::n_steps].astype(np.float32).repeat(8)
             errors = times * (bits - sigmoid(guess.mixed))
             descent = [np.bincount(guess.gates, errors * inputs, self.weights.shape[1]) for inputs in guess.inputs]
             errors = times * (bits - sigmoid(guess.refined))

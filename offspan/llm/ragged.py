@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -81,8 +82,15 @@ def cuts(sizes: np.ndarray, limit: int = CHUNK_SIZE) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_SIZE) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of one column."""
+    gc.collect()
+    _return_free_memory()
     for batch in batches:
         for cut in cuts(lengths(batch[column]), limit):
             yield batch[cut]
-        # A worker outlives its task, and would add what Arrow's pool has kept to what NumPy needs in the next.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its tasks. Arrow and NumPy allocate apart, and would each keep the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
