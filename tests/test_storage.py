@@ -25,6 +25,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         storage.scratch_folder(cluster, "work")
 
 
+def test_a_local_session_gets_one_scratch_folder_and_is_not_changed():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert storage.scratch_folder(local, "work").startswith(storage.scratch_root(local))
+    assert local.conf == {}
+
+
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     layout = Dense(2)
     task = cloudpickle.dumps(lambda: layout.unit_rows(pa.array([[3.0, 4.0]])).tolist())
