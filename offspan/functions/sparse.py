@@ -42,16 +42,20 @@ class SparseRows:
         return SparseRows(lengths, self._row_of_entry()[order], self.entries[order], len(self))
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        """Multiply in the precision of ``dense``. Rows with equally many entries share one stacked product."""
+        """Multiply in the precision of ``dense``."""
+        product = np.zeros((len(self), dense.shape[1]), dense.dtype)
+        self.add_product(dense, product)
+        return product
+
+    def add_product(self, dense: np.ndarray, total: np.ndarray) -> None:
+        """Add the product to the rows of ``total`` that it touches. Equally long rows share one stacked product."""
         dense = np.ascontiguousarray(dense)
         entries = self.entries.astype(dense.dtype, copy=False)
         starts = np.cumsum(self.lengths) - self.lengths
-        product = np.zeros((len(self), dense.shape[1]), dense.dtype)
         for length in np.unique(self.lengths[self.lengths > 0]).tolist():
             alike = np.flatnonzero(self.lengths == length)
             step = max(1, _GATHERED_CELLS // max(1, length * dense.shape[1]))
             for first in range(0, len(alike), step):
                 rows = alike[first : first + step]
                 cells = starts[rows, None] + np.arange(length)
-                product[rows] = (entries[cells][:, None, :] @ dense.take(self.indices[cells], axis=0))[:, 0]
-        return product
+                total[rows] += (entries[cells][:, None, :] @ dense.take(self.indices[cells], axis=0))[:, 0]

@@ -9,6 +9,7 @@ that they meet the tolerance, so the accuracy does not depend on how fast the sp
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from offspan.errors import NotConvergedError
 from offspan.functions import kernels
+from offspan.functions.sparse import SparseRows
 from offspan.functions.vectors import Layout
-from offspan.operators.summation import sum_over_rows
+from offspan.operators.summation import Summand, sum_over_rows
 from offspan.runtime import cached
 
 PROBES_PER_DIRECTION = 100
@@ -145,12 +147,11 @@ def _image_of_probes(vectors: DataFrame, layout: Layout, appended: np.ndarray, p
     """
     drawn = None
 
-    def summands(*arrays: pa.Array) -> list[np.ndarray]:
+    def summands(*arrays: pa.Array) -> list[Summand]:
         nonlocal drawn
         if drawn is None:
             drawn = gaussian_probes(layout.width, probes, seed)
-        unit_rows = layout.unit_rows(*arrays)
-        return [unit_rows.T @ (unit_rows @ drawn)]
+        return [_batch_product(layout.unit_rows(*arrays), drawn)]
 
     (image,) = sum_over_rows(vectors, summands, [(layout.width, probes)], np.float32)
     if len(appended):
@@ -163,9 +164,8 @@ def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray) -> np.
     """Nᵀ(N·factor). The broadcast factor is no larger than the probes, whose size is checked."""
     shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(factor))
 
-    def summands(*arrays: pa.Array) -> list[np.ndarray]:
-        unit_rows = layout.unit_rows(*arrays)
-        return [unit_rows.T @ (unit_rows @ shared.value)]
+    def summands(*arrays: pa.Array) -> list[Summand]:
+        return [_batch_product(layout.unit_rows(*arrays), shared.value)]
 
     try:
         return sum_over_rows(vectors, summands, [factor.shape])[0]
@@ -173,6 +173,12 @@ def _gram_product(vectors: DataFrame, layout: Layout, factor: np.ndarray) -> np.
         shared.destroy()
 
 
+def _batch_product(unit_rows: np.ndarray | SparseRows, factor: np.ndarray) -> Summand:
+    if isinstance(unit_rows, SparseRows):
+        return partial(unit_rows.T.add_product, unit_rows @ factor)
+    return unit_rows.T @ (unit_rows @ factor)
+
+
 def _strongest_directions(image: np.ndarray, count: int) -> np.ndarray:
     image /= max(np.abs(image).max(), 1.0)
     _, mixtures = np.linalg.eigh(image.T @ image)

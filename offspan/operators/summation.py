@@ -19,10 +19,13 @@ MAX_COLLECTED_BYTES = 64 << 20
 
 _SLABS = "slab long, cells binary"
 
+# A value to add, or a function that adds it to the running sum in place.
+Summand = np.ndarray | float | Callable[[np.ndarray], None]
+
 
 def sum_over_rows(
     rows: DataFrame,
-    summands: Callable[..., Sequence[np.ndarray | int]],
+    summands: Callable[..., Sequence[Summand]],
     shapes: Sequence[tuple[int, ...]],
     dtype: type = np.float64,
 ) -> list[np.ndarray]:
@@ -38,7 +41,10 @@ def sum_over_rows(
         totals = _views(slabs, shapes)
         for batch in batches:
             for total, summand in zip(totals, summands(*batch.columns), strict=True):
-                total += summand
+                if callable(summand):
+                    summand(total)
+                else:
+                    total += summand
         yield _encode({number: slabs[number] for number in np.flatnonzero(slabs.any(axis=1)).tolist()})
 
     def add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
