@@ -30,6 +30,7 @@ STATE_SETTING = "spark.offspan.stateDir"
 START_SETTING = "spark.offspan.startModel"
 STRICT_SETTING = "spark.offspan.strict"
 WIDTH_SETTING = "spark.offspan.width"
+KEEP_SETTING = "spark.offspan.keepModels"
 
 USAGE = f"""\
 usage: offspan TRAIN_DIR MONITOR_DIR NORMAL_DIR OUTLIER_DIR SECONDS VALUE METHOD RULE FILE_SYSTEM SINK
@@ -47,6 +48,7 @@ Spark settings:
   {STATE_SETTING}     the folder from which the detector resumes; for sink S, OUTLIER_DIR/_detector
   {START_SETTING}   a saved model to begin with, instead of waiting for training data
   {WIDTH_SETTING}        the numbers in a vector, instead of going by the first training lines
+  {KEEP_SETTING}   how many of its own snapshots a run keeps; by default all
   {STRICT_SETTING}       true to fail on an invalid line instead of quarantining it"""
 
 # The codes that the command line accepts.
@@ -116,7 +118,7 @@ class Launch:
         """Start the service, or resume it. Each batch is whatever files are new."""
         folder = self.state_folder(spark)
         _log.info("Keeping models, metrics and quarantined lines in %s", folder)
-        start_path, width = (spark.conf.get(name, None) for name in (START_SETTING, WIDTH_SETTING))
+        start_path, width, keep = (spark.conf.get(name, None) for name in (START_SETTING, WIDTH_SETTING, KEEP_SETTING))
         strict = spark.conf.get(STRICT_SETTING, "false").lower() == "true"
         detector = StreamingDetector(
             spark,
@@ -124,6 +126,7 @@ class Launch:
             DetectorOptions(self.split, self.rule, Dense(int(width)) if width else None, strict=strict),
             sinks=[self.sink(to_console=spark.sparkContext.master.startswith("local"))],
             start=load_model(spark, start_path).model if start_path else None,
+            keep_snapshots=int(keep) if keep else None,
         )
         if self.saves:
             self._claim_outputs(spark, folder)

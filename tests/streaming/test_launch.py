@@ -6,7 +6,15 @@ import pytest
 
 import offspan
 from offspan import Dense, Distributed, Fraction, InvalidInputError, fit, save_model
-from offspan.streaming.launch import START_SETTING, STATE_SETTING, WIDTH_SETTING, Launch, LaunchError, main
+from offspan.streaming.launch import (
+    KEEP_SETTING,
+    START_SETTING,
+    STATE_SETTING,
+    WIDTH_SETTING,
+    Launch,
+    LaunchError,
+    main,
+)
 from tests.support.worked_example import TRAINING, vector_table
 
 
@@ -62,7 +70,7 @@ def test_monitored_rows_before_training_give_a_failing_status(spark, folders, ca
 
 
 def test_the_saving_service_resumes_from_its_state_folder(spark, folders, out, settings):
-    settings({STATE_SETTING: out})
+    settings({STATE_SETTING: out, KEEP_SETTING: "2"})
     folders.land("train", TRAINING)
     for _ in range(2):
         folders.land("monitor", [[4, 3, 0, 0, 0]])
