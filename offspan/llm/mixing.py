@@ -22,6 +22,8 @@ from offspan.llm.expressions import let
 from offspan.llm.mixing_plan import SLOTS, SlotPlan, capped_targets
 
 MAX_SOURCES = 100_000
+# Rows equal in source, id and text are dealt out to tasks in runs of this many.
+COPIES_PER_RUN = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,9 @@ class Mixture:
 
     Attributes:
         sources: Per source its ``source_no``, ``source_size`` and ``target``.
-        layout: Per row its ``key``, ``source_no``, ``size`` and ``start`` among the words of its source.
-        pieces: One row for each run of a document's words in a slot: shard, slot, source_no, epoch, key,
+        layout: Per row its ``key``, its number ``copy`` among the rows of that key, ``source_no``, ``size`` and
+            ``start`` among the words of its source.
+        pieces: One row for each run of a document's words in a slot: shard, slot, source_no, epoch, key, copy,
             start (the document's), first_word and n_words.
     """
 
@@ -42,16 +45,17 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """For every row: doc_id, size, source_size, target, ``taken`` (its words in the mix, with repeats), source."""
-        place = ["source_no", "start", "key"]
+        place = ["key", "copy"]
         taken = self.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
         rows = self.layout.join(taken, place, "left").fillna({"taken": 0}).join(F.broadcast(self.sources), "source_no")
         return rows.select("key.row.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """The mix as training blocks: shard, slot, source, ``doc_ids`` and ``words``."""
-        texts = self.docs.select(_key().alias("key"), text_of().alias("text")).dropDuplicates(["key"])
+        texts = self.docs.select(_key().alias("key"), text_of().alias("text"))
         wanted = F.struct("shard", "slot", "first_word", "n_words")
-        by_row = self.pieces.groupBy("key", "start").agg(F.collect_list(wanted).alias("pieces")).join(texts, "key")
+        takes = self.pieces.groupBy("key", "copy", "start").agg(F.collect_list(wanted).alias("pieces"))
+        by_row = _with_rows(takes, texts, "key", "copy")
 
         def filled(words: Column) -> Column:
             return F.transform("pieces", lambda piece: piece.withField("words", _cut(words, piece)))
@@ -68,10 +72,10 @@ class Mixture:
         A document that an epoch takes whole is unchanged. Otherwise its text is cut down to the words taken, each
         with the white space after it.
         """
-        key, pieces = spare_name(), spare_name()
+        key, copy, pieces = spare_name(), spare_name(), spare_name()
         runs = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
-        takes = self.pieces.groupBy(F.col("key").alias(key), "start", "epoch").agg(runs.alias(pieces))
-        rows = self.docs.withColumn(key, _key()).dropDuplicates([key]).join(takes.select(key, pieces), key)
+        takes = self.pieces.groupBy("key", "copy", "epoch").agg(runs).drop("epoch").toDF(key, copy, pieces)
+        rows = _with_rows(takes, self.docs.withColumn(key, _key()), key, copy)
 
         def taken(words: Column) -> Column:
             is_whole = F.aggregate(pieces, F.lit(0), lambda count, piece: count + piece["n_words"]) == F.size(words)
@@ -115,7 +119,7 @@ def plan_mixture(
             list(zip(range(len(names)), names, sizes, targets.tolist())),
             "source_no int, source string, source_size long, target double",
         )
-        numbered = sized.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
+        numbered = _numbered_copies(sized).join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
         layout = storage.materialize(_end_to_end(numbered, sum(n_rows), seed), "mixture-layout")
 
     plan = SlotPlan(np.array(sizes, np.int64), targets.astype(np.int64), block_length, shard_blocks, seed)
@@ -137,15 +141,32 @@ def _cut(words: Column, piece: Column) -> Column:
     return F.slice(words, piece["first_word"] + 1, piece["n_words"])
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. They are counted and made again, so they never meet in a task."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_RUN))))
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_RUN, "n_copies") - 1)
+    return runs.repartition(*rows.columns, "first").select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
+def _with_rows(takes: DataFrame, rows: DataFrame, key: str, copy: str) -> DataFrame:
+    """Join one row of its key to each take. Each further run of copies meets a replica, in a task of its own."""
+    distinct = rows.dropDuplicates([key])
+    first_run = takes.where(F.col(copy) < COPIES_PER_RUN)
+    further = takes.where(F.col(copy) >= COPIES_PER_RUN).withColumn(copy, F.floor(F.col(copy) / COPIES_PER_RUN))
+    replicas = distinct.join(further.select(key, copy).distinct(), key)
+    return distinct.join(first_run, key).unionByName(replicas.join(further, [key, copy])).drop(copy)
+
+
 def _end_to_end(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """Give each row the number of words before it in its source, in the order of a hash.
 
     The hash's leading bits form about the root of ``n_rows`` bands. One running sum goes over a band's rows and
     another over a source's bands, so no window is larger than that root, even if one source holds everything.
     """
-    rank = F.xxhash64("key", F.lit(seed))
+    rank = F.xxhash64("key", "copy", F.lit(seed))
     band = F.shiftright(rank, 63 - n_rows.bit_length() // 2)
-    banded = rows.select("key", "source_no", "size", rank.alias("rank"), band.alias("band"))
+    banded = rows.select("key", "copy", "source_no", "size", rank.alias("rank"), band.alias("band"))
 
     def words_before(within: list[str], order: list[str]) -> Column:
         so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -153,8 +174,8 @@ def _end_to_end(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
 
     bands = banded.groupBy("source_no", "band").agg(F.sum("size").alias("size"))
     bands = bands.select("source_no", "band", words_before(["source_no"], ["band"]).alias("band_start"))
-    start = F.col("band_start") + words_before(["source_no", "band"], ["rank", "key"])
-    return banded.join(bands, ["source_no", "band"]).select("key", "source_no", "size", start.alias("start"))
+    start = F.col("band_start") + words_before(["source_no", "band"], ["rank", "key", "copy"])
+    return banded.join(bands, ["source_no", "band"]).select("key", "copy", "source_no", "size", start.alias("start"))
 
 
 def _pieces(layout: DataFrame, slots: DataFrame, block_length: int) -> DataFrame:
@@ -166,4 +187,4 @@ def _pieces(layout: DataFrame, slots: DataFrame, block_length: int) -> DataFrame
     # Spark would take the slots for as few as the groups that they are drawn from, and broadcast them.
     filled = slots.hint("merge").join(packed, ["source_no", "block"]).where(end > first)
     counts = {"first_word": (first - F.col("start")).cast("int"), "n_words": (end - first).cast("int")}
-    return filled.withColumns(counts).select("shard", "slot", "source_no", "epoch", "key", "start", *counts)
+    return filled.withColumns(counts).select("shard", "slot", "source_no", "epoch", "key", "copy", "start", *counts)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offspan.llm import jobs
+from offspan.llm import jobs, mixing
 from offspan.llm.mixing import plan_mixture
 from offspan.llm.mixing_plan import SlotPlan, permuted
 from tests.llm.corpora import assert_rows, words
@@ -65,6 +65,19 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(numbered_words)
     assert taken(numbered_words.repartition(5), 0) == taken(numbered_words.coalesce(1), 0) != taken(numbered_words, 1)
 
 
+def test_a_third_of_equal_rows_is_spread_over_the_mix_and_comes_out_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_RUN", 7)
+    rows = [(0, "the same again", "a")] * 100 + [(n, f"only once {n}", "a") for n in range(1, 201)]
+    mixture = plan_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1], block_length=16)
+    copies = mixture.layout.where("key.row.doc_id = 0").collect()
+    assert sorted(row["copy"] for row in copies) == list(range(100))
+    assert {row.start // 100 for row in copies} == set(range(9))
+    assert_rows(mixture.documents().collect(), "doc_id text source", rows)
+    assert_rows(mixture.usage().collect(), "doc_id taken", [(doc_id, 3) for doc_id, _, _ in rows])
+    in_blocks = Counter(word for block in mixture.blocks().collect() for word in block.words)
+    assert in_blocks == Counter(word for _, text, _ in rows for word in words(text))
+
+
 def test_shards_vary_as_multinomial_draws_and_use_each_block_once_an_epoch():
     plan = SlotPlan(np.array([100_000, 10_000]), np.array([75_000, 25_000]), 1, 100, seed=0)
     slots = pa.Table.from_batches(shard for group in range(plan.n_groups) for shard in plan.shards(group)).to_pandas()
