@@ -144,7 +144,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     training = docs.where(~held_out)
     unigrams = fit_unigram_model(training)
-    coded = code_lengths(docs, fit_mixing_model(training)).dropDuplicates(["key"])
+    # Against a stored table, and not against an aggregate, Spark splits the partition of a row with many repeats.
+    coded = storage.materialize(code_lengths(docs, fit_mixing_model(training)).dropDuplicates(["key"]), "code-lengths")
     scores = unigram_scores(docs, unigrams).join(coded, "key").withColumn("doc_id", F.col("key.doc_id"))
     return scores.select(
         "doc_id",

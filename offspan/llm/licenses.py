@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offspan import storage
 from offspan.llm.corpus import ascii_lower, row_key, text_of, words_of
 from offspan.llm.expressions import indices, let
 from offspan.llm.license_templates import PHRASES, TEMPLATES, Template
@@ -53,7 +54,8 @@ def scan_licenses(
     known = _template_table(docs.sparkSession, templates)
     bands = _bands(_hits(texts, known, k), k)
     notices = _best_of_overlapping(_verified(bands.join(F.broadcast(known), "template"), k, min_score))
-    found = exact.join(notices, "key", "left")
+    # Against a stored table, and not against an aggregate, Spark splits the partition of a row with many repeats.
+    found = exact.join(storage.materialize(notices, "notices"), "key", "left")
     return found.select("key.doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices"))
 
 

@@ -1,5 +1,6 @@
 import re
 
+from offspan import storage
 from offspan.llm import jobs
 from offspan.llm.license_templates import PHRASES, TEMPLATES
 from offspan.llm.licenses import scan_licenses
@@ -27,12 +28,16 @@ def test_exact_phrases_are_all_found(spark, corpus):
         starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
         first, last = min(starts, default=None), max(starts, default=None)
         expected.append((doc.doc_id, len(found), len(places), first, last, labels))
-    report = jobs.license_report(spark, corpus.path)
-    rows = report.collect()
+    rows = jobs.license_report(spark, corpus.path).collect()
     assert_rows(rows, "doc_id n_words n_base first_word last_word base_labels", expected)
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
-    assert not re.search("Python|Arrow", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_whole_scan_runs_in_the_jvm(spark, awkward_docs, monkeypatch):
+    monkeypatch.setattr(storage, "materialize", lambda rows, label: rows)
+    plan = jobs.license_report(spark, awkward_docs.path)._jdf.queryExecution().executedPlan().toString()
+    assert "levenshtein" in plan and not re.search("Python|Arrow", plan)
 
 
 def test_every_template_is_found_as_itself(spark):
