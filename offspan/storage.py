@@ -58,9 +58,9 @@ def journal_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     remove_own(spark, folder)
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has made itself, in this run."""
-    file_system, location = _resolve(spark, folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself, in this run."""
+    file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 
 

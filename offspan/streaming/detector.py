@@ -27,9 +27,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +39,7 @@ from offspan.operators.batches import TRAIN, Batch, in_feed
 from offspan.operators.validation import commonest_width, refuse_invalid
 from offspan.runtime import together
 from offspan.sinks.models import ModelVersions, SavedModel
+from offspan.sinks.records import RecordTable
 from offspan.sinks.results import Sink
 from offspan.streaming import intake
 from offspan.streaming.intake import BATCH_KEY, Tally
@@ -130,6 +129,8 @@ class StreamingDetector:
         self.model = self._start = start
         self.progress = Progress()
         self._own_steps: deque[int] = deque()
+        self._metrics = RecordTable(spark, f"{folder}/metrics", "batch-", METRICS_SCHEMA)
+        self._ledger = RecordTable(spark, f"{folder}/ledger", "key", LEDGER_SCHEMA)
         if snapshot := latest_snapshot(spark, folder):
             stored = DetectorOptions.from_json(snapshot.notes["options"])
             layout = stored.layout or options.layout
@@ -176,11 +177,11 @@ class StreamingDetector:
         return self
 
     def metrics(self) -> DataFrame:
-        return storage.read_table(self.spark, f"{self.folder}/metrics", METRICS_SCHEMA)
+        return self._metrics.read()
 
     def ledger(self) -> DataFrame:
         """Per interval: the rows received, how many were late, and how many were invalid, learned, passed, flagged."""
-        return storage.read_table(self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
+        return self._ledger.read()
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
@@ -286,11 +287,11 @@ class StreamingDetector:
             progress = replace(progress, batch_no=batch_no, total_seconds=progress.total_seconds + report.seconds)
             n_outliers, score_sum = report.n_outliers, report.score_sum
             metrics = {**report._asdict(), "mean_seconds": progress.total_seconds / batch_no}
-            self._record(f"metrics/batch-{batch_no}", **metrics)
+            self._metrics.put(batch_no, **metrics)
             self.report(_METRICS_LINE.format(**metrics))
         if self.options.batch_key() is not None:
-            self._record(
-                f"ledger/key{batch.key}",
+            self._ledger.put(
+                batch.key,
                 batch_key=batch.key,
                 n_rows=tally.n_training + tally.n_monitored + tally.n_invalid,
                 n_normal=tally.n_monitored - n_outliers,
@@ -303,10 +304,6 @@ class StreamingDetector:
     def _held_part(self, number: int) -> str:
         return f"{self.folder}/held/part={number}"
 
-    def _record(self, name: str, **row: Any) -> None:
-        content = storage.parquet_bytes(pa.Table.from_pylist([row]))
-        storage.write_bytes(self.spark, f"{self.folder}/{name}.parquet", content)
-
     def _save(self, model: Model, progress: Progress) -> None:
         progress = replace(progress, step=self.progress.step + 1)
         snapshots = _snapshots(self.spark, self.folder)
