@@ -23,6 +23,7 @@ The detector's folder holds::
 from __future__ import annotations
 
 import logging
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -163,13 +164,17 @@ class StreamingDetector:
     def start(
         self, training: DataFrame | None, monitored: DataFrame | None, every_seconds: int | None = None
     ) -> RunningStream:
-        """Start on streams of ``line_text`` or of vectors. Without an interval it stops once it has caught up."""
+        """Start on streams of ``line_text`` or of vectors. Without an interval it stops once it has caught up.
+
+        A standing service that is waited for flushes when its feeds have been silent for a batch and two triggers.
+        """
         checkpoint = f"{self.folder}/checkpoint"
         if self.progress.step and not storage.exists(self.spark, checkpoint):
             # Spark would number its triggers from 0 again, and new batches would be skipped as already done.
             raise FileNotFoundError(f"{checkpoint} is gone; start a new detector from the last model instead")
         feeds = intake.both_feeds(training, monitored)
-        return RunningStream(feeds, self.process, checkpoint, every_seconds, self.flush)
+        idle_seconds = math.inf if every_seconds is None else (self.options.batch_seconds or 0) + 2 * every_seconds
+        return RunningStream(feeds, self.process, checkpoint, every_seconds, self.flush, idle_seconds)
 
     def run(self, training: DataFrame | None, monitored: DataFrame | None) -> StreamingDetector:
         """Process everything that the streams hold now, and stop."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+_POLL_SECONDS = 1
+
 
 def triggered(stream: DataFrame, checkpoint: str, every_seconds: int | None) -> DataStreamWriter:
     """A writer that runs every few seconds or, without an interval, until it has read what is there now."""
@@ -23,6 +27,7 @@ class RunningStream:
     """A started ``foreachBatch`` query that reports a failure of its handler as the handler's own exception.
 
     ``flush`` is called whenever the caller has waited for the input, to emit what the handler still holds back.
+    While the caller waits for the stream's end, it is also called once no input has come for ``idle_seconds``.
     """
 
     def __init__(
@@ -32,9 +37,12 @@ class RunningStream:
         checkpoint: str,
         every_seconds: int | None,
         flush: Callable[[], None] = lambda: None,
+        idle_seconds: float = math.inf,
     ) -> None:
         self._handler = handler
         self._flush_held = flush
+        self._idle_seconds = idle_seconds
+        self._last_input = time.monotonic()
         self._turn = threading.Lock()
         self._failure: Exception | None = None
         self.query = triggered(stream, checkpoint, every_seconds).foreachBatch(self._handle).start()
@@ -42,7 +50,8 @@ class RunningStream:
     def wait(self) -> None:
         """Block until the stream ends."""
         with self._own_failure():
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(_POLL_SECONDS):
+                self._flush(self._idle_seconds)
         self._flush()
 
     def catch_up(self) -> None:
@@ -55,18 +64,19 @@ class RunningStream:
         self.query.stop()
         self._flush()
 
-    def _flush(self) -> None:
+    def _flush(self, after_idle_seconds: float = 0) -> None:
         with self._turn:
-            if self._failure is None:
+            if self._failure is None and time.monotonic() - self._last_input >= after_idle_seconds:
                 self._flush_held()
 
     def _handle(self, rows: DataFrame, trigger: int) -> None:
-        try:
-            with self._turn:
+        with self._turn:
+            try:
                 self._handler(rows, trigger)
-        except Exception as failure:
-            self._failure = failure
-            raise
+            except Exception as failure:
+                self._failure = failure
+                raise
+            self._last_input = time.monotonic()
 
     @contextmanager
     def _own_failure(self) -> Iterator[None]:

@@ -1,5 +1,7 @@
 import logging
+import queue
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from statistics import fmean
@@ -226,6 +228,24 @@ def test_a_standing_service_picks_up_files_as_they_land_and_cleans_up(spark, fol
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("offspan/staged-*"))
 
 
+def test_a_service_whose_feeds_fall_silent_judges_its_open_batch_and_revises_it(spark, folders, out):
+    sets, reports = ResultFolders.under(f"{out}/sets"), queue.Queue()
+    detector = StreamingDetector(spark, out, replace(OPTIONS, batch_seconds=1), [sets], report=reports.put)
+    folders.land("train", TRAINING, second=0)
+    folders.land("monitor", MONITORED[:2], second=1)
+    service = watch_folders(detector, folders.train, folders.monitor, every_seconds=1)
+    with ThreadPoolExecutor(1) as pool:
+        waiting = pool.submit(service.wait)
+        try:
+            assert "of 2 flagged" in reports.get(timeout=60)
+            folders.land("monitor", MONITORED[2:], second=1)
+            assert "Batch 1: 3 of 6 flagged" in reports.get(timeout=60)
+        finally:
+            service.stop()
+        waiting.result()
+    assert_same(rows_of(sets.read(spark)), FIRST_BATCH)
+
+
 @pytest.mark.parametrize(
     "faulty",
     [
