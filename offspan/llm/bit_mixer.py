@@ -211,9 +211,13 @@ class CostCache:
         costs = self.known.take(entries)
         missed = np.flatnonzero(self.windows.take(entries) != windows)
         distinct = pa.array(windows[missed]).dictionary_encode()
-        costs[missed] = self.mixer.costs(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        self.windows[entries[missed]] = windows[missed]
-        stored = missed[self.windows[entries[missed]] == windows[missed]]
+        costs[missed] = self._computed(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        return costs
+
+    def _computed(self, distinct: np.ndarray) -> np.ndarray:
+        costs, entries = self.mixer.costs(distinct), _hashed(distinct, self.bits)
+        self.windows[entries] = distinct
+        stored = np.flatnonzero(self.windows[entries] == distinct)
         self.known[entries[stored]] = costs[stored]
         return costs
 

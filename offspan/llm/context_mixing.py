@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from offspan import storage
 from offspan.llm import ragged
 from offspan.llm.bit_mixer import Contexts, CostCache, Mixer, distinct_windows, log_odds
 from offspan.llm.corpus import KEY_FIELD, row_key, text_of
@@ -18,6 +19,11 @@ _CHUNK_BYTES = 2 << 20
 _SCORED_BYTES = 1 << 18
 _SEGMENT_CELLS = 1 << 14
 _SEGMENTS = "segment int, cells binary"
+# A tally is one row of some megabytes, compressed already.
+_TALLY_OPTIONS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+
+# Sorted, distinct windows and how often each occurred.
+_Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -30,35 +36,34 @@ class MixingModel:
 
 
 def fit_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
-    """Learn from every byte of all texts, in two passes.
+    """Learn from every byte of all texts. They are read once, into tallies of their windows, which two passes share.
 
-    The first adds up the predictors' counts. In the second, each task trains the mixer online along its own texts,
+    The first adds up the predictors' counts. In the second, each task trains the mixer online along its own tallies,
     and the tasks' mixers are averaged by their bytes (McDonald et al., 2010). The counts are exact; the mixer, and
     so the scores, vary slightly with the partitioning. Without any text, the model spends 8 bits on every byte.
     """
-    texts = docs.select(text_of().alias("text"))
     broadcast = docs.sparkSession.sparkContext.broadcast
 
-    def count(chunks: Iterator[pa.Array]) -> np.ndarray:
+    def count(tallies: Iterator[_Tally]) -> np.ndarray:
         counts = np.zeros(contexts.n_cells)
-        for windows, repeats in distinct_windows(map(contexts.windows, chunks)):
+        for windows, repeats in tallies:
             contexts.count(counts, windows, repeats)
         return counts
 
-    counts = _sum_over_tasks(texts, count, contexts.n_cells)
-    training_odds = broadcast(log_odds(counts, leave_one_out=True))
-
-    def train(chunks: Iterator[pa.Array]) -> np.ndarray:
+    def train(tallies: Iterator[_Tally]) -> np.ndarray:
         mixer = Mixer(contexts, training_odds.value)
         n_bytes = 0
-        for windows, repeats in distinct_windows(map(contexts.windows, chunks)):
+        for windows, repeats in tallies:
             mixer.learn(windows, repeats)
             n_bytes += repeats.sum()
         return n_bytes * np.append(mixer.parameters.astype(np.float64), 1)
 
-    odds = log_odds(counts)
-    untrained = Mixer(contexts, odds).parameters
-    sums = _sum_over_tasks(texts, train, len(untrained) + 1)
+    with storage.temporary_table(_window_tallies(docs, contexts), **_TALLY_OPTIONS) as stored:
+        counts = _sum_over_tasks(stored, count, contexts.n_cells)
+        training_odds = broadcast(log_odds(counts, leave_one_out=True))
+        odds = log_odds(counts)
+        untrained = Mixer(contexts, odds).parameters
+        sums = _sum_over_tasks(stored, train, len(untrained) + 1)
     training_odds.destroy()
     return MixingModel(contexts, broadcast(odds), sums[:-1] / sums[-1] if sums[-1] else untrained)
 
@@ -81,11 +86,31 @@ def code_lengths(docs: DataFrame, model: MixingModel) -> DataFrame:
     return texts.mapInArrow(score, f"{KEY_FIELD}, bits double, bits_per_byte double")
 
 
-def _sum_over_tasks(texts: DataFrame, partial: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
+def _window_tallies(docs: DataFrame, contexts: Contexts) -> DataFrame:
+    """One row for each tally, with its windows stored as the gaps between them."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (contexts.windows(chunk["text"]) for chunk in ragged.chunks(batches, "text", _CHUNK_BYTES))
+        for windows, repeats in distinct_windows(runs):
+            gaps = np.diff(windows, prepend=np.uint64(0))
+            packed = ([pa.compress(values, "zstd", asbytes=True)] for values in (gaps, repeats))
+            yield pa.record_batch([[len(windows)], *packed], ["size", "gaps", "repeats"])
+
+    return docs.select(text_of().alias("text")).mapInArrow(tally, "size long, gaps binary, repeats binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
+    for chunk in ragged.chunks(batches, "gaps"):
+        for size, *packed in zip(*chunk.columns):
+            gaps, repeats = (pa.decompress(values.as_buffer(), 8 * size.as_py(), "zstd") for values in packed)
+            yield np.frombuffer(gaps, np.uint64).cumsum(), np.frombuffer(repeats, np.int64)
+
+
+def _sum_over_tasks(tallies: DataFrame, partial: Callable[[Iterator[_Tally]], np.ndarray], size: int) -> np.ndarray:
     """Add up one array from each task. The arrays are merged by a shuffle, in compressed segments."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = partial(chunk["text"] for chunk in ragged.chunks(batches, "text", _CHUNK_BYTES))
+        cells = partial(_unpacked(batches))
         segments = enumerate(np.split(cells, range(_SEGMENT_CELLS, size, _SEGMENT_CELLS)))
         yield compressed({number: segment for number, segment in segments if segment.any()})
 
@@ -101,7 +126,7 @@ def _sum_over_tasks(texts: DataFrame, partial: Callable[[Iterator[pa.Array]], np
                 sums[number] = sums.get(number, 0) + np.frombuffer(pa.decompress(cells.as_buffer(), n_bytes, "zstd"))
         return sums
 
-    segments = texts.mapInArrow(emit, _SEGMENTS).repartition("segment")
+    segments = tallies.mapInArrow(emit, _SEGMENTS).repartition("segment")
     segments = segments.mapInArrow(lambda batches: iter([compressed(merged(batches))]), _SEGMENTS)
     total = np.zeros(size)
     for number, cells in merged(segments.toArrow().to_batches()).items():
