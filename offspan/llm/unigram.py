@@ -24,7 +24,8 @@ MAX_HEAD_WORD_BYTES = 32
 
 # Logarithms that meet in a shuffle are added as whole numbers, so that their order cannot change the sum.
 _FIXED_POINT = 1 << 32
-_CHUNK_BYTES = 4 << 20
+# Arrow hashes all frequent words anew for each chunk, so a chunk should have several times as many.
+_CHUNK_BYTES = 16 << 20
 _TALLIES = f"row long, {KEY_FIELD}, n_words long, n_known long, log_counts double, word string, rows array<long>"
 
 
