@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ _TALLY_OPTIONS = {"compression": "none", "parquet.enable.dictionary": False, "pa
 # Sorted, distinct windows and how often each occurred.
 _Tally = tuple[np.ndarray, np.ndarray]
 
+_latest_cache: dict[uuid.UUID, CostCache] = {}
+
 
 @dataclass(frozen=True)
 class MixingModel:
@@ -74,9 +77,10 @@ def code_lengths(docs: DataFrame, model: MixingModel) -> DataFrame:
     What is coded is the UTF-8 of the text, with A to Z lower-cased, and one more byte that ends it. A null or empty
     text is that byte alone. Scoring does not change the model, so equal texts score the same.
     """
+    scoring = uuid.uuid4()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = CostCache(Mixer(model.contexts, model.odds.value, model.parameters))
+        cache = _cost_cache(scoring, model)
         for chunk in ragged.chunks(batches, "text", _SCORED_BYTES):
             sizes = ragged.lengths(chunk["text"]) + 1
             bits = ragged.row_sums(cache.costs(model.contexts.windows(chunk["text"])), sizes, np.float64)
@@ -86,6 +90,14 @@ def code_lengths(docs: DataFrame, model: MixingModel) -> DataFrame:
     return texts.mapInArrow(score, f"{KEY_FIELD}, bits double, bits_per_byte double")
 
 
+def _cost_cache(scoring: uuid.UUID, model: MixingModel) -> CostCache:
+    """A worker keeps the cache of its latest scoring, so that its next task finds the frequent windows there."""
+    if scoring not in _latest_cache:
+        _latest_cache.clear()
+        _latest_cache[scoring] = CostCache(Mixer(model.contexts, model.odds.value, model.parameters))
+    return _latest_cache[scoring]
+
+
 def _window_tallies(docs: DataFrame, contexts: Contexts) -> DataFrame:
     """One row for each tally, with its windows stored as the gaps between them."""
 
