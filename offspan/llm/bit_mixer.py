@@ -25,7 +25,9 @@ MAX_HELD_WINDOWS = 5 << 19
 # Bytes that UTF-8 never has. One fills the history before a text, and the other is predicted as its end.
 _BEFORE, _END = 0xFE, 0xFF
 
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+# Arrays have a row for each of the 8 decisions and a column for each byte, so that NumPy's inner loops are long.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0)
+_SIGNS = 1 - 2 * _BITS.astype(np.float32)
 _PRIOR_COUNT = 0.2
 _MAX_LOGIT = 12
 _N_KNOTS = 2 * _MAX_LOGIT + 2
@@ -34,17 +36,17 @@ _N_CONFIDENCES = 4
 # So many windows are worked on at a time, which keeps their arrays in the processor's cache.
 _STEP_WINDOWS = 2048
 _COUNTED_WINDOWS = 8192
+_LOOKED_UP_WINDOWS = 7168
 
 
 def _decision_nodes() -> np.ndarray:
     """For each byte, which of a context's 255 counters its 8 decisions use. Those of a nibble lie side by side."""
-    byte, depth = np.arange(256)[:, None], np.arange(4)
+    byte, depth = np.arange(256), np.arange(4)[:, None]
     high, low = byte >> 4, byte & 15
-    return np.hstack([((16 | high) >> (4 - depth)) - 1, 15 * (high + 1) + ((16 | low) >> (4 - depth)) - 1])
+    return np.vstack([((16 | high) >> (4 - depth)) - 1, 15 * (high + 1) + ((16 | low) >> (4 - depth)) - 1])
 
 
-_NODES = _decision_nodes()
-_CELLS = 2 * _NODES + _BITS
+_CELLS = 2 * _decision_nodes() + _BITS
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,12 @@ class Contexts:
         return windows
 
     def cells(self, windows: np.ndarray, order: int) -> np.ndarray:
-        """For each window, the cells that count its 8 bits in the context of one order."""
-        firsts = 2 * _hashed((windows << 8) & _top_bytes(order) | order + 1, self.table_bits)
-        return firsts[:, None] + _CELLS.take(_bytes_of(windows), axis=0)
+        """For each window, a column of the cells that count its 8 bits in the context of one order."""
+        return self.first_cells(windows, order) + _CELLS.take(_bytes_of(windows), axis=1)
+
+    def first_cells(self, windows: np.ndarray, order: int) -> np.ndarray:
+        """For each window, where the counters of its context of one order begin."""
+        return 2 * _hashed((windows << 8) & _top_bytes(order) | order + 1, self.table_bits)
 
     def count(self, counts: np.ndarray, windows: np.ndarray, repeats: np.ndarray) -> None:
         """Add the bits of sorted windows to ``counts``. They stay sorted when their oldest bytes are dropped."""
@@ -82,7 +87,7 @@ class Contexts:
             grams, times = windows[start:][:_COUNTED_WINDOWS], repeats[start:][:_COUNTED_WINDOWS].astype(float)
             for order in reversed(self.orders):
                 grams, times = _folded(grams & _top_bytes(order + 1), times)
-                np.add.at(counts, self.cells(grams, order).ravel(), times.repeat(8))
+                np.add.at(counts, self.cells(grams, order).ravel(), np.tile(times, 8))
 
 
 def distinct_windows(runs: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,7 +132,7 @@ def log_odds(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
 
 
 class _Prediction(NamedTuple):
-    inputs: np.ndarray
+    inputs: list[np.ndarray]
     gates: np.ndarray
     mixed: np.ndarray
     knots: np.ndarray
@@ -160,9 +165,9 @@ class Mixer:
         costs = np.empty(len(windows), np.float32)
         for start in range(0, len(windows), _STEP_WINDOWS):
             step = slice(start, start + _STEP_WINDOWS)
-            signs = 1 - 2 * _BITS.take(_bytes_of(windows[step]), axis=0).astype(np.float32)
-            against = self._predict(windows[step]).refined.reshape(-1, 8) * signs
-            costs[step] = np.log2(1 + np.exp(against)).sum(axis=1)
+            signs = _SIGNS.take(_bytes_of(windows[step]), axis=1)
+            against = self._predict(windows[step]).refined.reshape(8, -1) * signs
+            costs[step] = sum(np.log2(1 + np.exp(against)))
         return costs
 
     def learn(self, windows: np.ndarray, repeats: np.ndarray, rate: float = 0.05) -> None:
@@ -171,8 +176,8 @@ class Mixer:
         for step in range(n_steps):
             section = windows[step::n_steps].copy()
             guess = self._predict(section)
-            bits = _BITS.take(_bytes_of(section), axis=0).ravel()
-            times = repeats[step::n_steps].astype(np.float32).repeat(8)
+            bits = _BITS.take(_bytes_of(section), axis=1).ravel()
+            times = np.tile(repeats[step::n_steps].astype(np.float32), 8)
             errors = times * (bits - sigmoid(guess.mixed))
             descent = [np.bincount(guess.gates, errors * inputs, self.weights.shape[1]) for inputs in guess.inputs]
             errors = times * (bits - sigmoid(guess.refined))
@@ -183,14 +188,17 @@ class Mixer:
             self.parameters += rate * descent / np.sqrt(self.squared_gradients)
 
     def _predict(self, windows: np.ndarray) -> _Prediction:
-        contexts = self.contexts
-        inputs = np.stack([self.odds.take(contexts.cells(windows, order).ravel()) for order in contexts.orders])
-        n_opinions = (inputs != 0).sum(axis=0, dtype=np.uint8).astype(np.int64)
-        confidence = np.minimum(np.ceil(np.abs(inputs[-1]) / 2), _N_CONFIDENCES - 1).astype(np.int64)
-        gates = (n_opinions * _N_CONFIDENCES + confidence) * 8 + np.tile(np.arange(8), len(windows))
-        mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        cells = _CELLS.take(_bytes_of(windows), axis=1)
+        firsts = (self.contexts.first_cells(windows, order) for order in self.contexts.orders)
+        inputs = [self.odds.take(cells + first).ravel() for first in firsts]
+        n_opinions = sum((odds != 0).view(np.uint8) for odds in inputs)
+        confidence = np.ceil(np.abs(inputs[-1]) / 2).clip(0, _N_CONFIDENCES - 1).astype(np.uint8)
+        gates = (n_opinions * _N_CONFIDENCES + confidence).astype(np.int64).reshape(8, -1)
+        gates = (gates * 8 + np.arange(8)[:, None]).ravel()
+        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights, inputs))
+        mixed = mixed.clip(-_MAX_LOGIT, _MAX_LOGIT)
         below = np.floor(mixed)
-        knots = _NODES.take(_bytes_of(windows), axis=0).ravel() * _N_KNOTS + _MAX_LOGIT + below.astype(np.int64)
+        knots = (cells.ravel() >> 1) * _N_KNOTS + (below + _MAX_LOGIT).astype(np.int64)
         lower, upper = self.corrections.take(knots), self.corrections[1:].take(knots)
         upper_shares = mixed - below
         return _Prediction(inputs, gates, mixed, knots, upper_shares, mixed + lower + upper_shares * (upper - lower))
@@ -202,25 +210,30 @@ class CostCache:
     def __init__(self, mixer: Mixer, bits: int = 22) -> None:
         self.mixer = mixer
         self.bits = bits
-        # No window has the filler on top, so it marks the free entries.
-        self.windows = np.full(1 << bits, _BEFORE << 56, np.uint64)
-        self.known = np.zeros(1 << bits, np.float32)
+        # A window lies beside its cost, so a lookup touches memory once. No window has the filler on top.
+        self.entries = np.full((1 << bits, 2), _BEFORE << 56, np.uint64)
 
     def costs(self, windows: np.ndarray) -> np.ndarray:
-        entries = _hashed(windows, self.bits)
-        costs = self.known.take(entries)
-        missed = np.flatnonzero(self.windows.take(entries) != windows)
-        distinct = pa.array(windows[missed]).dictionary_encode()
-        costs[missed] = self._computed(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        costs, missed = np.empty(len(windows), np.float32), np.empty(len(windows), bool)
+        for start in range(0, len(windows), _LOOKED_UP_WINDOWS):
+            step = slice(start, start + _LOOKED_UP_WINDOWS)
+            found = self.entries.take(self._slots(windows[step]), axis=0)
+            missed[step], costs[step] = found[:, 0] != windows[step], found.view(np.float32)[:, 2]
+        places = np.flatnonzero(missed)
+        distinct = pa.array(windows[places]).dictionary_encode()
+        costs[places] = self._computed(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
         return costs
 
     def _computed(self, distinct: np.ndarray) -> np.ndarray:
-        costs, entries = self.mixer.costs(distinct), _hashed(distinct, self.bits)
-        self.windows[entries] = distinct
-        stored = np.flatnonzero(self.windows[entries] == distinct)
-        self.known[entries[stored]] = costs[stored]
+        costs, entries = self.mixer.costs(distinct), np.zeros((len(distinct), 2), np.uint64)
+        entries[:, 0], entries.view(np.float32)[:, 2] = distinct, costs
+        # Entries are written whole, so where two windows want one slot, the one that stays has its own cost.
+        self.entries.view("V16").put(self._slots(distinct), entries.view("V16"))
         return costs
 
+    def _slots(self, windows: np.ndarray) -> np.ndarray:
+        return (windows * np.uint64(0xBF58476D1CE4E5B9) >> (64 - self.bits)).view(np.int64)
+
 
 def _hashed(values: np.ndarray, bits: int) -> np.ndarray:
     hashes = (values ^ values >> 32) * np.uint64(0x9E3779B97F4A7C15)
