@@ -1,6 +1,6 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), for many bytes at once.
 
-A byte is predicted as 8 binary decisions. Each context, the last few bytes, hashes to counters of the bits that
+A byte is predicted as 8 binary decisions. Each context, the last few bytes, has its own counters of the bits that
 followed it. Their log-odds are mixed with one of several sets of weights, and a last stage refines the result.
 
 A *window* is a byte together with the bytes before it, as one 64-bit number with the byte on top. A prediction
@@ -22,6 +22,12 @@ from offspan.llm.calibration import sigmoid
 
 MAX_HELD_WINDOWS = 5 << 19
 
+# The alphabet bounds the number of contexts shorter than this. The longer ones grow with the corpus.
+LONG_ORDER = 3
+
+# Sorted, distinct windows and how often each occurred.
+Tally = tuple[np.ndarray, np.ndarray]
+
 # Bytes that UTF-8 never has. One fills the history before a text, and the other is predicted as its end.
 _BEFORE, _END = 0xFE, 0xFF
 
@@ -35,7 +41,6 @@ _N_CONFIDENCES = 4
 
 # So many windows are worked on at a time, which keeps their arrays in the processor's cache.
 _STEP_WINDOWS = 2048
-_COUNTED_WINDOWS = 8192
 _LOOKED_UP_WINDOWS = 7168
 
 
@@ -46,25 +51,19 @@ def _decision_nodes() -> np.ndarray:
     return np.vstack([((16 | high) >> (4 - depth)) - 1, 15 * (high + 1) + ((16 | low) >> (4 - depth)) - 1])
 
 
-_CELLS = 2 * _decision_nodes() + _BITS
+_NODES = _decision_nodes()
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """A predictor for each of ``orders``, ascending numbers of bytes up to 7, over 2 ** ``table_bits`` counters."""
+    """A predictor for each of ``orders``, ascending numbers of bytes up to 7."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 6)
-    table_bits: int = 22
 
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(8))):
             raise ValueError("orders must be ascending numbers from 0 to 7")
 
-    @property
-    def n_cells(self) -> int:
-        """A counter is two cells, for the zeros and the ones."""
-        return 2 * ((1 << self.table_bits) + 256)
-
     def windows(self, texts: pa.Array) -> np.ndarray:
         """The window of every byte of the texts, with A to Z lower-cased, and of each text's end."""
         lowered = pc.ascii_lower(texts).cast(pa.binary())
@@ -73,24 +72,80 @@ class Contexts:
         windows &= _top_bytes(self.orders[-1] + 1)
         return windows
 
-    def cells(self, windows: np.ndarray, order: int) -> np.ndarray:
-        """For each window, a column of the cells that count its 8 bits in the context of one order."""
-        return self.first_cells(windows, order) + _CELLS.take(_bytes_of(windows), axis=1)
+    def short_predictors(self, tally: Tally, leave_one_out: bool = False) -> list[Predictor]:
+        return [Predictor(order, tally, leave_one_out) for order in self.orders if order < LONG_ORDER]
 
-    def first_cells(self, windows: np.ndarray, order: int) -> np.ndarray:
-        """For each window, where the counters of its context of one order begin."""
-        return 2 * _hashed((windows << 8) & _top_bytes(order) | order + 1, self.table_bits)
+    def long_predictors(self, tally: Tally, leave_one_out: bool = False) -> list[Predictor]:
+        return [Predictor(order, tally, leave_one_out) for order in self.orders if order >= LONG_ORDER]
 
-    def count(self, counts: np.ndarray, windows: np.ndarray, repeats: np.ndarray) -> None:
-        """Add the bits of sorted windows to ``counts``. They stay sorted when their oldest bytes are dropped."""
-        for start in range(0, len(windows), _COUNTED_WINDOWS):
-            grams, times = windows[start:][:_COUNTED_WINDOWS], repeats[start:][:_COUNTED_WINDOWS].astype(float)
-            for order in reversed(self.orders):
-                grams, times = _folded(grams & _top_bytes(order + 1), times)
-                np.add.at(counts, self.cells(grams, order).ravel(), np.tile(times, 8))
 
+class Predictor:
+    """The exact counts of one order, as log-odds. Each context has a binary tree of the decisions seen after it.
 
-def distinct_windows(runs: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    A counter is two cells, for the zeros and the ones. Counter 0 of each level stays empty, for all that is unseen.
+    """
+
+    def __init__(self, order: int, tally: Tally, leave_one_out: bool = False) -> None:
+        self.order = order
+        self.levels = []
+        windows, repeats = shortened(tally, order)
+        paths = _contexts_of(windows, order) << 8 | windows >> 56
+        ranks = paths.argsort()
+        paths, repeats = paths[ranks], repeats[ranks]
+        for _ in range(8):
+            opens = _opens_run(paths >> 1)
+            cells = 2 * opens.cumsum() + (paths & 1).view(np.int64)
+            paths = paths[opens] >> 1
+            counts, children = np.zeros(2 * len(paths) + 2, np.int64), np.zeros(2 * len(paths) + 2, np.int32)
+            counts[cells], children[cells] = repeats, np.arange(1, len(cells) + 1)
+            repeats = counts[2::2] + counts[3::2]
+            self.levels.insert(0, (log_odds(counts, leave_one_out), children))
+        self.seen = paths
+
+    def odds(self, windows: np.ndarray) -> np.ndarray:
+        """For each window, a column of the log-odds of a 1 at its 8 decisions."""
+        places, known = _find(self.seen, _contexts_of(windows, self.order))
+        counters = (places + 1) * known
+        rows = []
+        for (odds, children), bits in zip(self.levels, _BITS.take(_bytes_of(windows), axis=1)):
+            cells = 2 * counters + bits
+            rows.append(odds.take(cells))
+            counters = children.take(cells)
+        return np.array(rows)
+
+
+def by_bucket(windows: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the ascending places of its windows. Windows that share a long context share a bucket."""
+    buckets = _hashed(_contexts_of(windows, LONG_ORDER), 32) % n_buckets
+    places = buckets.astype(np.min_scalar_type(n_buckets)).argsort(kind="stable")
+    firsts = np.flatnonzero(_opens_run(buckets[places]))
+    return zip(buckets[places[firsts]].tolist(), np.split(places, firsts[1:]))
+
+
+def shortened(tally: Tally, order: int) -> Tally:
+    """The tally with contexts of ``order`` bytes. Windows stay sorted when their oldest bytes are dropped."""
+    windows, repeats = tally
+    return _folded(windows & _top_bytes(order + 1), repeats)
+
+
+def merged_tally(tallies: Iterable[Tally]) -> Tally:
+    """The sum of the tallies, in memory proportional to its distinct windows."""
+
+    def merged(held: list[Tally]) -> Tally:
+        windows, repeats = map(np.concatenate, zip(*held))
+        ranks = windows.argsort()
+        return _folded(windows[ranks], repeats[ranks])
+
+    held, n_waiting = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    for tally in tallies:
+        held.append(tally)
+        n_waiting += len(tally[0])
+        if n_waiting > 2 * len(held[0][0]):
+            held, n_waiting = [merged(held)], 0
+    return merged(held)
+
+
+def distinct_windows(runs: Iterable[np.ndarray]) -> Iterator[Tally]:
     """The sorted, distinct windows of all runs and their repeats, about ``MAX_HELD_WINDOWS`` at a time."""
     none = np.empty(0, np.uint64), np.empty(0, np.int64)
     held, held_repeats = none
@@ -113,8 +168,14 @@ def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return places, ascending.take(places, mode="clip") == wanted if len(ascending) else places < 0
 
 
-def _folded(windows: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    firsts = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
+def _folded(windows: np.ndarray, repeats: np.ndarray) -> Tally:
+    firsts = np.flatnonzero(_opens_run(windows))
     return windows[firsts], np.add.reduceat(repeats, firsts)
 
 
@@ -148,13 +209,12 @@ class Mixer:
     the mixed log-odds, with one curve for each value of the byte's earlier bits.
     """
 
-    def __init__(self, contexts: Contexts, odds: np.ndarray, parameters: np.ndarray | None = None) -> None:
-        n_inputs = len(contexts.orders)
+    def __init__(self, predictors: list[Predictor], parameters: np.ndarray | None = None) -> None:
+        n_inputs = len(predictors)
         n_weights = n_inputs * (n_inputs + 1) * _N_CONFIDENCES * 8
         if parameters is None:
             parameters = np.concatenate([np.full(n_weights, 1 / n_inputs), np.zeros(255 * _N_KNOTS)])
-        self.contexts = contexts
-        self.odds = odds
+        self.predictors = predictors
         self.parameters = parameters.astype(np.float32)
         self.weights = self.parameters[:n_weights].reshape(n_inputs, -1)
         self.corrections = self.parameters[n_weights:]
@@ -188,9 +248,7 @@ class Mixer:
             self.parameters += rate * descent / np.sqrt(self.squared_gradients)
 
     def _predict(self, windows: np.ndarray) -> _Prediction:
-        cells = _CELLS.take(_bytes_of(windows), axis=1)
-        firsts = (self.contexts.first_cells(windows, order) for order in self.contexts.orders)
-        inputs = [self.odds.take(cells + first).ravel() for first in firsts]
+        inputs = [predictor.odds(windows).ravel() for predictor in self.predictors]
         n_opinions = sum((odds != 0).view(np.uint8) for odds in inputs)
         confidence = np.ceil(np.abs(inputs[-1]) / 2).clip(0, _N_CONFIDENCES - 1).astype(np.uint8)
         gates = (n_opinions * _N_CONFIDENCES + confidence).astype(np.int64).reshape(8, -1)
@@ -198,38 +256,32 @@ class Mixer:
         mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights, inputs))
         mixed = mixed.clip(-_MAX_LOGIT, _MAX_LOGIT)
         below = np.floor(mixed)
-        knots = (cells.ravel() >> 1) * _N_KNOTS + (below + _MAX_LOGIT).astype(np.int64)
+        knots = _NODES.take(_bytes_of(windows), axis=1).ravel() * _N_KNOTS + (below + _MAX_LOGIT).astype(np.int64)
         lower, upper = self.corrections.take(knots), self.corrections[1:].take(knots)
         upper_shares = mixed - below
         return _Prediction(inputs, gates, mixed, knots, upper_shares, mixed + lower + upper_shares * (upper - lower))
 
 
-class CostCache:
-    """The costs of a mixer that no longer learns, kept in a table of fixed size where new windows evict old ones."""
+class CostTable:
+    """Whole-number costs of some windows. Where two want one slot, the first stays and the other is not found."""
 
-    def __init__(self, mixer: Mixer, bits: int = 22) -> None:
-        self.mixer = mixer
-        self.bits = bits
+    def __init__(self, windows: np.ndarray, costs: np.ndarray) -> None:
+        self.bits = len(windows).bit_length() + 1
         # A window lies beside its cost, so a lookup touches memory once. No window has the filler on top.
-        self.entries = np.full((1 << bits, 2), _BEFORE << 56, np.uint64)
+        self.entries = np.full((1 << self.bits, 2), _BEFORE << 56, np.uint64)
+        slots, firsts = np.unique(self._slots(windows), return_index=True)
+        self.entries[slots, 0], self.entries[slots, 1] = windows[firsts], costs[firsts]
 
-    def costs(self, windows: np.ndarray) -> np.ndarray:
-        costs, missed = np.empty(len(windows), np.float32), np.empty(len(windows), bool)
+    def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each window, with 0 for those that are not found, and the places of these."""
+        costs, missed = np.empty(len(windows), np.int64), np.empty(len(windows), bool)
         for start in range(0, len(windows), _LOOKED_UP_WINDOWS):
             step = slice(start, start + _LOOKED_UP_WINDOWS)
             found = self.entries.take(self._slots(windows[step]), axis=0)
-            missed[step], costs[step] = found[:, 0] != windows[step], found.view(np.float32)[:, 2]
+            missed[step], costs[step] = found[:, 0] != windows[step], found[:, 1]
         places = np.flatnonzero(missed)
-        distinct = pa.array(windows[places]).dictionary_encode()
-        costs[places] = self._computed(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        return costs
-
-    def _computed(self, distinct: np.ndarray) -> np.ndarray:
-        costs, entries = self.mixer.costs(distinct), np.zeros((len(distinct), 2), np.uint64)
-        entries[:, 0], entries.view(np.float32)[:, 2] = distinct, costs
-        # Entries are written whole, so where two windows want one slot, the one that stays has its own cost.
-        self.entries.view("V16").put(self._slots(distinct), entries.view("V16"))
-        return costs
+        costs[places] = 0
+        return costs, places
 
     def _slots(self, windows: np.ndarray) -> np.ndarray:
         return (windows * np.uint64(0xBF58476D1CE4E5B9) >> (64 - self.bits)).view(np.int64)
@@ -240,6 +292,10 @@ def _hashed(values: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes ^ hashes >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> (64 - bits)).view(np.int64)
 
 
+def _contexts_of(windows: np.ndarray, order: int) -> np.ndarray:
+    return (windows & ~_top_bytes(1)) >> (56 - 8 * order)
+
+
 def _bytes_of(windows: np.ndarray) -> np.ndarray:
     return (windows >> 56).view(np.int64)
 

@@ -1,146 +1,266 @@
-"""Score texts by how well a context-mixing model, trained on the corpus, would compress them."""
+"""Score texts by how well a context-mixing model, trained on the corpus, would compress them.
+
+The counts are a stored table of all distinct windows, in as many buckets as the corpus needs. A bucket holds all
+that is known about its long contexts, and the short contexts are broadcast, so one task can predict its windows.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offspan import storage
 from offspan.llm import ragged
-from offspan.llm.bit_mixer import Contexts, CostCache, Mixer, distinct_windows, log_odds
+from offspan.llm.bit_mixer import (
+    LONG_ORDER,
+    Contexts,
+    CostTable,
+    Mixer,
+    Predictor,
+    Tally,
+    by_bucket,
+    distinct_windows,
+    merged_tally,
+    shortened,
+)
 from offspan.llm.corpus import KEY_FIELD, row_key, text_of
 
+# There is a bucket for every so many windows that the tasks have tallied.
+BUCKET_WINDOWS = 1 << 19
+# The costs of fewer than this many frequent windows are broadcast. All others are joined to their buckets.
+MAX_HEAD_WINDOWS = 1 << 21
+# A bucket is given to one more task for every so many windows that are joined to it.
+LANE_WINDOWS = 1 << 23
+
 _CHUNK_BYTES = 2 << 20
 _SCORED_BYTES = 1 << 18
-_SEGMENT_CELLS = 1 << 14
-_SEGMENTS = "segment int, cells binary"
-# A tally is one row of some megabytes, compressed already.
-_TALLY_OPTIONS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
-
-# Sorted, distinct windows and how often each occurred.
-_Tally = tuple[np.ndarray, np.ndarray]
-
-_latest_cache: dict[uuid.UUID, CostCache] = {}
+_HELD_RARE_WINDOWS = 1 << 20
+# Costs are added as whole numbers, so that neither their order nor their route can change the sum.
+_FIXED_POINT = 1 << 20
+# Sorted windows as the gaps between them, and a number for each: its repeats, or the row that it stands in.
+_PACKS = "bucket int, size long, gaps binary, numbers binary"
+# A pack is one row of up to some megabytes, compressed already.
+_PACK_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 8 << 20,
+}
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' log-odds, whose size the contexts fix, and the mixer's parameters."""
+    """A stored table with the tally of each bucket, the predictors of the short contexts and the mixer's parameters."""
 
     contexts: Contexts
-    odds: Broadcast[np.ndarray]
+    counts: DataFrame
+    n_buckets: int
+    short_predictors: Broadcast[list[Predictor]]
     parameters: np.ndarray
 
 
 def fit_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
-    """Learn from every byte of all texts. They are read once, into tallies of their windows, which two passes share.
+    """Learn from every byte of all texts. They are read once, into tallies of their windows.
 
-    The first adds up the predictors' counts. In the second, each task trains the mixer online along its own tallies,
-    and the tasks' mixers are averaged by their bytes (McDonald et al., 2010). The counts are exact; the mixer, and
-    so the scores, vary slightly with the partitioning. Without any text, the model spends 8 bits on every byte.
+    The tallies are added up by bucket. Each task then trains the mixer online along its own buckets, and the tasks'
+    mixers are averaged by their bytes (McDonald et al., 2010). The counts are exact; the mixer, and so the scores,
+    vary slightly with the partitioning. Without any text, the model spends 8 bits on every byte.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
-
-    def count(tallies: Iterator[_Tally]) -> np.ndarray:
-        counts = np.zeros(contexts.n_cells)
-        for windows, repeats in tallies:
-            contexts.count(counts, windows, repeats)
-        return counts
-
-    def train(tallies: Iterator[_Tally]) -> np.ndarray:
-        mixer = Mixer(contexts, training_odds.value)
-        n_bytes = 0
-        for windows, repeats in tallies:
-            mixer.learn(windows, repeats)
-            n_bytes += repeats.sum()
-        return n_bytes * np.append(mixer.parameters.astype(np.float64), 1)
-
-    with storage.temporary_table(_window_tallies(docs, contexts), **_TALLY_OPTIONS) as stored:
-        counts = _sum_over_tasks(stored, count, contexts.n_cells)
-        training_odds = broadcast(log_odds(counts, leave_one_out=True))
-        odds = log_odds(counts)
-        untrained = Mixer(contexts, odds).parameters
-        sums = _sum_over_tasks(stored, train, len(untrained) + 1)
-    training_odds.destroy()
-    return MixingModel(contexts, broadcast(odds), sums[:-1] / sums[-1] if sums[-1] else untrained)
+    with storage.temporary_table(_window_tallies(docs, contexts), **_PACK_OPTIONS) as tallies:
+        n_buckets = (tallies.agg(F.sum("size")).first()[0] or 0) // BUCKET_WINDOWS + 1
+        counts = _stored(_summed_by_bucket(tallies, n_buckets), "context-counts")
+    short = _short_tally(counts)
+    for_training = broadcast(contexts.short_predictors(short, leave_one_out=True))
+    parameters = _trained(counts, contexts, for_training)
+    for_training.destroy()
+    return MixingModel(contexts, counts, n_buckets, broadcast(contexts.short_predictors(short)), parameters)
 
 
 def code_lengths(docs: DataFrame, model: MixingModel) -> DataFrame:
     """For every row its ``key``, the ``bits`` that the model needs for its text, and its ``bits_per_byte``.
 
     What is coded is the UTF-8 of the text, with A to Z lower-cased, and one more byte that ends it. A null or empty
-    text is that byte alone. Scoring does not change the model, so equal texts score the same.
+    text is that byte alone. Scoring does not change the model, so equal texts score the same. Frequent windows are
+    scored where they stand and the others in their buckets, at the same cost either way.
     """
-    scoring = uuid.uuid4()
+    scanned = _stored(_scan(docs, model), "scanned-windows")
+    rare = _rare_costs(scanned.where("bucket IS NOT NULL").select("row", *model.counts.columns), model)
+    rows = scanned.where("bucket IS NULL").join(rare, "row", "left").fillna({"rare_cost": 0})
+    bits = (F.col("cost") + F.col("rare_cost")) / _FIXED_POINT
+    return rows.select("key", bits.alias("bits"), (bits / F.col("size")).alias("bits_per_byte"))
+
+
+def _window_tallies(docs: DataFrame, contexts: Contexts) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (contexts.windows(chunk["text"]) for chunk in ragged.chunks(batches, "text", _CHUNK_BYTES))
+        for windows, repeats in distinct_windows(runs):
+            yield _packed(0, windows, repeats)
+
+    return docs.select(text_of().alias("text")).mapInArrow(tally, _PACKS)
+
+
+def _summed_by_bucket(tallies: DataFrame, n_buckets: int) -> DataFrame:
+    """One pack for each bucket, also for an empty one."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, repeats in _unpacked(batches):
+            yield _packed_by_bucket(windows, repeats, n_buckets)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(TaskContext.get().partitionId(), *merged_tally(_unpacked(batches)))
+
+    # The empty pack keeps Spark from leaving out the merge where there is no text.
+    empty = tallies.sparkSession.createDataFrame(pa.table(_packed(0, *merged_tally([]))), _PACKS)
+    return tallies.mapInArrow(split, _PACKS).union(empty).repartitionById(n_buckets, "bucket").mapInArrow(merge, _PACKS)
+
+
+def _short_tally(counts: DataFrame) -> Tally:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, repeats = merged_tally(shortened(tally, LONG_ORDER - 1) for tally in _unpacked(batches))
+        yield pa.record_batch({"window": windows.view(np.int64), "repeats": repeats})
+
+    sums = counts.mapInArrow(shorten, "window long, repeats long").groupBy("window").sum("repeats").toArrow()
+    return merged_tally([(sums[0].to_numpy().view(np.uint64), sums[1].to_numpy())])
+
+
+def _trained(counts: DataFrame, contexts: Contexts, short: Broadcast[list[Predictor]]) -> np.ndarray:
+    blank = short.value + contexts.long_predictors(merged_tally([]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cost_cache(scoring, model)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(short.value + contexts.long_predictors(merged_tally([])))
+        n_bytes = 0
+        for tally in _unpacked(batches):
+            mixer.predictors = short.value + contexts.long_predictors(tally, leave_one_out=True)
+            mixer.learn(*tally)
+            n_bytes += tally[1].sum()
+        weighted = n_bytes * np.append(mixer.parameters.astype(np.float64), 1)
+        yield pa.record_batch({"place": np.arange(len(weighted)), "value": weighted})
+
+    sums = counts.mapInArrow(train, "place long, value double").groupBy("place").sum("value")
+    sums = sums.toArrow().sort_by("place")[1].to_numpy()
+    return sums[:-1] / sums[-1] if len(sums) and sums[-1] else Mixer(blank).parameters
+
+
+def _head(model: MixingModel) -> CostTable:
+    """The costs of the most frequent windows. A histogram of the repeats tells where these end."""
+    contexts, short, parameters = model.contexts, model.short_predictors, model.parameters
+
+    def levels_of(repeats: np.ndarray) -> np.ndarray:
+        return (8 * np.log2(repeats)).astype(np.int16)
+
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, repeats in _unpacked(batches):
+            yield pa.record_batch([*np.unique(levels_of(repeats), return_counts=True)], ["level", "size"])
+
+    bars = model.counts.mapInArrow(histogram, "level short, size long").groupBy("level").sum("size").toArrow()
+    levels, sizes = (column.to_numpy() for column in bars.sort_by([("level", "descending")]).columns)
+    too_rare = levels[sizes.cumsum() >= MAX_HEAD_WINDOWS].max(initial=-1)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in _unpacked(batches):
+            levels = levels_of(tally[1])
+            windows, levels = tally[0][levels > too_rare], levels[levels > too_rare]
+            costs = _whole_costs(Mixer(short.value + contexts.long_predictors(tally), parameters), windows)
+            yield pa.record_batch({"window": windows.view(np.int64), "cost": costs, "level": levels})
+
+    head = model.counts.mapInArrow(price, "window long, cost long, level short").toArrow()
+    head = head.sort_by([("level", "descending")])
+    return CostTable(head["window"].to_numpy().view(np.uint64), head["cost"].to_numpy())
+
+
+def _scan(docs: DataFrame, model: MixingModel) -> DataFrame:
+    """Rows of two kinds: a numbered text with the cost of its frequent windows, or a numbered pack of rare windows."""
+    contexts, n_buckets = model.contexts, model.n_buckets
+    head = docs.sparkSession.sparkContext.broadcast(_head(model))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_row = TaskContext.get().partitionId() << 36
+        texts, rare, n_held = [], [], 0
         for chunk in ragged.chunks(batches, "text", _SCORED_BYTES):
-            sizes = ragged.lengths(chunk["text"]) + 1
-            bits = ragged.row_sums(cache.costs(model.contexts.windows(chunk["text"])), sizes, np.float64)
-            yield pa.record_batch({"key": chunk["key"], "bits": bits, "bits_per_byte": bits / sizes})
+            numbers = next_row + np.arange(len(chunk))
+            next_row += len(chunk)
+            windows, sizes = contexts.windows(chunk["text"]), ragged.lengths(chunk["text"]) + 1
+            costs, missed = head.value.look_up(windows)
+            # A copy of the keys, as a view would keep the whole batch of texts in memory.
+            keys = chunk["key"].take(np.arange(len(chunk)))
+            texts.append(pa.table({"row": numbers, "key": keys, "cost": ragged.row_sums(costs, sizes), "size": sizes}))
+            rare.append((windows[missed], numbers.repeat(np.diff(missed.searchsorted(ragged.offsets(sizes))))))
+            n_held += len(missed) + len(chunk)
+            if n_held >= _HELD_RARE_WINDOWS:
+                yield from handed_over(texts, rare)
+                texts, rare, n_held = [], [], 0
+        if texts:
+            yield from handed_over(texts, rare)
+
+    def handed_over(texts: list[pa.Table], rare: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+        windows, rows = map(np.concatenate, zip(*rare))
+        ranks = windows.argsort()
+        packs = pa.table(_packed_by_bucket(windows[ranks], rows[ranks], n_buckets))
+        packs = packs.append_column("row", pa.repeat(texts[0]["row"][0], len(packs)))
+        return pa.concat_tables([packs, *texts], promote_options="default").combine_chunks().to_batches()
 
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
-    return texts.mapInArrow(score, f"{KEY_FIELD}, bits double, bits_per_byte double")
+    return texts.mapInArrow(scan, f"{_PACKS}, row long, {KEY_FIELD}, cost long")
 
 
-def _cost_cache(scoring: uuid.UUID, model: MixingModel) -> CostCache:
-    """A worker keeps the cache of its latest scoring, so that its next task finds the frequent windows there."""
-    if scoring not in _latest_cache:
-        _latest_cache.clear()
-        _latest_cache[scoring] = CostCache(Mixer(model.contexts, model.odds.value, model.parameters))
-    return _latest_cache[scoring]
+def _rare_costs(packs: DataFrame, model: MixingModel) -> DataFrame:
+    """Each ``row`` with its ``rare_cost``. A bucket's packs are dealt out to lanes, each behind a copy of its tally."""
+    contexts, short, parameters = model.contexts, model.short_predictors, model.parameters
 
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in ragged.chunks(batches, "gaps"):
+            for is_tally, (windows, numbers) in zip(chunk["is_tally"].to_pylist(), _packs_of(chunk)):
+                if is_tally:
+                    mixer = Mixer(short.value + contexts.long_predictors((windows, numbers)), parameters)
+                else:
+                    distinct, places = np.unique(windows, return_inverse=True)
+                    costs = pa.table({"row": numbers, "cost": _whole_costs(mixer, distinct)[places]})
+                    sums = costs.group_by("row", use_threads=False).aggregate([("cost", "sum")])
+                    yield from sums.select(["row", "cost_sum"]).to_batches()
 
-def _window_tallies(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """One row for each tally, with its windows stored as the gaps between them."""
+    lanes = packs.groupBy("bucket").agg(F.ceil(F.sum("size") / LANE_WINDOWS).alias("n_lanes"))
+    tallies = model.counts.join(F.broadcast(lanes), "bucket").withColumn("is_tally", F.lit(True))
+    tallies = tallies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    asked = packs.join(F.broadcast(lanes), "bucket").withColumn("is_tally", F.lit(False))
+    asked = asked.withColumn("lane", F.pmod(F.xxhash64("row"), "n_lanes")).drop("row")
+    dealt = tallies.unionByName(asked).repartition(lanes.agg(F.sum("n_lanes")).first()[0] or 1, "bucket", "lane")
+    in_order = dealt.sortWithinPartitions("bucket", "lane", F.desc("is_tally"))
+    costs = in_order.mapInArrow(price, "row long, cost_sum long")
+    return costs.groupBy("row").agg(F.sum("cost_sum").alias("rare_cost"))
+
+
+def _whole_costs(mixer: Mixer, windows: np.ndarray) -> np.ndarray:
+    return np.rint(mixer.costs(windows) * _FIXED_POINT).astype(np.int64)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (contexts.windows(chunk["text"]) for chunk in ragged.chunks(batches, "text", _CHUNK_BYTES))
-        for windows, repeats in distinct_windows(runs):
-            gaps = np.diff(windows, prepend=np.uint64(0))
-            packed = ([pa.compress(values, "zstd", asbytes=True)] for values in (gaps, repeats))
-            yield pa.record_batch([[len(windows)], *packed], ["size", "gaps", "repeats"])
 
-    return docs.select(text_of().alias("text")).mapInArrow(tally, "size long, gaps binary, repeats binary")
+def _stored(packs: DataFrame, label: str) -> DataFrame:
+    return storage.write_table(packs, storage.scratch_folder(packs.sparkSession, label), **_PACK_OPTIONS)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
+def _packed(bucket: int, windows: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    gaps = np.diff(windows, prepend=np.uint64(0))
+    packed = ([pa.compress(values, "zstd", asbytes=True)] for values in (gaps, numbers))
+    return pa.record_batch([np.int32([bucket]), [len(windows)], *packed], ["bucket", "size", "gaps", "numbers"])
+
+
+def _packed_by_bucket(windows: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    packs = [_packed(bucket, windows[own], numbers[own]) for bucket, own in by_bucket(windows, n_buckets)]
+    return pa.concat_batches(packs) if packs else _packed(0, windows, numbers)[:0]
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
     for chunk in ragged.chunks(batches, "gaps"):
-        for size, *packed in zip(*chunk.columns):
-            gaps, repeats = (pa.decompress(values.as_buffer(), 8 * size.as_py(), "zstd") for values in packed)
-            yield np.frombuffer(gaps, np.uint64).cumsum(), np.frombuffer(repeats, np.int64)
-
-
-def _sum_over_tasks(tallies: DataFrame, partial: Callable[[Iterator[_Tally]], np.ndarray], size: int) -> np.ndarray:
-    """Add up one array from each task. The arrays are merged by a shuffle, in compressed segments."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = partial(_unpacked(batches))
-        segments = enumerate(np.split(cells, range(_SEGMENT_CELLS, size, _SEGMENT_CELLS)))
-        yield compressed({number: segment for number, segment in segments if segment.any()})
-
-    def compressed(segments: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([pa.compress(cells, "zstd", asbytes=True) for cells in segments.values()], pa.binary())
-        return pa.record_batch({"segment": pa.array(list(segments), pa.int32()), "cells": cells})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        sums = {}
-        for batch in batches:
-            for number, cells in zip(batch["segment"].to_pylist(), batch["cells"]):
-                n_bytes = 8 * min(_SEGMENT_CELLS, size - number * _SEGMENT_CELLS)
-                sums[number] = sums.get(number, 0) + np.frombuffer(pa.decompress(cells.as_buffer(), n_bytes, "zstd"))
-        return sums
-
-    segments = tallies.mapInArrow(emit, _SEGMENTS).repartition("segment")
-    segments = segments.mapInArrow(lambda batches: iter([compressed(merged(batches))]), _SEGMENTS)
-    total = np.zeros(size)
-    for number, cells in merged(segments.toArrow().to_batches()).items():
-        total[number * _SEGMENT_CELLS :][: len(cells)] = cells
-    return total
+        yield from _packs_of(chunk)
+
+
+def _packs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for size, *packed in zip(batch["size"], batch["gaps"], batch["numbers"]):
+        gaps, numbers = (pa.decompress(values.as_buffer(), 8 * size.as_py(), "zstd") for values in packed)
+        yield np.frombuffer(gaps, np.uint64).cumsum(), np.frombuffer(numbers, np.int64)

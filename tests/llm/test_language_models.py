@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offspan.llm import bit_mixer, jobs, unigram
-from offspan.llm.bit_mixer import Contexts, CostCache, Mixer, distinct_windows, log_odds
+from offspan.llm import bit_mixer, context_mixing, jobs, unigram
+from offspan.llm.bit_mixer import Contexts, CostTable, Mixer, distinct_windows, merged_tally
 from offspan.llm.context_mixing import code_lengths, fit_mixing_model
 from tests.llm.corpora import frame, lower, prose, words
 
-SMALL = Contexts(table_bits=18)
+CONTEXTS = Contexts()
 
 
 def is_held_out(doc):
@@ -23,9 +23,17 @@ def tokens(doc):
     return [*words(lower(doc.text)), None]
 
 
+def tally_of(model):
+    return merged_tally(context_mixing._unpacked(model.counts.toArrow().to_batches()))
+
+
+def predictors(model):
+    return model.short_predictors.value + model.contexts.long_predictors(tally_of(model))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_mixing_model(frame(spark, [prose(seed, 1000) for seed in range(100)]).repartition(2), SMALL)
+    return fit_mixing_model(frame(spark, [prose(seed, 1000) for seed in range(100)]).repartition(2), CONTEXTS)
 
 
 def test_unigram_scores_are_exact_for_broadcast_and_joined_words(spark, corpus, monkeypatch):
@@ -57,41 +65,77 @@ def test_unseen_prose_is_cheap_and_noise_is_dear(spark, model):
 
 
 def test_the_trained_mixer_beats_even_weights_and_every_single_predictor(model):
-    windows = SMALL.windows(pa.array([prose(501, 3000)]))
-    trained = Mixer(SMALL, model.odds.value, model.parameters).costs(windows).sum()
-    plain = Mixer(SMALL, model.odds.value)
+    windows = CONTEXTS.windows(pa.array([prose(501, 3000)]))
+    trained = Mixer(predictors(model), model.parameters).costs(windows).sum()
+    plain = Mixer(predictors(model))
     assert trained < plain.costs(windows).sum()
-    for only in np.eye(len(SMALL.orders)):
+    for only in np.eye(len(CONTEXTS.orders)):
         plain.weights[:] = only[:, None]
         assert trained < plain.costs(windows).sum()
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
-    mixer = Mixer(SMALL, model.odds.value, model.parameters)
-    for window in SMALL.windows(pa.array(["aner thin ?!"])):
+    mixer = Mixer(predictors(model), model.parameters)
+    for window in CONTEXTS.windows(pa.array(["aner thin ?!"])):
         continuations = np.arange(256, dtype=np.uint64) << 56 | window & np.uint64((1 << 56) - 1)
         assert np.exp2(-mixer.costs(continuations)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_remembering_and_merging_windows_changes_nothing(model, monkeypatch):
     monkeypatch.setattr(bit_mixer, "MAX_HELD_WINDOWS", 2500)
-    runs = [SMALL.windows(pa.array([prose(seed, 300)])) for seed in range(5)]
-    mixer = Mixer(SMALL, model.odds.value, model.parameters)
-    cache = CostCache(mixer, bits=10)
-    assert all(np.array_equal(cache.costs(run), mixer.costs(run)) for run in runs)
+    runs = [CONTEXTS.windows(pa.array([prose(seed, 300)])) for seed in range(5)]
+    mixer = Mixer(predictors(model), model.parameters)
+    table = CostTable(runs[0], context_mixing._whole_costs(mixer, runs[0]))
+    for run in runs:
+        costs, missed = table.look_up(run)
+        costs[missed] += context_mixing._whole_costs(mixer, run[missed])
+        assert len(missed) < len(run) and np.array_equal(costs, context_mixing._whole_costs(mixer, run))
     merged = [windows.repeat(repeats) for windows, repeats in distinct_windows(runs)]
     assert 1 < len(merged) < len(runs) and sorted(np.concatenate(merged)) == sorted(np.concatenate(runs))
 
 
-def test_every_bit_of_every_text_is_counted(spark):
+def test_every_bit_of_every_text_is_counted(spark, monkeypatch):
+    def decisions(texts, order):
+        for text in texts:
+            padded = b"\xfe" * order + lower(text).encode() + b"\xff"
+            for place in range(order, len(padded)):
+                bits = f"{padded[place]:08b}"
+                yield from (((padded[place - order : place], bits[:depth]), bits[depth]) for depth in range(8))
+
+    monkeypatch.setattr(context_mixing, "BUCKET_WINDOWS", 100)
     texts = [prose(1, 50), "", "😀", prose(1, 50)]
-    counts = np.zeros(SMALL.n_cells)
-    for order in SMALL.orders:
-        np.add.at(counts, SMALL.cells(SMALL.windows(pa.array(texts)), order), 1)
-    assert counts.sum() == 8 * len(SMALL.orders) * sum(len(text.encode()) + 1 for text in texts)
-    assert np.array_equal(fit_mixing_model(frame(spark, texts).repartition(3), SMALL).odds.value, log_odds(counts))
+    fitted = fit_mixing_model(frame(spark, texts).repartition(3), CONTEXTS)
+    assert fitted.n_buckets > 1 and tally_of(fitted)[1].sum() == sum(len(text.encode()) + 1 for text in texts)
+    asked = [*texts, prose(2, 50)]
+    for order, predictor in zip(CONTEXTS.orders, predictors(fitted), strict=True):
+        counts = Counter(decisions(texts, order))
+        odds = [math.log((counts[node, "1"] + 0.2) / (counts[node, "0"] + 0.2)) for node, _ in decisions(asked, order)]
+        assert predictor.odds(CONTEXTS.windows(pa.array(asked))).T.ravel() == pytest.approx(odds, abs=1e-5)
+
+
+def test_unseen_contexts_borrow_no_counts(spark):
+    # Random letters and digits, made up for the test.
+    draw = random.Random(0)
+    letters = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)) for _ in range(10)]
+    fitted = fit_mixing_model(frame(spark, letters))
+    digits = ["0" + "".join(draw.sample("0123456789" * 20, 200)) for _ in range(5)]
+    bits = [row.bits for row in code_lengths(frame(spark, digits), fitted).collect()]
+    assert bits == pytest.approx([bits[0]] * 5)
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 2000])
+def test_broadcast_and_joined_windows_cost_what_the_whole_model_says(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(context_mixing, "BUCKET_WINDOWS", 5000)
+    monkeypatch.setattr(context_mixing, "LANE_WINDOWS", 500)
+    monkeypatch.setattr(context_mixing, "MAX_HEAD_WINDOWS", n_broadcast)
+    fitted = fit_mixing_model(frame(spark, [prose(seed, 500) for seed in range(10)]))
+    texts = [prose(1, 500), prose(77, 500), "😀 unseen", ""]
+    mixer = Mixer(predictors(fitted), fitted.parameters)
+    expected = [mixer.costs(CONTEXTS.windows(pa.array([text]))).sum(dtype=float) for text in texts]
+    rows = code_lengths(frame(spark, texts).repartition(3), fitted).collect()
+    assert fitted.n_buckets > 1 and [row.bits for row in sorted(rows)] == pytest.approx(expected)
 
 
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
-    untrained = fit_mixing_model(frame(spark, []), SMALL)
+    untrained = fit_mixing_model(frame(spark, []), CONTEXTS)
     assert code_lengths(frame(spark, ["any text"]), untrained).first().bits_per_byte == pytest.approx(8)
