@@ -2,8 +2,8 @@
 
 Every run of k words of a text is hashed and joined to the places where templates have the same run. The hits of one
 notice all have about the same offset between text and template: they lie on neighbouring diagonals, as in FASTA
-(Pearson and Lipman, 1988). Bands of diagonals with enough votes are then verified word by word. Only hits are
-shuffled, never texts, and all steps are built-in Spark operations.
+(Pearson and Lipman, 1988). Bands of diagonals with enough votes are then joined back to their texts and verified
+word by word. All steps are built-in Spark operations.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ MAX_TEMPLATE_CHARS = 100_000
 
 # Diagonals are neighbours if they are a quarter of the template's length apart or less, but at most this far.
 MAX_DRIFT = 8
-# A hit brings along this many of the words after it, so that spans can be verified without going back to the text.
-CARRIED_WORDS = 8
 # A band is verified if its hits cover this share of the template's k-grams.
 MIN_VOTE_SHARE = 0.1
 
@@ -52,8 +50,8 @@ def scan_licenses(
     exact = texts.select("key", F.size("words").cast("long").alias("n_words"), _phrase_places(phrases).alias("phrases"))
 
     known = _template_table(docs.sparkSession, templates)
-    bands = _bands(_hits(texts, known, k), k)
-    notices = _best_of_overlapping(_verified(bands.join(F.broadcast(known), "template"), k, min_score))
+    windows = _windows(_bands(_hits(texts, known, k), k), docs, k)
+    notices = _best_of_overlapping(_verified(windows.join(F.broadcast(known), "template"), min_score))
     # Against a stored table, and not against an aggregate, Spark splits the partition of a row with many repeats.
     found = exact.join(storage.materialize(notices, "notices"), "key", "left")
     return found.select("key.doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices"))
@@ -103,19 +101,21 @@ def _hits(texts: DataFrame, known: DataFrame, k: int) -> DataFrame:
     grams = _with_grams(known, "wording", "place", k)
     grams = grams.select("gram", "template", "place", F.size("wording").alias("size"))
     hits = _with_grams(texts, "words", "position", k).join(F.broadcast(grams), "gram")
-    carried = F.slice("words", F.col("position") + 1, k + CARRIED_WORDS).alias("words")
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    return hits.select("key", "template", "size", diagonal, F.struct("position", "place", carried).alias("hit"))
+    return hits.select("key", "template", "size", diagonal, F.struct("position", "place").alias("hit"))
+
+
+def _drift(size: Column) -> Column:
+    return F.least(F.greatest((size / 4).cast("int"), F.lit(1)), F.lit(MAX_DRIFT))
 
 
 def _bands(hits: DataFrame, k: int) -> DataFrame:
     """Gather the votes of each diagonal, merge neighbouring diagonals, and keep the bands with enough votes."""
     diagonals = hits.groupBy("key", "template", "size", "diagonal").agg(F.collect_set("hit").alias("votes"))
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
-    drift = F.least(F.greatest(F.col("size") / 4, F.lit(1)), F.lit(MAX_DRIFT))
     banded = (
         diagonals.repartition("key")
-        .withColumn("opens_band", F.col("diagonal") - F.lag("diagonal").over(in_order) > drift)
+        .withColumn("opens_band", F.col("diagonal") - F.lag("diagonal").over(in_order) > _drift(F.col("size")))
         .withColumn("band", F.count_if("opens_band").over(in_order))
     )
     votes = F.sort_array(F.flatten(F.collect_list("votes")))
@@ -123,25 +123,77 @@ def _bands(hits: DataFrame, k: int) -> DataFrame:
     return bands.where(F.size(F.array_distinct("votes.place")) >= MIN_VOTE_SHARE * (F.col("size") - k + 1))
 
 
-def _verified(bands: DataFrame, k: int, min_score: float) -> DataFrame:
-    """Put each band's span together from its hits and compare it with the template. Unseen words count as wrong."""
-    votes = F.col("votes")
+def _windows(bands: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """Each band with its ``window``: the words from the template's start to its end, and the drift on both sides.
+
+    The window begins at ``offset``. The hits reach from ``hit_start`` to ``hit_end``, and their diagonals put the
+    whole template between ``due_start`` and ``due_end``.
+    """
+    first, last = F.col("votes")[0], F.element_at("votes", -1)
+    due_start = first["position"] - first["place"]
+    band = F.struct(
+        "template",
+        "size",
+        first["position"].alias("hit_start"),
+        (last["position"] + k).alias("hit_end"),
+        due_start.alias("due_start"),
+        (last["position"] - last["place"] + F.col("size")).alias("due_end"),
+        F.greatest(due_start - _drift(F.col("size")), F.lit(0)).alias("offset"),
+    )
+    by_text = storage.materialize(bands.groupBy("key").agg(F.collect_list(band).alias("bands")), "bands")
+
+    def with_window(band: Column, words: Column) -> Column:
+        length = band["due_end"] + _drift(band["size"]) - band["offset"]
+        return band.withField("window", F.slice(words, band["offset"] + 1, length))
+
+    texts = docs.select(let(row_key(), lambda key: key).alias("key"), "text").join(by_text, "key")
+    filled = let(_license_words(text_of()), lambda words: F.transform("bands", lambda band: with_window(band, words)))
+    return texts.select("key", F.inline(filled)).distinct()
+
 
-    def up_to_next(hit: Column, i: Column) -> Column:
-        count = F.coalesce(F.get(votes, i + 1)["position"] - hit["position"], F.lit(k))
-        return F.concat(F.slice(hit["words"], 1, count), F.array_repeat(F.lit(""), count - F.size(hit["words"])))
+def _verified(windows: DataFrame, min_score: float) -> DataFrame:
+    """Widen each band's hits to the span of its window that is nearest to the template: first the start, then the end.
+
+    Edges are tried within the drift of the hits and of the template's own edges. Of equally near spans, the one with
+    more of the template's words is taken, and then the shorter, so that a notice does not reach into the next.
+    """
+    offset, size = F.col("offset"), F.col("size")
+    window_end = offset + F.size("window")
 
     def spelled(words: str) -> Column:
         """A character for each word, by its first place in the template, as Spark's edit distance takes strings."""
         codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position("wording", word) + 1), 4, "0"))
         return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
-    spans = bands.withColumn("span", F.flatten(F.transform(votes, up_to_next)))
-    longer = F.greatest(F.size("span"), "size")
-    scored = spans.withColumn("score", (longer - F.levenshtein(spelled("span"), spelled("wording"))) / longer)
-    accepted = scored.where((F.col("score") >= min_score) & (F.size(F.array_except("keywords", "span")) == 0))
-    start = votes[0]["position"]
-    return accepted.select("key", "size", start.alias("start"), (start + F.size("span")).alias("end"), "label", "score")
+    def edges(hit: Column, due: Column, low: Column, high: Column) -> Column:
+        near = F.array_union(*(F.sequence(edge - _drift(size), edge + _drift(size)) for edge in (hit, due)))
+        return F.when(hit == due, F.array(hit)).otherwise(F.filter(near, lambda edge: edge.between(low, high)))
+
+    def judged(start: Column, end: Column) -> Column:
+        span, longer = F.slice("window", start - offset + 1, end - start), F.greatest(end - start, size)
+
+        def merit(edits: Column) -> Column:
+            score = (longer - edits) / longer
+            return F.struct(
+                (F.size(F.array_except("keywords", span)) == 0).alias("has_keywords"),
+                (score >= min_score).alias("is_near"),
+                (-edits).alias("nearness"),
+                F.size(F.array_intersect("wording", span)).alias("n_shared"),
+                (start - end).alias("brevity"),
+                start.alias("start"),
+                end.alias("end"),
+                score.alias("score"),
+            )
+
+        return let(F.levenshtein(F.substr("spelled_window", start - offset + 1, end - start), "spelled_wording"), merit)
+
+    starts = edges(F.col("hit_start"), F.col("due_start"), offset, F.col("hit_start"))
+    ends = edges(F.col("hit_end"), F.col("due_end"), F.col("hit_end"), window_end)
+    best_start = F.array_max(F.transform(starts, lambda start: judged(start, window_end)))["start"]
+    best = F.array(let(best_start, lambda start: F.array_max(F.transform(ends, lambda end: judged(start, end)))))
+    spans = windows.withColumns({"spelled_window": spelled("window"), "spelled_wording": spelled("wording")})
+    accepted = spans.select("key", "size", "label", F.inline(best)).where("has_keywords AND is_near")
+    return accepted.select("key", "size", "start", "end", "label", "score")
 
 
 def _best_of_overlapping(notices: DataFrame) -> DataFrame:

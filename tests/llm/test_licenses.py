@@ -54,6 +54,19 @@ def test_insertions_and_deletions_move_the_diagonal_but_give_one_span(spark):
     assert notices(spark, [f"// {edited}: x"]) == [[(0, 24, "bsd", 19 / 24)]]
 
 
+def test_an_edit_near_either_end_costs_only_its_own_words(spark):
+    # These rewordings are made up for the test.
+    expected = {
+        "Licensed under the Apache License 2.0": [(1, 7, "apache-2.0", 6 / 7)],
+        "Licensed under CC BY-NC 3.0": [(1, 7, "cc-by-nc", 5 / 6)],
+        "under a Creative Commons Attribution 3.0 Unported License": [(0, 9, "cc-by", 7 / 9)],
+        "Shared under the Creative Commons Attribution 4.0 International License": [(1, 10, "cc-by", 8 / 9)],
+        "under Apache License, Version 2.0": [(0, 6, "apache-2.0", 6 / 7)],
+        "under the Apache License Version 2. All rights reserved": [(0, 6, "apache-2.0", 6 / 7), (6, 9, "reserved", 1)],
+    }
+    assert notices(spark, list(expected)) == list(expected.values())
+
+
 def test_votes_alone_do_not_make_a_notice(spark):
     texts = [
         "Redistribution and use of cake, tea and biscuits in the office is fine if the following conditions are met",
