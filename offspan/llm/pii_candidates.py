@@ -45,12 +45,15 @@ def _is_ipv4(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
 
 
-def _is_card_number(value: Column) -> Column:
+def luhn_sum(value: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    luhn_sum = F.aggregate(F.transform(F.split(F.reverse(_digits(value)), ""), weighted), F.lit(0), lambda a, b: a + b)
-    return F.length(_digits(value)).between(14, 19) & (luhn_sum % 10 == 0)
+    return F.aggregate(F.transform(F.split(F.reverse(_digits(value)), ""), weighted), F.lit(0), lambda a, b: a + b)
+
+
+def _is_card_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(14, 19) & (luhn_sum(value) % 10 == 0)
 
 
 def _is_international_number(value: Column) -> Column:
@@ -93,6 +96,7 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{1,4}::?){2,7}\p{XDigit}{1,4}(?![\w:])", needs=":"),
     Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[\x20.-][0-9]{4}){3}(?![0-9])"),
+    Generator("card", r"[0-9](?<![0-9]{2})[0-9]{13,18}+(?![0-9])"),
     Generator("phone", r"[(0-9](?<![0-9].)[0-9]{1,4}\)?(?:[\x20./-]?[0-9]{2,4}){2,4}(?![0-9])", min_length=8),
     Generator("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}([\x20-]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)"),
@@ -160,6 +164,7 @@ def _features(found: Column) -> Column:
         value.rlike(r"^(\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|0[0-9](\x20[0-9]{2}){4})$"),
         value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
         value.rlike(r"^(AKIA|ASIA|gh[oprsu]_|xox[abp]-|sk[_-]|AIza|eyJ)"),
+        F.when(value.rlike(r"^[0-9]{14,19}$"), _is_card_number(value)).otherwise(False),
     ]
     of_context = [
         F.coalesce(*(F.when(found["kind_no"] == KINDS.index(kind), announced_by(cues)) for kind, cues in CUES.items())),

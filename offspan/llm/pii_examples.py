@@ -1,7 +1,8 @@
 """The annotated sentences that the personal-data model learns from when a team has none of its own.
 
 Every value is drawn at random from a shape, so none belongs to anybody. In a shape, ``#`` is a digit, ``%`` a hex
-digit, ``?`` a small letter, ``^`` a capital or a digit and ``*`` any letter or digit.
+digit, ``?`` a small letter, ``^`` a capital or a digit and ``*`` any letter or digit. A closing ``!`` is the Luhn
+check digit of the digits before it, and a closing ``~`` is a wrong one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offspan.llm.expressions import let
+from offspan.llm.pii_candidates import luhn_sum
+
 _ALPHABETS = {
     "#": string.digits,
     "%": string.digits + "abcdef",
@@ -52,6 +56,13 @@ _RECIPES = [
 ]
 _ENDINGS = ["", ".", ", ????", " ???? ???", '"', ")\n"]
 
+# Unbroken runs of digits beside other numbers: only the check digit tells a card.
+_RUN_RECIPES = [
+    ("card", ["#" * count + "!" for count in (13, 14, 15, 18)], [*_PLAIN, "card ", "Visa: ", "order ", "ref "]),
+    (None, ["#" * count + "~" for count in (13, 14, 15, 18)], [*_PLAIN, "order ", "ref "]),
+]
+_NEIGHBOURS = [("", " 0#/2#"), ("", " ### ????"), ("", " ########"), ("7 ", ""), ("2031 ", ", ????"), ("12 ", " ###")]
+
 
 def annotated_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
     """``text`` and its true ``spans`` of kind, start and end: so many copies of every shape in every setting."""
@@ -60,15 +71,21 @@ def annotated_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
         for kind, shapes, leads in _RECIPES
         for shape, lead in product(shapes, leads)
     ]
-    table = F.from_json(F.lit(json.dumps(forms)), "array<struct<kind string, shape string, lead string>>")
-    rows = spark.range(copies).select("id", F.inline(table)).withColumn("seed", F.xxhash64("id", "shape", "lead"))
+    forms += [
+        {"kind": kind, "shape": shape, "lead": lead + left, "tail": right}
+        for kind, shapes, leads in _RUN_RECIPES
+        for shape, lead, (left, right) in product(shapes, leads, _NEIGHBOURS)
+    ]
+    table = F.from_json(F.lit(json.dumps(forms)), "array<struct<kind string, shape string, lead string, tail string>>")
+    rows = spark.range(copies).select("id", F.inline(table))
+    rows = rows.withColumn("seed", F.xxhash64("id", "shape", "lead", "tail"))
     opening = F.when(F.col("id") % 3 == 0, "").otherwise("??? ?????? ")
     ending = F.lit(_ENDINGS)[F.pmod("seed", F.lit(len(_ENDINGS))).cast("int")]
     parts = rows.select(
         "kind",
         F.concat(_drawn(opening), "lead").alias("before"),
-        _drawn(F.col("shape")).alias("value"),
-        _drawn(ending).alias("after"),
+        let(_drawn(F.col("shape")), _with_check_digit).alias("value"),
+        _drawn(F.coalesce("tail", ending)).alias("after"),
     )
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
@@ -76,6 +93,12 @@ def annotated_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
     return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
 
 
+def _with_check_digit(value: Column) -> Column:
+    error = value.endswith("~").cast("int")
+    digit = F.pmod(error - luhn_sum(F.translate(value, "!~", "00")), F.lit(10)).cast("string")
+    return F.when(value.rlike("[!~]$"), F.regexp_replace(value, F.lit("[!~]$"), digit)).otherwise(value)
+
+
 def _drawn(shape: Column) -> Column:
     def character(mark: Column, place: Column) -> Column:
         alphabet = F.try_element_at(F.map_from_arrays(F.lit([*_ALPHABETS]), F.lit([*_ALPHABETS.values()])), mark)
