@@ -20,11 +20,15 @@ from offspan import storage
 from offspan.llm.corpus import KEY_TYPE, SPACE, WORD, row_key, spare_name, text_of, words_of
 from offspan.llm.expressions import let
 from offspan.llm.mixing_plan import SLOTS, SlotPlan, capped_targets
+from offspan.llm.mixing_tables import slot_table, source_table
 
-MAX_SOURCES = 100_000
+# Up to this many sources are planned in the calling process and broadcast. More are planned as a table and joined.
+MAX_HELD_SOURCES = 100_000
 # Rows equal in source, id and text are dealt out to tasks in runs of this many.
 COPIES_PER_RUN = 1 << 14
 
+_SOURCES = "source_no int, source string, source_size long, target double"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -47,7 +51,7 @@ class Mixture:
         """For every row: doc_id, size, source_size, target, ``taken`` (its words in the mix, with repeats), source."""
         place = ["key", "copy"]
         taken = self.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
-        rows = self.layout.join(taken, place, "left").fillna({"taken": 0}).join(F.broadcast(self.sources), "source_no")
+        rows = self.layout.join(taken, place, "left").fillna({"taken": 0}).join(self.sources, "source_no")
         return rows.select("key.row.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
@@ -104,33 +108,37 @@ def plan_mixture(
     spark = docs.sparkSession
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
     with storage.temporary_table(docs.select(_key().alias("key"), size.alias("size"))) as sized:
-        totals = sized.groupBy("key.source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"There are over {MAX_SOURCES} sources; group them before mixing")
-        totals.sort(key=lambda row: (row.source is None, row.source))
-        names, sizes, n_rows = ([row[column] for row in totals] for column in range(3))
-        if isinstance(weights, Mapping):
-            shares = [weights.get(name, 0) for name in names]
+        totals = sized.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+        held = totals.limit(MAX_HELD_SOURCES + 1).collect()
+        if len(held) > MAX_HELD_SOURCES:
+            sources = source_table(totals, weights, budget, max_epochs)
+            slots = slot_table(sources, block_length, shard_blocks, seed)
         else:
-            shares = [weight for _, weight in zip(names, cycle(weights))]
-        targets = capped_targets(sizes, shares, budget * sum(sizes), max_epochs)
-        sources = storage.local_table(
-            spark,
-            list(zip(range(len(names)), names, sizes, targets.tolist())),
-            "source_no int, source string, source_size long, target double",
-        )
-        numbered = _numbered_copies(sized).join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
-        layout = storage.materialize(_end_to_end(numbered, sum(n_rows), seed), "mixture-layout")
+            held.sort(key=lambda row: (row.source is None, row.source))
+            names, sizes = ([row[column] for row in held] for column in range(2))
+            targets = capped_targets(sizes, _weights_of(names, weights), budget * sum(sizes), max_epochs)
+            rows = list(zip(range(len(names)), names, sizes, targets.tolist()))
+            sources = F.broadcast(storage.local_table(spark, rows, _SOURCES))
+            plan = SlotPlan(np.array(sizes, np.int64), targets.astype(np.int64), block_length, shard_blocks, seed)
+            slots = _slots(spark, plan)
+        numbered = _numbered_copies(sized).join(sources, F.col("key.source").eqNullSafe(F.col("source")))
+        layout = storage.materialize(_end_to_end(numbered, sized.count(), seed), "mixture-layout")
+    return Mixture(docs, sources, layout, _pieces(layout, slots, block_length))
 
-    plan = SlotPlan(np.array(sizes, np.int64), targets.astype(np.int64), block_length, shard_blocks, seed)
 
+def _weights_of(names: list[str | None], weights: Mapping[str | None, float] | Sequence[float]) -> list[float]:
+    if isinstance(weights, Mapping):
+        return [weights.get(name, 0) for name in names]
+    return [weight for _, weight in zip(names, cycle(weights))]
+
+
+def _slots(spark: SparkSession, plan: SlotPlan) -> DataFrame:
     def draw_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in batch["id"].to_pylist():
                 yield from plan.shards(group)
 
-    slots = spark.range(0, plan.n_groups, 1, max(plan.n_groups, 1)).mapInArrow(draw_slots, SLOTS)
-    return Mixture(docs, sources, layout, _pieces(layout, slots, block_length))
+    return spark.range(0, plan.n_groups, 1, max(plan.n_groups, 1)).mapInArrow(draw_slots, SLOTS)
 
 
 def _key() -> Column:

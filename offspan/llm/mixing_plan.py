@@ -36,14 +36,21 @@ def multinomial_shares(quotas: np.ndarray, share_size: int, random: np.random.Ge
     """
     left = quotas.copy()
     while left.any():
-        share = np.zeros_like(left)
-        while wanted := min(share_size - share.sum(), left.sum()):
-            drawn = np.minimum(random.multinomial(wanted, left / left.sum()), left)
-            share += drawn
-            left -= drawn
+        share = multinomial_share(left, share_size, random)
+        left -= share
         yield share
 
 
+def multinomial_share(quotas: np.ndarray, share_size: int, random: np.random.Generator) -> np.ndarray:
+    """One share of ``share_size``, or all that there is, with no source beyond its quota."""
+    share, left = np.zeros_like(quotas), quotas.copy()
+    while wanted := min(share_size - share.sum(), left.sum()):
+        drawn = np.minimum(random.multinomial(wanted, left / left.sum()), left)
+        share += drawn
+        left -= drawn
+    return share
+
+
 def permuted(indices: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Map each index below its count through the pseudorandom permutation of its key; others stay as they are.
 
@@ -109,20 +116,25 @@ class SlotPlan:
         groups = multinomial_shares(self.quotas, self.n_groups * self.shard_blocks, np.random.default_rng(self.seed))
         for _ in range(group):
             used += next(groups, 0)
+        return self.filled(group, self.n_groups, np.arange(len(used)), used, next(groups, 0 * used))
+
+    def filled(
+        self, group: int, n_groups: int, numbers: np.ndarray, used: np.ndarray, share: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """The shards of a group, given the sources' numbers, their blocks in earlier groups and those in this one."""
         random = np.random.default_rng([self.seed, 1, group])
-        shares = multinomial_shares(next(groups, 0 * used), self.shard_blocks, random)
-        for shard, counts in enumerate(shares, group * self.n_groups):
+        for shard, counts in enumerate(multinomial_shares(share, self.shard_blocks, random), group * n_groups):
             source = ragged.owners(counts)
             sizes = self.sizes[source]
             epoch, turn = np.divmod(used[source] + ragged.places(counts), self.epoch_blocks[source])
-            keys = _scrambled(_scrambled(source.astype(np.uint64)) ^ self.seed) ^ epoch.astype(np.uint64)
+            keys = _scrambled(_scrambled(numbers[source].astype(np.uint64)) ^ self.seed) ^ epoch.astype(np.uint64)
             remaining = np.minimum(sizes, self.amounts[source] - epoch * sizes) - turn * self.block_length
-            used += counts
+            used = used + counts
             yield pa.record_batch(
                 {
                     "shard": np.full(len(source), shard),
                     "slot": random.permutation(len(source)),
-                    "source_no": source.astype(np.int32),
+                    "source_no": numbers[source].astype(np.int32),
                     "epoch": epoch.astype(np.int32),
                     "block": permuted(turn, sizes // self.block_length, keys),
                     "n_tokens": np.minimum(remaining, self.block_length),

@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offspan.llm import jobs, mixing
+from offspan.llm import jobs, mixing, mixing_tables
 from offspan.llm.mixing import plan_mixture
-from offspan.llm.mixing_plan import SlotPlan, permuted
+from offspan.llm.mixing_plan import SlotPlan, capped_targets, permuted
 from tests.llm.corpora import assert_rows, words
 
 
@@ -45,7 +45,18 @@ def test_each_source_gives_its_target(spark, corpus):
         assert all(epochs // 1 * row.size <= row.taken <= -(-epochs // 1) * row.size <= 3 * row.size for row in own)
 
 
-def test_blocks_and_documents_hold_the_words_that_the_usage_counts(numbered_words):
+def test_over_a_hundred_thousand_sources_each_give_their_target(spark):
+    sizes = [1 + n % 7 * 3 for n in range(100_001)]
+    columns = "id AS doc_id", "repeat('w ', 1 + id % 7 * 3) AS text", "format_string('s%06d', id) AS source"
+    usage = plan_mixture(spark.range(len(sizes)).selectExpr(*columns), [1, 2, 3]).usage().toArrow().sort_by("doc_id")
+    targets = capped_targets(sizes, [1 + n % 3 for n in range(len(sizes))], sum(sizes), 3)
+    assert np.allclose(usage["target"], targets) and np.array_equal(usage["taken"], targets.astype(int))
+
+
+@pytest.mark.parametrize("n_held", [3, 2])
+def test_blocks_and_documents_hold_the_words_that_the_usage_counts(numbered_words, monkeypatch, n_held):
+    monkeypatch.setattr(mixing, "MAX_HELD_SOURCES", n_held)
+    monkeypatch.setattr(mixing_tables, "BUNDLE_SOURCES", 2)
     mixture = plan_mixture(numbered_words, {"a": 1, "b": 5, None: 2}, block_length=16, shard_blocks=8)
     taken = Counter({row.doc_id: row.taken for row in mixture.usage().collect()})
     blocks = mixture.blocks().collect()
