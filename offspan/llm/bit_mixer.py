@@ -116,7 +116,12 @@ class Predictor:
 
 def by_bucket(windows: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket with the ascending places of its windows. Windows that share a long context share a bucket."""
-    buckets = _hashed(_contexts_of(windows, LONG_ORDER), 32) % n_buckets
+    return by_hash(_contexts_of(windows, LONG_ORDER), n_buckets)
+
+
+def by_hash(values: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the ascending places of the values that hash to it."""
+    buckets = _hashed(values, 32) % n_buckets
     places = buckets.astype(np.min_scalar_type(n_buckets)).argsort(kind="stable")
     firsts = np.flatnonzero(_opens_run(buckets[places]))
     return zip(buckets[places[firsts]].tolist(), np.split(places, firsts[1:]))

@@ -6,8 +6,11 @@ that is known about its long contexts, and the short contexts are broadcast, so
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from offspan.llm.bit_mixer import (
     Predictor,
     Tally,
     by_bucket,
+    by_hash,
     distinct_windows,
     merged_tally,
     shortened,
@@ -41,9 +45,12 @@ LANE_WINDOWS = 1 << 23
 _CHUNK_BYTES = 2 << 20
 _SCORED_BYTES = 1 << 18
 _HELD_RARE_WINDOWS = 1 << 20
+_PRICED_WINDOWS = 1 << 18
+_HELD_SUMS = 1 << 19
 # Costs are added as whole numbers, so that neither their order nor their route can change the sum.
 _FIXED_POINT = 1 << 20
 # Sorted windows as the gaps between them, and a number for each: its repeats, or the row that it stands in.
+# Costs travel in the same form, as sorted rows and a sum for each.
 _PACKS = "bucket int, size long, gaps binary, numbers binary"
 # A pack is one row of up to some megabytes, compressed already.
 _PACK_OPTIONS = {
@@ -111,7 +118,7 @@ def _summed_by_bucket(tallies: DataFrame, n_buckets: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows, repeats in _unpacked(batches):
-            yield _packed_by_bucket(windows, repeats, n_buckets)
+            yield _packed_apart(windows, repeats, by_bucket(windows, n_buckets))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(TaskContext.get().partitionId(), *merged_tally(_unpacked(batches)))
@@ -202,7 +209,8 @@ def _scan(docs: DataFrame, model: MixingModel) -> DataFrame:
     def handed_over(texts: list[pa.Table], rare: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
         windows, rows = map(np.concatenate, zip(*rare))
         ranks = windows.argsort()
-        packs = pa.table(_packed_by_bucket(windows[ranks], rows[ranks], n_buckets))
+        windows, rows = windows[ranks], rows[ranks]
+        packs = pa.table(_packed_apart(windows, rows, by_bucket(windows, n_buckets)))
         packs = packs.append_column("row", pa.repeat(texts[0]["row"][0], len(packs)))
         return pa.concat_tables([packs, *texts], promote_options="default").combine_chunks().to_batches()
 
@@ -211,29 +219,71 @@ def _scan(docs: DataFrame, model: MixingModel) -> DataFrame:
 
 
 def _rare_costs(packs: DataFrame, model: MixingModel) -> DataFrame:
-    """Each ``row`` with its ``rare_cost``. A bucket's packs are dealt out to lanes, each behind a copy of its tally."""
+    """Each ``row`` with its ``rare_cost``. A bucket's packs are dealt out to lanes, each behind a copy of its tally.
+
+    The larger the model, the more buckets a text touches. So a task prices many lanes, adds up its costs by row, and
+    hands them on in packs to the tasks that finish the sums. A rare window gives at most one entry of such a pack.
+    """
     contexts, short, parameters = model.contexts, model.short_predictors, model.parameters
+    sizes = packs.groupBy("bucket").agg(F.sum("size").alias("n_rare"))
+    sizes = sizes.withColumn("n_lanes", F.ceil(F.col("n_rare") / LANE_WINDOWS))
+    n_rare, n_lanes = (total or 1 for total in sizes.agg(F.sum("n_rare"), F.sum("n_lanes")).first())
+    n_pricing = math.ceil((n_rare + n_lanes * BUCKET_WINDOWS) / LANE_WINDOWS)
+    n_pricing = min(max(n_pricing, packs.sparkSession.sparkContext.defaultParallelism), n_lanes)
+    n_summing = math.ceil(n_rare / LANE_WINDOWS)
+
+    def window_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        chunks = ragged.chunks(batches, "gaps")
+        marked = (pair for chunk in chunks for pair in zip(chunk["is_tally"].to_pylist(), _packs_of(chunk)))
+        for is_tally, run in groupby(marked, itemgetter(0)):
+            if is_tally:
+                for _, tally in run:
+                    mixer = Mixer(short.value + contexts.long_predictors(tally), parameters)
+            else:
+                for windows, rows in _gathered(pack for _, pack in run):
+                    distinct, places = np.unique(windows, return_inverse=True)
+                    yield rows.view(np.uint64), _whole_costs(mixer, distinct)[places]
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in ragged.chunks(batches, "gaps"):
-            for is_tally, (windows, numbers) in zip(chunk["is_tally"].to_pylist(), _packs_of(chunk)):
-                if is_tally:
-                    mixer = Mixer(short.value + contexts.long_predictors((windows, numbers)), parameters)
-                else:
-                    distinct, places = np.unique(windows, return_inverse=True)
-                    costs = pa.table({"row": numbers, "cost": _whole_costs(mixer, distinct)[places]})
-                    sums = costs.group_by("row", use_threads=False).aggregate([("cost", "sum")])
-                    yield from sums.select(["row", "cost_sum"]).to_batches()
+        for rows, sums in _sums_by_row(window_costs(batches)):
+            yield _packed_apart(rows, sums, by_hash(rows, n_summing))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums = merged_tally(_unpacked(batches))
+        yield pa.record_batch({"row": rows.view(np.int64), "rare_cost": sums})
 
-    lanes = packs.groupBy("bucket").agg(F.ceil(F.sum("size") / LANE_WINDOWS).alias("n_lanes"))
-    tallies = model.counts.join(F.broadcast(lanes), "bucket").withColumn("is_tally", F.lit(True))
+    lanes = F.broadcast(sizes.select("bucket", "n_lanes"))
+    tallies = model.counts.join(lanes, "bucket").withColumn("is_tally", F.lit(True))
     tallies = tallies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    asked = packs.join(F.broadcast(lanes), "bucket").withColumn("is_tally", F.lit(False))
+    asked = packs.join(lanes, "bucket").withColumn("is_tally", F.lit(False))
     asked = asked.withColumn("lane", F.pmod(F.xxhash64("row"), "n_lanes")).drop("row")
-    dealt = tallies.unionByName(asked).repartition(lanes.agg(F.sum("n_lanes")).first()[0] or 1, "bucket", "lane")
-    in_order = dealt.sortWithinPartitions("bucket", "lane", F.desc("is_tally"))
-    costs = in_order.mapInArrow(price, "row long, cost_sum long")
-    return costs.groupBy("row").agg(F.sum("cost_sum").alias("rare_cost"))
+    dealt = tallies.unionByName(asked).repartition(n_pricing, "bucket", "lane")
+    costs = dealt.sortWithinPartitions("bucket", "lane", F.desc("is_tally")).mapInArrow(price, _PACKS)
+    return costs.repartitionById(n_summing, "bucket").mapInArrow(add_up, "row long, rare_cost long")
+
+
+def _gathered(packs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The packs laid end to end, about ``_PRICED_WINDOWS`` at a time. With many buckets, a single pack is small."""
+    held, n_held = [], 0
+    for pack in packs:
+        held.append(pack)
+        n_held += len(pack[0])
+        if n_held >= _PRICED_WINDOWS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, n_held = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _sums_by_row(costs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Tally]:
+    """Sorted, distinct rows and the sums of their costs, about ``_HELD_SUMS`` at a time."""
+    held = none = merged_tally([])
+    for rows_and_costs in costs:
+        held = merged_tally([rows_and_costs, held])
+        if len(held[0]) >= _HELD_SUMS:
+            yield held
+            held = none
+    yield held
 
 
 def _whole_costs(mixer: Mixer, windows: np.ndarray) -> np.ndarray:
@@ -250,8 +300,10 @@ def _packed(bucket: int, windows: np.ndarray, numbers: np.ndarray) -> pa.RecordB
     return pa.record_batch([np.int32([bucket]), [len(windows)], *packed], ["bucket", "size", "gaps", "numbers"])
 
 
-def _packed_by_bucket(windows: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    packs = [_packed(bucket, windows[own], numbers[own]) for bucket, own in by_bucket(windows, n_buckets)]
+def _packed_apart(
+    windows: np.ndarray, numbers: np.ndarray, buckets: Iterable[tuple[int, np.ndarray]]
+) -> pa.RecordBatch:
+    packs = [_packed(bucket, windows[own], numbers[own]) for bucket, own in buckets]
     return pa.concat_batches(packs) if packs else _packed(0, windows, numbers)[:0]
 
 

@@ -136,6 +136,34 @@ def test_broadcast_and_joined_windows_cost_what_the_whole_model_says(spark, monk
     assert fitted.n_buckets > 1 and [row.bits for row in sorted(rows)] == pytest.approx(expected)
 
 
+def test_more_buckets_do_not_multiply_the_rows_of_scoring(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "BUCKET_WINDOWS", 1000)
+    monkeypatch.setattr(context_mixing, "MAX_HEAD_WINDOWS", 0)
+    texts = [prose(seed, 50) for seed in range(200)]
+    docs = frame(spark, texts).repartition(2)
+    fitted = fit_mixing_model(docs)
+    steps = []
+
+    def recording(*arguments, mapped=type(docs).mapInArrow):
+        steps.append(mapped(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    assert fitted.n_buckets > 10 and code_lengths(docs, fitted).count() == len(texts)
+    assert max(step.count() for step in steps) < 3 * len(texts)
+
+
+def test_costs_are_gathered_and_summed_a_bounded_part_at_a_time(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_PRICED_WINDOWS", 25)
+    monkeypatch.setattr(context_mixing, "_HELD_SUMS", 40)
+    draw = np.random.default_rng(0)
+    rows, costs = draw.integers(100, size=(50, 10), dtype=np.uint64), draw.integers(1, 1 << 30, size=(50, 10))
+    parts = list(context_mixing._sums_by_row(context_mixing._gathered(zip(rows, costs))))
+    assert len(parts) > 1 and all(len(set(own)) == len(own) < 40 + 30 for own, _ in parts)
+    totals = sum(np.bincount(own.view(np.int64), sums, 100) for own, sums in parts)
+    assert np.array_equal(totals, np.bincount(rows.ravel().view(np.int64), costs.ravel(), 100))
+
+
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     untrained = fit_mixing_model(frame(spark, []), CONTEXTS)
     assert code_lengths(frame(spark, ["any text"]), untrained).first().bits_per_byte == pytest.approx(8)
