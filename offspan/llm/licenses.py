@@ -30,6 +30,8 @@ MAX_TEMPLATE_CHARS = 100_000
 MAX_DRIFT = 8
 # A band is verified if its hits cover this share of the template's k-grams.
 MIN_VOTE_SHARE = 0.1
+# The filter of the texts that have bands is broadcast as at most this many cells of 64 bits.
+MAX_FILTER_CELLS = 1 << 20
 
 
 def scan_licenses(
@@ -146,11 +148,24 @@ def _windows(bands: DataFrame, docs: DataFrame, k: int) -> DataFrame:
         length = band["due_end"] + _drift(band["size"]) - band["offset"]
         return band.withField("window", F.slice(words, band["offset"] + 1, length))
 
-    texts = docs.select(let(row_key(), lambda key: key).alias("key"), "text").join(by_text, "key")
+    texts = docs.select(let(row_key(), lambda key: key).alias("key"), "text")
+    texts = _possibly_among(texts, by_text).join(by_text, "key")
     filled = let(_license_words(text_of()), lambda words: F.transform("bands", lambda band: with_window(band, words)))
     return texts.select("key", F.inline(filled)).distinct()
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row whose ``key`` is wanted, and some others: a Bloom filter, which spares the rest a join's shuffle.
+
+    Each key sets three bits of one cell. Only cells that are in use are broadcast.
+    """
+    cell = F.pmod(F.xxhash64("key"), F.lit(MAX_FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, pmod(hash(key, {salt}), 64))" for salt in range(3)))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    is_covered = (cell == F.col("cell")) & (bits.bitwiseAND(F.bitwise_not("set_bits")) == 0)
+    return rows.join(F.broadcast(cells), is_covered).select(*rows.columns)
+
+
 def _verified(windows: DataFrame, min_score: float) -> DataFrame:
     """Widen each band's hits to the span of its window that is nearest to the template: first the start, then the end.
 

@@ -1,7 +1,7 @@
 import re
 
 from offspan import storage
-from offspan.llm import jobs
+from offspan.llm import jobs, licenses
 from offspan.llm.license_templates import PHRASES, TEMPLATES
 from offspan.llm.licenses import scan_licenses
 from tests.llm.corpora import assert_rows, frame, lower, prose
@@ -15,6 +15,16 @@ def notices(spark, texts):
     return [row.notices for row in scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()]
 
 
+def shuffled_bytes(plan):
+    """What the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
 def test_exact_phrases_are_all_found(spark, corpus):
     expected = []
     for doc in corpus.docs:
@@ -79,3 +89,25 @@ def test_votes_alone_do_not_make_a_notice(spark):
 def test_repeated_and_adjacent_notices_stay_apart(spark):
     (found,) = notices(spark, ["Released under the MIT License. All rights reserved. " * 3000])
     assert [notice.label for notice in found] == ["mit", "reserved"] * 3000
+
+
+def test_texts_without_a_band_are_not_shuffled(spark, settings, monkeypatch, out):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = ["All rights reserved", *(prose(seed, 1000) for seed in range(50))]
+    docs = storage.write_table(frame(spark, texts), out)
+    written = []
+
+    def measuring(rows, label, stored=storage.materialize):
+        rows.collect()
+        written.append(shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return stored(rows, label)
+
+    monkeypatch.setattr(storage, "materialize", measuring)
+    found = [row.notices for row in sorted(scan_licenses(docs).collect())]
+    assert found == [[(0, 3, "reserved", 1.0)]] + [[]] * 50
+    assert 0 < sum(written) < sum(map(len, texts)) / 20
+
+
+def test_a_full_filter_changes_no_notice(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_FILTER_CELLS", 1)
+    assert notices(spark, ["All rights reserved", "no notice here"] * 100) == [[(0, 3, "reserved", 1.0)], []] * 100
