@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offspan import NotConvergedError, Sparse
 from offspan.operators import probing
@@ -74,6 +75,23 @@ def test_many_small_partitions_emit_no_more_partial_sums_than_one(spark, monkeyp
     assert n_tasks == {1}
 
 
+@pytest.mark.parametrize("n_rows", [200, 800])
+def test_more_rows_give_more_tasks_and_not_larger_ones(spark, monkeypatch, n_rows):
+    task_rows = set()
+
+    def measuring(rows, *arguments, summed=probing.sum_over_rows):
+        task_rows.update(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return summed(rows, *arguments)
+
+    monkeypatch.setattr(probing, "sum_over_rows", measuring)
+    monkeypatch.setattr(probing, "MAX_MERGED_ENTRIES", 100, raising=False)
+    rows = spark.range(0, n_rows, 1, n_rows // 50)
+    rows = rows.selectExpr("array(int(id % 4 = 0)) AS indices", "array(2D) AS entries")
+    spectrum = probing.probed_spectrum(rows, Sparse(500), 2)
+    np.testing.assert_allclose(spectrum.values, [0.75 * n_rows, 0.25 * n_rows])
+    assert max(task_rows) <= 150
+
+
 def test_probe_counts():
     assert probing.probe_count(16384, 8, None) == 800
     assert probing.probe_count(16, 4, None) == 16
